@@ -1,7 +1,7 @@
-"""Random draws that depend on a row's key alone.
+"""Random draws that depend on a row's id alone.
 
 ``DataFrame.sample`` seeds each partition, so its sample changes with the file layout and when a
-task is rerun on reshuffled input. Hashing the key gives the same draw wherever the row turns up.
+task is rerun on reshuffled input. Hashing the id gives the same draw wherever the row turns up.
 """
 
 import math
@@ -11,31 +11,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rarescore.errors import SettingsError
-from rarescore.functions.expressions import constant_array
 
 
-def uniform_draw(*key: Column | str) -> Column:
-    """Map a key to a uniform number in [0, 1), using 53 bits of its hash."""
-    return F.shiftrightunsigned(F.xxhash64(*key), 11) * 2.0**-53
+def uniform_draw(*seeds: int) -> Column:
+    """Map ``id`` to a uniform number in [0, 1). Other seeds give independent draws."""
+    return F.expr(_uniform_sql(seeds))
 
 
-def poisson_draw(mean: float, *key: Column | str) -> Column:
-    """Map a key to a Poisson count by inverting the distribution function."""
+def poisson_draw(mean: float, *seeds: int) -> Column:
+    """Map ``id`` to a Poisson count by inverting the distribution function."""
     if not 0 <= mean < math.inf:
         raise SettingsError(f"the sampling fraction must be finite and not negative, got {mean}")
     if mean == 0:
         return F.lit(0)
-    least, steps = _poisson_steps(mean)
-    uniform = uniform_draw(*key)
-    steps_below = F.filter(constant_array(steps, "double"), lambda step: step <= uniform)
+    least, chances = _poisson_steps(mean)
+    steps, uniform = [f"{chance!r}D" for chance in chances], _uniform_sql(seeds)
     # At the usual fractions nearly every row is settled by the first two steps.
-    return (
-        F.when(uniform < steps[0], least)
-        .when(uniform < steps[1], least + 1)
-        .otherwise(least + F.array_size(steps_below))
+    return F.expr(
+        f"""{least} + CASE WHEN {uniform} < {steps[0]} THEN 0
+                           WHEN {uniform} < {steps[1]} THEN 1
+                           ELSE size(filter(array({", ".join(steps)}), step -> step <= {uniform}))
+                      END"""
     )
 
 
+def _uniform_sql(seeds: tuple[int, ...]) -> str:
+    """Scale the top 53 bits of the hash, which is as many as a double holds."""
+    key = "".join(f"{seed:d}L, " for seed in seeds)
+    return f"shiftrightunsigned(xxhash64({key}id), 11) * {2.0**-53!r}D"
+
+
 def _poisson_steps(mean: float) -> tuple[int, list[float]]:
     """Give the least count that a 53-bit draw can reach and the cumulative chances from there."""
     reach = 10 * math.sqrt(mean) + 10

@@ -1,10 +1,5 @@
-"""Expressions over wide rows and feature arrays.
+"""Small expressions over numbers, feature arrays and labels."""
 
-Whatever touches every column of a wide table is built as one SQL string: a Python ``Column`` per
-feature would cost several calls into the JVM each.
-"""
-
-import json
 import math
 from collections.abc import Iterable
 
@@ -17,20 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def any_column(names: Iterable[str], condition: str) -> Column:
-    """Test whether a SQL condition, with ``{}`` for the column, holds for any named column."""
-    return F.expr(" OR ".join(condition.format(quoted(name)) for name in names) or "false")
-
-
-def double_array(names: Iterable[str]) -> Column:
-    """Gather numeric columns into one array of doubles."""
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    return F.expr(f"CAST(array({values}) AS array<double>)")
-
-
 def constant_array(values: Iterable, element_type: str) -> Column:
-    """Make an array literal of any length in a single expression."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """Make an array literal of any length with one value sent to the JVM, not one per element."""
+    texts = [str(value) for value in values]
+    elements = F.split(F.lit("\x1f".join(texts)), "\x1f") if texts else F.array()
+    return elements.cast(f"array<{element_type}>")
 
 
 def is_finite(value: Column | str) -> Column:
@@ -43,6 +29,14 @@ def all_finite(values: Column | str) -> Column:
     return is_finite(F.array_max(values)) & is_finite(F.array_min(values))
 
 
+def has_null(values: Column | str) -> Column:
+    """Test whether an array of doubles holds a null, in generated code unlike ``exists``.
+
+    Looking for a value that is not there gives null, rather than false, exactly if a null is.
+    """
+    return F.array_contains(F.array_remove(values, 0.0), 0.0).isNull()
+
+
 def zero_count(values: Column | str) -> Column:
     """Count the zeros in an array of doubles. -0.0 counts; null and NaN do not."""
     return F.array_size(values) - F.array_size(F.array_remove(values, 0.0))

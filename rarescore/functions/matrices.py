@@ -20,22 +20,32 @@ def feature_blocks(
             yield block, values.reshape(block.num_rows, -1)
 
 
-def to_arrays(matrix: np.ndarray) -> pa.ListArray:
+def arrow_arrays(matrix: np.ndarray) -> pa.ListArray:
     """Turn each row of a matrix into an array value."""
     n_rows, width = matrix.shape
     offsets = np.arange(n_rows + 1, dtype=np.int32) * width
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
-    """Turn each row of a matrix into a sparse vector, laid out as ``VectorUDT.sqlType()``."""
+def arrow_vectors(matrix: np.ndarray, sparse: bool | None = None) -> pa.StructArray:
+    """Turn each row of a matrix into a vector, laid out as ``VectorUDT.sqlType()`` says.
+
+    Unless told, a block that is more than half zeros becomes sparse vectors.
+    """
     n_rows, width = matrix.shape
-    rows, columns = np.nonzero(matrix)
-    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
-    fields = {
-        "type": pa.array(np.zeros(n_rows, np.int8)),
-        "size": pa.array(np.full(n_rows, width, np.int32)),
-        "indices": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
-        "values": pa.ListArray.from_arrays(offsets, matrix[rows, columns]),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    if sparse is None:
+        sparse = 2 * np.count_nonzero(matrix) < matrix.size
+    if sparse:
+        rows, columns = np.nonzero(matrix)
+        offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+        size = pa.array(np.full(n_rows, width, np.int32))
+        indices = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
+        values = pa.ListArray.from_arrays(offsets, matrix[rows, columns])
+    else:
+        size = pa.nulls(n_rows, pa.int32())
+        indices = pa.nulls(n_rows, pa.list_(pa.int32()))
+        values = arrow_arrays(matrix)
+    form = pa.array(np.full(n_rows, 0 if sparse else 1, np.int8))
+    return pa.StructArray.from_arrays(
+        [form, size, indices, values], names=["type", "size", "indices", "values"]
+    )

@@ -32,8 +32,8 @@ class Layout:
     negative_label: int = 0
     amount: str = "var38"
     code: str = "var3"
-    sentinel: float = -999999
-    usual_code: float = 2
+    sentinel: float = -999999.0
+    usual_code: float = 2.0
 
 
 STANDARD_LAYOUT = Layout()
@@ -48,8 +48,3 @@ def is_feature(column: str) -> bool:
 def feature_columns(rows: DataFrame) -> list[str]:
     """Name the features of a wide table, in order."""
     return [column for column in rows.columns if is_feature(column)]
-
-
-def other_columns(rows: DataFrame) -> list[str]:
-    """Name the columns of a wide table that are not features, in order."""
-    return [column for column in rows.columns if not is_feature(column)]

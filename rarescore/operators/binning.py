@@ -1,0 +1,50 @@
+"""Cutting dense features into the bins that trees split on, once for all fits.
+
+MLlib finds its thresholds anew for every fit, by shuffling and sorting each feature's distinct
+values in a sample of rows. With hundreds of dense features that is most of a fit's work. Features
+that are already binned have only a few values, and so cost next to nothing there.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rarescore.functions.draws import uniform_draw
+from rarescore.functions.matrices import feature_blocks
+from rarescore.operators.vectors import Stage, run_stages, staged_names
+
+# Cuts are placed by about this many rows, as many as MLlib looks at for 100 bins or fewer.
+CUT_SAMPLE_ROWS = 10_000
+
+
+@dataclass(frozen=True, eq=False)
+class Binner:
+    """A stage that gives the number of its column's ``cuts`` that each value lies above."""
+
+    output_names: Sequence[str]
+    cuts: np.ndarray
+
+    def __call__(self, matrix: np.ndarray) -> np.ndarray:
+        """Bin a block of rows."""
+        bins = np.zeros(matrix.shape, np.min_scalar_type(len(self.cuts)))
+        for level in self.cuts:
+            bins += (matrix > level).view(np.uint8)
+        return bins.astype(float)
+
+
+def fit_binner(packed: DataFrame, stages: Sequence[Stage], n_bins: int, seed: int) -> Binner:
+    """Cut each feature, after the stages, into at most ``n_bins`` bins.
+
+    A feature's least value, which for activations is also by far its most common, has the first bin
+    to itself. The other values fill the remaining bins about equally.
+    """
+    is_sampled = uniform_draw(seed) < CUT_SAMPLE_ROWS / packed.count()
+    batches = packed.where(is_sampled).select("features").toArrow().to_batches()
+    sample = np.vstack([run_stages(matrix, stages) for _, matrix in feature_blocks(batches)])
+    sample.sort(axis=0)
+    n_least = (sample == sample[0]).sum(axis=0)
+    steps = np.arange(n_bins - 1)[:, None]
+    places = n_least - 1 + steps * (len(sample) - n_least) // (n_bins - 1)
+    return Binner(staged_names(packed, stages), np.take_along_axis(sample, places, axis=0))

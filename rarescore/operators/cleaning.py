@@ -1,94 +1,71 @@
-"""Pooling the two inputs and repairing their raw features."""
+"""Repairing raw features and deriving the zero count."""
+
+from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.functions.expressions import is_finite, quoted
-from rarescore.layout import STANDARD_LAYOUT, Layout, feature_columns
-from rarescore.operators.validation import require_features, require_same_features
-
-_WHOLE_TYPES = {"tinyint", "smallint", "int", "bigint"}
-
+from rarescore.functions.expressions import is_finite, zero_count
+from rarescore.layout import STANDARD_LAYOUT, Layout
+from rarescore.packing import feature_types, feature_value, with_features
 
-def pool(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Stack both inputs as ``is_train``, ``id``, ``target`` and the features.
 
-    Rows carry their origin and label along, so neither has to be joined back on later, and an id
-    that is in both inputs stays two rows.
-    """
-    training, scoring = align_types(training, scoring)
-    features = [quoted(name) for name in feature_columns(training)]
-    return training.selectExpr("true AS is_train", "id", "target", *features).union(
-        scoring.selectExpr("false AS is_train", "id", "NULL AS target", *features)
-    )
+def log_amount(amount: Column) -> Column:
+    """Take the natural logarithm; null unless the amount is finite and positive."""
+    return F.when(is_finite(amount), F.log(amount))
 
 
-def align_types(training: DataFrame, scoring: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Make a feature a double in both inputs where it is whole in one and not in the other.
-
-    Types inferred per extract can differ. A value that a double cannot hold fails the job rather
-    than being rounded.
-    """
-    require_same_features(training, scoring)
-    left, right = dict(training.dtypes), dict(scoring.dtypes)
-    mixed = [
-        name
-        for name in feature_columns(training)
-        if left[name] != right[name] and not {left[name], right[name]} <= _WHOLE_TYPES
-    ]
-    return (
-        training.withColumns({name: _exact_double(name, left[name]) for name in mixed}),
-        scoring.withColumns({name: _exact_double(name, right[name]) for name in mixed}),
-    )
-
+def replace_sentinel(code: Column, sentinel: float, replacement: float) -> Column:
+    """Put a real value in the place of the one that stands for "unknown"."""
+    return F.when(code == sentinel, replacement).otherwise(code)
 
-def log_transform(rows: DataFrame, name: str) -> DataFrame:
-    """Replace a feature by ``log_<name>``, placed last; null unless it is finite and positive."""
-    value = F.col(quoted(name)).cast("double")
-    return rows.withColumn(f"log_{name}", F.when(is_finite(value), F.log(value))).drop(name)
 
-
-def replace_sentinel(rows: DataFrame, name: str, sentinel: float, replacement: float) -> DataFrame:
-    """Replace a feature by ``<name>_repaired``, placed last, without the sentinel."""
-    value = F.col(quoted(name)).cast("double")
-    repaired = F.when(value == sentinel, replacement).otherwise(value)
-    return rows.withColumn(f"{name}_repaired", repaired).drop(name)
-
-
-def majority_value(rows: DataFrame, name: str, sentinel: float) -> float | None:
+def majority_value(packed: DataFrame, name: str, sentinel: float) -> float | None:
     """Find a feature's most frequent known value; the smallest if several tie."""
-    value = F.col(quoted(name))
-    counts = rows.where(value != sentinel).groupBy(value.alias("value")).count()
-    most_frequent = counts.orderBy(F.desc("count"), "value").first()
+    counts = packed.groupBy(feature_value(packed, name).alias("value")).count()
+    known = counts.where(F.col("value") != sentinel)
+    most_frequent = known.orderBy(F.desc("count"), "value").first()
     return most_frequent["value"] if most_frequent else None
 
 
-def impute_mode(rows: DataFrame, name: str, sentinel: float) -> DataFrame:
+def impute_mode(packed: DataFrame, name: str, sentinel: float) -> DataFrame:
     """Add ``<name>_imputed`` and ``was_missing``: null and the sentinel get the majority value."""
-    value = F.col(quoted(name))
+    value = feature_value(packed, name)
     missing = value.isNull() | (value == sentinel)
-    imputed = F.when(missing, majority_value(rows, name, sentinel)).otherwise(value)
-    return rows.withColumns({f"{name}_imputed": imputed.cast("double"), "was_missing": missing})
+    imputed = F.when(missing, majority_value(packed, name, sentinel)).otherwise(value)
+    return packed.withColumns({f"{name}_imputed": imputed, "was_missing": missing})
+
 
+def append_zero_count(packed: DataFrame) -> DataFrame:
+    """Add a last feature that counts the row's zeros, a measure of how inactive the customer is."""
+    values = F.concat("features", F.array(zero_count("features").cast("double")))
+    return with_features(packed, values, feature_types(packed) | {"zero_count": "int"})
 
-def repair_features(
-    rows: DataFrame, layout: Layout = STANDARD_LAYOUT, *, repair_code: bool = True
+
+def clean_features(
+    packed: DataFrame, layout: Layout = STANDARD_LAYOUT, *, repair_code: bool = True
 ) -> DataFrame:
-    """Leave a wide table with its untouched features, then the log amount, then the code.
+    """Give the untouched features, then the log amount, the repaired code and the zero count.
 
     The order matters, because selection keeps the leftmost of two redundant features.
     """
-    require_features(rows, [layout.amount, layout.code] if repair_code else [layout.amount])
-    rows = log_transform(rows, layout.amount)
+    amount = log_amount(feature_value(packed, layout.amount))
+    replacements = {layout.amount: (f"log_{layout.amount}", amount)}
     if repair_code:
-        rows = replace_sentinel(rows, layout.code, layout.sentinel, layout.usual_code)
-    return rows
-
-
-def _exact_double(name: str, kind: str) -> Column:
-    value = F.col(quoted(name))
-    if kind != "bigint" and not kind.startswith("decimal"):
-        return value.cast("double")
-    is_exact = value.cast("double").try_cast(kind).eqNullSafe(value)
-    failure = F.raise_error(f"{name} has a value that the other input's double type cannot hold")
-    return F.when(is_exact, value.cast("double")).otherwise(failure)
+        code = feature_value(packed, layout.code)
+        repaired = replace_sentinel(code, layout.sentinel, layout.usual_code)
+        replacements[layout.code] = (f"{layout.code}_repaired", repaired)
+    return append_zero_count(_replace_at_end(packed, replacements))
+
+
+def _replace_at_end(packed: DataFrame, replacements: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Drop the named features and append, for each, a new name's values."""
+    types = feature_types(packed)
+    gaps = [0, *(place for place, name in enumerate(types, 1) if name in replacements), len(types) + 1]
+    runs = (F.slice("features", gap + 1, next_gap - gap - 1) for gap, next_gap in pairwise(gaps))
+    names, values = zip(*replacements.values(), strict=True)
+    untouched = {name: kind for name, kind in types.items() if name not in replacements}
+    return with_features(
+        packed, F.concat(*runs, F.array(*values)), untouched | dict.fromkeys(names, "double")
+    )

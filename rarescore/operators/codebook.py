@@ -9,16 +9,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarescore.errors import InputError
-from rarescore.functions.expressions import any_column, constant_array
-from rarescore.functions.matrices import feature_blocks, to_arrays
+from rarescore.functions.expressions import all_finite, constant_array, has_null
+from rarescore.functions.matrices import arrow_arrays, feature_blocks
 from rarescore.operators.statistics import sum_over_blocks
-from rarescore.operators.validation import require_features
-from rarescore.operators.vectors import as_features, feature_names, pack, to_vectors, unpack
+from rarescore.packing import as_features, feature_names, keep_where, other_columns, pack, unpack
 from rarescore.session import checkpoint, small_table
 
 MAX_CODEBOOK_VALUES = 1_000_000
@@ -93,9 +93,11 @@ def triangle_activations(distances: np.ndarray) -> np.ndarray:
     return np.maximum(distances.mean(axis=1, keepdims=True) - distances, 0)
 
 
-def usable_points(rows: DataFrame, codebook: Codebook) -> DataFrame:
-    """Pack the codebook's dimensions of the rows that have a distance to its centroids."""
-    return _finite_points(rows, codebook.dimensions).where(F.lit(len(codebook.ids) > 0))
+def usable_points(points: DataFrame, codebook: Codebook) -> DataFrame:
+    """Keep the rows, packed in the codebook's dimensions, that have a distance to a centroid."""
+    if feature_names(points) != list(codebook.dimensions):
+        raise InputError(f"points must have the features {', '.join(codebook.dimensions)}")
+    return _finite_points(points).where(F.lit(len(codebook.ids) > 0))
 
 
 def load_codebook(table: DataFrame) -> Codebook:
@@ -105,7 +107,7 @@ def load_codebook(table: DataFrame) -> Codebook:
     """
     dimensions = [name for name in table.columns if name != "centroid_id"]
     most = MAX_CODEBOOK_VALUES // len(dimensions)
-    centroids = _finite_points(table.withColumnRenamed("centroid_id", "id"), dimensions)
+    centroids = _finite_points(pack(table.withColumnRenamed("centroid_id", "id"), dimensions))
     rows = centroids.orderBy("id").take(most + 1)
     if len(rows) > most:
         raise InputError(f"a codebook of this width can have at most {most} centroids")
@@ -125,7 +127,8 @@ def fit_codebook(
 ) -> Codebook:
     """Learn up to ``n_centroids`` centroids from packed points with k-means||."""
     kmeans = KMeans(k=n_centroids, maxIter=max_iterations, seed=seed)
-    centers = np.array(kmeans.fit(to_vectors(points.select("features"))).clusterCenters())
+    vectors = points.select(array_to_vector("features").alias("features"))
+    centers = np.array(kmeans.fit(vectors).clusterCenters())
     return Codebook(feature_names(points), np.arange(len(centers)), centers)
 
 
@@ -172,7 +175,7 @@ def encode(points: DataFrame, codebook: Codebook) -> DataFrame:
             activations.max(axis=1),
             activations.sum(axis=1),
             (activations > ACTIVE_ABOVE).sum(axis=1, dtype=np.int32),
-            to_arrays(activations),
+            arrow_arrays(activations),
         ]
 
     return _measure_points(
@@ -188,9 +191,9 @@ def list_activations(points: DataFrame, codebook: Codebook) -> DataFrame:
 
     def measure(matrix: np.ndarray) -> list:
         distances = codebook.distances(matrix)
-        return [to_arrays(distances), to_arrays(triangle_activations(distances))]
+        return [arrow_arrays(distances), arrow_arrays(triangle_activations(distances))]
 
-    others = points.drop("features").columns
+    others = other_columns(points)
     measured = _measure_points(
         points, measure, "distances array<double>, activations array<double>"
     )
@@ -202,14 +205,13 @@ def list_activations(points: DataFrame, codebook: Codebook) -> DataFrame:
     )
 
 
-def _finite_points(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    require_features(rows, dimensions)
-    is_faulty = any_column(dimensions, "{0} IS NULL OR abs({0}) >= double('inf')")
-    return pack(rows.where(~is_faulty), dimensions)
+def _finite_points(points: DataFrame) -> DataFrame:
+    return keep_where(points, ~has_null("features") & all_finite("features"))
 
 
 def _measure_points(points: DataFrame, measure, columns: str) -> DataFrame:
     """Replace ``features`` by the columns that ``measure`` computes for each block."""
+    points = points.drop("_exact")
     schema = StructType([*points.drop("features").schema, *StructType.fromDDL(columns)])
 
     def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

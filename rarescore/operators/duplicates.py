@@ -1,4 +1,4 @@
-"""Rows with identical features, and the vote that settles their label.
+"""Packed rows with identical features, and the vote that settles their label.
 
 Features are compared raw and by value: null equals only null, NaN equals NaN and -0.0 equals 0.
 Groups are always reduced before they are shuffled, so one huge group of copies costs a row per
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.errors import SettingsError
-from rarescore.functions.expressions import has_label, quoted
-from rarescore.layout import feature_columns, other_columns
+from rarescore.functions.expressions import has_label, has_null
 from rarescore.operators.joins import lookup_join
+from rarescore.packing import FEATURE_TUPLE, other_columns
 from rarescore.session import checkpoint, concurrently
 
 GROUP_KEY = ("_key_high", "_key_low")
@@ -38,15 +38,14 @@ def merge_votes(votes: DataFrame, negative_label: int = 0, **extra: Column) -> D
 
     Merging in any number of steps gives the same table. ``extra`` adds aggregates by name.
     """
-    features = [quoted(name) for name in feature_columns(votes)]
-    merged = votes.groupBy(*features).agg(
+    merged = votes.groupBy(*FEATURE_TUPLE).agg(
         F.min("id").alias("id"),
         F.sum("_n_rows").alias("_n_rows"),
         F.sum("_n_pos").alias("_n_pos"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     target = majority_label("_n_pos", "_n_rows", negative_label).alias("target")
-    return merged.select("id", *features, target, "_n_rows", "_n_pos", *extra)
+    return merged.select("id", *FEATURE_TUPLE, target, "_n_rows", "_n_pos", *extra)
 
 
 def deduplicate(rows: DataFrame, negative_label: int = 0, *, counts: bool = False) -> DataFrame:
@@ -113,10 +112,9 @@ def with_group_keys(rows: DataFrame) -> DataFrame:
     Joining rows back to their groups then moves keys instead of kilobytes. The key is a hash, and
     is not taken on trust: should two distinct tuples share one, another seed is tried.
     """
-    features = feature_columns(rows)
-    tuples = rows.selectExpr(*map(quoted, features)).distinct()
+    tuples = rows.select(*FEATURE_TUPLE).distinct()
     for seed in count():
-        key = _hash_key(features, seed)
+        key = _hash_key(seed)
         keyed = rows.select(*other_columns(rows), *key)
         collisions = tuples.groupBy(*key).count().where("count > 1")
         keyed, is_exact = concurrently(
@@ -126,7 +124,10 @@ def with_group_keys(rows: DataFrame) -> DataFrame:
             return keyed
 
 
-def _hash_key(features: list[str], seed: int) -> list[Column]:
-    """Hash the features twice. ``xxhash64`` skips nulls, so an unlikely number stands in."""
-    values = ", ".join(f"coalesce({quoted(name)}, {-2_017_483_649 + seed})" for name in features)
-    return [F.expr(f"xxhash64({seed}, '{half}', {values}) AS {half}") for half in GROUP_KEY]
+def _hash_key(seed: int) -> list[Column]:
+    """Hash the features twice. ``xxhash64`` skips nulls, so their places are hashed as well."""
+    null_places = F.when(has_null("features"), F.transform("features", F.isnull))
+    return [
+        F.xxhash64(F.lit(f"{half} {seed}"), *FEATURE_TUPLE, null_places).alias(half)
+        for half in GROUP_KEY
+    ]

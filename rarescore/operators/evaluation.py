@@ -6,7 +6,7 @@ Heavily tied scores shrink to one row before any shuffle, and no group has to fi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import class_counts, constant_array
@@ -97,3 +97,17 @@ def auc_by_last_round(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
         {"score": ranking_score(F.expr("score / n_rounds")), "target": F.expr("least(target, 1)")}
     )
     return roc_auc(means, [*by, "last_round"])
+
+
+def calibration_table(labelled: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Set the mean score in equally wide bands against the share of positives found there.
+
+    ``lift`` is that share over the group's overall one.
+    """
+    band = F.least(F.floor(F.col("score") * n_bands), F.lit(n_bands - 1)).cast("int")
+    bands = labelled.groupBy(*by, band.alias("band")).agg(
+        *class_counts(), F.avg("score").alias("mean_score"), F.avg("target").alias("positive_share")
+    )
+    group = Window.partitionBy(*by)
+    overall_share = F.sum("n_pos").over(group) / F.expr("sum(n_pos + n_neg)").over(group)
+    return bands.withColumn("lift", F.try_divide("positive_share", overall_share))

@@ -19,7 +19,7 @@ from rarescore.functions.expressions import (
 from rarescore.layout import feature_columns
 from rarescore.operators.evaluation import histogram_auc
 from rarescore.operators.statistics import describe, summarize
-from rarescore.operators.vectors import feature_names
+from rarescore.packing import feature_names
 from rarescore.session import checkpoint, small_table
 
 # Quantiles come from a sketch with a rank error of 1 in 4,000, read at 2,000 even steps. Together

@@ -62,23 +62,21 @@ def balance_report(rows: DataFrame, multiplier: float = 5) -> DataFrame:
     return counts.withColumns({"ratio": ratio, "fraction": ratio * multiplier})
 
 
-def undersampling_draws(fraction: float, seed: int, round_no: Column | int = 0) -> Column:
+def undersampling_draws(fraction: float, seed: int, round_no: int = 0) -> Column:
     """Draw a positive once and a negative a Poisson(``fraction``) number of times."""
-    negative_draws = poisson_draw(fraction, F.lit(seed), F.lit(round_no), "id")
-    return F.when(F.col("target") == 1, 1).otherwise(negative_draws)
+    return F.when(F.expr("target = 1"), 1).otherwise(poisson_draw(fraction, seed, round_no))
 
 
 def draws_by_round(fraction: float, seed: int, rounds: int) -> Column:
     """Give a row's draws in each of several independent under-sampling rounds, as an array."""
     if rounds < 1:
         raise SettingsError(f"rounds must be at least 1, got {rounds}")
-    numbers = F.sequence(F.lit(0), F.lit(rounds - 1))
-    return F.transform(numbers, lambda round_no: undersampling_draws(fraction, seed, round_no))
+    return F.array(*(undersampling_draws(fraction, seed, round_no) for round_no in range(rounds)))
 
 
 def bootstrap(rows: DataFrame, fraction: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``draws``, a Poisson(``fraction``) count for every row."""
-    return rows.withColumn("draws", poisson_draw(fraction, F.lit(seed), "id"))
+    return rows.withColumn("draws", poisson_draw(fraction, seed))
 
 
 def rebalance(rows: DataFrame, multiplier: float = 5, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -14,8 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarescore.functions.expressions import constant_array
 from rarescore.functions.matrices import feature_blocks
-from rarescore.operators.vectors import Stage, feature_names, run_stages
+from rarescore.operators.vectors import Stage, run_stages, staged_names
+
+SUMMARY_SCHEMA = """
+    pos int, feature string, n_values bigint, n_nonzero bigint, n_bad bigint,
+    min_value double, max_value double, center double, deviations double, squares double"""
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ def summarize(
 
     Values no further from 0 than ``zero_tolerance`` are left out of ``n_nonzero``.
     """
-    names = feature_names(packed, stages)
+    names = staged_names(packed, stages)
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = _RunningSummary(names, zero_tolerance)
@@ -44,10 +49,12 @@ def summarize(
             summary.add(run_stages(matrix, stages))
         yield summary.to_arrow()
 
-    # An input without any partition still gets a row for each feature.
-    empty = packed.sparkSession.createDataFrame(pa.table(_RunningSummary(names).to_arrow()))
-    partial = packed.select("features").mapInArrow(summarize_task, empty.schema)
-    return merge_summaries(partial.union(empty))
+    partial = packed.select("features").mapInArrow(summarize_task, SUMMARY_SCHEMA)
+    # An input without any partition runs no task, yet each feature must have its row.
+    listed = F.posexplode(constant_array(names, "string")).alias("pos", "feature")
+    empty = packed.sparkSession.range(1, numPartitions=1).select(listed)
+    empty = empty.selectExpr("*", "0L AS n_values", "0L AS n_nonzero", "0L AS n_bad")
+    return merge_summaries(partial.unionByName(empty, allowMissingColumns=True))
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from rarescore.errors import InputError, SettingsError
 from rarescore.operators.sampling import DEFAULT_SEED, count_classes, repeat_rows
-from rarescore.operators.vectors import Stage, feature_names, to_vectors
+from rarescore.operators.vectors import Stage, staged_names, to_vectors
+from rarescore.packing import feature_names, keep_where, other_columns
 from rarescore.session import checkpoint, concurrently, scratch_path, small_table
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
@@ -33,6 +35,10 @@ MIN_TRAINING_TASKS = 4
 # A split must gain more than this, so that rounding error is never taken for a gain.
 MIN_GAIN = 1e-12
 
+NODE_SCHEMA = (
+    "node_id int, feature string, threshold double, n_rows bigint, n_pos bigint, score double"
+)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -80,12 +86,11 @@ def draw_samples(
     through the stages. They are laid out by id alone, because MLlib picks its candidate thresholds
     partition by partition: the same rows then give the same trees on any cluster.
     """
-    if not feature_names(packed, stages):
+    if not staged_names(packed, stages):
         raise InputError("there is nothing to learn from: every feature is constant")
     n_tasks = max(MIN_TRAINING_TASKS, math.ceil(sample_size / TRAINING_ROWS_PER_TASK))
     drawn = (
-        packed.withColumn("draws", draws)
-        .where(F.array_max("draws") > 0)
+        keep_where(packed.withColumn("draws", draws), F.array_max("draws") > 0)
         .repartition(n_tasks, "id")
         .sortWithinPartitions("id")
         .select("target", "features", "draws")
@@ -96,13 +101,22 @@ def draw_samples(
 
 def score_vectors(vectors: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     """Put ``scores``, each model's chance of target 1, in the place of ``features``, in one scan."""
-    others = vectors.drop("features").columns
+    others = other_columns(vectors)
     outputs = [f"_score{number}" for number in range(len(models))]
     for model, output in zip(models, outputs, strict=True):
         vectors = model.transform(vectors).withColumnRenamed("prediction", output)
     return vectors.select(*others, F.array(*outputs).alias("scores"))
 
 
+def importance_table(
+    spark: SparkSession, models: Sequence[TreeModel], names: Sequence[str]
+) -> DataFrame:
+    """Give each feature's mean share of the models' impurity gain, and how many models use it."""
+    shares = np.array([model.featureImportances.toArray() for model in models])
+    rows = zip(names, shares.mean(axis=0), np.count_nonzero(shares, axis=0), strict=True)
+    return small_table(spark, rows, "feature string, importance double, n_models int")
+
+
 def save_trees(spark: SparkSession, models: Sequence[TreeModel], path: str) -> None:
     """Save models in MLlib's format, in numbered subfolders."""
     concurrently(spark, (partial(model.save, f"{path}/{n}") for n, model in enumerate(models)))
@@ -128,7 +142,10 @@ def weighted_tree_rules(
         raise SettingsError("rules can be listed for a single tree only")
     spark, names = packed.sparkSession, feature_names(packed)
     vectors = checkpoint(to_vectors(packed.select("target", "features")))
-    negative_weight = count_classes(vectors).require_both().fraction(multiplier)
+    counts = count_classes(vectors)
+    if not counts.n_pos + counts.n_neg:
+        return small_table(spark, [], NODE_SCHEMA)
+    negative_weight = counts.require_both().fraction(multiplier)
     weight = F.when(F.col("target") == 1, 1.0).otherwise(negative_weight)
     # The saved form of a tree is MLlib's only public view of its nodes' counts.
     path = scratch_path(spark)
@@ -146,8 +163,4 @@ def weighted_tree_rules(
         yield from walk(nodes[node.leftChild], 2 * node_id)
         yield from walk(nodes[node.rightChild], 2 * node_id + 1)
 
-    return small_table(
-        spark,
-        sorted(walk(nodes[0], 1)),
-        "node_id int, feature string, threshold double, n_rows bigint, n_pos bigint, score double",
-    )
+    return small_table(spark, sorted(walk(nodes[0], 1)), NODE_SCHEMA)

@@ -1,126 +1,97 @@
-"""What the scoring jobs assume about their inputs, and the rows that break it."""
+"""What the scoring jobs assume about a row, and the rows that break it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
-
-from rarescore.errors import InputError
-from rarescore.functions.expressions import (
-    any_column,
-    constant_array,
-    double_array,
-    has_label,
-    is_finite,
-    quoted,
-)
-from rarescore.layout import STANDARD_LAYOUT, feature_columns, other_columns
+
+from rarescore.functions.expressions import all_finite, constant_array, has_label, has_null, is_finite
+from rarescore.layout import STANDARD_LAYOUT
 from rarescore.operators.joins import lookup_join
+from rarescore.packing import feature_names, feature_value, keep_where
 from rarescore.session import checkpoint
 
 
 @dataclass(frozen=True)
 class Screened:
-    """A wide table whose rows have been checked; ``_reason`` is null where they passed."""
-
-    rows: DataFrame
-
-    @property
-    def usable(self) -> DataFrame:
-        """Give the rows that a model can take."""
-        return self.rows.where("_reason IS NULL").drop("_reason")
+    """A packed table's rows that a model can take, and the others, each with its ``reason``."""
 
-    @property
-    def rejected(self) -> DataFrame:
-        """Give the other rows at full width, each with its ``reason``."""
-        return self.rows.where("_reason IS NOT NULL").withColumnRenamed("_reason", "reason")
+    usable: DataFrame
+    rejected: DataFrame
 
-    def checkpoint(self) -> "Screened":
-        """Read and check the input once, for jobs that go on to make several passes."""
-        return Screened(checkpoint(self.rows))
 
-
-def screen(rows: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> Screened:
-    """Check each row for the first fault that keeps it from a model.
+def first_fault(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> Column:
+    """Name the first fault that keeps a row from a model, or give null.
 
     ``amount`` names the feature that must be positive for its logarithm, if one is taken.
     """
-    features = feature_columns(rows)
-    require_features(rows, [*features, amount] if amount else features)
-    floating = [
-        name for name, kind in rows.dtypes if name in features and kind in ("float", "double")
-    ]
-    reason = (
+    fault = (
         F.when(F.col("id").isNull(), "null_id")
-        .when(any_column(features, "{} IS NULL"), "null_feature")
-        .when(any_column(floating, "abs({}) >= double('inf')"), "non_finite_feature")
+        .when(has_null("features"), "null_feature")
+        .when(~all_finite("features"), "non_finite_feature")
     )
     if amount:
-        reason = reason.when(F.col(quoted(amount)) <= 0, "non_positive_amount")
-    return Screened(rows.withColumn("_reason", reason.when(_has_bad_target(rows), "bad_target")))
+        fault = fault.when(feature_value(packed, amount) <= 0, "non_positive_amount")
+    return fault.when(_has_bad_target(packed), "bad_target")
 
 
-def require_features(rows: DataFrame, names: Sequence[str]) -> None:
-    """Stop unless the table has each of the named features as a numeric column."""
-    kinds = {field.name: field.dataType for field in rows.schema}
-    if missing := [name for name in names if name not in kinds]:
-        raise InputError(f"needed features are missing: {', '.join(missing)}")
-    if not_numeric := [name for name in names if not isinstance(kinds[name], NumericType)]:
-        raise InputError(f"features must be numeric, but these are not: {', '.join(not_numeric)}")
+def usable_rows(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> DataFrame:
+    """Keep the rows without a fault."""
+    return keep_where(packed, first_fault(packed, amount).isNull())
 
 
-def select_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep only the named features, in the given order, stopping if one is missing."""
-    require_features(rows, names)
-    return rows.selectExpr(*map(quoted, [*other_columns(rows), *names]))
+def rejected_rows(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> DataFrame:
+    """Keep the rows with a fault, adding it as ``reason``."""
+    checked = packed.withColumn("reason", first_fault(packed, amount))
+    return keep_where(checked, F.col("reason").isNotNull())
 
 
-def require_target(training: DataFrame) -> None:
-    """Stop unless the table is labelled."""
-    if "target" not in training.columns:
-        raise InputError("the training input has no target column")
+def screen(
+    packed: DataFrame,
+    amount: str | None = STANDARD_LAYOUT.amount,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> Screened:
+    """Sort rows into usable and rejected with one read of the input, into a checkpoint.
 
-
-def require_same_features(training: DataFrame, scoring: DataFrame) -> None:
-    """Stop unless both inputs have the same numeric features in the same order."""
-    require_target(training)
-    left, right = feature_columns(training), feature_columns(scoring)
-    if set(left) != set(right):
-        raise InputError(
-            f"the inputs' features differ: only in training {sorted(set(left) - set(right))},"
-            f" only in scoring {sorted(set(right) - set(left))}"
-        )
-    if moved := [name for name, other in zip(left, right, strict=True) if name != other]:
-        raise InputError(f"the inputs' features differ in order: {', '.join(moved)}")
-    require_features(training, left)
-    require_features(scoring, right)
+    ``prepare`` is a row-wise step that is done for the usable rows before they are stored, so that
+    later passes need not repeat it.
+    """
+    is_faulty = F.col("reason").isNotNull()
+    checked = packed.withColumn("reason", first_fault(packed, amount))
+    marked = checked.withColumn("_rejected", F.when(is_faulty, F.struct("*"))).drop("reason")
+    stored = checkpoint(prepare(marked) if prepare else marked)
+    return Screened(
+        usable=stored.where("_rejected IS NULL").drop("_rejected"),
+        rejected=stored.where("_rejected IS NOT NULL").select("_rejected.*"),
+    )
 
 
 def find_faults(pooled: DataFrame, amount: str = STANDARD_LAYOUT.amount) -> DataFrame:
-    """Keep a pooled table's offending rows, at full width, with all their ``faults``.
+    """Keep a pooled table's offending rows, adding all their ``faults``.
 
-    A fault has a ``reason``, the number of features it affects and the first of them.
+    A fault has a ``reason``, the number of features it affects and the first of them. Besides what
+    keeps a row from a model, an id that is in both inputs counts as one.
     """
     shared_ids = (
         pooled.groupBy("id")
         .agg((F.bool_or("is_train") & ~F.bool_and("is_train")).alias("_in_both"))
         .where("_in_both")
     )
-    checked = lookup_join(
-        screen(pooled, amount).rows, shared_ids, ["id"], spread_by="is_train", how="left"
-    )
-    features = feature_columns(pooled)
-    names = constant_array(features, "string")
+    rows = lookup_join(pooled, shared_ids, ["id"], spread_by="is_train", how="left")
+    names = constant_array(feature_names(pooled), "string")
 
-    def features_where(condition) -> Column:
-        return F.array_compact(F.zip_with("_values", names, lambda x, n: F.when(condition(x, n), n)))
+    def features_where(is_faulty: Callable[[Column, Column], Column]) -> Column:
+        found = F.zip_with("features", names, lambda x, name: F.when(is_faulty(x, name), name))
+        return F.array_compact(found)
 
     offenders = {
         "null_feature": features_where(lambda x, _: x.isNull()),
         "non_finite_feature": features_where(lambda x, _: ~is_finite(x)),
-        "non_positive_amount": features_where(lambda x, n: (n == amount) & is_finite(x) & (x <= 0)),
+        "non_positive_amount": features_where(
+            lambda x, name: (name == amount) & (x > -math.inf) & (x <= 0)
+        ),
     }
     conditions = {
         "null_id": F.col("id").isNull(),
@@ -131,12 +102,8 @@ def find_faults(pooled: DataFrame, amount: str = STANDARD_LAYOUT.amount) -> Data
         *(F.when(F.size(found) > 0, _fault(reason, found)) for reason, found in offenders.items()),
         *(F.when(applies, _fault(reason, F.array())) for reason, applies in conditions.items()),
     ]
-    return (
-        checked.where("_reason IS NOT NULL OR _in_both")
-        .withColumn("_values", double_array(features))
-        .withColumn("faults", F.array_compact(F.array(*faults)))
-        .drop("_reason", "_in_both", "_values")
-    )
+    offending = keep_where(rows, first_fault(pooled, amount).isNotNull() | F.col("_in_both"))
+    return offending.select(*pooled.columns, F.array_compact(F.array(*faults)).alias("faults"))
 
 
 def _fault(reason: str, features: Column) -> Column:

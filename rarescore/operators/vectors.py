@@ -1,26 +1,20 @@
-"""Packed tables, which hold all of a row's features in one array.
+"""Putting packed features through fitted stages, and into the forms that models and reports take."""
 
-Plans over hundreds of columns are slow to compile and fall outside whole-stage code generation.
-Numeric work therefore runs on a *packed* table: its ``features`` column is an array of doubles,
-and the features' names travel in that column's metadata.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from rarescore.functions.expressions import constant_array, double_array, quoted, zero_count
-from rarescore.functions.matrices import feature_blocks, to_arrays, to_sparse_vectors
-from rarescore.layout import feature_columns, other_columns
-
-ZERO_COUNT = "zero_count"
+from rarescore.functions.expressions import constant_array
+from rarescore.functions.matrices import arrow_arrays, arrow_vectors, feature_blocks
+from rarescore.packing import feature_metadata, feature_names, other_columns, with_features
 
 
 class Stage(Protocol):
@@ -34,36 +28,9 @@ class Stage(Protocol):
         """Transform a block of rows."""
 
 
-def as_features(values: Column, names: Sequence[str]) -> Column:
-    """Make an array or vector the ``features`` column, recording its entries' names."""
-    return values.alias("features", metadata={"names": list(names)})
-
-
-def feature_names(packed: DataFrame, stages: Sequence[Stage] = ()) -> list[str]:
-    """Name a packed table's features, as they are or as ``stages`` would leave them."""
-    return list(stages[-1].output_names if stages else packed.schema["features"].metadata["names"])
-
-
-def pack(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Pack a wide table's features, or just the named ones."""
-    names = feature_columns(rows) if names is None else names
-    return rows.select(*other_columns(rows), as_features(double_array(names), names))
-
-
-def unpack(packed: DataFrame) -> DataFrame:
-    """Put one column per feature in the place of ``features``."""
-    columns = [quoted(column) for column in packed.columns]
-    place = packed.columns.index("features")
-    columns[place : place + 1] = (
-        f"get(features, {pos}) AS {quoted(name)}" for pos, name in enumerate(feature_names(packed))
-    )
-    return packed.selectExpr(*columns)
-
-
-def append_zero_count(packed: DataFrame) -> DataFrame:
-    """Add a last feature that counts the row's zeros, a measure of how inactive it is."""
-    values = F.concat("features", F.array(zero_count("features").cast("double")))
-    return _with_features(packed, values, [*feature_names(packed), ZERO_COUNT])
+def staged_names(packed: DataFrame, stages: Sequence[Stage]) -> list[str]:
+    """Name the features that a packed table has after the stages."""
+    return list(stages[-1].output_names) if stages else feature_names(packed)
 
 
 def run_stages(matrix: np.ndarray, stages: Sequence[Stage]) -> np.ndarray:
@@ -75,27 +42,27 @@ def run_stages(matrix: np.ndarray, stages: Sequence[Stage]) -> np.ndarray:
 
 def apply_stages(packed: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """Transform ``features`` by fitted stages, all in one pass over Arrow batches."""
-    return _map_features(packed, stages, to_arrays, ArrayType(DoubleType())) if stages else packed
+    return _map_features(packed, stages, arrow_arrays, ArrayType(DoubleType()))
 
 
 def to_vectors(
-    packed: DataFrame, stages: Sequence[Stage] = (), *, sparse: bool = False
+    packed: DataFrame, stages: Sequence[Stage] = (), *, sparse: bool | None = None
 ) -> DataFrame:
-    """Apply any stages and turn ``features`` into ``pyspark.ml`` vectors."""
-    if sparse:
-        return _map_features(packed, stages, to_sparse_vectors, VectorUDT())
-    staged = apply_stages(packed, stages)
-    return _with_features(staged, array_to_vector("features"), feature_names(staged))
+    """Apply any stages and turn ``features`` into ``pyspark.ml`` vectors.
+
+    They are sparse or dense as asked, and by default take whichever form is smaller.
+    """
+    return _map_features(packed, stages, partial(arrow_vectors, sparse=sparse), VectorUDT())
 
 
 def from_vectors(vectors: DataFrame) -> DataFrame:
     """Turn sparse or dense vectors back into a packed table."""
-    return _with_features(vectors, vector_to_array("features"), feature_names(vectors))
+    return with_features(vectors, vector_to_array("features"), feature_names(vectors))
 
 
 def entries(packed: DataFrame) -> DataFrame:
     """List a packed table's values one to a row, as ``feature``, ``pos`` and ``feature_value``."""
-    others = packed.drop("features").columns
+    others = other_columns(packed)
     feature = F.get(constant_array(feature_names(packed), "string"), "pos").alias("feature")
     listed = packed.select(*others, F.posexplode("features").alias("pos", "feature_value"))
     return listed.select(*others, feature, "pos", "feature_value")
@@ -106,16 +73,18 @@ def nonzero_entries(packed: DataFrame) -> DataFrame:
     return entries(packed).where("feature_value != 0")
 
 
-def _with_features(packed: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
-    features = as_features(values, names)
-    return packed.select(*(features if name == "features" else name for name in packed.columns))
-
-
-def _map_features(packed: DataFrame, stages: Sequence[Stage], convert, kind: DataType) -> DataFrame:
+def _map_features(
+    packed: DataFrame,
+    stages: Sequence[Stage],
+    convert: Callable[[np.ndarray], pa.Array],
+    kind: DataType,
+) -> DataFrame:
     """Replace ``features`` by what ``convert`` makes of each transformed block."""
+    metadata = feature_metadata(staged_names(packed, stages))
+    packed = packed.drop("_exact")
     place = packed.columns.index("features")
     fields = list(packed.schema.fields)
-    fields[place] = StructField("features", kind, metadata={"names": feature_names(packed, stages)})
+    fields[place] = StructField("features", kind, metadata=metadata)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, matrix in feature_blocks(batches):

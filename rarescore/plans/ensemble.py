@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from rarescore.operators.sampling import ClassCounts, draws_by_round
 from rarescore.operators.scores import mean_score
-from rarescore.operators.trees import TreeModel, draw_samples, fit_trees, score_vectors
+from rarescore.operators.trees import (
+    TreeModel,
+    TreeSettings,
+    draw_samples,
+    fit_trees,
+    score_vectors,
+)
 from rarescore.plans.features import Features
 from rarescore.plans.settings import JobSettings
 from rarescore.session import checkpoint, concurrently
@@ -30,11 +36,30 @@ def fit_rounds(
     samples: Sequence[DataFrame], settings: JobSettings, rounds: Iterable[int] | None = None
 ) -> list[TreeModel]:
     """Fit the models of all rounds, or of some. Each fit is distributed, and several run at once."""
-    fits = (
-        partial(fit_trees, samples[round_no], settings.trees, settings.seed + round_no)
-        for round_no in (range(len(samples)) if rounds is None else rounds)
-    )
-    return concurrently(samples[0].sparkSession, fits)
+    return fit_variants(samples, [settings.trees], settings.seed, rounds)[0]
+
+
+def fit_variants(
+    samples: Sequence[DataFrame],
+    variants: Sequence[TreeSettings],
+    seed: int,
+    rounds: Iterable[int] | None = None,
+) -> list[list[TreeModel]]:
+    """Give, for each of several tree settings, the models that it yields on the same samples."""
+    spark = samples[0].sparkSession
+
+    def fit_round(round_no: int) -> list[TreeModel]:
+        # MLlib reads its input three times before it caches its own form of it.
+        sample = samples[round_no].persist()
+        try:
+            fits = (partial(fit_trees, sample, trees, seed + round_no) for trees in variants)
+            return concurrently(spark, fits)
+        finally:
+            sample.unpersist()
+
+    rounds = range(len(samples)) if rounds is None else rounds
+    by_round = concurrently(spark, (partial(fit_round, round_no) for round_no in rounds))
+    return [list(models) for models in zip(*by_round, strict=True)]
 
 
 def score_rounds(features: Features, models: Sequence[TreeModel]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.errors import InputError
-from rarescore.layout import feature_columns
-from rarescore.operators.cleaning import repair_features
+from rarescore.operators.binning import Binner, fit_binner
+from rarescore.operators.cleaning import clean_features
 from rarescore.operators.codebook import Codebook, fit_codebook
 from rarescore.operators.components import PrincipalComponents, Projection, fit_components
 from rarescore.operators.duplicates import deduplicate_training
@@ -23,8 +23,9 @@ from rarescore.operators.selection import (
     select_by_variance,
 )
 from rarescore.operators.statistics import profile_features
-from rarescore.operators.validation import Screened, require_target, screen, select_features
-from rarescore.operators.vectors import Stage, append_zero_count, apply_stages, pack, to_vectors
+from rarescore.operators.validation import screen
+from rarescore.operators.vectors import Stage, apply_stages, to_vectors
+from rarescore.packing import feature_names
 from rarescore.plans.settings import JobSettings
 from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
@@ -34,7 +35,7 @@ from rarescore.sources import files
 SCALE_DIGITS = 11
 
 MODEL_FILE = "features.json"
-STAGE_TYPES = {kind.__name__: kind for kind in (Scaler, Projection, Codebook)}
+STAGE_TYPES = {kind.__name__: kind for kind in (Scaler, Projection, Codebook, Binner)}
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,20 @@ class FeatureModel:
     inputs: Sequence[str]
     stages: Sequence[Stage]
 
-    def screen(self, rows: DataFrame) -> Screened:
-        """Pick the needed features by name and check each row."""
-        return screen(select_features(rows, self.inputs), self.settings.layout.amount)
-
-    def clean(self, usable: DataFrame) -> DataFrame:
-        """Pack screened rows as the first stage expects them."""
+    def clean(self, packed: DataFrame) -> DataFrame:
+        """Ready usable rows, packed in the order of ``inputs``, for the first stage."""
+        if feature_names(packed) != list(self.inputs):
+            raise InputError("the rows' features differ from those that the model was fitted to")
         repair_code = self.settings.features.repair_code
-        repaired = repair_features(usable, self.settings.layout, repair_code=repair_code)
-        return append_zero_count(pack(repaired))
+        return clean_features(packed, self.settings.layout, repair_code=repair_code)
+
+    def transform(self, packed: DataFrame) -> DataFrame:
+        """Give usable rows their finished features, as arrays."""
+        return apply_stages(self.clean(packed), self.stages)
 
-    def transform(self, usable: DataFrame) -> DataFrame:
-        """Give screened rows their finished, packed features."""
-        return apply_stages(self.clean(usable), self.stages)
+    def vectors(self, packed: DataFrame) -> DataFrame:
+        """Give usable rows their finished features, as vectors."""
+        return to_vectors(self.clean(packed), self.stages)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to the folder's ``features.json``, which keeps every digit."""
@@ -99,15 +101,15 @@ class Features:
     packed: DataFrame
     pending: Sequence[Stage]
 
-    def training_vectors(self, *, sparse: bool = False) -> DataFrame:
+    def training_vectors(self) -> DataFrame:
         """Give ``id``, ``features`` and ``target`` of the training rows."""
         rows = self.packed.where("is_train").select("id", "features", "target")
-        return to_vectors(rows, self.pending, sparse=sparse)
+        return to_vectors(rows, self.pending)
 
-    def scoring_vectors(self, *, sparse: bool = False) -> DataFrame:
+    def scoring_vectors(self) -> DataFrame:
         """Give ``id`` and ``features`` of the scoring rows."""
         rows = self.packed.where("NOT is_train").select("id", "features")
-        return to_vectors(rows, self.pending, sparse=sparse)
+        return to_vectors(rows, self.pending)
 
 
 class Preparation:
@@ -118,19 +120,16 @@ class Preparation:
         rejected: The other rows as they came, each with its ``reason``.
     """
 
-    def __init__(self, rows: DataFrame, settings: JobSettings) -> None:
-        """Take a pooled table, or a training table alone."""
-        require_target(rows)
-        if "is_train" not in rows.columns:
-            rows = rows.withColumn("is_train", F.lit(True))
+    def __init__(self, pooled: DataFrame, settings: JobSettings) -> None:
         self.settings = settings
-        self._unfitted = FeatureModel(settings, feature_columns(rows), stages=())
-        screened = screen(rows, settings.layout.amount).checkpoint()
-        self.rejected = screened.rejected
+        self._unfitted = FeatureModel(settings, feature_names(pooled), stages=())
         if settings.features.deduplicate:
+            screened = screen(pooled, settings.layout.amount)
             self.packed = checkpoint(self._unfitted.clean(deduplicate_training(screened.usable)))
         else:
-            self.packed = self._unfitted.clean(screened.usable)
+            screened = screen(pooled, settings.layout.amount, prepare=self._unfitted.clean)
+            self.packed = screened.usable
+        self.rejected = screened.rejected
         on_training = settings.features.fit_on_training
         self._fitted_rows = F.col("is_train") if on_training else F.lit(True)
 
@@ -189,5 +188,8 @@ class Preparation:
         fitted_points = points.where(self._fitted_rows)
         codebook = fit_codebook(fitted_points, settings.features.n_centroids, settings.seed)
         encoding = [codebook, fit_scaler(profile_features(fitted_points, [codebook]), center=True)]
+        if settings.features.bin_activations:
+            n_bins = settings.trees.max_bins
+            encoding.append(fit_binner(fitted_points, encoding, n_bins, settings.seed))
         model = FeatureModel(settings, self._unfitted.inputs, [*reduction, *encoding])
         return Features(model, points, encoding)

@@ -1,6 +1,7 @@
 """A job's pair of inputs: reading it, checking it, and making a processed pair from a raw one."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,26 +9,31 @@ from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import quoted
 from rarescore.layout import STANDARD_LAYOUT, Layout
-from rarescore.operators.cleaning import majority_value, pool
+from rarescore.operators.cleaning import majority_value, replace_sentinel
 from rarescore.operators.duplicates import deduplicate_training
-from rarescore.operators.sampling import count_classes
+from rarescore.operators.pooling import pool
+from rarescore.operators.sampling import ClassCounts, count_classes
 from rarescore.operators.selection import select_by_equality
 from rarescore.operators.statistics import profile_features
 from rarescore.operators.validation import find_faults, screen
-from rarescore.operators.vectors import pack
+from rarescore.packing import feature_types
 from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
-from rarescore.sources.extracts import read_extract, write_csv
-from rarescore.sources.tables import write_table
+from rarescore.sources.extracts import as_extract, read_extract, write_csv, write_quarantine
 
 logger = logging.getLogger(__name__)
 
 
 def read_pooled(
-    spark: SparkSession, training_path: str, scoring_path: str, layout: Layout = STANDARD_LAYOUT
+    spark: SparkSession,
+    training_path: str,
+    scoring_path: str,
+    layout: Layout = STANDARD_LAYOUT,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read both extracts and pool them, stopping if their features differ."""
-    reads = (partial(read_extract, spark, path, layout) for path in (training_path, scoring_path))
+    """Read both extracts, or the named features of each, and pool them."""
+    paths = (training_path, scoring_path)
+    reads = (partial(read_extract, spark, path, layout, features) for path in paths)
     return pool(*concurrently(spark, reads))
 
 
@@ -39,13 +45,10 @@ def check_inputs(pooled: DataFrame, output: str, layout: Layout = STANDARD_LAYOU
     """
     spark = pooled.sparkSession
     files.require_new(spark, output)
-    quarantine, counts = concurrently(
-        spark,
-        [
-            lambda: write_table(find_faults(pooled, layout.amount), output, "quarantine"),
-            lambda: count_classes(screen(pooled.where("is_train"), layout.amount).usable),
-        ],
-    )
+    quarantine = write_quarantine(find_faults(pooled, layout.amount), output)
+    unusable = quarantine.where("exists(faults, fault -> fault.reason != 'id_in_both')")
+    given, lost = concurrently(spark, (partial(count_classes, rows) for rows in (pooled, unusable)))
+    counts = ClassCounts(given.n_pos - lost.n_pos, given.n_neg - lost.n_neg)
     files.write_json(spark, f"{output}/classes.json", vars(counts) | {"missing": counts.missing})
     for target in counts.missing:
         logger.warning("a class is missing: no usable training row has target %d", target)
@@ -63,25 +66,28 @@ def process_inputs(
     """
     spark = pooled.sparkSession
     files.require_new(spark, output)
-    screened = screen(pooled, layout.amount).checkpoint()
-    majority = majority_value(screened.usable, layout.code, layout.sentinel)
-    code = F.col(quoted(layout.code))
-    repaired = F.when(code == layout.sentinel, layout.usual_code if majority is None else majority)
-    rows = screened.usable.withColumn(layout.code, repaired.otherwise(code))
-    rows = checkpoint(deduplicate_training(rows))
-    verdicts = select_by_equality(pack(rows), profile_features(pack(rows)))
+    screened = screen(pooled, layout.amount)
+    rows = checkpoint(deduplicate_training(screened.usable))
     kept = [
-        quoted(verdict.feature.name)
-        for verdict in verdicts
+        verdict.feature.name
+        for verdict in select_by_equality(rows, profile_features(rows))
         if verdict.verdict == "kept" or verdict.feature.name in (layout.amount, layout.code)
     ]
-    paths = f"{output}/processed_training.csv", f"{output}/processed_scoring.csv"
-    concurrently(
+    majority = majority_value(rows, layout.code, layout.sentinel)
+    replacement = layout.usual_code if majority is None else majority
+    code = replace_sentinel(F.col(quoted(layout.code)), layout.sentinel, replacement)
+
+    def write(name: str, packed: DataFrame) -> str:
+        repaired = code.cast(feature_types(rows)[layout.code])
+        write_csv(as_extract(packed, kept).withColumn(layout.code, repaired), f"{output}/{name}")
+        return f"{output}/{name}"
+
+    training_path, scoring_path, _ = concurrently(
         spark,
         [
-            partial(write_csv, rows.where("is_train").select("id", *kept, "target"), paths[0]),
-            partial(write_csv, rows.where("NOT is_train").select("id", *kept), paths[1]),
-            partial(write_table, screened.rejected, output, "quarantine"),
+            partial(write, "processed_training.csv", rows.where("is_train")),
+            partial(write, "processed_scoring.csv", rows.where("NOT is_train").drop("target")),
+            partial(write_quarantine, screened.rejected, output),
         ],
     )
-    return paths
+    return training_path, scoring_path

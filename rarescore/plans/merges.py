@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.functions.expressions import quoted
 from rarescore.layout import STANDARD_FEATURES
-from rarescore.operators.cleaning import align_types
 from rarescore.operators.duplicates import as_votes, merge_votes
-from rarescore.operators.vectors import unpack
+from rarescore.operators.pooling import stack
+from rarescore.packing import pack, unpack
 from rarescore.session import checkpoint
 from rarescore.sources import files
 from rarescore.sources.batch_store import BatchStore, Change
@@ -42,7 +41,7 @@ def merge_deliveries(
     )
     store.commit(
         {
-            "customers": store.upsert("customers", unpack(versions), _latest_versions),
+            "customers": store.upsert("customers", versions, _latest_versions),
             "files": Change(new_headers.select("file_name")),
         }
     )
@@ -50,7 +49,7 @@ def merge_deliveries(
 
 def current_customers(store: BatchStore) -> DataFrame:
     """Read each customer's latest delivered row, where it came from and how many it outdates."""
-    return store.read("customers", _latest_versions)
+    return unpack(store.read_merged("customers", _latest_versions))
 
 
 def store_votes(store: BatchStore, training: DataFrame) -> None:
@@ -59,7 +58,8 @@ def store_votes(store: BatchStore, training: DataFrame) -> None:
     groups = merge_votes(as_votes(training)).selectExpr(
         "*", "true AS _is_training_id", "'unchanged' AS _merge_result"
     )
-    store.commit({"groups": Change(groups), "merged_ids": Change(training.select("id").limit(0))})
+    no_ids = training.select("id").limit(0)
+    store.commit({"groups": Change(unpack(groups)), "merged_ids": Change(no_ids)})
 
 
 def merge_labelled_rows(store: BatchStore, labelled: DataFrame) -> None:
@@ -71,9 +71,8 @@ def merge_labelled_rows(store: BatchStore, labelled: DataFrame) -> None:
     batch = checkpoint(as_votes(labelled).join(store.read("merged_ids"), "id", "left_anti"))
     if batch.isEmpty():
         return
-    stored, batch = align_types(store.read("groups"), batch)
     merged = merge_votes(
-        stored.unionByName(batch, allowMissingColumns=True),
+        stack(pack(store.read("groups")), batch),
         _is_training_id=F.expr("min(if(_is_training_id, id, NULL)) <=> min(id)"),
         _old_target=F.expr("max(if(_merge_result IS NULL, NULL, target))"),
         _has_grown=F.expr("bool_or(_merge_result IS NULL)"),
@@ -84,15 +83,15 @@ def merge_labelled_rows(store: BatchStore, labelled: DataFrame) -> None:
         .when(F.col("_old_target") != F.col("target"), "relabelled")
         .otherwise("updated")
     )
-    groups = merged.withColumn("_merge_result", result).drop("_old_target", "_has_grown")
+    groups = unpack(merged.withColumn("_merge_result", result).drop("_old_target", "_has_grown"))
     store.commit({"groups": Change(groups, replace=True), "merged_ids": Change(batch.select("id"))})
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     """Keep each id's whole row from the latest delivery, then the last file, then the last line."""
-    row = ", ".join(quoted(name) for name in versions.columns if name not in ("id", "_n_versions"))
+    origin = ["_delivered_at", "_file_name", "_line_no"]
     latest = versions.groupBy("id").agg(
-        F.expr(f"max_by(struct({row}), struct(_delivered_at, _file_name, _line_no)) AS latest"),
-        F.expr("sum(_n_versions) AS _n_versions"),
+        F.max_by(F.struct("features", "target", *origin), F.struct(*origin)).alias("latest"),
+        F.sum("_n_versions").alias("_n_versions"),
     )
     return latest.select("id", "latest.*", "_n_versions")

@@ -1,25 +1,23 @@
 """Refitting a job once labels have arrived for some of the scored customers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.functions.expressions import quoted
-from rarescore.layout import feature_columns
-from rarescore.operators.cleaning import pool
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.labels import known_labels
+from rarescore.operators.pooling import pool
 from rarescore.operators.sampling import count_classes
 from rarescore.operators.validation import screen
+from rarescore.packing import FEATURE_TUPLE
 from rarescore.plans.ensemble import summarize_rounds
 from rarescore.plans.features import Preparation
 from rarescore.plans.mean_job import fit_and_score
 from rarescore.plans.settings import DEDUP_BAGGED_TREES, JobSettings
 from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
+from rarescore.sources.extracts import as_extract, write_quarantine
 from rarescore.sources.score_files import read_scores, write_scores
-from rarescore.sources.tables import write_tables
+from rarescore.sources.tables import write_table
 
 
 def retrain(
@@ -42,7 +40,7 @@ def retrain(
     answered = pooled.where("NOT is_train").drop("target").join(labels, "id", "left")
     relabelled = answered.withColumn("is_train", F.col("target").isNotNull())
     enlarged = pooled.where("is_train").unionByName(relabelled)
-    screened = screen(enlarged, settings.layout.amount).checkpoint()
+    screened = screen(enlarged, settings.layout.amount)
     training = checkpoint(deduplicate(screened.usable.where("is_train")))
     count_classes(training).require_both()
 
@@ -50,13 +48,18 @@ def retrain(
         rows = pool(_with_distinct_ids(training), screened.usable.where("NOT is_train"))
         return fit_and_score(Preparation(rows, settings.changed(deduplicate=False)))
 
-    tables = partial(write_tables, spark, output, training=training, quarantine=screened.rejected)
-    scored, _ = concurrently(spark, [rescore, tables])
+    scored, *_ = concurrently(
+        spark,
+        [
+            rescore,
+            lambda: write_table(as_extract(training), output, "training"),
+            lambda: write_quarantine(screened.rejected, output),
+        ],
+    )
     write_scores(summarize_rounds(scored), f"{output}/scores", single_file=single_file)
     return read_scores(spark, f"{output}/scores")
 
 
 def _with_distinct_ids(training: DataFrame) -> DataFrame:
     """Key rows by id and features: an id from both inputs now has two rows, to be drawn apart."""
-    features = ", ".join(map(quoted, feature_columns(training)))
-    return training.withColumn("id", F.expr(f"xxhash64(id, {features})"))
+    return training.withColumn("id", F.xxhash64("id", *FEATURE_TUPLE))

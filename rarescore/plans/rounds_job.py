@@ -22,8 +22,9 @@ from rarescore.plans.inputs import read_pooled
 from rarescore.plans.settings import BAGGED_TREES, JobSettings
 from rarescore.session import MAX_CONCURRENT_ACTIONS, concurrently
 from rarescore.sources import files
+from rarescore.sources.extracts import write_quarantine
 from rarescore.sources.score_files import read_scores, write_scores
-from rarescore.sources.tables import table_path, write_table
+from rarescore.sources.tables import table_path
 
 # Rounds fitted together, scored in one scan and then marked finished: the most that a stop loses.
 ROUNDS_PER_WAVE = MAX_CONCURRENT_ACTIONS
@@ -121,7 +122,7 @@ def _fit_or_load_features(spark: SparkSession, output: str, preparation: Prepara
     if FeatureModel.is_saved(spark, output):
         return preparation.apply(FeatureModel.load(spark, output))
     files.set_aside(spark, table_path(output, "quarantine"), f"{output}/unfinished")
-    quarantine = partial(write_table, preparation.rejected, output, "quarantine")
+    quarantine = partial(write_quarantine, preparation.rejected, output)
     features, _ = concurrently(spark, [preparation.fit, quarantine])
     features.model.save(spark, output)
     return features

@@ -9,18 +9,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarescore.operators.pooling import pool
 from rarescore.operators.scores import mean_score
 from rarescore.operators.trees import TreeModel, load_trees, save_trees, score_vectors
-from rarescore.operators.validation import Screened
-from rarescore.operators.vectors import to_vectors
+from rarescore.operators.validation import screen
 from rarescore.plans.ensemble import fit_rounds, round_samples
 from rarescore.plans.features import FeatureModel, Preparation
 from rarescore.plans.settings import DEDUP_BAGGED_TREES, JobSettings
 from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
-from rarescore.sources.extracts import read_extract
+from rarescore.sources.extracts import read_extract, write_quarantine
 from rarescore.sources.score_files import read_scores, write_scores
-from rarescore.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -30,13 +29,9 @@ class ScoringModel:
     features: FeatureModel
     trees: Sequence[TreeModel]
 
-    def screen(self, rows: DataFrame) -> Screened:
-        """Match the model's features by name and check each row. A target plays no part."""
-        return self.features.screen(rows.drop("target"))
-
     def score(self, usable: DataFrame) -> DataFrame:
-        """Give each screened row's ``id`` and mean ``score``."""
-        scored = score_vectors(to_vectors(self.features.transform(usable)), self.trees)
+        """Give ``id`` and mean ``score`` of usable rows, packed in the order of the model's inputs."""
+        scored = score_vectors(self.features.vectors(usable), self.trees)
         return scored.select("id", mean_score("scores").alias("score"))
 
 
@@ -45,10 +40,10 @@ def fit_model(
 ) -> ScoringModel:
     """Fit a whole job on a labelled extract alone, and save it to a new folder."""
     files.require_new(spark, folder)
-    preparation = Preparation(read_extract(spark, training_path, settings.layout), settings)
+    preparation = Preparation(pool(read_extract(spark, training_path, settings.layout)), settings)
     counts = preparation.counts.require_both()
     features, _ = concurrently(
-        spark, [preparation.fit, lambda: write_table(preparation.rejected, folder, "quarantine")]
+        spark, [preparation.fit, lambda: write_quarantine(preparation.rejected, folder)]
     )
     trees = fit_rounds(round_samples(features, counts, settings), settings)
     save_trees(spark, trees, f"{folder}/trees")
@@ -66,16 +61,20 @@ def load_model(spark: SparkSession, folder: str) -> ScoringModel:
 def score_with_model(
     spark: SparkSession, folder: str, scoring_path: str, output: str, *, single_file: bool = False
 ) -> DataFrame:
-    """Score an extract with a saved model into ``scores/`` and ``quarantine.parquet``."""
+    """Score an extract with a saved model into ``scores/`` and ``quarantine.parquet``.
+
+    Features are matched by name; their order, further columns and a target do not matter.
+    """
     files.require_new(spark, output)
     model = load_model(spark, folder)
-    rows = read_extract(spark, scoring_path, model.features.settings.layout)
-    screened = model.screen(rows).checkpoint()
+    layout = model.features.settings.layout
+    rows = read_extract(spark, scoring_path, layout, model.features.inputs).drop("target")
+    screened = screen(rows, layout.amount)
     scores, _ = concurrently(
         spark,
         [
             lambda: checkpoint(model.score(screened.usable)),
-            lambda: write_table(screened.rejected, output, "quarantine"),
+            lambda: write_quarantine(screened.rejected, output),
         ],
     )
     write_scores(scores, f"{output}/scores", single_file=single_file)

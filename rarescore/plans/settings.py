@@ -22,6 +22,7 @@ class FeatureSettings:
         n_components: If set, project onto so many principal components and learn a codebook there.
             The model then sees triangle activations instead of the scaled features.
         n_centroids: The most centroids that the codebook may have.
+        bin_activations: Cut the activations into the trees' bins once, rather than in every fit.
     """
 
     deduplicate: bool = False
@@ -31,6 +32,7 @@ class FeatureSettings:
     fit_on_training: bool = False
     n_components: int | None = None
     n_centroids: int = 300
+    bin_activations: bool = True
 
     def __post_init__(self) -> None:
         if self.n_components is not None and (self.n_components < 1 or self.n_centroids < 2):

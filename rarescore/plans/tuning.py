@@ -1,8 +1,10 @@
 """Comparing settings and jobs by their AUC on outcomes, which serve for nothing else here."""
 
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from rarescore.errors import SettingsError
 from rarescore.operators.evaluation import roc_auc, with_outcomes
 from rarescore.operators.scores import mean_score
-from rarescore.plans.ensemble import fit_rounds, round_samples, score_rounds
-from rarescore.plans.features import Preparation
+from rarescore.operators.trees import TreeModel
+from rarescore.plans.ensemble import fit_variants, round_samples, score_rounds
+from rarescore.plans.features import Features, Preparation
 from rarescore.plans.mean_job import score_by_mean
 from rarescore.plans.settings import JobSettings
 from rarescore.session import concurrently, small_table
@@ -25,7 +28,6 @@ TUNABLE = {
     "n_centroids": "int",
     "n_trees": "int",
     "max_depth": "int",
-    "max_bins": "int",
     "min_leaf_rows": "int",
 }
 
@@ -87,26 +89,37 @@ def compare_jobs(
 
 def _score_grid(preparation: Preparation, points: Sequence[dict]) -> DataFrame:
     """Give the mean score of every scoring row under every combination of settings."""
-    spark = preparation.packed.sparkSession
-    candidates = [preparation.settings.changed(**point) for point in points]
-    recipes = list({settings.features: settings for settings in candidates}.values())
-    features = {
-        settings.features: fitted
-        for settings, fitted in zip(recipes, preparation.fit_each(recipes), strict=True)
-    }
-    draws = {
-        (settings.features, settings.multiplier): partial(
-            round_samples, features[settings.features], preparation.counts, settings
+    spark, base = preparation.packed.sparkSession, preparation.settings
+    candidates = {base.changed(**point): point for point in points}
+
+    def fit(features: Features, alike: list[JobSettings]) -> dict[JobSettings, list[TreeModel]]:
+        samples = round_samples(features, preparation.counts, alike[0])
+        models = fit_variants(samples, [settings.trees for settings in alike], base.seed)
+        return dict(zip(alike, models, strict=True))
+
+    def score(features: Features, group: list[JobSettings]) -> DataFrame:
+        fits = (partial(fit, features, alike) for alike in _grouped(group, attrgetter("multiplier")))
+        models = ChainMap(*concurrently(spark, fits))
+        scored = score_rounds(features, [model for settings in group for model in models[settings]])
+        means = (
+            F.struct(
+                *(F.lit(value).alias(name) for name, value in candidates[settings].items()),
+                mean_score(F.slice("scores", place * base.rounds + 1, base.rounds)).alias("score"),
+            )
+            for place, settings in enumerate(group)
         )
-        for settings in candidates
-    }
-    samples = dict(zip(draws, concurrently(spark, draws.values()), strict=True))
+        return scored.select("id", F.inline(F.array(*means)))
 
-    def score(point: dict, settings: JobSettings) -> DataFrame:
-        models = fit_rounds(samples[settings.features, settings.multiplier], settings)
-        values = (F.lit(value).cast(TUNABLE[name]).alias(name) for name, value in point.items())
-        scored = score_rounds(features[settings.features], models)
-        return scored.select(*values, "id", mean_score("scores").alias("score"))
-
-    runs = (partial(score, *candidate) for candidate in zip(points, candidates, strict=True))
+    groups = _grouped(candidates, attrgetter("features"))
+    fitted = preparation.fit_each([group[0] for group in groups])
+    runs = (partial(score, *pair) for pair in zip(fitted, groups, strict=True))
     return reduce(DataFrame.union, concurrently(spark, runs))
+
+
+def _grouped(
+    candidates: Iterable[JobSettings], key: Callable[[JobSettings], Hashable]
+) -> list[list[JobSettings]]:
+    groups = {}
+    for settings in candidates:
+        groups.setdefault(key(settings), []).append(settings)
+    return list(groups.values())

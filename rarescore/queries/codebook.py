@@ -17,9 +17,12 @@ from rarescore.operators.codebook import (
 from rarescore.operators.scaling import fit_scaler
 from rarescore.operators.statistics import collect_profiles, describe, summarize
 from rarescore.operators.vectors import to_vectors
-from rarescore.queries.common import output_folder, pooled_sql, pooled_table, wide_table
+from rarescore.packing import pack
+from rarescore.plans.inputs import read_pooled
+from rarescore.queries.common import input_paths, output_folder, pooled_features, pooled_sql
 from rarescore.session import checkpoint, small_table
-from rarescore.sources.tables import read_table, write_table
+from rarescore.sources.extracts import read_extract
+from rarescore.sources.tables import read_table, table_path, write_table
 
 POINT_SQL = "COLUMNS('^var1[1-8]$')"
 
@@ -49,7 +52,8 @@ def refine_codebook(spark: SparkSession, data_dir: str, output: str | None = Non
     """Refit the stored codebook to the current customers, keeping its centroids' ids."""
     output = output_folder(spark, output)
     codebook = stored_codebook(spark, data_dir)
-    refined = refine(usable_points(pooled_table(spark, data_dir), codebook), codebook)
+    points = usable_points(pooled_features(spark, data_dir, codebook.dimensions), codebook)
+    refined = refine(points, codebook)
     sizes = small_table(
         spark, zip(codebook.ids, refined.sizes, strict=True), "centroid_id bigint, n_rows bigint"
     )
@@ -60,7 +64,8 @@ def refine_codebook(spark: SparkSession, data_dir: str, output: str | None = Non
 def triangle_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's distance to every centroid and the activation derived from it."""
     codebook = stored_codebook(spark, data_dir)
-    points = usable_points(wide_table(spark, data_dir, "processed_scoring"), codebook)
+    path = table_path(data_dir, "processed_scoring")
+    points = usable_points(read_extract(spark, path, features=codebook.dimensions), codebook)
     return list_activations(points, codebook)
 
 
@@ -75,7 +80,8 @@ def triangle_feature_scaling(
     """Write all customers' z-scored activations for a classifier, and describe each centroid's."""
     output = output_folder(spark, output)
     codebook = stored_codebook(spark, data_dir)
-    points = usable_points(pooled_table(spark, data_dir), codebook)
+    pooled = read_pooled(spark, *input_paths(data_dir), features=codebook.dimensions)
+    points = usable_points(pooled, codebook)
     described = checkpoint(describe(summarize(points, [codebook], zero_tolerance=ACTIVE_ABOVE)))
     z_scores = fit_scaler(collect_profiles(described), center=True)
     write_table(to_vectors(points, [codebook, z_scores]), output, "encoded")
@@ -106,7 +112,8 @@ TRIANGLE_FEATURE_SCALING_SQL = f"""
 def centroid_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign labelled customers to their nearest centroid, to see where the positives gather."""
     codebook = stored_codebook(spark, data_dir)
-    labelled = wide_table(spark, data_dir, "training_rows").where(has_label()).drop("id")
+    training = pack(read_table(spark, data_dir, "training_rows"), codebook.dimensions)
+    labelled = training.where(has_label()).drop("id")
     clusters = (
         assign(usable_points(labelled, codebook), codebook)
         .groupBy("centroid_id")

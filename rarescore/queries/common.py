@@ -1,12 +1,16 @@
 """Inputs that many queries share, and the same inputs as DuckDB common table expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rarescore.operators.pooling import pool
+from rarescore.packing import pack
 from rarescore.plans.inputs import read_pooled
 from rarescore.session import scratch_path
 from rarescore.sources import files
 from rarescore.sources.extracts import read_extract
-from rarescore.sources.tables import table_path
+from rarescore.sources.tables import read_table, spread, table_path
 
 RAW = ("training_rows", "scoring_rows")
 PROCESSED = ("processed_training", "processed_scoring")
@@ -18,7 +22,12 @@ def input_paths(data_dir: str, pair: tuple[str, str] = RAW) -> tuple[str, str]:
 
 
 def wide_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a customer table for work on all its features."""
+    """Read a customer table as it is, for work on all its columns."""
+    return spread(read_table(spark, data_dir, name), "id")
+
+
+def packed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a customer table with all its features packed."""
     return read_extract(spark, table_path(data_dir, name))
 
 
@@ -27,6 +36,11 @@ def pooled_table(spark: SparkSession, data_dir: str, pair: tuple[str, str] = RAW
     return read_pooled(spark, *input_paths(data_dir, pair))
 
 
+def pooled_features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Read and pool a few features of the raw tables, leaving all others on disk."""
+    return pool(*(pack(read_table(spark, data_dir, table), names) for table in RAW))
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Give the caller's output folder, which must be new, or else a scratch folder."""
     if output is None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.operators.codebook import assign, codebook_table, fit_codebook
-from rarescore.operators.vectors import apply_stages, unpack
+from rarescore.operators.vectors import apply_stages
+from rarescore.packing import unpack
 from rarescore.plans.features import Preparation
 from rarescore.plans.settings import CODEBOOK_FOREST
 from rarescore.queries.common import output_folder, pooled_table

@@ -1,10 +1,9 @@
 """Queries on delivered CSV files, held line by line in ``export_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import zero_count
-from rarescore.operators.vectors import feature_names
+from rarescore.packing import feature_value
 from rarescore.plans.merges import current_customers, merge_deliveries
 from rarescore.queries.common import output_folder
 from rarescore.sources.batch_store import BatchStore
@@ -108,7 +107,7 @@ def csv_ingest_quarantine(
     output = output_folder(spark, output)
     parsed = parse_lines(_lines(spark, data_dir))
     write_tables(spark, output, **route_lines(parsed))
-    amount = F.get("features", feature_names(parsed).index("var38")).alias("var38")
+    amount = feature_value(parsed, "var38").alias("var38")
     zeros = zero_count("features").alias("zero_count")
     return parsed.select("file_name", "line_no", "status", "id", amount, "target", zeros)
 

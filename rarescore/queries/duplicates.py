@@ -9,16 +9,18 @@ from rarescore.operators.duplicates import (
     summarize_conflicts,
 )
 from rarescore.operators.labels import known_labels
+from rarescore.packing import unpack
 from rarescore.plans.merges import merge_labelled_rows, store_votes
 from rarescore.queries.common import (
     FEATURES_SQL,
     output_folder,
+    packed_table,
     pooled_sql,
     pooled_table,
-    wide_table,
 )
 from rarescore.session import checkpoint
 from rarescore.sources.batch_store import BatchStore
+from rarescore.sources.extracts import as_extract
 from rarescore.sources.tables import read_table, write_table
 
 TUPLES_SQL = f"""{pooled_sql()},
@@ -31,7 +33,7 @@ TUPLES_SQL = f"""{pooled_sql()},
 
 def duplicate_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every training row to the lowest id among the rows with identical features."""
-    return map_to_survivors(wide_table(spark, data_dir, "training_rows"))
+    return map_to_survivors(packed_table(spark, data_dir, "training_rows"))
 
 
 DUPLICATE_ROW_GROUPS_SQL = f"""
@@ -45,10 +47,12 @@ def dedup_label_vote(
 ) -> DataFrame:
     """Write the training table with copies collapsed and labelled by vote, and show the votes."""
     output = output_folder(spark, output)
-    training = wide_table(spark, data_dir, "training_rows")
+    training = packed_table(spark, data_dir, "training_rows")
     groups = checkpoint(deduplicate(training, negative_label, counts=True))
-    write_table(groups.drop("_n_rows", "_n_pos"), output, "training_rows")
-    return groups.selectExpr("id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target", "var3")
+    write_table(as_extract(groups), output, "training_rows")
+    return unpack(groups, ["var3"]).selectExpr(
+        "id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target", "var3"
+    )
 
 
 DEDUP_LABEL_VOTE_SQL = f"WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS target, var3 FROM votes"
@@ -56,7 +60,7 @@ DEDUP_LABEL_VOTE_SQL = f"WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS tar
 
 def label_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much duplication and label conflict there is, and what the vote changes."""
-    return summarize_conflicts(wide_table(spark, data_dir, "training_rows"))
+    return summarize_conflicts(packed_table(spark, data_dir, "training_rows"))
 
 
 LABEL_CONFLICT_SUMMARY_SQL = f"""
@@ -83,9 +87,9 @@ SCORING_ROWS_SEEN_IN_TRAINING_SQL = f"""
 def merge_new_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the de-duplicated training rows, merge newly labelled ones in, and vote again."""
     store = BatchStore(spark, output_folder(spark, output))
-    store_votes(store, wide_table(spark, data_dir, "training_rows"))
+    store_votes(store, packed_table(spark, data_dir, "training_rows"))
     labels = known_labels(read_table(spark, data_dir, "outcomes")).drop("eval_set")
-    merge_labelled_rows(store, wide_table(spark, data_dir, "scoring_rows").join(labels, "id"))
+    merge_labelled_rows(store, packed_table(spark, data_dir, "scoring_rows").join(labels, "id"))
     return store.read("groups").selectExpr(
         "_is_training_id AS is_train",
         "id",

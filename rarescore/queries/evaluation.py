@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.operators.evaluation import (
     auc_by_last_round,
+    calibration_table,
     percentile_roc_points,
     roc_auc,
     roc_points,
@@ -71,6 +72,21 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentile_roc_points(_labelled_means(spark, data_dir), ["model"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each tenth of the score range means in fact, as under-sampling inflates scores."""
+    return calibration_table(_labelled_means(spark, data_dir), ["model"])
+
+
+SCORE_CALIBRATION_SQL = f"""
+    WITH {LABELLED_SCORES_SQL}
+    SELECT model, least(floor(score * 10), 9)::INT AS band,
+           count(*) FILTER (target = 1) AS n_pos, count(*) FILTER (target = 0) AS n_neg,
+           avg(score) AS mean_score, avg(target) AS positive_share,
+           positive_share / nullif(any_value(overall_share), 0) AS lift
+    FROM (SELECT *, avg(target) OVER (PARTITION BY model) AS overall_share FROM labelled)
+    GROUP BY model, band"""
+
+
 def _labelled_means(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = final_scores(read_table(spark, data_dir, "past_scores"))
     return with_outcomes(scores, read_table(spark, data_dir, "outcomes"))

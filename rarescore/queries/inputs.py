@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarescore.functions.expressions import double_array, zero_count
-from rarescore.layout import STANDARD_LAYOUT, feature_columns
+from rarescore.layout import STANDARD_LAYOUT
 from rarescore.operators import labels
-from rarescore.operators.cleaning import impute_mode, pool, repair_features
+from rarescore.operators.cleaning import clean_features, impute_mode
+from rarescore.packing import unpack
 from rarescore.plans.inputs import check_inputs, process_inputs, read_pooled
 from rarescore.queries.common import (
     cells_sql,
     cleaned_sql,
     output_folder,
+    pooled_features,
     pooled_sql,
     pooled_table,
     wide_table,
 )
 from rarescore.session import checkpoint
-from rarescore.sources.extracts import read_extract, write_csv
+from rarescore.sources.extracts import read_csv, write_csv
 from rarescore.sources.tables import read_table, write_table, write_tables
 
 
@@ -42,14 +43,18 @@ VALIDATE_INPUTS_SQL = f"""
     QUALIFY count(*) OVER (PARTITION BY id) > 1"""
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the training table as CSV and read it back with inferred types, as a job would."""
+def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the training table as CSV and read it back as a job would, to show nothing is lost.
+
+    Inference picks the narrowest types that fit, so they are widened to the table's own.
+    """
     path = f"{output_folder(spark, output)}/training_rows.csv"
-    write_csv(wide_table(spark, data_dir, "training_rows"), path)
-    return read_extract(spark, path)
+    table = wide_table(spark, data_dir, "training_rows")
+    write_csv(table, path)
+    return read_csv(spark, path).to(table.schema)
 
 
-CSV_ROUND_TRIP_SQL = "SELECT * FROM training_rows"
+CSV_SCAN_SQL = "SELECT * FROM training_rows"
 
 
 def prepare_processed_inputs(
@@ -57,13 +62,12 @@ def prepare_processed_inputs(
 ) -> DataFrame:
     """Write a repaired, de-duplicated and narrower pair of CSV inputs, and read it back pooled."""
     paths = process_inputs(pooled_table(spark, data_dir), output_folder(spark, output))
-    return read_pooled(spark, *paths)
+    return unpack(read_pooled(spark, *paths))
 
 
 def clean_pooled_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all pooled rows with the log amount, repaired code and zero count, and show those."""
-    repaired = repair_features(pooled_table(spark, data_dir))
-    cleaned = repaired.withColumn("zero_count", zero_count(double_array(feature_columns(repaired))))
+    cleaned = unpack(clean_features(pooled_table(spark, data_dir)))
     stored = write_table(cleaned, output_folder(spark, output), "pooled")
     return stored.select("is_train", "id", "target", "log_var38", "var3_repaired", "zero_count")
 
@@ -79,9 +83,8 @@ CLEAN_POOLED_ROWS_SQL = f"""
 
 def impute_code_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in unknown residence codes with the most frequent one, found from the data."""
-    training = read_table(spark, data_dir, "training_rows").select("id", "var3", "target")
-    scoring = read_table(spark, data_dir, "scoring_rows").select("id", "var3")
-    imputed = impute_mode(pool(training, scoring), "var3", STANDARD_LAYOUT.sentinel)
+    codes = pooled_features(spark, data_dir, ["var3"])
+    imputed = impute_mode(codes, "var3", STANDARD_LAYOUT.sentinel)
     return imputed.select("is_train", "id", "var3_imputed", "was_missing")
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import constant_array
-from rarescore.operators.trees import TreeSettings, weighted_tree_rules
-from rarescore.operators.validation import screen
-from rarescore.operators.vectors import pack
+from rarescore.operators.trees import TreeSettings, importance_table, weighted_tree_rules
+from rarescore.operators.validation import usable_rows
 from rarescore.plans.baselines import cross_validate, score_raw_features
+from rarescore.plans.ensemble import fit_rounds, round_samples
 from rarescore.plans.features import Preparation
 from rarescore.plans.settings import BAGGED_TREES, CODEBOOK_FOREST
 from rarescore.plans.tuning import tune
-from rarescore.queries.common import PROCESSED, output_folder, pooled_table, wide_table
+from rarescore.queries.common import PROCESSED, output_folder, packed_table, pooled_table
 from rarescore.sources.tables import read_table
 
 TRIAL_TREES = BAGGED_TREES.changed(rounds=5)
@@ -19,8 +19,16 @@ TRIAL_TREES = BAGGED_TREES.changed(rounds=5)
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rules of one rebalanced tree on the raw features, to explain what drives a score."""
-    usable = screen(wide_table(spark, data_dir, "training_rows")).usable
-    return weighted_tree_rules(pack(usable), TreeSettings())
+    usable = usable_rows(packed_table(spark, data_dir, "training_rows"))
+    return weighted_tree_rules(usable, TreeSettings())
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features the 20 trees of the plain tree job rely on, and which none of them uses."""
+    preparation = Preparation(pooled_table(spark, data_dir, PROCESSED), BAGGED_TREES)
+    features = preparation.fit()
+    models = fit_rounds(round_samples(features, preparation.counts, BAGGED_TREES), BAGGED_TREES)
+    return importance_table(spark, models, features.pending[-1].output_names)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +38,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each labelled customer with a forest that saw neither that customer nor a copy."""
-    return cross_validate(wide_table(spark, data_dir, "training_rows"))
+    return cross_validate(packed_table(spark, data_dir, "training_rows"))
 
 
 def tune_sampling_multiplier(

@@ -9,16 +9,23 @@ from rarescore.operators.profiling import (
     single_feature_aucs,
 )
 from rarescore.operators.statistics import describe, summarize
-from rarescore.operators.validation import screen
-from rarescore.operators.vectors import pack
-from rarescore.queries.common import RAW, auc_sql, cells_sql, pooled_sql, pooled_table, wide_table
+from rarescore.operators.validation import usable_rows
+from rarescore.queries.common import (
+    RAW,
+    auc_sql,
+    cells_sql,
+    packed_table,
+    pooled_sql,
+    pooled_table,
+    wide_table,
+)
 
 FEATURE_LIST_SQL = "(SELECT 'var' || unnest(range(1, 241)) AS feature)"
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counts, range, mean and sample variance of each pooled feature's finite values."""
-    return describe(summarize(pack(pooled_table(spark, data_dir)))).drop("pos", "is_constant")
+    return describe(summarize(pooled_table(spark, data_dir))).drop("pos", "is_constant")
 
 
 FEATURE_STATISTICS_SQL = f"""
@@ -31,7 +38,7 @@ FEATURE_STATISTICS_SQL = f"""
 
 def training_scoring_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feature between the inputs, to see where pooling them changes a fit."""
-    return compare_inputs(*(pack(screen(wide_table(spark, data_dir, name)).usable) for name in RAW))
+    return compare_inputs(*(usable_rows(packed_table(spark, data_dir, name)) for name in RAW))
 
 
 TRAINING_SCORING_FEATURE_SHIFT_SQL = f"""
@@ -49,7 +56,7 @@ TRAINING_SCORING_FEATURE_SHIFT_SQL = f"""
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 31 cuts that give each pooled feature 32 about equally filled bins."""
-    return approximate_cuts(pack(pooled_table(spark, data_dir)), n_bins=32)
+    return approximate_cuts(pooled_table(spark, data_dir), n_bins=32)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each raw feature separates the classes on its own."""
-    return single_feature_aucs(pack(wide_table(spark, data_dir, "training_rows")))
+    return single_feature_aucs(packed_table(spark, data_dir, "training_rows"))
 
 
 FEATURE_AUC_SQL = f"""

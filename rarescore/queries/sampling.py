@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescore.functions.expressions import class_counts, zero_count
-from rarescore.operators.cleaning import repair_features
+from rarescore.functions.expressions import class_counts
+from rarescore.operators.cleaning import clean_features
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.sampling import (
     DEFAULT_SEED,
@@ -15,9 +15,15 @@ from rarescore.operators.sampling import (
     rebalance_rounds,
     repeat_rows,
 )
-from rarescore.operators.validation import screen
-from rarescore.operators.vectors import pack
-from rarescore.queries.common import cleaned_sql, output_folder, pooled_sql, wide_table
+from rarescore.operators.validation import usable_rows
+from rarescore.packing import unpack
+from rarescore.queries.common import (
+    cleaned_sql,
+    output_folder,
+    packed_table,
+    pooled_sql,
+    wide_table,
+)
 from rarescore.session import checkpoint
 from rarescore.sources.tables import read_table, write_table
 
@@ -43,8 +49,8 @@ CLASS_BALANCE_SQL = """
 
 def zero_count_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the odds of target 1 vary with the number of zeros in a row."""
-    packed = pack(repair_features(screen(wide_table(spark, data_dir, "training_rows")).usable))
-    counts = packed.groupBy(zero_count("features").alias("zero_count")).agg(*class_counts())
+    cleaned = clean_features(usable_rows(packed_table(spark, data_dir, "training_rows")))
+    counts = unpack(cleaned, ["zero_count"]).groupBy("zero_count").agg(*class_counts())
     return counts.withColumn("ratio", F.try_divide("n_pos", "n_neg"))
 
 
@@ -89,7 +95,7 @@ def undersample_rounds(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give the draws that the de-duplicating tree job makes in each of its rounds."""
-    distinct = deduplicate(screen(wide_table(spark, data_dir, "training_rows")).usable)
+    distinct = deduplicate(usable_rows(packed_table(spark, data_dir, "training_rows")))
     drawn = rebalance_rounds(checkpoint(distinct.select("id", "target")), rounds, multiplier, seed)
     return drawn.select("round_no", "id", "target", "draws")
 

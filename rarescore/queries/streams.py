@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.operators.scores import final_scores
-from rarescore.operators.validation import select_features
 from rarescore.plans.saved_model import fit_model, load_model
 from rarescore.plans.settings import BAGGED_TREES
 from rarescore.queries.codebook import activations_sql, stored_codebook
@@ -111,7 +110,7 @@ def stream_triangle_encoding(
     """Append arriving customers' activation vectors to a table, and give a digest of each."""
     output = output_folder(spark, output)
     codebook = stored_codebook(spark, data_dir)
-    rows = select_features(wide_table(spark, data_dir, "scoring_rows"), codebook.dimensions)
+    rows = wide_table(spark, data_dir, "scoring_rows").select("id", *codebook.dimensions)
     replay(rows, "id", lambda stream: encode_arrivals(stream, codebook, output))
     return read_table(spark, output, "encodings").drop("activations")
 

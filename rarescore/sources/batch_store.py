@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.errors import InputError
+from rarescore.packing import pack, unpack
 from rarescore.session import concurrently
 from rarescore.sources import files
 
-# Reduces rows that share a key to one row of the same columns, in any grouping and order.
+# Reduces packed rows that share a key to one row of the same columns, in any grouping and order.
 Merge = Callable[[DataFrame], DataFrame]
 
 # An upserted table is rewritten once its pending changes reach this number or share of its size.
@@ -44,25 +45,30 @@ class BatchStore:
         records = [f"{self.path}/_commits/{name}" for name in names if name.endswith(".json")]
         return files.read_json(self.spark, records[-1]) if records else None
 
-    def read(self, table: str, merge: Merge | None = None) -> DataFrame:
-        """Read a table as last committed. An upserted table needs its ``merge``."""
+    def read(self, table: str) -> DataFrame:
+        """Read all rows of a table as last committed."""
         folders = self._live_folders(table)
         if not folders:
             raise InputError(f"no batch has been committed to {self.path}")
-        rows = self._scan(folders)
-        return merge(rows) if merge and len(folders) > 1 else rows
+        return self.spark.read.parquet(*folders)
+
+    def read_merged(self, table: str, merge: Merge) -> DataFrame:
+        """Read a wide table that is kept by ``upsert``, packed and with one row per key."""
+        packed = pack(self.read(table))
+        return merge(packed) if len(self._live_folders(table)) > 1 else packed
 
-    def upsert(self, table: str, rows: DataFrame, merge: Merge) -> Change:
-        """Prepare the change that merges ``rows`` into a table by key.
+    def upsert(self, table: str, packed: DataFrame, merge: Merge) -> Change:
+        """Prepare the change that merges packed rows by key into a table stored at full width.
 
-        Usually only the changed keys are written, and ``read`` lays them over the rest. That way
-        a batch costs in proportion to its own size rather than to the table's.
+        Usually only the changed keys are written, and ``read_merged`` lays them over the rest. That
+        way a batch costs in proportion to its own size rather than to the table's.
         """
-        folders = self._live_folders(table)
-        sizes = [files.size_in_bytes(self.spark, folder) for folder in folders] or [0]
-        if len(sizes) > MAX_PENDING_VERSIONS or sum(sizes[1:]) > MAX_PENDING_SHARE * sizes[0]:
-            return Change(merge(rows.unionByName(self._scan(folders))), replace=True)
-        return Change(merge(rows))
+        sizes = [files.size_in_bytes(self.spark, folder) for folder in self._live_folders(table)]
+        base, *pending = sizes or [0]
+        if len(pending) < MAX_PENDING_VERSIONS and sum(pending) <= MAX_PENDING_SHARE * base:
+            return Change(unpack(merge(packed)))
+        everything = packed.unionByName(pack(self.read(table)), allowMissingColumns=True)
+        return Change(unpack(merge(everything)), replace=True)
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Apply one change to each of the store's tables and make them visible together."""
@@ -91,6 +97,3 @@ class BatchStore:
         last = self.last_commit()
         versions = range(last["live_from"][table], last["version"] + 1) if last else ()
         return [self._folder(table, version) for version in versions]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*folders)

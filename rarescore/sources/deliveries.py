@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarescore.functions.expressions import all_finite, class_counts, constant_array
 from rarescore.layout import STANDARD_FEATURES
 from rarescore.operators.joins import lookup_join
-from rarescore.operators.vectors import as_features, unpack
+from rarescore.packing import as_features, unpack
 from rarescore.session import checkpoint
 from rarescore.sources.lines import number_lines, with_splits
 
@@ -174,7 +174,7 @@ def _header_names() -> Column:
 
 
 def _field_positions(lines: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Locate the fields of each file whose header names all of them, and none twice."""
+    """Locate each file's fields. ``n_fields`` is null unless all are named, and none twice."""
     names, required = F.col("names"), constant_array(["id", *features], "string")
 
     def position(name: Column | str) -> Column:
@@ -186,10 +186,9 @@ def _field_positions(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     return (
         _headers(lines)
         .withColumn("names", _header_names())
-        .where(is_complete & is_unambiguous)
         .select(
             "file_name",
-            F.size(names).alias("n_fields"),
+            F.when(is_complete & is_unambiguous, F.size(names)).alias("n_fields"),
             position("id").alias("id_at"),
             position("target").alias("target_at"),
             F.transform(constant_array(features, "string"), position).alias("features_at"),

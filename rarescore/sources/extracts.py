@@ -1,5 +1,7 @@
 """Wide customer extracts, as Parquet or as CSV with a header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,14 +9,23 @@ from pyspark.sql.types import StructType
 from rarescore.errors import InputError
 from rarescore.functions.expressions import quoted
 from rarescore.layout import STANDARD_LAYOUT, Layout
-from rarescore.sources.tables import spread
+from rarescore.packing import FEATURE_TUPLE, pack, unpack
+from rarescore.sources.tables import spread, write_table
+
 
+def read_extract(
+    spark: SparkSession,
+    path: str,
+    layout: Layout = STANDARD_LAYOUT,
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read all of an extract's features, or the named ones, as a packed table.
 
-def read_extract(spark: SparkSession, path: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Read an extract as a wide table: Parquet if the path ends in ``.parquet``, else CSV."""
+    The extract is Parquet if the path ends in ``.parquet``, and otherwise CSV.
+    """
     is_parquet = path.rstrip("/").endswith(".parquet")
     rows = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
-    return spread(conform(rows, layout), "id")
+    return pack(spread(conform(rows, layout), "id"), features)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -34,23 +45,39 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True)
 
 
+def as_extract(packed: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """Lay a packed table out as jobs take it: ``id``, the features and, if there is one, ``target``."""
+    target = ["target"] if "target" in packed.columns else []
+    return unpack(packed.select("id", *FEATURE_TUPLE, *target), features)
+
+
+def write_quarantine(rejected: DataFrame, folder: str) -> DataFrame:
+    """Write packed rows at full width to the folder's ``quarantine.parquet``.
+
+    Every input split tends to have a few, so they are gathered into files of a sensible size.
+    """
+    return write_table(unpack(rejected.hint("rebalance")), folder, "quarantine")
+
+
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Give an extract's key and label the names and coding that operators expect."""
+    """Give a wide table's key and label the names and coding that operators expect."""
     by_name = {column.lower(): column for column in rows.columns}
     if layout.id_column.lower() not in by_name:
         raise InputError(f"the input has no id column named {layout.id_column!r}")
-    rows = rows.withColumnRenamed(by_name[layout.id_column.lower()], "id")
-    changes = {"id": F.col("id").cast("bigint")}
-    if layout.target_column.lower() in by_name:
-        rows = rows.withColumnRenamed(by_name[layout.target_column.lower()], "target")
-        if layout.negative_label != 0:
-            target = F.col("target")
-            changes["target"] = F.when(target == 1, 1).when(target == layout.negative_label, 0)
-    return rows.withColumns(changes)
+    for role, wanted in (("id", layout.id_column), ("target", layout.target_column)):
+        if by_name.get(wanted.lower(), role) != role:
+            rows = rows.withColumnRenamed(by_name[wanted.lower()], role)
+    if dict(rows.dtypes)["id"] != "bigint":
+        rows = rows.withColumn("id", F.col("id").cast("bigint"))
+    if layout.negative_label != 0 and "target" in rows.columns:
+        target = F.col("target")
+        recoded = F.when(target == 1, 1).when(target == layout.negative_label, 0)
+        rows = rows.withColumn("target", recoded)
+    return rows
 
 
 def _recover_numbers(rows: DataFrame) -> DataFrame:
-    """Read as doubles the columns taken for text because they are empty or have stray words.
+    """Read as numbers the columns taken for text because they are empty or have stray words.
 
     The stray fields become null, which sends their rows to quarantine instead of failing the job.
     A column of nothing but text stays text.

@@ -65,7 +65,7 @@ def track_weekly_auc(
     )
 
     def update(batch: DataFrame) -> dict[str, Change]:
-        added = checkpoint(score_histogram(scores.join(batch, "id"), by))
+        added = checkpoint(score_histogram(scores.join(checkpoint(batch), "id"), by))
         earliest = added.agg(F.min("week_start")).first()[0]
         is_affected = F.col("week_start") >= earliest if earliest else F.lit(False)
         is_first = not store.last_commit()

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rarescore.operators.codebook import Codebook, encode, usable_points
+from rarescore.operators.validation import rejected_rows, usable_rows
+from rarescore.packing import pack, unpack
 from rarescore.plans.saved_model import ScoringModel
+from rarescore.sources.extracts import conform
 from rarescore.sources.tables import table_path
 from rarescore.streaming.sinks import to_folder
 
 
 def score_arrivals(rows: DataFrame, model: ScoringModel, output: str) -> list[DataStreamWriter]:
     """Append each usable row's score to ``scores/`` and each other row to ``quarantine.parquet``."""
-    screened = model.screen(rows)
+    layout = model.features.settings.layout
+    packed = pack(conform(rows, layout), model.features.inputs).drop("target")
     return [
-        to_folder(model.score(screened.usable), f"{output}/scores", "csv"),
-        to_folder(screened.rejected, table_path(output, "quarantine")),
+        to_folder(model.score(usable_rows(packed, layout.amount)), f"{output}/scores", "csv"),
+        to_folder(unpack(rejected_rows(packed, layout.amount)), table_path(output, "quarantine")),
     ]
 
 
 def encode_arrivals(rows: DataFrame, codebook: Codebook, output: str) -> list[DataStreamWriter]:
     """Append each row's triangle activations to ``encodings.parquet``."""
-    encodings = encode(usable_points(rows, codebook), codebook)
+    encodings = encode(usable_points(pack(rows, codebook.dimensions), codebook), codebook)
     return [to_folder(encodings, table_path(output, "encodings"))]
