@@ -67,8 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Quarantine and count the inputs' faults; the exit status is 1 if there are any."""
     layout = _settings(args).layout
-    faults = check_inputs(read_pooled(spark, args.training, args.scoring, layout), args.output, layout)
-    counts = faults.groupBy("reason").count().collect()
+    pooled = read_pooled(spark, args.training, args.scoring, layout)
+    counts = check_inputs(pooled, args.output, layout).groupBy("reason").count().collect()
     for reason, n_rows in sorted(counts):
         print(f"{reason}: {n_rows}")
     return 1 if counts else 0

@@ -32,9 +32,11 @@ def all_finite(values: Column | str) -> Column:
 def has_null(values: Column | str) -> Column:
     """Test whether an array of doubles holds a null, in generated code unlike ``exists``.
 
-    Looking for a value that is not there gives null, rather than false, exactly if a null is.
+    Looking for a value that is not there gives null, rather than false, exactly if a null is. One
+    search for NaN therefore settles every array without a NaN.
     """
-    return F.array_contains(F.array_remove(values, 0.0), 0.0).isNull()
+    is_unsettled = ~F.array_contains(values, math.nan).eqNullSafe(False)
+    return is_unsettled & F.array_contains(F.array_remove(values, math.nan), math.nan).isNull()
 
 
 def zero_count(values: Column | str) -> Column:

@@ -62,7 +62,8 @@ def clean_features(
 def _replace_at_end(packed: DataFrame, replacements: Mapping[str, tuple[str, Column]]) -> DataFrame:
     """Drop the named features and append, for each, a new name's values."""
     types = feature_types(packed)
-    gaps = [0, *(place for place, name in enumerate(types, 1) if name in replacements), len(types) + 1]
+    dropped = [place for place, name in enumerate(types, 1) if name in replacements]
+    gaps = [0, *dropped, len(types) + 1]
     runs = (F.slice("features", gap + 1, next_gap - gap - 1) for gap, next_gap in pairwise(gaps))
     names, values = zip(*replacements.values(), strict=True)
     untouched = {name: kind for name, kind in types.items() if name not in replacements}

@@ -61,12 +61,12 @@ def fit_components(packed: DataFrame, z_scores: Scaler) -> PrincipalComponents:
 
     def products(matrix: np.ndarray) -> np.ndarray:
         standardised = z_scores(matrix)
-        return standardised.T @ standardised
+        return np.tril(standardised.T @ standardised)
 
     width = len(z_scores.output_names)
     gram = sum_over_blocks(packed, products, (width, width))
     lengths = np.sqrt(gram.diagonal())
-    eigenvalues, eigenvectors = np.linalg.eigh(gram / np.outer(lengths, lengths))
+    eigenvalues, eigenvectors = np.linalg.eigh(gram / np.outer(lengths, lengths), UPLO="L")
     loadings = eigenvectors.T[::-1]
     signs = np.where(loadings.sum(axis=1, keepdims=True) < 0, -1.0, 1.0)
     return PrincipalComponents(eigenvalues[::-1].clip(min=0), loadings * signs)

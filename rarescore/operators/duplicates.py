@@ -21,7 +21,7 @@ GROUP_KEY = ("_key_high", "_key_low")
 
 
 def majority_label(n_pos: str, n_rows: str, negative_label: int = 0) -> Column:
-    """Vote on a group's label. A tie goes to the rare class, which can least afford to lose rows."""
+    """Vote on a group's label. A tie goes to the rare class, which has no rows to spare."""
     return F.when(2 * F.col(n_pos) >= F.col(n_rows), 1).otherwise(negative_label)
 
 

@@ -6,13 +6,19 @@ Heavily tied scores shrink to one row before any shuffle, and no group has to fi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import class_counts, constant_array
 from rarescore.operators.joins import lookup_join
 from rarescore.operators.labels import known_labels
-from rarescore.operators.ranking import carry_forward, running_totals
+from rarescore.operators.ranking import (
+    carry_forward,
+    cut_into_slices,
+    running_totals,
+    sum_before_slice,
+    sum_within_slice,
+)
 from rarescore.operators.scores import ranking_score
 from rarescore.session import checkpoint
 
@@ -31,14 +37,17 @@ def histogram_auc(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each group's ``n_pos``, ``n_neg`` and exact ``auc``, which is null without both classes.
 
     The AUC is the share of positive-negative pairs that the positive wins, a tie counting half.
-    Pairs are counted from running totals, in decimals since their number can pass 64 bits.
+    Pairs are counted within and then between slices, in decimals as their number can pass 64 bits.
     """
-    ranked = running_totals(histogram, by, ["score"], ["n_neg"])
-    counted = ranked.groupBy(*by).agg(
-        F.expr("sum(CAST(n_pos AS decimal(18)) * (2 * running_n_neg - n_neg)) AS half_wins"),
-        F.expr("sum(n_pos) AS n_pos"),
-        F.expr("sum(n_neg) AS n_neg"),
-    )
+    n_pos, n_neg = F.col("n_pos").cast("decimal(16)"), F.col("n_neg")
+
+    def add_up(rows: DataFrame, keys: Sequence[str], half_wins: Column) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_pos", "n_neg", "half_wins"))
+        return rows.withColumn("half_wins", half_wins).groupBy(*keys).agg(*sums)
+
+    within = n_pos * (2 * sum_within_slice("n_neg", by, ["score"]) - n_neg)
+    slices = add_up(cut_into_slices(histogram, by, ["score"]), ["_slice", *by], within)
+    counted = add_up(slices, by, F.col("half_wins") + n_pos * (2 * sum_before_slice("n_neg", by)))
     return counted.selectExpr(
         *by, "n_pos", "n_neg", "try_divide(double(half_wins), 2D * n_pos * n_neg) AS auc"
     )
@@ -67,15 +76,17 @@ def percentile_roc_points(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     labelled = checkpoint(labelled.select(*by, "id", "score", "target"))
     shares_below = constant_array([percent / 100 for percent in range(99, 0, -1)], "double")
     descending = F.array_append(F.percentile_approx("score", shares_below), F.min("score"))
-    cuts = labelled.groupBy(*by).agg(descending.alias("cuts"))
-    first_reached = F.expr("size(filter(cuts, cut -> cut > score)) AS step")
-    steps = (
-        lookup_join(labelled, cuts, by, spread_by="id")
-        .groupBy(*by, "cuts", first_reached)
-        .agg(*class_counts())
-    )
+    cuts = checkpoint(labelled.groupBy(*by).agg(descending.alias("cuts")))
+    # A binary search for ``step``, the number of cuts above the score.
+    placed = lookup_join(labelled, cuts, by, spread_by="id").withColumn("step", F.lit(0))
+    for stride in (64, 32, 16, 8, 4, 2, 1):
+        is_above = f"get(cuts, step + {stride - 1}) > score"
+        placed = placed.withColumn("step", F.expr(f"step + if({is_above}, {stride}, 0)"))
     return (
-        steps.select("*", F.posexplode("cuts").alias("place", "threshold"))
+        placed.groupBy(*by, "step")
+        .agg(*class_counts())
+        .join(cuts, list(by))
+        .select("*", F.posexplode("cuts").alias("place", "threshold"))
         .groupBy(*by, (F.col("place") + 1).alias("top_percent"))
         .agg(
             F.expr("sum(n_pos) AS n_pos"),
@@ -92,7 +103,8 @@ def auc_by_last_round(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     rounds = labelled.selectExpr(
         *by, "id", "round_no AS last_round", "score", "target", "1 AS n_rounds"
     )
-    sums = carry_forward(checkpoint(rounds), by, "id", "last_round", ["score", "target", "n_rounds"])
+    summed = ["score", "target", "n_rounds"]
+    sums = carry_forward(checkpoint(rounds), by, "id", "last_round", summed)
     means = sums.withColumns(
         {"score": ranking_score(F.expr("score / n_rounds")), "target": F.expr("least(target, 1)")}
     )

@@ -22,7 +22,7 @@ def index_labels(rows: DataFrame) -> DataFrame:
 
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
     """Give each answered customer's ``id``, ``target`` and ``eval_set`` once."""
-    return outcomes.select("id", "target", "eval_set").distinct()
+    return outcomes.select("id", "target", "eval_set").dropDuplicates(["id"])
 
 
 def known_labels(outcomes: DataFrame) -> DataFrame:
@@ -30,6 +30,12 @@ def known_labels(outcomes: DataFrame) -> DataFrame:
     return distinct_outcomes(outcomes.where(has_label()))
 
 
+def newly_labelled(scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Keep the scoring rows that have a 0/1 outcome, adding it as ``target``."""
+    # Spark takes an array for a few bytes, and left to itself might broadcast the packed rows.
+    return scoring.join(known_labels(outcomes).drop("eval_set").hint("merge"), "id")
+
+
 def attach_outcomes(scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add ``target``, ``_status`` and ``_eval_set`` to every scoring row.
 

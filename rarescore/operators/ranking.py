@@ -1,4 +1,8 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size.
+
+A window over a group would put it in one task. Here the ordered rows are cut into *slices* of about
+equal size. Each slice is summed on its own, and only the slices' subtotals meet per group.
+"""
 
 from collections.abc import Sequence
 
@@ -9,31 +13,47 @@ from rarescore.operators.joins import lookup_join
 from rarescore.session import checkpoint
 
 
+def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order`` within a group.
+
+    The cuts come from a sample, so a plan must use the result only once or checkpoint it.
+    """
+    return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+
+
+def sum_within_slice(value: str, by: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """Sum a column over the group's rows in the same slice, up to and including this one."""
+    own_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    return F.sum(value).over(own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def sum_before_slice(subtotal: str, by: Sequence[str]) -> Column:
+    """In a table with one row per group and slice, sum a column over the earlier slices."""
+    return F.sum(subtotal).over(Window.partitionBy(*by).orderBy("_slice")) - F.col(subtotal)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<value>``, up to and including the row, and ``total_<value>`` per group.
 
-    A window over the group would put it in one task. Here rows are cut into ranges of about equal
-    size; each slice is summed on its own, and only the slices' subtotals meet per group. ``order``
-    must tell apart all rows of a group.
+    ``order`` must tell apart all rows of a group.
     """
-    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    sliced = checkpoint(ranges.withColumn("_slice", F.struct("_range", *by)).drop("_range"))
-    subtotals = sliced.groupBy(*by, "_slice").agg(*(F.sum(name).alias(name) for name in values))
-    group = Window.partitionBy(*by).orderBy("_slice")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sliced = checkpoint(cut_into_slices(rows, by, order))
+    # As a struct, the key also matches where a group's value is null.
+    key = F.struct("_slice", *by).alias("_key")
+    subtotals = sliced.groupBy("_slice", *by).agg(*(F.sum(name).alias(name) for name in values))
     offsets = subtotals.select(
-        "_slice",
-        *((F.sum(name).over(group) - F.col(name)).alias(f"running_{name}") for name in values),
-        *(F.sum(name).over(whole).alias(f"total_{name}") for name in values),
+        key,
+        *(sum_before_slice(name, by).alias(f"running_{name}") for name in values),
+        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in values),
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in values
+        f"running_{name}": F.col(f"running_{name}") + sum_within_slice(name, by, order)
+        for name in values
     }
-    # The window needs the rows shuffled by slice anyway, so the join shares that shuffle.
-    return sliced.join(offsets.hint("merge"), "_slice").withColumns(running).drop("_slice")
+    joined = lookup_join(sliced.select("*", key), offsets, ["_key"], spread_by="_slice")
+    return joined.withColumns(running).drop("_key", "_slice")
 
 
 def carry_forward(

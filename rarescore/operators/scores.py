@@ -22,8 +22,10 @@ def valid_scores(stored: DataFrame) -> DataFrame:
 
 
 def combine_rounds(scores: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
-    """Give each id's number of scored rounds and their mean, least and greatest score."""
-    return scores.groupBy(*by, "id").agg(
+    """Give each id's number of scores, which must be distinct, and their mean and range."""
+    # An id has few rows, and partitioning by it alone also serves a later join with outcomes.
+    by_customer = scores.repartition("id").groupBy(*by, "id")
+    return by_customer.agg(
         F.count("score").cast("int").alias("n_rounds"),
         _clamp(F.avg("score"), F.min("score"), F.max("score")).alias("score"),
         F.min("score").alias("min_score"),
@@ -40,10 +42,11 @@ def mean_score(scores: Column | str) -> Column:
 def ranking_score(mean: Column) -> Column:
     """Round a mean score half up, so that means which differ only by summation order tie.
 
-    Rounding first at the limit of a double's precision puts a mean that is exactly half-way on the
-    same side whatever that order was.
+    The nudge, a few times a double's rounding error, sends a mean that is exactly half-way up
+    whatever that order was.
     """
-    return F.round(F.round(mean, 15), RANKING_DECIMALS)
+    steps = 10.0**RANKING_DECIMALS
+    return F.floor((mean + 1e-15) * steps + 0.5) / steps
 
 
 def final_scores(stored: DataFrame) -> DataFrame:

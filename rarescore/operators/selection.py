@@ -100,4 +100,4 @@ def _differing_columns(matrix: np.ndarray) -> np.ndarray:
     # Adding 0.0 turns -0.0 into 0.0, so that equal numbers have equal bytes.
     columns = np.add(matrix.T, 0.0, order="C")
     labels = [classes.setdefault(column.tobytes(), len(classes)) for column in columns]
-    return np.not_equal.outer(labels, labels)
+    return np.triu(np.not_equal.outer(labels, labels))

@@ -29,8 +29,7 @@ from rarescore.session import checkpoint, concurrently, scratch_path, small_tabl
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
-TRAINING_ROWS_PER_TASK = 250_000
-MIN_TRAINING_TASKS = 4
+MAX_SAMPLE_ROWS_PER_TASK = 250_000
 
 # A split must gain more than this, so that rounding error is never taken for a gain.
 MIN_GAIN = 1e-12
@@ -73,8 +72,8 @@ def fit_trees(
         options["weightCol"] = weight
     if settings.n_trees == 1:
         return DecisionTreeRegressor(**options).fit(sample)
-    forest = RandomForestRegressor(numTrees=settings.n_trees, featureSubsetStrategy="sqrt", **options)
-    return forest.fit(sample)
+    options |= {"numTrees": settings.n_trees, "featureSubsetStrategy": "sqrt"}
+    return RandomForestRegressor(**options).fit(sample)
 
 
 def draw_samples(
@@ -88,10 +87,9 @@ def draw_samples(
     """
     if not staged_names(packed, stages):
         raise InputError("there is nothing to learn from: every feature is constant")
-    n_tasks = max(MIN_TRAINING_TASKS, math.ceil(sample_size / TRAINING_ROWS_PER_TASK))
     drawn = (
         keep_where(packed.withColumn("draws", draws), F.array_max("draws") > 0)
-        .repartition(n_tasks, "id")
+        .repartition(_task_count(sample_size), "id")
         .sortWithinPartitions("id")
         .select("target", "features", "draws")
     )
@@ -100,7 +98,7 @@ def draw_samples(
 
 
 def score_vectors(vectors: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """Put ``scores``, each model's chance of target 1, in the place of ``features``, in one scan."""
+    """Replace ``features`` by ``scores``, each model's chance of target 1, in one scan."""
     others = other_columns(vectors)
     outputs = [f"_score{number}" for number in range(len(models))]
     for model, output in zip(models, outputs, strict=True):
@@ -164,3 +162,13 @@ def weighted_tree_rules(
         yield from walk(nodes[node.rightChild], 2 * node_id + 1)
 
     return small_table(spark, sorted(walk(nodes[0], 1)), NODE_SCHEMA)
+
+
+def _task_count(sample_size: float) -> int:
+    """Choose a fit's parallelism from its size alone.
+
+    Every task ships a full histogram per tree level, however few rows it has. Tasks therefore grow
+    with the square root of the rows, which balances the two costs, until they are full.
+    """
+    balanced = math.sqrt(sample_size) / 60
+    return math.ceil(max(2, balanced, sample_size / MAX_SAMPLE_ROWS_PER_TASK))

@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.functions.expressions import all_finite, constant_array, has_label, has_null, is_finite
+from rarescore.functions.expressions import (
+    all_finite,
+    constant_array,
+    has_label,
+    has_null,
+    is_finite,
+)
 from rarescore.layout import STANDARD_LAYOUT
 from rarescore.operators.joins import lookup_join
 from rarescore.packing import feature_names, feature_value, keep_where

@@ -1,4 +1,4 @@
-"""Putting packed features through fitted stages, and into the forms that models and reports take."""
+"""Putting packed features through fitted stages, and into vectors or long tables."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial

@@ -1,6 +1,6 @@
 """Under-sampled forests on the raw features: a yardstick, and a check before outcomes arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import class_counts
@@ -49,7 +49,7 @@ def cross_validate(
     if not per_fold:
         return packed.selectExpr("id", "fold", "target", "double(NULL) AS score")
 
-    def draws_without(fold: int):
+    def draws_without(fold: int) -> Column:
         others = [row for row in per_fold if row.fold != fold]
         counts = ClassCounts(sum(row.n_pos for row in others), sum(row.n_neg for row in others))
         fraction = counts.require_both().fraction(settings.multiplier)
@@ -58,6 +58,7 @@ def cross_validate(
 
     # Tasks are sized by the number of rows, which no label affects.
     n_rows = sum(row.n_pos + row.n_neg for row in per_fold)
-    samples = draw_samples(packed, (), F.array(*map(draws_without, range(n_folds))), n_folds, n_rows)
+    draws = F.array(*map(draws_without, range(n_folds)))
+    samples = draw_samples(packed, (), draws, n_folds, n_rows)
     scored = score_vectors(to_vectors(packed), fit_rounds(samples, settings))
     return scored.selectExpr("id", "fold", "target", "scores[fold] AS score")

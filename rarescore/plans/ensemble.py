@@ -20,7 +20,9 @@ from rarescore.plans.settings import JobSettings
 from rarescore.session import checkpoint, concurrently
 
 
-def round_samples(features: Features, counts: ClassCounts, settings: JobSettings) -> list[DataFrame]:
+def round_samples(
+    features: Features, counts: ClassCounts, settings: JobSettings
+) -> list[DataFrame]:
     """Draw the training sample of every round."""
     fraction = counts.require_both().fraction(settings.multiplier)
     return draw_samples(
@@ -35,7 +37,7 @@ def round_samples(features: Features, counts: ClassCounts, settings: JobSettings
 def fit_rounds(
     samples: Sequence[DataFrame], settings: JobSettings, rounds: Iterable[int] | None = None
 ) -> list[TreeModel]:
-    """Fit the models of all rounds, or of some. Each fit is distributed, and several run at once."""
+    """Fit the models of all rounds, or of some. Each fit is distributed; several run at once."""
     return fit_variants(samples, [settings.trees], settings.seed, rounds)[0]
 
 

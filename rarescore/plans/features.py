@@ -1,7 +1,7 @@
 """From raw rows to a model's input: screening, cleaning, selection, scaling and encoding."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -32,7 +32,7 @@ from rarescore.sources import files
 
 # A value can lie exactly on a tree's threshold, where the last bit of its scale decides the side.
 # That bit depends on summation order, so scales are cut to digits that every rerun agrees on.
-SCALE_DIGITS = 11
+SCALE_DIGITS = 8
 
 MODEL_FILE = "features.json"
 STAGE_TYPES = {kind.__name__: kind for kind in (Scaler, Projection, Codebook, Binner)}
@@ -157,17 +157,24 @@ class Preparation:
         """Find the principal components of the kept features."""
         return fit_components(self.packed.where(self._fitted_rows), self.z_scores)
 
-    def fit(self) -> Features:
-        """Fit all the stages that the settings call for."""
-        return self.fit_each([self.settings])[0]
+    def fit(self, *, for_trees: bool = True) -> Features:
+        """Fit all the stages that the settings call for.
 
-    def fit_each(self, variants: Sequence[JobSettings]) -> list[Features]:
+        Trees need only the order of a feature's values, so they get rounded scales and binned
+        activations. Turn ``for_trees`` off to have the exact values for any other use.
+        """
+        return self.fit_each([self.settings], for_trees=for_trees)[0]
+
+    def fit_each(
+        self, variants: Sequence[JobSettings], *, for_trees: bool = True
+    ) -> list[Features]:
         """Fit settings that differ in the size of their codebooks, sharing all earlier passes."""
         if not variants[0].features.n_components:
-            return [self._fit_scales()] * len(variants)
+            return [self._fit_scales(for_trees)] * len(variants)
+        projections = (self.components.top(variant.features.n_components) for variant in variants)
         fits = [
-            partial(self._fit_encoding, settings, self.components.top(settings.features.n_components))
-            for settings in variants
+            partial(self._fit_encoding, variant, projection, for_trees)
+            for variant, projection in zip(variants, projections, strict=True)
         ]
         return concurrently(self.packed.sparkSession, fits)
 
@@ -175,21 +182,24 @@ class Preparation:
         """Prepare the rows with a model fitted earlier."""
         return Features(model, self.packed, model.stages)
 
-    def _fit_scales(self) -> Features:
+    def _fit_scales(self, for_trees: bool) -> Features:
         kept, zero_count = kept_features(self.verdicts), self.verdicts[-1].feature
         if self.settings.features.always_keep_zero_count and zero_count not in kept:
             kept.append(zero_count)
-        scaler = fit_scaler(kept, center=False).rounded(SCALE_DIGITS)
-        return self.apply(FeatureModel(self.settings, self._unfitted.inputs, [scaler]))
-
-    def _fit_encoding(self, settings: JobSettings, projection: Projection) -> Features:
+        scaler = fit_scaler(kept, center=False)
+        if for_trees:
+            scaler = scaler.rounded(SCALE_DIGITS)
+        return self.apply(replace(self._unfitted, stages=[scaler]))
+
+    def _fit_encoding(
+        self, settings: JobSettings, projection: Projection, for_trees: bool
+    ) -> Features:
         reduction = [self.z_scores, projection]
         points = checkpoint(apply_stages(self.packed, reduction))
-        fitted_points = points.where(self._fitted_rows)
-        codebook = fit_codebook(fitted_points, settings.features.n_centroids, settings.seed)
-        encoding = [codebook, fit_scaler(profile_features(fitted_points, [codebook]), center=True)]
-        if settings.features.bin_activations:
-            n_bins = settings.trees.max_bins
-            encoding.append(fit_binner(fitted_points, encoding, n_bins, settings.seed))
-        model = FeatureModel(settings, self._unfitted.inputs, [*reduction, *encoding])
+        fitted = points.where(self._fitted_rows)
+        codebook = fit_codebook(fitted, settings.features.n_centroids, settings.seed)
+        encoding = [codebook, fit_scaler(profile_features(fitted, [codebook]), center=True)]
+        if for_trees:
+            encoding.append(fit_binner(fitted, encoding, settings.trees.max_bins, settings.seed))
+        model = replace(self._unfitted, settings=settings, stages=[*reduction, *encoding])
         return Features(model, points, encoding)

@@ -9,6 +9,7 @@ Its output folder holds::
     unfinished/            whatever a stopped attempt had only begun
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +63,14 @@ def score_by_round(
     if missing:
         pooled = read_pooled(spark, training_path, scoring_path, settings.layout)
         preparation = Preparation(pooled, settings)
-        counts = preparation.counts.require_both()
+        preparation.counts.require_both()
         if is_new:
             files.write_json(spark, f"{output}/run.json", run)
-        features = _fit_or_load_features(spark, output, preparation)
-        samples = round_samples(features, counts, settings)
         _set_aside_unfinished_rounds(spark, output, finished)
         attempt = max(finished.values(), default=0) + 1
-        for start in range(0, len(missing), ROUNDS_PER_WAVE):
-            wave = missing[start : start + ROUNDS_PER_WAVE]
-            scores = list_rounds(score_rounds(features, fit_rounds(samples, settings, wave)), wave)
-            write_scores(scores, f"{output}/rounds", ["round_no"], single_file=single_file, append=True)
+        for wave, scores in _score_in_waves(preparation, output, missing):
+            folder = f"{output}/rounds"
+            write_scores(scores, folder, ["round_no"], single_file=single_file, append=True)
             for round_no in wave:
                 files.write_json(spark, _marker(output, round_no), {"attempt": attempt})
     return read_rounds(spark, output).drop("attempt")
@@ -118,7 +116,20 @@ def _is_started(spark: SparkSession, output: str, run: dict) -> bool:
     return True
 
 
-def _fit_or_load_features(spark: SparkSession, output: str, preparation: Preparation) -> Features:
+def _score_in_waves(
+    preparation: Preparation, output: str, rounds: list[int]
+) -> Iterator[tuple[list[int], DataFrame]]:
+    """Yield a few of the rounds at a time, with their scores."""
+    settings = preparation.settings
+    features = _fit_or_load_features(preparation, output)
+    samples = round_samples(features, preparation.counts, settings)
+    for start in range(0, len(rounds), ROUNDS_PER_WAVE):
+        wave = rounds[start : start + ROUNDS_PER_WAVE]
+        yield wave, list_rounds(score_rounds(features, fit_rounds(samples, settings, wave)), wave)
+
+
+def _fit_or_load_features(preparation: Preparation, output: str) -> Features:
+    spark = preparation.packed.sparkSession
     if FeatureModel.is_saved(spark, output):
         return preparation.apply(FeatureModel.load(spark, output))
     files.set_aside(spark, table_path(output, "quarantine"), f"{output}/unfinished")

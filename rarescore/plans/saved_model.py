@@ -30,7 +30,7 @@ class ScoringModel:
     trees: Sequence[TreeModel]
 
     def score(self, usable: DataFrame) -> DataFrame:
-        """Give ``id`` and mean ``score`` of usable rows, packed in the order of the model's inputs."""
+        """Give ``id`` and mean ``score`` of usable rows that hold the model's inputs, packed."""
         scored = score_vectors(self.features.vectors(usable), self.trees)
         return scored.select("id", mean_score("scores").alias("score"))
 

@@ -1,7 +1,7 @@
 """What a scoring job does, and the standard jobs."""
 
 import math
-from dataclasses import asdict, dataclass, fields, replace
+from dataclasses import asdict, dataclass, replace
 
 from rarescore.errors import SettingsError
 from rarescore.layout import STANDARD_LAYOUT, Layout
@@ -22,7 +22,6 @@ class FeatureSettings:
         n_components: If set, project onto so many principal components and learn a codebook there.
             The model then sees triangle activations instead of the scaled features.
         n_centroids: The most centroids that the codebook may have.
-        bin_activations: Cut the activations into the trees' bins once, rather than in every fit.
     """
 
     deduplicate: bool = False
@@ -32,7 +31,6 @@ class FeatureSettings:
     fit_on_training: bool = False
     n_components: int | None = None
     n_centroids: int = 300
-    bin_activations: bool = True
 
     def __post_init__(self) -> None:
         if self.n_components is not None and (self.n_components < 1 or self.n_centroids < 2):
@@ -63,7 +61,7 @@ class JobSettings:
         parts = {}
         for name in ("features", "trees", "layout"):
             part = changes.pop(name, getattr(self, name))
-            own = {field.name: changes.pop(field.name) for field in fields(part) if field.name in changes}
+            own = {key: changes.pop(key) for key in vars(part) if key in changes}
             parts[name] = replace(part, **own)
         return replace(self, **parts, **changes)
 

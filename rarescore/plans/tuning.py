@@ -98,7 +98,8 @@ def _score_grid(preparation: Preparation, points: Sequence[dict]) -> DataFrame:
         return dict(zip(alike, models, strict=True))
 
     def score(features: Features, group: list[JobSettings]) -> DataFrame:
-        fits = (partial(fit, features, alike) for alike in _grouped(group, attrgetter("multiplier")))
+        by_sample = _grouped(group, attrgetter("multiplier"))
+        fits = (partial(fit, features, alike) for alike in by_sample)
         models = ChainMap(*concurrently(spark, fits))
         scored = score_rounds(features, [model for settings in group for model in models[settings]])
         means = (

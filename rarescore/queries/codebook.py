@@ -34,7 +34,8 @@ def activations_sql(rows: str, key: str = "id") -> str:
             SELECT centroid_id, list_value(*{POINT_SQL}) AS center
             FROM codebook WHERE isfinite({POINT_SQL})),
         points AS (
-            SELECT {key}, list_value(*{POINT_SQL}) AS point, (SELECT list(c) FROM centroids c) AS book
+            SELECT {key}, list_value(*{POINT_SQL}) AS point,
+                   (SELECT list(c) FROM centroids c) AS book
             FROM {rows} WHERE isfinite({POINT_SQL})),
         activations AS (
             SELECT {key}, c.centroid_id, list_distance(point, c.center) AS distance,
@@ -132,6 +133,7 @@ CENTROID_CLASS_BALANCE_SQL = f"""
     nearest AS (
         FROM activations
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance, centroid_id) = 1)
-    SELECT centroid_id, count(*) FILTER (target = 1) AS n_pos, count(*) FILTER (target = 0) AS n_neg,
+    SELECT centroid_id,
+           count(*) FILTER (target = 1) AS n_pos, count(*) FILTER (target = 0) AS n_neg,
            avg(target) AS positive_share, avg(distance) AS mean_distance
     FROM centroids LEFT JOIN nearest USING (centroid_id) GROUP BY centroid_id"""

@@ -93,9 +93,11 @@ CSV_HEADER_ALIGNMENT_SQL = f"""
     WITH {HEADERS_SQL}
     SELECT file_name, n_lines, 'target' IN names AS has_target,
            len([name FOR name IN expected IF name NOT IN names])::INT AS n_missing,
-           len([name FOR name IN names IF name NOT IN expected AND name <> 'target'])::INT AS n_extra,
+           len([name FOR name IN names IF name NOT IN expected AND name <> 'target'])::INT
+               AS n_extra,
            len([p FOR p IN range(1, 242)
-                IF expected[p] IN names AND names[p] IS DISTINCT FROM expected[p]])::INT AS n_misplaced,
+                IF expected[p] IN names AND names[p] IS DISTINCT FROM expected[p]])::INT
+               AS n_misplaced,
            names = expected OR names = expected || ['target'] AS stackable
     FROM headers"""
 

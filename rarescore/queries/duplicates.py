@@ -8,7 +8,7 @@ from rarescore.operators.duplicates import (
     match_to_training,
     summarize_conflicts,
 )
-from rarescore.operators.labels import known_labels
+from rarescore.operators.labels import newly_labelled
 from rarescore.packing import unpack
 from rarescore.plans.merges import merge_labelled_rows, store_votes
 from rarescore.queries.common import (
@@ -24,7 +24,8 @@ from rarescore.sources.extracts import as_extract
 from rarescore.sources.tables import read_table, write_table
 
 TUPLES_SQL = f"""{pooled_sql()},
-    tuples AS (SELECT is_train, id, target, var3, struct_pack(*{FEATURES_SQL}) AS tuple FROM pooled),
+    tuples AS (
+        SELECT is_train, id, target, var3, struct_pack(*{FEATURES_SQL}) AS tuple FROM pooled),
     votes AS (
         SELECT tuple, var3, min(id) AS id, count(*) AS n_rows, sum(target)::BIGINT AS n_pos,
                (2 * n_pos >= n_rows)::INT AS vote
@@ -55,7 +56,8 @@ def dedup_label_vote(
     )
 
 
-DEDUP_LABEL_VOTE_SQL = f"WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS target, var3 FROM votes"
+DEDUP_LABEL_VOTE_SQL = f"""
+    WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS target, var3 FROM votes"""
 
 
 def label_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +90,8 @@ def merge_new_labels(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the de-duplicated training rows, merge newly labelled ones in, and vote again."""
     store = BatchStore(spark, output_folder(spark, output))
     store_votes(store, packed_table(spark, data_dir, "training_rows"))
-    labels = known_labels(read_table(spark, data_dir, "outcomes")).drop("eval_set")
-    merge_labelled_rows(store, packed_table(spark, data_dir, "scoring_rows").join(labels, "id"))
+    scoring = packed_table(spark, data_dir, "scoring_rows")
+    merge_labelled_rows(store, newly_labelled(scoring, read_table(spark, data_dir, "outcomes")))
     return store.read("groups").selectExpr(
         "_is_training_id AS is_train",
         "id",

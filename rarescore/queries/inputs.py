@@ -126,6 +126,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INDEX_LABELS_SQL = """
-    SELECT id, target, (dense_rank() OVER (ORDER BY n_rows DESC, target::TEXT) - 1)::INT AS label_index
+    SELECT id, target,
+           (dense_rank() OVER (ORDER BY n_rows DESC, target::TEXT) - 1)::INT AS label_index
     FROM (SELECT id, target, count(*) OVER (PARTITION BY target) AS n_rows
           FROM training_rows WHERE target IS NOT NULL)"""

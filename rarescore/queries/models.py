@@ -24,7 +24,7 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which features the 20 trees of the plain tree job rely on, and which none of them uses."""
+    """Show which features the 20 trees of the plain tree job rely on, and which none uses."""
     preparation = Preparation(pooled_table(spark, data_dir, PROCESSED), BAGGED_TREES)
     features = preparation.fit()
     models = fit_rounds(round_samples(features, preparation.counts, BAGGED_TREES), BAGGED_TREES)

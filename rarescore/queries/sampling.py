@@ -30,11 +30,12 @@ from rarescore.sources.tables import read_table, write_table
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the classes of both labelled tables and derive their under-sampling fractions."""
-    raw, processed = (
-        balance_report(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("training_rows", "processed_training")
-    )
-    return raw.union(processed)
+
+    def report(name: str) -> DataFrame:
+        counts = balance_report(read_table(spark, data_dir, name))
+        return counts.select(F.lit(name).alias("table_name"), "*")
+
+    return report("training_rows").union(report("processed_training"))
 
 
 CLASS_BALANCE_SQL = """

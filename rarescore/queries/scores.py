@@ -35,7 +35,7 @@ AVERAGE_ROUNDS_SQL = f"""
 
 
 def round_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rounds that were cut short, written twice or hold bad values, to rerun only those."""
+    """Find the rounds to rerun: those cut short, written twice or holding bad values."""
     return audit_rounds(read_table(spark, data_dir, "past_scores"))
 
 

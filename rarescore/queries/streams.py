@@ -1,7 +1,6 @@
 """The streaming jobs, backfilled from the standard tables and restarted between batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarescore.operators.scores import final_scores
 from rarescore.plans.saved_model import fit_model, load_model
@@ -25,6 +24,9 @@ from rarescore.streaming.training import (
     track_votes,
 )
 
+# Dealt out by this key, the copies of an outcome arrive in different batches, as in a live feed.
+PLACE_IN_FILE = "_metadata.row_index"
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load deliveries as they land, with a quarantine, and give the ledger of all files."""
@@ -70,7 +72,8 @@ def stream_dedup_label_vote(
     return current_votes(store).selectExpr("id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target")
 
 
-STREAM_DEDUP_LABEL_VOTE_SQL = f"WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS target FROM votes"
+STREAM_DEDUP_LABEL_VOTE_SQL = f"""
+    WITH {TUPLES_SQL} SELECT id, n_rows, n_pos, vote AS target FROM votes"""
 
 
 def stream_daily_class_balance(
@@ -79,7 +82,7 @@ def stream_daily_class_balance(
     """Track the class balance per day of answer from a feed with late and repeated outcomes."""
     store = BatchStore(spark, output_folder(spark, output))
     outcomes = read_table(spark, data_dir, "outcomes")
-    replay(outcomes, F.col("_metadata.row_index"), lambda stream: track_daily_balance(stream, store))
+    replay(outcomes, PLACE_IN_FILE, lambda stream: track_daily_balance(stream, store))
     return daily_balance(store)
 
 
@@ -129,12 +132,13 @@ def stream_roc_auc(spark: SparkSession, data_dir: str, output: str | None = None
     scores = write_table(final_scores(read_table(spark, data_dir, "past_scores")), output, "scores")
     store = BatchStore(spark, f"{output}/weekly_auc")
     outcomes = read_table(spark, data_dir, "outcomes")
-    replay(outcomes, F.col("_metadata.row_index"), lambda feed: track_weekly_auc(feed, scores, store))
+    replay(outcomes, PLACE_IN_FILE, lambda stream: track_weekly_auc(stream, scores, store))
     return store.read("weeks")
 
 
 STREAM_ROC_AUC_SQL = f"""
     WITH {LABELLED_SCORES_SQL},
-    weeks AS (SELECT DISTINCT model, date_trunc('week', received_at)::DATE AS week_start FROM labelled),
+    weeks AS (
+        SELECT DISTINCT model, date_trunc('week', received_at)::DATE AS week_start FROM labelled),
     to_date AS (FROM labelled JOIN weeks USING (model) WHERE received_at < week_start + 7)
     {auc_sql("to_date", "model, week_start")}"""

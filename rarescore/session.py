@@ -28,8 +28,11 @@ def session_builder(app_name: str = "rarescore") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.compress", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Hundreds of columns at the default 4096 rows a batch do not fit a processor's cache.
         .config("spark.sql.parquet.columnarReaderBatchSize", "500")
+        # A job compiles more than the default 100 classes, and would lose its few very large ones.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
 
 

@@ -43,26 +43,42 @@ def unnumbered_lines(text: DataFrame) -> DataFrame:
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Give every column of every file the narrowest type that fits all its non-empty fields."""
-    headers = _headers(lines)
+    """Give every column of every file the narrowest type that fits all its non-empty fields.
+
+    Most fields are a bare 0, which fits any type. Only the others are listed and examined, along
+    with a null where each line ends; the zeros are counted by subtraction.
+    """
+    headers = _headers(lines).withColumn("width", F.size(F.split("header", ",")))
     body = lookup_join(lines.where("line_no > 1"), headers, ["file_name"], spread_by="line_no")
+    fields = F.expr("array_append(slice(split(line, ','), 1, width), string(NULL))")
     seen = (
         body.where("line != header")
-        .select("file_name", F.posexplode(F.split("line", ",")).alias("pos", "field"))
-        .where("field != ''")
+        .select("file_name", F.posexplode(fields).alias("pos", "field"))
+        .where("NOT field <=> '0'")
         .groupBy("file_name", "pos")
-        .agg(F.count("*").alias("n_values"), F.max(_type_rank(F.col("field"))).alias("rank"))
+        .agg(
+            F.expr("count_if(field IS NULL) AS n_ended"),
+            F.expr("count_if(field = '') AS n_empty"),
+            F.max(_type_rank(F.col("field"))).alias("rank"),
+        )
     )
     columns = headers.select(
         "file_name", F.posexplode(F.split("header", ",")).alias("pos", "column_name")
     )
+    n_reaching = F.expr("sum(n_ended) OVER (PARTITION BY file_name ORDER BY pos DESC) - n_ended")
     narrowest = F.get(constant_array(INFERRED_TYPES, "string"), "rank")
-    return columns.join(seen, ["file_name", "pos"], "left").select(
-        "file_name",
-        (F.col("pos") + 1).alias("pos"),
-        "column_name",
-        F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
+    return (
+        columns.join(seen, ["file_name", "pos"], "full")
+        .fillna(0)
+        .withColumn("n_values", n_reaching - F.col("n_empty"))
+        .where("column_name IS NOT NULL")
+        .select(
+            "file_name",
+            (F.col("pos") + 1).alias("pos"),
+            "column_name",
+            F.when(F.col("n_values") > 0, narrowest).otherwise("string").alias("inferred_type"),
+            "n_values",
+        )
     )
 
 
@@ -210,9 +226,8 @@ def _type_rank(field: Column) -> Column:
         .when(whole.isNotNull(), rank("bigint"))
         .otherwise(rank("double"))
     )
-    # Most fields are a bare zero, which needs no pattern.
     return (
-        F.when(field == "0", rank("int"))
+        F.when(field.isNull() | (field == ""), rank("int"))
         .when(_matches(field, WHOLE_NUMBER), whole_rank)
         .when(_matches(field, NUMBER), rank("double"))
         .otherwise(rank("string"))

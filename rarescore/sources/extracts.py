@@ -46,7 +46,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def as_extract(packed: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-    """Lay a packed table out as jobs take it: ``id``, the features and, if there is one, ``target``."""
+    """Lay a packed table out as jobs take it: ``id``, the features and any ``target``."""
     target = ["target"] if "target" in packed.columns else []
     return unpack(packed.select("id", *FEATURE_TUPLE, *target), features)
 

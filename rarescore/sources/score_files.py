@@ -36,6 +36,8 @@ def write_scores(
     else:
         lines = lines.repartition(1)
     writer = lines.sortWithinPartitions(*by, "id").write.partitionBy(*by)
+    if single_file:
+        writer = writer.option("maxRecordsPerFile", 0)
     writer.csv(path, mode="append" if append else "errorifexists")
 
 

@@ -5,8 +5,11 @@ dropped. So there is no watermark, and the state store holds one id per customer
 use the RocksDB state store provider.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,11 +24,25 @@ from rarescore.streaming.sinks import to_store
 LATE_AFTER = timedelta(hours=24)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Keep each id's first row.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that owns the id. Copies are
+    therefore thinned out where they are read, in case a stuck sender floods the feed with one.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column("id"), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["id"])
+
+
 def track_daily_balance(
     outcomes: DataFrame, store: BatchStore, late_after: timedelta = LATE_AFTER
 ) -> list[DataStreamWriter]:
     """Add each batch's new customers to the counts of the days on which they answered."""
-    answers = outcomes.where("answered_at IS NOT NULL").dropDuplicates(["id"])
+    answers = first_arrivals(outcomes.where("answered_at IS NOT NULL").drop("eval_set"))
     flags = {
         "n_pos": F.expr("target <=> 1"),
         "n_neg": F.expr("target <=> 0"),
@@ -58,11 +75,8 @@ def track_weekly_auc(
     class counts per week and score, from which a batch recomputes just the weeks that it affects.
     """
     by = ["model", "week_start"]
-    labels = (
-        outcomes.where(has_label())
-        .dropDuplicates(["id"])
-        .select("id", "target", F.trunc("received_at", "week").alias("week_start"))
-    )
+    week_start = F.trunc("received_at", "week").alias("week_start")
+    labels = first_arrivals(outcomes.where(has_label()).select("id", "target", week_start))
 
     def update(batch: DataFrame) -> dict[str, Change]:
         added = checkpoint(score_histogram(scores.join(checkpoint(batch), "id"), by))

@@ -13,7 +13,7 @@ from rarescore.streaming.sinks import to_folder
 
 
 def score_arrivals(rows: DataFrame, model: ScoringModel, output: str) -> list[DataStreamWriter]:
-    """Append each usable row's score to ``scores/`` and each other row to ``quarantine.parquet``."""
+    """Append each usable row's score to ``scores/`` and other rows to ``quarantine.parquet``."""
     layout = model.features.settings.layout
     packed = pack(conform(rows, layout), model.features.inputs).drop("target")
     return [

@@ -41,5 +41,5 @@ def track_votes(rows: DataFrame, store: BatchStore) -> list[DataStreamWriter]:
 
 
 def current_votes(store: BatchStore) -> DataFrame:
-    """Read one packed row per feature tuple that ``track_votes`` has taken, with its present vote."""
+    """Read one packed row per feature tuple that ``track_votes`` has taken, with its vote."""
     return store.read_merged("groups", merge_votes)

@@ -131,8 +131,8 @@ def _outcomes(rng, targets: dict[int, int | None]) -> pa.Table:
 
 def _export_lines(rng) -> pa.Table:
     plain, labelled = delivered_header(), delivered_header("TARGET")
-    numbers = ["1e999", "1e-999", "1E+2", "-0.0", "007", "1.", ".5", "+1", " 1", "1d", "NaN", "٣", ""]
-    numbers += ["2147483647", "-2147483649", "9223372036854775808", "0" * 30 + "1", "1\n"]
+    numbers = ["1e999", "1e-999", "1E+2", "-0.0", "007", "1.", ".5", "+1", " 1", "1d", "NaN"]
+    numbers += ["٣", "", "2147483647", "-2147483649", "9223372036854775808", "0" * 30 + "1", "1\n"]
     files = {
         "faults.csv": [
             labelled,
@@ -141,10 +141,17 @@ def _export_lines(rng) -> pa.Table:
             *(delivered_line(2, target) for target in ("", "2", "01", "1\n", "1")),
             *(delivered_line(3, 0, **{FEATURES[n]: text}) for n, text in enumerate(numbers)),
         ],
-        "large.csv": [plain.upper(), *(delivered_line(n % 40 * (n % 3), var38=n) for n in range(150))],
+        "large.csv": [
+            plain.upper(),
+            *(delivered_line(n % 40 * (n % 3), var38=n) for n in range(150)),
+        ],
         "reversed.csv": [
             ",".join(reversed(line.split(",")))
-            for line in (labelled, delivered_line(5, 1, var3=2, var38="1.5e3"), delivered_line(6, 0))
+            for line in (
+                labelled,
+                delivered_line(5, 1, var3=2, var38="1.5e3"),
+                delivered_line(6, 0),
+            )
         ],
         "Ärger.csv": [delivered_header("desk", "desk", ""), delivered_line(5, "Zürich,,", var38=9)],
         "zebra.csv": [plain, delivered_line(5, var38=8), delivered_line(5, var38=8)],

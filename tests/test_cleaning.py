@@ -16,7 +16,8 @@ LABELLED = "id long, a double, var38 double, target int"
 
 
 def test_log_and_repair_move_last_before_zeros_are_counted(spark):
-    rows = [(1, -999999, 0, 1.0), (2, 0, 4, 100.0), (3, 2, 1, 0.0), (4, None, 0, -5.0), (5, 1, 1, inf)]
+    rows = [(1, -999999, 0, 1.0), (2, 0, 4, 100.0), (3, 2, 1, 0.0)]
+    rows += [(4, None, 0, -5.0), (5, 1, 1, inf)]
     cleaned = unpack(clean_features(packed(spark, rows, "id long, var3 int, a int, var38 double")))
     assert cleaned.columns == ["id", "a", "log_var38", "var3_repaired", "zero_count"]
     assert tuples(cleaned) == [

@@ -83,7 +83,8 @@ def test_the_compact_curve_has_exact_points_near_each_percentile(spark, request,
         assert curve.threshold.isin(rows.score).all()
         assert curve.threshold.iloc[-1] == rows.score.min()
         for point in curve.itertuples():
-            flagged, rank = rows.target[rows.score >= point.threshold], len(rows) * point.top_percent / 100
+            flagged = rows.target[rows.score >= point.threshold]
+            rank = len(rows) * point.top_percent / 100
             assert (point.n_pos, point.n_neg) == (rows.target.sum(), (1 - rows.target).sum())
             assert (point.true_pos, point.false_pos) == (flagged.sum(), (1 - flagged).sum())
             assert (rows.score > point.threshold).sum() <= rank + slack

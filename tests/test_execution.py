@@ -64,7 +64,8 @@ def test_only_a_scan_with_few_splits_is_spread(spark, training):
 
 
 def test_constant_arrays_are_folded_when_planned(spark, plan):
-    assert "[[1.5,2.0] AS" in plan(spark.range(1).select(constant_array([1.5, 2], "double").alias("x")))
+    constant = constant_array([1.5, 2], "double").alias("constant")
+    assert "[[1.5,2.0] AS constant" in plan(spark.range(1).select(constant))
 
 
 def test_checkpoints_and_scratch_space_are_in_the_shared_folder(spark):

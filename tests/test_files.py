@@ -17,7 +17,9 @@ from tests.support import read_score_files, tuples
 
 @pytest.fixture
 def scores(spark):
-    return spark.range(600).selectExpr("int(id % 2) AS round_no", "xxhash64(id) AS id", "1 / (id + 3) AS score")
+    return spark.range(600).selectExpr(
+        "int(id % 2) AS round_no", "xxhash64(id) AS id", "1 / (id + 3) AS score"
+    )
 
 
 def test_an_extract_is_read_by_its_layout(spark, tmp_path):

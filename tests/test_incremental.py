@@ -88,7 +88,7 @@ def test_deliveries_merge_alike_in_any_order_and_only_once(spark, invented_dir,
         "stream_roc_auc",
     ],
 )
-def test_streams_survive_stops_just_before_and_after_a_commit(spark, invented_dir, monkeypatch, name):
+def test_streams_survive_stops_on_either_side_of_a_commit(spark, invented_dir, monkeypatch, name):
     write_json = files.write_json
     commits = [write_json, fail, lambda *args: fail(write_json(*args)), write_json]
     monkeypatch.setattr(files, "write_json", lambda *args: commits.pop(0)(*args))
@@ -133,13 +133,17 @@ def test_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     landing, store = tmp_path / "landing", BatchStore(spark, output)
     landing.mkdir()
     # The faulty lines are made up for the test.
-    deliveries = {"one.csv": "ID,a,b,TARGET\n1,2,3,1\n\n4,x,6,0\n", "two.csv": "b,id,a\r\n9,7,8\r\n"}
+    deliveries = {
+        "one.csv": "ID,a,b,TARGET\n1,2,3,1\n\n4,x,6,0\n",
+        "two.csv": "b,id,a\r\n9,7,8\r\n",
+    }
     for name, text in deliveries.items():
         (landing / name).write_text(text)
         catch_up(ingest_files(str(landing), store, ["a", "b"]))
     catch_up(ingest_files(str(landing), store, ["a", "b"]))
     assert tuples(store.read("training"), "id", "a", "b", "target") == [(1, 2, 3, 1)]
     assert tuples(store.read("scoring"), "id", "a", "b") == [(7, 8, 9)]
-    assert tuples(store.read("quarantine"), "line_no", "reason") == [(3, "blank"), (4, "bad_feature")]
+    quarantine = store.read("quarantine")
+    assert tuples(quarantine, "line_no", "reason") == [(3, "blank"), (4, "bad_feature")]
     ledger = [(Path(name).name, *counts) for name, *counts in tuples(store.read("ledger"))]
     assert ledger == [("one.csv", 1, 2, 1, 0), ("two.csv", 1, 0, 0, 0)]

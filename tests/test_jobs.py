@@ -134,7 +134,8 @@ def test_a_stopped_run_resumes_to_the_scores_of_an_unbroken_one(
     finished = snapshot(output)
     score_by_round(spark, *inputs, output, THREE_TREES, resume=True)
     with pytest.raises(SettingsError, match="changed: max_depth, seed"):
-        score_by_round(spark, *inputs, output, THREE_TREES.changed(seed=1, max_depth=2), resume=True)
+        other = THREE_TREES.changed(seed=1, max_depth=2)
+        score_by_round(spark, *inputs, output, other, resume=True)
     with pytest.raises(SettingsError, match="changed: inputs"):
         score_by_round(spark, *input_paths(invented_dir), output, THREE_TREES, resume=True)
     with pytest.raises(FileExistsError):
@@ -151,7 +152,11 @@ def test_resuming_leaves_a_foreign_folder_alone(spark, invented_dir, tmp_path):
 def test_scores_do_not_depend_on_the_layout_of_the_input(spark, tmp_path):
     """The sample is large enough here for MLlib to take its thresholds from a part of it."""
     rows = spark.range(40_000).selectExpr(
-        "id", "sin(id) AS a", "id % 7 AS b", "id + 1 AS var38", "int(sin(id) + cos(7 * id) > 1) AS target"
+        "id",
+        "sin(id) AS a",
+        "id % 7 AS b",
+        "id + 1 AS var38",
+        "int(sin(id) + cos(7 * id) > 1) AS target",
     )
     rows.write.parquet(str(tmp_path / "rows.parquet"))
     rows.repartition(11).write.csv(str(tmp_path / "rows.csv"), header=True)

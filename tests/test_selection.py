@@ -33,7 +33,8 @@ def outcomes(verdicts):
 def test_equal_variance_also_drops_mirror_images(table):
     verdicts = select_by_variance(profile_features(table))
     assert outcomes(verdicts) == ["constant", "kept", "x", "x", "kept"]
-    assert tuples(audit_redundancy(table, verdicts)) == [("copy", "x", 0, 1), ("mirror", "x", 4, -1)]
+    audit = audit_redundancy(table, verdicts)
+    assert tuples(audit) == [("copy", "x", 0, 1), ("mirror", "x", 4, -1)]
     assert audit_redundancy(table, verdicts[:2]).isEmpty()
 
 
@@ -58,7 +59,7 @@ def test_both_vector_forms_hold_the_same_values(table, sparse, form):
 @pytest.mark.parametrize("n_partitions", [1, 13])
 def test_variance_survives_a_huge_offset_in_any_partitioning(spark, n_partitions):
     values = sorted(np.random.default_rng(1).integers(0, 9, 5000).tolist())
-    rows = packed(spark, [(x, x + 10**12, 1 - x) for x in values], "x long, shifted long, flip long")
+    rows = packed(spark, [(x, x + 10**12, 1 - x) for x in values], ["x", "shifted", "flipped"])
     profiles = profile_features(rows.repartitionByRange(n_partitions, "features"))
     exact = statistics.variance(values)
     assert [feature.variance for feature in profiles] == pytest.approx([exact] * 3, rel=1e-13)
