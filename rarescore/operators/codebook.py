@@ -126,7 +126,8 @@ def fit_codebook(
     points: DataFrame, n_centroids: int, seed: int, max_iterations: int = 20
 ) -> Codebook:
     """Learn up to ``n_centroids`` centroids from packed points with k-means||."""
-    kmeans = KMeans(k=n_centroids, maxIter=max_iterations, seed=seed)
+    # The block solver fails when there are fewer distinct points than centroids.
+    kmeans = KMeans(k=n_centroids, maxIter=max_iterations, seed=seed, solver="row")
     vectors = points.select(array_to_vector("features").alias("features"))
     centers = np.array(kmeans.fit(vectors).clusterCenters())
     return Codebook(feature_names(points), np.arange(len(centers)), centers)

@@ -22,7 +22,7 @@ class Scaler:
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
         """Scale a block of rows."""
-        centered = matrix.take(self.positions, axis=1) - self.centers
+        centered = matrix.take(self.positions.astype(int), axis=1) - self.centers
         return np.divide(centered, self.scales, out=np.zeros_like(centered), where=self.scales > 0)
 
     def rounded(self, digits: int) -> "Scaler":

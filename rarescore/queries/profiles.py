@@ -11,6 +11,7 @@ from rarescore.operators.profiling import (
 from rarescore.operators.statistics import describe, summarize
 from rarescore.operators.validation import usable_rows
 from rarescore.queries.common import (
+    FEATURE_LIST_SQL,
     RAW,
     auc_sql,
     cells_sql,
@@ -20,8 +21,6 @@ from rarescore.queries.common import (
     wide_table,
 )
 
-FEATURE_LIST_SQL = "(SELECT 'var' || unnest(range(1, 241)) AS feature)"
-
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counts, range, mean and sample variance of each pooled feature's finite values."""
@@ -31,9 +30,10 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_STATISTICS_SQL = f"""
     WITH {pooled_sql()}, {cells_sql("pooled")}
     SELECT feature, count(v) AS n_values, count(nullif(v, 0)) AS n_nonzero,
-           count(*) - count(v) AS n_bad, min(v) AS min_value, max(v) AS max_value,
+           count(id) - count(v) AS n_bad, min(v) AS min_value, max(v) AS max_value,
            favg(v) AS mean, var_samp(v) AS variance
-    FROM (SELECT feature, if(isfinite(x), x, NULL) AS v FROM cells) GROUP BY feature"""
+    FROM (SELECT *, if(isfinite(x), x, NULL) AS v FROM cells)
+    RIGHT JOIN {FEATURE_LIST_SQL} USING (feature) GROUP BY feature"""
 
 
 def training_scoring_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return report("training_rows").union(report("processed_training"))
 
 
-CLASS_BALANCE_SQL = """
-    SELECT table_name, count(*) FILTER (target = 1) AS n_pos, count(*) - n_pos AS n_neg,
+CLASS_BALANCE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) FILTER (target = 1) AS n_pos, count(*) - n_pos AS n_neg,
            n_neg - count(*) FILTER (target = 0) AS n_stray,
            n_pos / nullif(n_neg, 0) AS ratio, 5 * ratio AS fraction
-    FROM (SELECT 'training_rows' AS table_name, target FROM training_rows
-          UNION ALL
-          SELECT 'processed_training', target FROM processed_training)
-    GROUP BY table_name"""
+    FROM {name}"""
+    for name in ("training_rows", "processed_training")
+)
 
 
 def zero_count_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

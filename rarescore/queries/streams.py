@@ -6,7 +6,7 @@ from rarescore.operators.scores import final_scores
 from rarescore.plans.saved_model import fit_model, load_model
 from rarescore.plans.settings import BAGGED_TREES
 from rarescore.queries.codebook import activations_sql, stored_codebook
-from rarescore.queries.common import auc_sql, cells_sql, output_folder, wide_table
+from rarescore.queries.common import FEATURE_LIST_SQL, auc_sql, cells_sql, output_folder, wide_table
 from rarescore.queries.deliveries import PARSED_LINES_SQL
 from rarescore.queries.duplicates import TUPLES_SQL
 from rarescore.queries.evaluation import LABELLED_SCORES_SQL
@@ -59,7 +59,8 @@ STREAM_FEATURE_VARIANCE_SQL = f"""
     WITH {cells_sql("training_rows")}
     SELECT feature, count(v) AS n_values, favg(v) AS mean, var_samp(v) AS variance,
            count(DISTINCT v) < 2 AS is_constant
-    FROM (SELECT feature, if(isfinite(x), x, NULL) AS v FROM cells) GROUP BY feature"""
+    FROM (SELECT *, if(isfinite(x), x, NULL) AS v FROM cells)
+    RIGHT JOIN {FEATURE_LIST_SQL} USING (feature) GROUP BY feature"""
 
 
 def stream_dedup_label_vote(

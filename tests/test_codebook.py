@@ -10,7 +10,13 @@ from hypothesis.extra.numpy import arrays
 from rarescore.errors import InputError
 from rarescore.operators import codebook as codebooks
 from rarescore.operators.binning import fit_binner
-from rarescore.operators.codebook import Codebook, encode, load_codebook, usable_points
+from rarescore.operators.codebook import (
+    Codebook,
+    encode,
+    fit_codebook,
+    load_codebook,
+    usable_points,
+)
 from rarescore.operators.vectors import from_vectors
 from rarescore.packing import pack
 from rarescore.queries.codebook import refine_codebook, triangle_feature_scaling
@@ -92,6 +98,11 @@ def test_bins_keep_the_least_value_apart_and_share_out_the_rest(spark):
     assert not bins[:, 1].any()
 
 
+def test_fewer_distinct_points_than_centroids(spark):
+    points = pack(spark.range(9).selectExpr("id", "id % 2 + 1 AS x", "5 AS y"))
+    assert sorted(fit_codebook(points, 300, seed=1).centers.tolist()) == [[1, 5], [2, 5]]
+
+
 def test_a_codebook_without_usable_centroids_encodes_nothing(spark):
     codebook = load_codebook(spark.createDataFrame([(0, nan)], "centroid_id long, x double"))
     points = usable_points(packed(spark, [(1, 0.5)], "id long, x double"), codebook)

@@ -9,8 +9,8 @@ from rarescore.operators.scaling import fit_scaler
 from rarescore.operators.selection import audit_redundancy, select_by_equality, select_by_variance
 from rarescore.operators.statistics import describe, merge_summaries, profile_features, summarize
 from rarescore.operators.vectors import apply_stages, from_vectors, to_vectors
-from rarescore.plans.features import Preparation
-from rarescore.plans.settings import BAGGED_TREES
+from rarescore.plans.features import FeatureModel, Preparation
+from rarescore.plans.settings import BAGGED_TREES, JobSettings
 from tests.support import packed, tuples
 
 
@@ -98,3 +98,9 @@ def test_settings_decide_what_a_job_keeps(spark, changes, kept):
     pooled = pool(training, packed(spark, [(3, 1, 9, 5)], schema))
     (scaler,) = Preparation(pooled, BAGGED_TREES.changed(**changes)).fit().model.stages
     assert scaler.output_names == kept
+
+
+def test_a_saved_model_that_kept_no_feature_still_transforms(spark, output):
+    rows = packed(spark, [(1, 2, 5, 0)], "id long, var3 int, var38 int, target int")
+    Preparation(pool(rows), JobSettings()).fit().model.save(spark, output)
+    assert FeatureModel.load(spark, output).transform(rows).first().features == []
