@@ -1,17 +1,19 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rarescore.errors import InputError, SettingsError
 from rarescore.operators.evaluation import roc_auc, with_outcomes
 from rarescore.plans.inputs import check_inputs, process_inputs, read_pooled
 from rarescore.plans.mean_job import score_by_mean
-from rarescore.plans.merges import merge_deliveries
+from rarescore.plans.merges import export_customers
 from rarescore.plans.retraining import retrain
 from rarescore.plans.rounds_job import score_by_round
 from rarescore.plans.saved_model import fit_model, score_with_model
@@ -24,9 +26,8 @@ from rarescore.plans.settings import (
 )
 from rarescore.session import session_builder
 from rarescore.sources.batch_store import BatchStore
-from rarescore.sources.deliveries import read_delivered_files
 from rarescore.sources.score_files import read_scores
-from rarescore.streaming.ingest import ingest_files
+from rarescore.streaming.ingest import ingest_files, merge_files
 from rarescore.streaming.sinks import catch_up
 
 JOBS = {
@@ -43,6 +44,7 @@ PATHS = {
     "model": "the folder of a saved model",
     "scores": "a folder of id,score files",
     "landing": "the folder in which delivered CSV files arrive",
+    "merged": "the output folder of the merge command",
     "output": "the folder to write to",
 }
 
@@ -56,10 +58,12 @@ SWITCHES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and give the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rarescore").setLevel(logging.INFO)
     spark = session_builder(f"rarescore {args.command}").getOrCreate()
     try:
         return args.run(spark, args) or 0
-    except (InputError, SettingsError, FileExistsError) as error:
+    except (InputError, SettingsError, FileExistsError, AnalysisException) as error:
         print(f"rarescore: {error}", file=sys.stderr)
         return 2
 
@@ -125,8 +129,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge delivered files into a table of each customer's latest row."""
-    merge_deliveries(BatchStore(spark, args.output), read_delivered_files(spark, args.landing))
+    """Merge the files that have landed since the last run into each customer's latest row."""
+    catch_up(merge_files(args.landing, BatchStore(spark, args.output)))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the merged customers as a training and a scoring extract."""
+    export_customers(BatchStore(spark, args.merged), args.output)
 
 
 def _parser() -> ArgumentParser:
@@ -154,6 +163,7 @@ def _parser() -> ArgumentParser:
     add("evaluate", _evaluate, "scores outcomes")
     add("ingest", _ingest, "landing output")
     add("merge", _merge, "landing output")
+    add("export", _export, "merged output")
     return parser
 
 

@@ -10,9 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rarescore.errors import SettingsError
+
 ROLE_COLUMNS = ("is_train", "id", "target")
 
 
+def check_negative_label(label: int) -> None:
+    """Stop unless the common class is written in one of the two usual ways."""
+    if label not in (0, -1):
+        raise SettingsError(f"the negative label must be 0 or -1, got {label}")
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which columns of an extract play a special part.
@@ -35,6 +43,9 @@ class Layout:
     sentinel: float = -999999.0
     usual_code: float = 2.0
 
+    def __post_init__(self) -> None:
+        check_negative_label(self.negative_label)
+
 
 STANDARD_LAYOUT = Layout()
 STANDARD_FEATURES = tuple(f"var{number}" for number in range(1, 241))

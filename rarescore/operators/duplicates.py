@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.errors import SettingsError
 from rarescore.functions.expressions import has_label, has_null
+from rarescore.layout import check_negative_label
 from rarescore.operators.joins import lookup_join
 from rarescore.packing import FEATURE_TUPLE, other_columns
 from rarescore.session import checkpoint, concurrently
@@ -20,15 +20,14 @@ from rarescore.session import checkpoint, concurrently
 GROUP_KEY = ("_key_high", "_key_low")
 
 
-def majority_label(n_pos: str, n_rows: str, negative_label: int = 0) -> Column:
+def majority_label(n_pos: Column, n_rows: Column, negative_label: int = 0) -> Column:
     """Vote on a group's label. A tie goes to the rare class, which has no rows to spare."""
-    return F.when(2 * F.col(n_pos) >= F.col(n_rows), 1).otherwise(negative_label)
+    return F.when(2 * n_pos >= n_rows, 1).otherwise(negative_label)
 
 
 def as_votes(rows: DataFrame, negative_label: int = 0) -> DataFrame:
     """Make each properly labelled row a group of one, counted in ``_n_rows`` and ``_n_pos``."""
-    if negative_label not in (0, -1):
-        raise SettingsError(f"the negative label must be 0 or -1, got {negative_label}")
+    check_negative_label(negative_label)
     labelled = rows.where(F.col("target").isin(1, negative_label))
     return labelled.selectExpr("*", "1L AS _n_rows", "bigint(target = 1) AS _n_pos")
 
@@ -44,7 +43,7 @@ def merge_votes(votes: DataFrame, negative_label: int = 0, **extra: Column) -> D
         F.sum("_n_pos").alias("_n_pos"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    target = majority_label("_n_pos", "_n_rows", negative_label).alias("target")
+    target = majority_label(F.col("_n_pos"), F.col("_n_rows"), negative_label).alias("target")
     return merged.select("id", *FEATURE_TUPLE, target, "_n_rows", "_n_pos", *extra)
 
 
@@ -101,7 +100,7 @@ def match_to_training(pooled: DataFrame) -> DataFrame:
         )
         .where("n_rows > 0 AND is_scored")
     )
-    vote = majority_label("n_pos", "n_rows").alias("voted_target")
+    vote = majority_label(F.col("n_pos"), F.col("n_rows")).alias("voted_target")
     matched = lookup_join(members.where("NOT is_train"), shared, GROUP_KEY, spread_by="id")
     return matched.select("id", "training_id", "n_rows", "n_pos", vote)
 

@@ -1,10 +1,9 @@
 """Stacking a training and a scoring table, so that unsupervised steps can learn from both."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rarescore.errors import InputError
-from rarescore.packing import FEATURE_TUPLE, common_type, feature_types, with_features
+from rarescore.packing import FEATURE_TUPLE, stack
 
 
 def pool(training: DataFrame, scoring: DataFrame | None = None) -> DataFrame:
@@ -19,21 +18,3 @@ def pool(training: DataFrame, scoring: DataFrame | None = None) -> DataFrame:
     if scoring is None:
         return pooled
     return stack(pooled, scoring.selectExpr("false AS is_train", "id", *FEATURE_TUPLE))
-
-
-def stack(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Union packed tables that have the same features in the same order, or stop.
-
-    Types inferred per extract can differ, so each feature gets one that fits both.
-    """
-    left, right = feature_types(first), feature_types(second)
-    if left.keys() != right.keys():
-        raise InputError(
-            f"the inputs' features differ: only the first has {sorted(left.keys() - right)},"
-            f" only the second {sorted(right.keys() - left)}"
-        )
-    if moved := [name for name, other in zip(left, right, strict=True) if name != other]:
-        raise InputError(f"the inputs' features differ in order: {', '.join(moved)}")
-    types = {name: common_type(left[name], right[name]) for name in left}
-    stacked = first.unionByName(second, allowMissingColumns=True)
-    return with_features(stacked, F.col("features"), types)

@@ -32,13 +32,13 @@ def select_by_variance(profiles: Sequence[FeatureProfile]) -> list[Verdict]:
     def is_same(left: FeatureProfile, right: FeatureProfile) -> bool:
         return math.isclose(left.variance, right.variance, rel_tol=VARIANCE_TOLERANCE)
 
-    return _judge(profiles, is_same, "equal_variance")
+    return _decide(profiles, is_same, "equal_variance")
 
 
 def select_by_equality(packed: DataFrame, profiles: Sequence[FeatureProfile]) -> list[Verdict]:
     """Take only features that are equal on every row for redundant, in one more pass."""
     disagreements = sum_over_blocks(packed, _differing_columns, (len(profiles), len(profiles)))
-    return _judge(profiles, lambda a, b: disagreements[a.pos, b.pos] == 0, "duplicate")
+    return _decide(profiles, lambda a, b: disagreements[a.pos, b.pos] == 0, "duplicate")
 
 
 def kept_features(verdicts: Sequence[Verdict]) -> list[FeatureProfile]:
@@ -78,7 +78,7 @@ def audit_redundancy(packed: DataFrame, verdicts: Sequence[Verdict]) -> DataFram
     )
 
 
-def _judge(
+def _decide(
     profiles: Sequence[FeatureProfile],
     is_same: Callable[[FeatureProfile, FeatureProfile], bool],
     redundant: str,

@@ -31,6 +31,9 @@ TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
 MAX_SAMPLE_ROWS_PER_TASK = 250_000
 
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
+
 # A split must gain more than this, so that rounding error is never taken for a gain.
 MIN_GAIN = 1e-12
 
@@ -54,6 +57,8 @@ class TreeSettings:
     def __post_init__(self) -> None:
         if min(self.n_trees, self.max_depth, self.max_bins - 1, self.min_leaf_rows) < 1:
             raise SettingsError(f"tree settings must be positive, with two bins or more: {self}")
+        if self.max_depth > MAX_DEPTH:
+            raise SettingsError(f"trees can be at most {MAX_DEPTH} deep, got {self.max_depth}")
 
 
 def fit_trees(

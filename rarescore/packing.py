@@ -115,7 +115,25 @@ def keep_where(packed: DataFrame, condition: Column) -> DataFrame:
     return packed.withColumn("_kept", once_if_kept).drop("_kept")
 
 
-def common_type(left: str, right: str) -> str:
+def stack(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Union packed tables that have the same features in the same order, or stop.
+
+    Types inferred per extract can differ, so each feature gets one that fits both.
+    """
+    left, right = feature_types(first), feature_types(second)
+    if left.keys() != right.keys():
+        raise InputError(
+            f"the inputs' features differ: only the first has {sorted(left.keys() - right)},"
+            f" only the second {sorted(right.keys() - left)}"
+        )
+    if moved := [name for name, other in zip(left, right, strict=True) if name != other]:
+        raise InputError(f"the inputs' features differ in order: {', '.join(moved)}")
+    types = {name: _common_type(left[name], right[name]) for name in left}
+    stacked = first.unionByName(second, allowMissingColumns=True)
+    return with_features(stacked, F.col("features"), types)
+
+
+def _common_type(left: str, right: str) -> str:
     """Give the type of a feature that has these two types in two stacked tables."""
     if left == right:
         return left

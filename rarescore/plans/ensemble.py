@@ -1,5 +1,6 @@
 """Fitting a job's under-sampled rounds, and scoring with all of them at once."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -19,12 +20,15 @@ from rarescore.plans.features import Features
 from rarescore.plans.settings import JobSettings
 from rarescore.session import checkpoint, concurrently
 
+logger = logging.getLogger(__name__)
+
 
 def round_samples(
     features: Features, counts: ClassCounts, settings: JobSettings
 ) -> list[DataFrame]:
     """Draw the training sample of every round."""
     fraction = counts.require_both().fraction(settings.multiplier)
+    logger.info("sampling from %d positives and %d negatives", counts.n_pos, counts.n_neg)
     return draw_samples(
         features.packed.where("is_train"),
         features.pending,

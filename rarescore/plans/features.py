@@ -1,5 +1,6 @@
 """From raw rows to a model's input: screening, cleaning, selection, scaling and encoding."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -30,6 +31,8 @@ from rarescore.plans.settings import JobSettings
 from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A value can lie exactly on a tree's threshold, where the last bit of its scale decides the side.
 # That bit depends on summation order, so scales are cut to digits that every rerun agrees on.
 SCALE_DIGITS = 8
@@ -144,8 +147,11 @@ class Preparation:
         rows = self.packed.where(self._fitted_rows)
         profiles = profile_features(rows)
         if self.settings.features.exact_duplicates:
-            return select_by_equality(rows, profiles)
-        return select_by_variance(profiles)
+            verdicts = select_by_equality(rows, profiles)
+        else:
+            verdicts = select_by_variance(profiles)
+        logger.info("selection kept %d of %d features", len(kept_features(verdicts)), len(verdicts))
+        return verdicts
 
     @property
     def z_scores(self) -> Scaler:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.layout import STANDARD_FEATURES
-from rarescore.operators.duplicates import as_votes, merge_votes
-from rarescore.operators.pooling import stack
-from rarescore.packing import pack, unpack
+from rarescore.operators.duplicates import as_votes, majority_label, merge_votes
+from rarescore.packing import FEATURE_TUPLE, unpack
 from rarescore.session import checkpoint
 from rarescore.sources import files
 from rarescore.sources.batch_store import BatchStore, Change
 from rarescore.sources.deliveries import parse_lines
+from rarescore.sources.extracts import as_extract
+from rarescore.sources.tables import write_tables
 
 
 def merge_deliveries(
@@ -32,7 +33,7 @@ def merge_deliveries(
     parsed = parse_lines(lines.where("line_no > 1").unionByName(new_headers), features)
     versions = parsed.where("status = 'loaded'").selectExpr(
         "id",
-        "features",
+        *FEATURE_TUPLE,
         "target",
         "delivered_at AS _delivered_at",
         "file_name AS _file_name",
@@ -52,46 +53,83 @@ def current_customers(store: BatchStore) -> DataFrame:
     return unpack(store.read_merged("customers", _latest_versions))
 
 
+def export_customers(store: BatchStore, output: str) -> None:
+    """Write the current customers as a job's inputs: ``training.parquet``, ``scoring.parquet``."""
+    files.require_new(store.spark, output)
+    customers = checkpoint(store.read_merged("customers", _latest_versions))
+    write_tables(
+        store.spark,
+        output,
+        training=as_extract(customers.where("target IS NOT NULL")),
+        scoring=as_extract(customers.where("target IS NULL").drop("target")),
+    )
+
+
 def store_votes(store: BatchStore, training: DataFrame) -> None:
     """Start a store with the de-duplicated training rows and their vote counts."""
     files.require_new(store.spark, store.path)
-    groups = merge_votes(as_votes(training)).selectExpr(
-        "*", "true AS _is_training_id", "'unchanged' AS _merge_result"
-    )
-    no_ids = training.select("id").limit(0)
-    store.commit({"groups": Change(unpack(groups)), "merged_ids": Change(no_ids)})
+    _commit_votes(store, as_votes(training), merged_ids=store.spark.range(0), merge_no=0)
 
 
 def merge_labelled_rows(store: BatchStore, labelled: DataFrame) -> None:
-    """Merge newly labelled customers, each at most once, into the groups of ``store_votes``.
+    """Merge newly labelled customers, each at most once, into the groups of ``store_votes``."""
+    votes = checkpoint(as_votes(labelled).join(store.read("merged_ids"), "id", "left_anti"))
+    if not votes.isEmpty():
+        _commit_votes(store, votes, votes.select("id"), _last_merge_no(store) + 1)
+
+
+def current_groups(store: BatchStore) -> DataFrame:
+    """Read one packed row per feature tuple, with the vote over all its rows so far.
 
-    ``_merge_result`` says what this merge did to each group, and ``_is_training_id`` whether the
-    group still goes by the id of one of the original training rows.
+    ``_merge_result`` says what the last merge did to the group, and ``_is_training_id`` whether it
+    still goes by the id of one of the original training rows.
     """
-    batch = checkpoint(as_votes(labelled).join(store.read("merged_ids"), "id", "left_anti"))
-    if batch.isEmpty():
-        return
-    merged = merge_votes(
-        stack(pack(store.read("groups")), batch),
-        _is_training_id=F.expr("min(if(_is_training_id, id, NULL)) <=> min(id)"),
-        _old_target=F.expr("max(if(_merge_result IS NULL, NULL, target))"),
-        _has_grown=F.expr("bool_or(_merge_result IS NULL)"),
-    )
+    old_pos, old_rows = F.expr("_n_pos - _added_pos"), F.expr("_n_rows - _added_rows")
     result = (
-        F.when(F.col("_old_target").isNull(), "inserted")
-        .when(~F.col("_has_grown"), "unchanged")
-        .when(F.col("_old_target") != F.col("target"), "relabelled")
+        F.when(F.col("_merge_no") < max(_last_merge_no(store), 1), "unchanged")
+        .when(old_rows == 0, "inserted")
+        .when(majority_label(old_pos, old_rows) != F.col("target"), "relabelled")
         .otherwise("updated")
     )
-    groups = unpack(merged.withColumn("_merge_result", result).drop("_old_target", "_has_grown"))
-    store.commit({"groups": Change(groups, replace=True), "merged_ids": Change(batch.select("id"))})
+    return store.read_merged("groups", _merge_groups).withColumn("_merge_result", result)
+
+
+def _last_merge_no(store: BatchStore) -> int:
+    return store.last_commit()["version"] - 1
+
+
+def _commit_votes(
+    store: BatchStore, votes: DataFrame, merged_ids: DataFrame, merge_no: int
+) -> None:
+    groups = merge_votes(votes).withColumns(
+        {
+            "_is_training_id": F.lit(merge_no == 0),
+            "_merge_no": F.lit(merge_no),
+            "_added_rows": F.col("_n_rows"),
+            "_added_pos": F.col("_n_pos"),
+        }
+    )
+    store.commit(
+        {"groups": store.upsert("groups", groups, _merge_groups), "merged_ids": Change(merged_ids)}
+    )
+
+
+def _merge_groups(groups: DataFrame) -> DataFrame:
+    """Merge votes, remembering the last merge that touched a group and what that added."""
+    return merge_votes(
+        groups,
+        _is_training_id=F.expr("min(if(_is_training_id, id, NULL)) <=> min(id)"),
+        _merge_no=F.max("_merge_no"),
+        _added_rows=F.max_by("_added_rows", "_merge_no"),
+        _added_pos=F.max_by("_added_pos", "_merge_no"),
+    )
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     """Keep each id's whole row from the latest delivery, then the last file, then the last line."""
     origin = ["_delivered_at", "_file_name", "_line_no"]
     latest = versions.groupBy("id").agg(
-        F.max_by(F.struct("features", "target", *origin), F.struct(*origin)).alias("latest"),
+        F.max_by(F.struct(*FEATURE_TUPLE, "target", *origin), F.struct(*origin)).alias("latest"),
         F.sum("_n_versions").alias("_n_versions"),
     )
     return latest.select("id", "latest.*", "_n_versions")

@@ -9,6 +9,7 @@ Its output folder holds::
     unfinished/            whatever a stopped attempt had only begun
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,6 +28,8 @@ from rarescore.sources.extracts import write_quarantine
 from rarescore.sources.score_files import read_scores, write_scores
 from rarescore.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 # Rounds fitted together, scored in one scan and then marked finished: the most that a stop loses.
 ROUNDS_PER_WAVE = MAX_CONCURRENT_ACTIONS
 
@@ -73,6 +76,7 @@ def score_by_round(
             write_scores(scores, folder, ["round_no"], single_file=single_file, append=True)
             for round_no in wave:
                 files.write_json(spark, _marker(output, round_no), {"attempt": attempt})
+            logger.info("attempt %d finished rounds %s", attempt, wave)
     return read_rounds(spark, output).drop("attempt")
 
 

@@ -10,7 +10,7 @@ from rarescore.operators.duplicates import (
 )
 from rarescore.operators.labels import newly_labelled
 from rarescore.packing import unpack
-from rarescore.plans.merges import merge_labelled_rows, store_votes
+from rarescore.plans.merges import current_groups, merge_labelled_rows, store_votes
 from rarescore.queries.common import (
     FEATURES_SQL,
     output_folder,
@@ -92,7 +92,7 @@ def merge_new_labels(spark: SparkSession, data_dir: str, output: str | None = No
     store_votes(store, packed_table(spark, data_dir, "training_rows"))
     scoring = packed_table(spark, data_dir, "scoring_rows")
     merge_labelled_rows(store, newly_labelled(scoring, read_table(spark, data_dir, "outcomes")))
-    return store.read("groups").selectExpr(
+    return current_groups(store).selectExpr(
         "_is_training_id AS is_train",
         "id",
         "_n_rows AS n_rows",

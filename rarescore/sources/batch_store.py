@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.errors import InputError
-from rarescore.packing import pack, unpack
+from rarescore.packing import pack, stack, unpack
 from rarescore.session import concurrently
 from rarescore.sources import files
 
@@ -47,15 +47,12 @@ class BatchStore:
 
     def read(self, table: str) -> DataFrame:
         """Read all rows of a table as last committed."""
-        folders = self._live_folders(table)
-        if not folders:
-            raise InputError(f"no batch has been committed to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(*self._live_folders(table))
 
     def read_merged(self, table: str, merge: Merge) -> DataFrame:
         """Read a wide table that is kept by ``upsert``, packed and with one row per key."""
-        packed = pack(self.read(table))
-        return merge(packed) if len(self._live_folders(table)) > 1 else packed
+        versions = self._packed_versions(table)
+        return merge(reduce(stack, versions)) if len(versions) > 1 else versions[0]
 
     def upsert(self, table: str, packed: DataFrame, merge: Merge) -> Change:
         """Prepare the change that merges packed rows by key into a table stored at full width.
@@ -63,11 +60,11 @@ class BatchStore:
         Usually only the changed keys are written, and ``read_merged`` lays them over the rest. That
         way a batch costs in proportion to its own size rather than to the table's.
         """
-        sizes = [files.size_in_bytes(self.spark, folder) for folder in self._live_folders(table)]
-        base, *pending = sizes or [0]
+        folders = self._live_folders(table) if self.last_commit() else []
+        base, *pending = [files.size_in_bytes(self.spark, folder) for folder in folders] or [0]
         if len(pending) < MAX_PENDING_VERSIONS and sum(pending) <= MAX_PENDING_SHARE * base:
             return Change(unpack(merge(packed)))
-        everything = packed.unionByName(pack(self.read(table)), allowMissingColumns=True)
+        everything = reduce(stack, self._packed_versions(table), packed)
         return Change(unpack(merge(everything)), replace=True)
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
@@ -95,5 +92,11 @@ class BatchStore:
 
     def _live_folders(self, table: str) -> list[str]:
         last = self.last_commit()
-        versions = range(last["live_from"][table], last["version"] + 1) if last else ()
+        if not last:
+            raise InputError(f"no batch has been committed to {self.path}")
+        versions = range(last["live_from"][table], last["version"] + 1)
         return [self._folder(table, version) for version in versions]
+
+    def _packed_versions(self, table: str) -> list[DataFrame]:
+        """Pack each live version by itself, as a feature's type may differ between batches."""
+        return [pack(self.spark.read.parquet(folder)) for folder in self._live_folders(table)]

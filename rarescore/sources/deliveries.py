@@ -8,7 +8,7 @@ its lines are parsed wherever they lie: a large file is never gathered into one
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import all_finite, class_counts, constant_array
@@ -16,7 +16,7 @@ from rarescore.layout import STANDARD_FEATURES
 from rarescore.operators.joins import lookup_join
 from rarescore.packing import as_features, unpack
 from rarescore.session import checkpoint
-from rarescore.sources.lines import number_lines, with_splits
+from rarescore.sources.lines import with_splits
 
 # The forms that a delivered field may take. Possessive quantifiers keep long lines linear.
 NUMBER = r"-?[0-9]++(?:[.][0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
@@ -27,11 +27,6 @@ CUSTOMER_ID = r"[0-9]{1,18}"
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read the text files at ``path`` as a table of lines."""
-    return number_lines(unnumbered_lines(spark.read.text(path)))
-
-
 def unnumbered_lines(text: DataFrame) -> DataFrame:
     """Ready a batch or streaming text scan for ``number_lines``, dating files by last change."""
     return with_splits(text).selectExpr(
@@ -147,6 +142,7 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = STANDARD_FEATURES) -
             F.when(~loaded, F.col("line")).alias("line"),
             F.when(loaded, F.col("id").try_cast("bigint")).alias("id"),
             as_features(F.when(loaded, F.col("values")), features),
+            F.lit("").alias("_exact"),
             F.when(loaded, F.col("target").try_cast("int")).alias("target"),
         )
     )

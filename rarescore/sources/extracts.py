@@ -1,17 +1,21 @@
 """Wide customer extracts, as Parquet or as CSV with a header."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, NumericType, StructType
 
 from rarescore.errors import InputError
 from rarescore.functions.expressions import quoted
 from rarescore.layout import STANDARD_LAYOUT, Layout
 from rarescore.packing import FEATURE_TUPLE, pack, unpack
+from rarescore.sources import files
 from rarescore.sources.tables import spread, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def read_extract(
     spark: SparkSession,
@@ -23,6 +27,8 @@ def read_extract(
 
     The extract is Parquet if the path ends in ``.parquet``, and otherwise CSV.
     """
+    if not files.matches_anything(spark, path):
+        raise InputError(f"there is no extract at {path}")
     is_parquet = path.rstrip("/").endswith(".parquet")
     rows = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
     return pack(spread(conform(rows, layout), "id"), features)
@@ -56,19 +62,28 @@ def write_quarantine(rejected: DataFrame, folder: str) -> DataFrame:
 
     Every input split tends to have a few, so they are gathered into files of a sensible size.
     """
-    return write_table(unpack(rejected.hint("rebalance")), folder, "quarantine")
+    quarantine = write_table(unpack(rejected.hint("rebalance")), folder, "quarantine")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("quarantined %d rows in %s", quarantine.count(), folder)
+    return quarantine
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Give a wide table's key and label the names and coding that operators expect."""
+    """Give a wide table's key and label the names and coding that operators expect.
+
+    An id or label that does not fit becomes null, which later sends its row to quarantine.
+    """
     by_name = {column.lower(): column for column in rows.columns}
     if layout.id_column.lower() not in by_name:
         raise InputError(f"the input has no id column named {layout.id_column!r}")
     for role, wanted in (("id", layout.id_column), ("target", layout.target_column)):
         if by_name.get(wanted.lower(), role) != role:
             rows = rows.withColumnRenamed(by_name[wanted.lower()], role)
-    if dict(rows.dtypes)["id"] != "bigint":
-        rows = rows.withColumn("id", F.col("id").cast("bigint"))
+    if not isinstance(rows.schema["id"].dataType, NumericType):
+        raise InputError(f"the id column {layout.id_column!r} must hold whole numbers")
+    if not isinstance(rows.schema["id"].dataType, LongType):
+        whole = F.col("id").try_cast("bigint")
+        rows = rows.withColumn("id", F.when(whole == F.col("id"), whole))
     if layout.negative_label != 0 and "target" in rows.columns:
         target = F.col("target")
         recoded = F.when(target == 1, 1).when(target == layout.negative_label, 0)

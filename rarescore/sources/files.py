@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether a path or glob pattern names any file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that already exists."""
     if exists(spark, path):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rarescore.layout import STANDARD_FEATURES
+from rarescore.plans.merges import merge_deliveries
 from rarescore.sources.batch_store import BatchStore, Change
 from rarescore.sources.deliveries import file_ledger, parse_lines, route_lines, unnumbered_lines
 from rarescore.sources.lines import number_lines
@@ -30,6 +31,20 @@ def ingest_files(
     return [to_store(lines, store, lambda batch: _load(number_lines(batch), features))]
 
 
+def merge_files(
+    landing: str, store: BatchStore, features: Sequence[str] = STANDARD_FEATURES
+) -> list[DataStreamWriter]:
+    """Merge every text file that is moved into the landing folder into the current customers.
+
+    The store's own ledger of files makes a replayed batch harmless.
+    """
+    lines = unnumbered_lines(store.spark.readStream.text(landing))
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, _: merge_deliveries(store, number_lines(batch), features)
+    )
+    return [writer.option("checkpointLocation", f"{store.path}/_checkpoint")]
+
+
 def _load(lines: DataFrame, features: Sequence[str]) -> dict[str, Change]:
     parsed = parse_lines(lines, features)
     tables = route_lines(parsed) | {"ledger": file_ledger(lines, parsed)}

@@ -3,11 +3,9 @@ from pathlib import Path
 import pytest
 
 from rarescore.cli import main
-from rarescore.plans.merges import current_customers
 from rarescore.queries.common import PROCESSED, input_paths
-from rarescore.sources.batch_store import BatchStore
 from tests.invented_tables import delivered_header, delivered_line
-from tests.support import read_score_files, tuples
+from tests.support import load, read_score_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,9 +38,16 @@ def test_checking_faulty_inputs_gives_a_failing_status(inputs, output, capsys):
     assert "id_in_both: 6" in capsys.readouterr().out
 
 
-def test_merging_a_landing_folder(spark, tmp_path, output):
-    lines = [delivered_header(), delivered_line(1, var38=5), delivered_line(1, var38=6)]
-    (tmp_path / "delivery.csv").write_text("\n".join(lines))
-    assert main(["merge", str(tmp_path / "*.csv"), output]) == 0
-    customers = current_customers(BatchStore(spark, output))
-    assert tuples(customers, "id", "var38", "_n_versions") == [(1, 6, 2)]
+def test_landed_files_become_a_pair_of_extracts(tmp_path, output):
+    landing, merged = tmp_path / "landing", str(tmp_path / "merged")
+    landing.mkdir()
+    deliveries = {
+        "first.csv": [delivered_header(), delivered_line(1, var38=5), delivered_line(2, var38=6)],
+        "second.csv": [delivered_header("target"), delivered_line(1, 0, var38=7)],
+    }
+    for name, lines in deliveries.items():
+        (landing / name).write_text("\n".join(lines))
+        assert main(["merge", str(landing), merged]) == 0
+    assert main(["export", merged, output]) == 0
+    assert load(output, "training")[["id", "var38", "target"]].to_numpy().tolist() == [[1, 7, 0]]
+    assert load(output, "scoring")[["id", "var38"]].to_numpy().tolist() == [[2, 6]]

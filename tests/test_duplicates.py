@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rarescore.operators import duplicates
 from rarescore.operators.duplicates import deduplicate, map_to_survivors
 from rarescore.packing import unpack
-from rarescore.plans.merges import merge_labelled_rows, store_votes
+from rarescore.plans.merges import current_groups, merge_labelled_rows, store_votes
 from rarescore.sources.batch_store import BatchStore
 from tests.support import packed, snapshot, tuples
 
@@ -45,7 +45,7 @@ def test_merging_labels_revotes_and_counts_each_customer_once(spark, output):
     batch = [(5, 1, 1), (20, 2, 0), (30, 4, 1)]
     merge_labelled_rows(store, packed(spark, batch, SCHEMA))
     columns = ("a", "id", "_is_training_id", "_n_rows", "target", "_merge_result")
-    assert tuples(store.read("groups"), *columns) == [
+    assert tuples(unpack(current_groups(store)), *columns) == [
         (1, 5, False, 2, 1, "relabelled"),
         (2, 20, True, 2, 0, "updated"),
         (3, 30, True, 1, 0, "unchanged"),
@@ -57,4 +57,9 @@ def test_merging_labels_revotes_and_counts_each_customer_once(spark, output):
     assert snapshot(output) == before
 
     merge_labelled_rows(store, packed(spark, [*batch, (40, 3, 0)], SCHEMA))
-    assert tuples(store.read("groups"), "a", "_n_rows") == [(1, 2), (2, 2), (3, 2), (4, 1)]
+    assert tuples(unpack(current_groups(store)), *columns) == [
+        (1, 5, False, 2, 1, "unchanged"),
+        (2, 20, True, 2, 0, "unchanged"),
+        (3, 30, True, 2, 0, "updated"),
+        (4, 30, False, 1, 1, "unchanged"),
+    ]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rarescore.errors import InputError
 from rarescore.layout import Layout
 from rarescore.packing import feature_types, unpack
-from rarescore.sources.deliveries import read_delivered_files
 from rarescore.sources.extracts import read_csv, read_extract
+from rarescore.sources.lines import number_lines, with_splits
 from rarescore.sources.score_files import read_scores, write_scores
 from tests.support import read_score_files, tuples
 
@@ -38,8 +38,18 @@ def test_stray_words_cost_their_rows_but_not_the_column(spark, tmp_path):
     assert tuples(unpack(rows)) == [(1, None, 0.5, None), (None, 6, None, None)]
 
 
+def test_a_fractional_id_is_not_taken_for_another_customer(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,a\n1,5\n1.5,6\n")
+    assert tuples(unpack(read_extract(spark, str(tmp_path / "in.csv")))) == [(1, 5), (None, 6)]
+
+
 @pytest.mark.parametrize(
-    ("text", "message"), [("id,desk\n1,north\n", "not: desk"), ("key,a\n1,2\n", "no id column")]
+    ("text", "message"),
+    [
+        ("id,desk\n1,north\n", "not: desk"),
+        ("key,a\n1,2\n", "no id column"),
+        ("id,a\nfirst,2\n", "whole numbers"),
+    ],
 )
 def test_unusable_extracts_are_named_as_such(spark, tmp_path, text, message):
     (tmp_path / "in.csv").write_text(text)
@@ -59,9 +69,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, n_lines + 1)))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    lines = read_delivered_files(small_splits, str(tmp_path))
+    lines = number_lines(with_splits(small_splits.read.text(str(tmp_path))))
     assert lines.rdd.getNumPartitions() > 10
-    assert lines.where("line = string(line_no)").count() == lines.count() == 5003
+    assert lines.where("value = string(line_no)").count() == lines.count() == 5003
 
 
 @pytest.mark.usefixtures("as_if_large")

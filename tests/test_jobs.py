@@ -236,7 +236,16 @@ def test_retraining_sees_no_other_outcome(spark, invented_dir, tmp_path):
     assert tuples(first) == tuples(second)
 
 
-@pytest.mark.parametrize("changes", [{"rounds": 0}, {"multiplier": 0}, {"n_components": 0}])
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"rounds": 0},
+        {"multiplier": 0},
+        {"n_components": 0},
+        {"max_depth": 31},
+        {"negative_label": 1},
+    ],
+)
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(SettingsError):
         JobSettings().changed(**changes)
