@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarescore.functions.expressions import quoted
 from rarescore.session import checkpoint
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup_join(

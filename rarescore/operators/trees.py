@@ -90,15 +90,20 @@ def draw_samples(
     through the stages. They are laid out by id alone, because MLlib picks its candidate thresholds
     partition by partition: the same rows then give the same trees on any cluster.
     """
-    if not staged_names(packed, stages):
+    width = len(staged_names(packed, stages))
+    if not width:
         raise InputError("there is nothing to learn from: every feature is constant")
-    drawn = (
-        keep_where(packed.withColumn("draws", draws), F.array_max("draws") > 0)
-        .repartition(_task_count(sample_size), "id")
-        .sortWithinPartitions("id")
-        .select("target", "features", "draws")
-    )
-    vectors = checkpoint(to_vectors(drawn, stages))
+
+    def lay_out(rows: DataFrame) -> DataFrame:
+        return rows.repartition(_task_count(sample_size), "id").sortWithinPartitions("id")
+
+    counted = packed.select("id", "target", "features", draws.alias("draws"))
+    drawn = keep_where(counted, F.array_max("draws") > 0)
+    # Shuffle the smaller form: encoding widens rows, while sparse vectors shrink them.
+    if width > len(feature_names(packed)):
+        vectors = checkpoint(to_vectors(lay_out(drawn), stages))
+    else:
+        vectors = checkpoint(lay_out(to_vectors(drawn, stages)))
     return [repeat_rows(vectors, F.col("draws")[number]) for number in range(n_samples)]
 
 

@@ -105,14 +105,14 @@ def other_columns(packed: DataFrame) -> list[str]:
     return [column for column in packed.columns if column not in FEATURE_TUPLE]
 
 
-def keep_where(packed: DataFrame, condition: Column) -> DataFrame:
-    """Filter rows by a condition on their features.
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows by a condition on a computed array, such as their features.
 
-    Catalyst would push ``where`` below the packing, and build the array anew for every mention of
-    it. Rows that a generator drops are dropped right here.
+    Catalyst would push ``where`` below the step that builds the array, and build it anew for every
+    mention. Rows that a generator drops are dropped right here.
     """
     once_if_kept = F.explode(F.when(condition, F.array(F.lit(True))))
-    return packed.withColumn("_kept", once_if_kept).drop("_kept")
+    return rows.withColumn("_kept", once_if_kept).drop("_kept")
 
 
 def stack(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -41,9 +41,8 @@ class BatchStore:
 
     def last_commit(self) -> dict | None:
         """Give the newest record: ``version``, ``batch_id`` and each table's first live version."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        records = [f"{self.path}/_commits/{name}" for name in names if name.endswith(".json")]
-        return files.read_json(self.spark, records[-1]) if records else None
+        record = files.last_match(self.spark, f"{self.path}/_commits/[0-9]*.json")
+        return files.read_json(self.spark, record) if record else None
 
     def read(self, table: str) -> DataFrame:
         """Read all rows of a table as last committed."""

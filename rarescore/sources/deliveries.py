@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarescore.functions.expressions import all_finite, class_counts, constant_array
 from rarescore.layout import STANDARD_FEATURES
 from rarescore.operators.joins import lookup_join
-from rarescore.packing import as_features, unpack
+from rarescore.packing import as_features, keep_where, unpack
 from rarescore.session import checkpoint
 from rarescore.sources.lines import with_splits
 
@@ -43,11 +43,18 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Most fields are a bare 0, which fits any type. Only the others are listed and examined, along
     with a null where each line ends; the zeros are counted by subtraction.
     """
-    headers = _headers(lines).withColumn("width", F.size(F.split("header", ",")))
-    body = lookup_join(lines.where("line_no > 1"), headers, ["file_name"], spread_by="line_no")
+    headers = _headers(lines)
+    # A digest in the place of each header keeps the lookup small for a great many files.
+    digests = headers.selectExpr(
+        "file_name",
+        "size(split(header, ',')) AS width",
+        "octet_length(header) AS n_bytes",
+        "sha2(header, 256) AS digest",
+    )
+    body = lookup_join(lines.where("line_no > 1"), digests, ["file_name"], spread_by="line_no")
     fields = F.expr("array_append(slice(split(line, ','), 1, width), string(NULL))")
     seen = (
-        body.where("line != header")
+        body.where("octet_length(line) != n_bytes OR sha2(line, 256) != digest")
         .select("file_name", F.posexplode(fields).alias("pos", "field"))
         .where("NOT field <=> '0'")
         .groupBy("file_name", "pos")
@@ -118,7 +125,10 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = STANDARD_FEATURES) -
         {
             "id": F.get("fields", "id_at"),
             "target": F.get("fields", "target_at"),
-            "texts": F.transform("features_at", lambda pos: F.get("fields", pos)),
+            "texts": F.coalesce(
+                F.transform("scattered_at", lambda pos: F.get("fields", pos)),
+                F.slice("fields", F.col("first_at") + 1, len(features)),
+            ),
         }
     )
     all_numbers = _matches(F.array_join("texts", ",", "?"), f"{NUMBER}(?:,{NUMBER})*+")
@@ -186,7 +196,11 @@ def _header_names() -> Column:
 
 
 def _field_positions(lines: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Locate each file's fields. ``n_fields`` is null unless all are named, and none twice."""
+    """Locate the fields of each file whose header names all of them, and none twice.
+
+    Most files have their features in order from ``first_at`` on. Only the others list them all, in
+    ``scattered_at``, which keeps the lookup small for a great many files.
+    """
     names, required = F.col("names"), constant_array(["id", *features], "string")
 
     def position(name: Column | str) -> Column:
@@ -195,16 +209,16 @@ def _field_positions(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     known = F.filter(names, lambda name: F.array_contains(required, name) | (name == "target"))
     is_complete = F.size(F.array_except(required, names)) == 0
     is_unambiguous = F.size(known) == F.size(F.array_distinct(known))
-    return (
-        _headers(lines)
-        .withColumn("names", _header_names())
-        .select(
-            "file_name",
-            F.when(is_complete & is_unambiguous, F.size(names)).alias("n_fields"),
-            position("id").alias("id_at"),
-            position("target").alias("target_at"),
-            F.transform(constant_array(features, "string"), position).alias("features_at"),
-        )
+    wanted = constant_array(features, "string")
+    is_scattered = F.slice(names, position(features[0]) + 1, len(features)) != wanted
+    headers = _headers(lines).withColumn("names", _header_names())
+    return keep_where(headers, is_complete & is_unambiguous).select(
+        "file_name",
+        F.size(names).alias("n_fields"),
+        position("id").alias("id_at"),
+        position("target").alias("target_at"),
+        position(features[0]).alias("first_at"),
+        F.when(is_scattered, F.transform(wanted, position)).alias("scattered_at"),
     )
 
 

@@ -27,7 +27,7 @@ def read_extract(
 
     The extract is Parquet if the path ends in ``.parquet``, and otherwise CSV.
     """
-    if not files.matches_anything(spark, path):
+    if not files.last_match(spark, path):
         raise InputError(f"there is no extract at {path}")
     is_parquet = path.rstrip("/").endswith(".parquet")
     rows = spark.read.parquet(path) if is_parquet else read_csv(spark, path)

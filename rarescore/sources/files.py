@@ -13,10 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether a path or glob pattern names any file or folder."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Give the last path, in name order, that a glob pattern matches."""
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def require_new(spark: SparkSession, path: str) -> None:

@@ -51,6 +51,9 @@ def test_readers_see_the_last_commit_until_the_next_is_complete(spark, output, m
     assert tuples(store.read("log")) == tuples(store.read("latest")) == [(1,)]
     commit(3)
     assert (tuples(store.read("log")), tuples(store.read("latest"))) == ([(1,), (3,)], [(3,)])
+    for number in range(4, 14):
+        commit(number)
+    assert (store.read("log").count(), tuples(store.read("latest"))) == (12, [(13,)])
 
 
 def test_small_upserts_leave_the_table_alone_until_enough_are_pending(spark, output, monkeypatch):
