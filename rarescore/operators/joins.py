@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import quoted
-from rarescore.session import checkpoint
+from rarescore.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -23,7 +23,7 @@ def lookup_join(
     lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Give the last path, in name order, that a glob pattern matches."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     matches = system.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
@@ -28,7 +28,7 @@ def require_new(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Name the entries of a folder in sorted order; none if the folder is missing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -36,18 +36,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """Add up the sizes of all files under a path or glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     matches = system.globStatus(location) or []
     return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder to a path that is still free."""
-    system, target = _resolve(spark, destination)
+    system, target = resolve(spark, destination)
     if system.exists(target):
         raise FileExistsError(f"cannot move {source} onto {destination}")
     system.mkdirs(target.getParent())
-    if not system.rename(_resolve(spark, source)[1], target):
+    if not system.rename(resolve(spark, source)[1], target):
         raise OSError(f"could not move {source} to {destination}")
 
 
@@ -60,7 +60,7 @@ def set_aside(spark: SparkSession, path: str, folder: str) -> None:
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new JSON file that readers see either whole or not at all."""
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -71,7 +71,7 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small JSON file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -79,7 +79,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """Give the Hadoop file system and path object for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
