@@ -8,7 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescore.llm import curriculum, language, simhash, token_store, topk, wordpiece
+from rarescore.llm import (
+    curriculum,
+    decontamination,
+    extraction,
+    language,
+    passages,
+    simhash,
+    token_store,
+    topk,
+    wordpiece,
+)
 from rarescore.queries.common import output_folder
 from rarescore.sources.tables import read_table, spread
 
@@ -30,6 +40,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document which benchmark items it quotes or paraphrases."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir), benchmark)
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of the corpus, and say how many words it takes of each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -39,6 +55,11 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that an earlier one has."""
+    return passages.remove_repeated_passages(_documents(spark, data_dir))
+
+
 def word_piece_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +91,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, and count its characters."""
+    texts = extraction.extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten highest inner products of every hundredth embedding among all others."""
     vectors = topk.quantize(read_table(spark, data_dir, "embeddings"))
