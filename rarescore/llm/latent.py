@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 
 from rarescore.llm.batches import as_objects, owners_and_places, sliced_batches, sum_over_tasks
 
-# A passage starts every so many words and is twice as long.
-STRIDE = 16
-PASSAGE_WORDS = 2 * STRIDE
+PASSAGE_WORDS = 32
+
+# Passages that are searched overlap by half, so that no quotation falls between two of them.
+SEARCH_STRIDE = PASSAGE_WORDS // 2
 
 # Each query passage keeps the heaviest terms that make up this share of its squared length. Terms
 # that no query keeps are the stop words. Unlike a cut by frequency, this leaves no query empty.
-KEPT_ENERGY = 0.9
+KEPT_ENERGY = 0.85
 
 OVERSAMPLING = 8
 
@@ -42,21 +43,24 @@ class Passages:
     values: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[np.ndarray], idf: np.ndarray) -> "Passages":
-        """Cut whole texts into overlapping passages."""
+    def of(
+        cls, texts: Sequence[np.ndarray], idf: np.ndarray, stride: int = PASSAGE_WORDS
+    ) -> "Passages":
+        """Cover whole texts with passages that start every ``stride`` words."""
         lengths = np.array([len(text) for text in texts])
-        counts = passage_counts(lengths)
+        counts = passage_counts(lengths, stride)
         terms = np.concatenate(texts)
         words = np.flatnonzero((idf > 0)[terms])
         owner = np.arange(len(texts)).repeat(lengths)[words]
-        numbers = (words - (lengths.cumsum() - lengths)[owner]) // STRIDE - np.array([[1], [0]])
+        steps_back = np.arange(PASSAGE_WORDS // stride)[:, None]
+        numbers = (words - (lengths.cumsum() - lengths)[owner]) // stride - steps_back
         cells = (numbers + (counts.cumsum() - counts)[owner]) << 32 | terms[words]
         cells, tf = np.unique(cells[(numbers >= 0) & (numbers < counts[owner])], return_counts=True)
         passage, columns = cells >> 32, cells & 0xFFFFFFFF
         opens_row = np.diff(passage, prepend=-1) > 0
         owners, places = (values[passage[opens_row]] for values in owners_and_places(counts))
         values = (1 + np.log(tf, dtype=np.float32)) * idf[columns]
-        return cls(owners, places * STRIDE, opens_row.cumsum() - 1, columns, values)
+        return cls(owners, places * stride, opens_row.cumsum() - 1, columns, values)
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """Multiply the matrix by one with a row per term."""
@@ -80,16 +84,16 @@ class LatentSpace:
 
     def embed(self, texts: Sequence[np.ndarray]) -> tuple[Passages, np.ndarray, np.ndarray]:
         """Give the texts' passages, and their directions and lengths in the space."""
-        passages = Passages.of(texts, self.idf)
+        passages = Passages.of(texts, self.idf, SEARCH_STRIDE)
         vectors = passages.times(self.basis)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         vectors /= np.maximum(lengths, 1e-9)[:, None]
         return passages, vectors, lengths
 
 
-def passage_counts(n_words: np.ndarray) -> np.ndarray:
+def passage_counts(n_words: np.ndarray, stride: int = PASSAGE_WORDS) -> np.ndarray:
     """Count the passages that cover texts of these lengths."""
-    return np.maximum((n_words - 1) // STRIDE, 1)
+    return np.maximum((n_words - PASSAGE_WORDS - 1) // stride + 2, 1)
 
 
 def term_batches(
@@ -109,7 +113,7 @@ def fit_latent_space(
     power_iterations: int = 0,
     seed: int = 0,
 ) -> LatentSpace:
-    """Factor the passages of the whole corpus and of the queries, in ``3 + power_iterations`` scans.
+    """Factor the passages of the whole corpus and of the queries, in ``2 + power_iterations`` scans.
 
     The queries together weigh as much as the corpus, and each of their passages the same. Otherwise
     the space would describe the corpus's main topics and blur the few texts that are looked for.
@@ -117,9 +121,9 @@ def fit_latent_space(
     corpus = corpus.select("terms")
     frequencies = _passage_frequencies(corpus, n_terms)
     n_passages = max(frequencies[0], 1)
-    idf = np.r_[0, 1 + np.log((1 + n_passages) / (1 + frequencies[1:]))].astype(np.float32)
-    idf *= _is_key_term(Passages.of(queries, idf), n_terms)
-    wanted = Passages.of(queries, idf)
+    idf = np.r_[0, np.log1p(n_passages / (1 + frequencies[1:]))].astype(np.float32)
+    idf *= _is_key_term(Passages.of(queries, idf, SEARCH_STRIDE), n_terms)
+    wanted = Passages.of(queries, idf, SEARCH_STRIDE)
     squares = np.bincount(wanted.rows, wanted.values**2)
     balance = np.sqrt(squares.mean() / squares / len(squares)).astype(np.float32)
     wanted = replace(wanted, values=wanted.values * balance[wanted.rows])
@@ -137,9 +141,17 @@ def fit_latent_space(
 
     sketch = np.random.default_rng(seed).standard_normal((n_terms, rank + OVERSAMPLING), np.float32)
     for _ in range(1 + power_iterations):
-        sketch = np.ascontiguousarray(np.linalg.qr(gram_product(sketch))[0])
-    _, rotation = np.linalg.eigh(sketch.T @ gram_product(sketch))
-    return LatentSpace(idf, sketch @ rotation[:, ::-1][:, :rank])
+        probes = np.ascontiguousarray(np.linalg.qr(sketch)[0])
+        sketch = gram_product(probes)
+    return LatentSpace(idf, _leading_vectors(probes, sketch, rank))
+
+
+def _leading_vectors(probes: np.ndarray, sketch: np.ndarray, rank: int) -> np.ndarray:
+    """Factor the Gram matrix from its product with the probes alone, by Nyström's method."""
+    strengths, directions = np.linalg.eigh(probes.T @ sketch)
+    found = strengths > 1e-6 * strengths.max()
+    factor = sketch @ (directions[:, found] / np.sqrt(strengths[found]))
+    return np.ascontiguousarray(np.linalg.svd(factor, full_matrices=False)[0][:, :rank])
 
 
 def _passage_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
@@ -173,4 +185,4 @@ def _accumulate(
     for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
         alike = np.flatnonzero(lengths == length)
         entries = firsts[alike, None] + np.arange(length)
-        total[alike] += np.einsum("re,red->rd", values[entries], dense[columns[entries]])
+        total[alike] += (values[entries][:, None] @ dense.take(columns[entries], axis=0))[:, 0]
