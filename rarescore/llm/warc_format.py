@@ -5,7 +5,6 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from urllib.parse import quote
 
 # The blank line that ends a record's header, an HTTP message's head, and a record's block.
 BREAK = b"\r\n\r\n"
@@ -21,7 +20,7 @@ def payload_digest(payload: bytes) -> str:
 def format_fields(fields: Mapping[str, object]) -> bytes:
     """Write named fields, without those that are None. Line breaks in a value are escaped."""
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    escaped = (line.replace("\r", quote("\r")).replace("\n", quote("\n")) for line in lines)
+    escaped = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     return "".join(f"{line}\r\n" for line in escaped).encode()
 
 
