@@ -171,22 +171,28 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def count_ngrams(texts: Sequence[str], hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count each text's hashed n-grams of lower-case letters; anything between them is one space."""
+    """Count each text's hashed n-grams of lower-case letters; whatever parts them is one space."""
     codes = folded_code_points("".join(f" {text} " for text in texts), "LM")
-    key_type = np.promote_types(np.min_scalar_type(len(texts) << hash_bits), np.uint32)
-    rows = np.arange(len(texts), dtype=key_type) << hash_bits
-    rows = rows.repeat([len(text) + 2 for text in texts])
+    starts = np.cumsum([0, *(len(text) + 2 for text in texts[:-1])])
     kept = codes != SPACE
-    kept[1:] |= kept[:-1] | (rows[1:] != rows[:-1])
-    kept[0] = True
-    codes, rows = codes[kept], rows[kept]
-    keys, hashes = [], np.zeros(len(codes) + 1, np.uint32)
-    for shift in range(LONGEST_NGRAM):
+    kept[1:] |= kept[:-1]
+    kept[starts] = True
+    codes, lengths = codes.compress(kept), np.add.reduceat(kept, starts, dtype=np.int32)
+    key_type = np.promote_types(np.min_scalar_type(len(texts) << hash_bits), np.uint32)
+    rows = (np.arange(len(texts), dtype=key_type) << hash_bits).repeat(lengths)
+    # N-grams that run on into the next text get a key that sorts last, and are not counted.
+    beyond = len(texts) << hash_bits
+    keys = np.full((LONGEST_NGRAM, len(codes) + 1), beyond, key_type)
+    hashes, ends = np.zeros(len(codes) + 1, np.uint32), lengths.cumsum()
+    for shift, own in enumerate(keys):
         hashes = (hashes[:-1] ^ codes[shift:]) * np.uint32(0x9E3779B1)
-        within_text = rows[shift:] == rows[: len(hashes)]
-        keys.append((rows[shift:] | hashes >> (32 - hash_bits))[within_text])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return (keys >> hash_bits).astype(np.intp), (keys % 2**hash_bits).astype(np.intp), counts
+        np.bitwise_or(rows[shift:], hashes >> (32 - hash_bits), out=own[: len(hashes)])
+        own[ends[:, None] - 1 - np.arange(shift)] = beyond
+    keys = keys.ravel()
+    keys.sort()
+    lasts = np.flatnonzero(keys[:-1] != keys[1:])
+    distinct = keys.take(lasts).astype(np.intp)
+    return distinct >> hash_bits, distinct & 2**hash_bits - 1, np.diff(lasts, prepend=-1)
 
 
 def _fit_features(labelled: DataFrame, n_texts: int, hash_bits: int) -> NgramFeatures:
@@ -212,7 +218,8 @@ def _draw_examples(
     sizes = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
     # Thinning to twice the quota first keeps the ranking small, however large a language is.
     drawn = labelled.where(lot < 2 * quota / sizes[F.col("lang")]).distinct().withColumn("lot", lot)
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+    by_lot = Window.partitionBy("lang").orderBy("lot")
+    ranked = drawn.withColumn("rank", F.row_number().over(by_lot))
     return ranked.where(F.col("rank") <= quota).select(
         ((F.col("rank") - 1) % (settings.shards + 1)).alias("shard"),
         F.xxhash64("lot", "lang").alias("turn"),

@@ -8,29 +8,33 @@ read twice, and no piece is built.
 
 import string
 from collections import deque
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.llm.batches import as_objects, slices
+from rarescore.llm.batches import SPACE, as_objects, slices
 from rarescore.llm.documents import whole_text
 
 # Words end at white space, and each punctuation mark or Han character is a word of its own.
-_ALONE = rf"\p{{P}}\p{{Han}}{regex.escape(string.punctuation)}"
-WORD = regex.compile(f"[{_ALONE}]|[^{_ALONE}]+")
+STANDS_ALONE = regex.compile(rf"[\p{{P}}\p{{Han}}{regex.escape(string.punctuation)}]")
 
 WORD_START, CONTINUATION, NOWHERE = 0, 1, -1
 
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 
-# How many distinct runs of text between white space a task remembers the counts of.
-MEMO_SIZE = 2**18
+# Text that is counted at a time. The more there is, the smaller its share of distinct words.
+SLICE_BYTES = 2**23
+
+# Words up to this length go through the automaton side by side, and longer ones by themselves.
+LOCKSTEP_CHARS = 64
+
+_CODE_BITS = 21
 
 
 class PieceCounter:
@@ -51,6 +55,13 @@ class PieceCounter:
                 else:
                     self.failure[node], popped = self._follow(self.failure[parent], char)
                     self.popped[node] = self.popped[parent] + popped
+        listed = sorted(
+            (parent << _CODE_BITS | ord(char), node)
+            for parent, edges in enumerate(self.edges)
+            for char, node in edges.items()
+        )
+        keys, children = zip(*listed, (len(self.edges) << _CODE_BITS, NOWHERE), strict=True)
+        self.tables = tuple(map(np.array, (keys, children, self.failure, self.popped)))
 
     def count(self, word: str) -> int | None:
         """Count the pieces of a word, or give None if greedy matching cannot cover it."""
@@ -62,6 +73,26 @@ class PieceCounter:
             node, total = self.failure[node], total + self.popped[node]
         return None if node == NOWHERE else total
 
+    def count_all(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Count the pieces of many words, given as ranges of code points; 0 if there are none."""
+        keys, children, failure, popped = self.tables
+        counts, is_long = np.zeros(len(starts), np.int64), stops - starts > LOCKSTEP_CHARS
+        for word in np.flatnonzero(is_long):
+            spelled = codes[starts[word] : stops[word]].tobytes().decode("utf-32-le")
+            counts[word] = self.count(spelled) or 0
+        words = np.flatnonzero(~is_long)
+        nodes, places, stops = np.full(len(words), WORD_START), starts[words], stops[words]
+        while len(words):
+            wanted = nodes << _CODE_BITS | codes.take(places, mode="clip")
+            edges = np.searchsorted(keys, wanted)
+            follows = (keys[edges] == wanted) & (places < stops)
+            counts[words] += popped[nodes] * ~follows
+            nodes, places = np.where(follows, children[edges], failure[nodes]), places + follows
+            counts[words[nodes == NOWHERE]] = 0
+            going = np.flatnonzero((nodes > CONTINUATION) | (nodes != NOWHERE) & (places < stops))
+            words, nodes, places, stops = words[going], nodes[going], places[going], stops[going]
+        return counts
+
     def _insert(self, piece: str) -> int:
         continues = piece.startswith("##") and len(piece) > 2
         node = CONTINUATION if continues else WORD_START
@@ -99,23 +130,33 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     """
     counter = PieceCounter(pieces)
 
-    def count_run(run: str) -> int:
-        """Pack the three counts into one integer, so that a single sum adds them all."""
-        lengths = [counter.count(word) for word in ([run] if _is_plain(run) else WORD.findall(run))]
-        return len(lengths) | sum(n or 1 for n in lengths) << 32 | lengths.count(None) << 64
-
     @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
-    def piece_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        remembered = lru_cache(MEMO_SIZE)(count_run)
-        for texts in batches:
-            each = (text for part in slices(texts) for text in as_objects(texts[part]))
-            sums = (sum(map(remembered, text.split())).to_bytes(12, "little") for text in each)
-            counts = np.frombuffer(b"".join(sums), "<u4").reshape(-1, 3).astype(np.int64)
-            yield pa.StructArray.from_arrays(list(counts.T), COUNTS)
+    def piece_counts(texts: pa.Array) -> pa.Array:
+        parts = (texts[part] for part in slices(texts, SLICE_BYTES))
+        counts = np.hstack([_count_texts(counter, part) for part in parts])
+        return pa.StructArray.from_arrays(list(counts), COUNTS)
 
     counted = docs.select("doc_id", piece_counts(whole_text()).alias("counts"))
     return counted.select("doc_id", "counts.*")
 
 
-def _is_plain(run: str) -> bool:
-    return run.isascii() and run.isalnum()
+def _count_texts(counter: PieceCounter, texts: pa.Array) -> list[np.ndarray]:
+    """Count each distinct run between white space once, and add the counts up per text."""
+    runs = pc.utf8_split_whitespace(texts)
+    numbered = runs.flatten().dictionary_encode()
+    joined = " ".join(["", *as_objects(numbered.dictionary), ""])
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    present = np.flatnonzero(np.bincount(codes)).tolist()
+    is_blank = codes == SPACE
+    alone = [code for code in present if STANDS_ALONE.match(chr(code))]
+    is_apart = is_blank | np.isin(codes, alone)
+    cuts = np.flatnonzero(is_apart[:-1] | is_apart[1:]) + 1
+    starts, stops = cuts[~is_blank[cuts]], cuts[~is_blank[cuts - 1]]
+    pieces, own_run = counter.count_all(codes, starts, stops), is_blank.cumsum()[starts] - 1
+
+    def per_text(per_word: np.ndarray) -> np.ndarray:
+        per_run = np.bincount(own_run, per_word, len(numbered.dictionary))
+        totals = np.r_[0, per_run.astype(np.int64).take(numbered.indices.to_numpy()).cumsum()]
+        return np.diff(totals[runs.offsets.to_numpy()])
+
+    return list(map(per_text, (np.ones(len(pieces)), np.maximum(pieces, 1), pieces == 0)))
