@@ -78,7 +78,8 @@ def sum_over_tasks(
         yield as_batch([key[0].as_py()], [sum(np.frombuffer(part, dtype) for part in parts)])
 
     schema = "stripe bigint, values binary"
-    sums = sorted(rows.mapInArrow(cut, schema).groupBy("stripe").applyInArrow(add, schema).collect())
+    stripes = rows.mapInArrow(cut, schema).groupBy("stripe")
+    sums = sorted(stripes.applyInArrow(add, schema).collect())
     if not sums:
         return zero
     return np.concatenate([np.frombuffer(values, dtype) for _, values in sums]).reshape(zero.shape)

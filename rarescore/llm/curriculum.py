@@ -31,10 +31,11 @@ def plan_curriculum(
     The result has ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target``, and ``positions``, one moment for each time that the document is taken.
 
-    Null is a source like any other. A source without a schedule is not taken, nor is a null or blank
-    text, whose size is 0. Long texts are never cut. Repeated rows and rows without an id each count
-    as a document, and equal moments are ordered by id. Other columns are ignored, and an empty table
-    gives an empty result. The same seed gives the same plan however the rows are partitioned.
+    Null is a source like any other. A source without a schedule is not taken, nor is a null or
+    blank text, whose size is 0. Long texts are never cut. Repeated rows and rows without an id each
+    count as a document, and equal moments are ordered by id. Other columns are ignored, and an
+    empty table gives an empty result. The same seed gives the same plan however the rows are
+    partitioned.
     """
     measured = checkpoint(docs.select("doc_id", *_measures(seed)))
     placed = _place(measured, schedules, volume, max_epochs)
@@ -60,7 +61,7 @@ def schedules_in_rotation(docs: DataFrame, rotation: list[list[float]]) -> DataF
 
 
 def _measures(seed: int) -> list[Column]:
-    """Give a row's source as a join key that is never null, its size, and its place in the queue."""
+    """Give a row's source as a join key that is never null, its size, and its lot in the queue."""
     return [
         F.struct("source").alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
@@ -76,7 +77,8 @@ def _place(measured: DataFrame, schedules: DataFrame, volume: float, max_epochs:
     queued = measured.withColumn("bucket", F.shiftright("lot", 64 - n_buckets.bit_length()))
     buckets = checkpoint(queued.groupBy("origin", "bucket").agg(F.sum("size").alias("words")))
     sources = buckets.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    sources = _with_targets(sources.join(_integrate(schedules), "origin", "left"), volume, max_epochs)
+    sources = sources.join(_integrate(schedules), "origin", "left")
+    sources = _with_targets(sources, volume, max_epochs)
     earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("words")
     offsets = buckets.withColumn("earlier", earlier).join(sources, "origin")
 
@@ -95,13 +97,14 @@ def _integrate(schedules: DataFrame) -> DataFrame:
     sound = "size(weights) > 0 AND forall(weights, w -> w >= 0 AND w < double('inf'))"
     checked = schedules.groupBy("source").agg(F.expr(f"count(*) = 1 AND every({sound}) AS sound"))
     if faulty := checked.where("sound IS NOT TRUE").first():
-        raise SettingsError(f"{faulty.source!r} needs one schedule of finite weights, none negative")
+        raise SettingsError(f"{faulty.source!r} needs one schedule of finite weights from 0 up")
     knots = schedules.selectExpr(
         "struct(source) AS origin",
         "CAST(if(size(weights) = 1, weights || weights, weights) AS array<double>) AS weights",
     )
     areas = """aggregate(sequence(1, size(weights) - 1), array(0D), (sums, knot) -> sums || array(
-                   sums[knot - 1] + (weights[knot - 1] + weights[knot]) / 2 / (size(weights) - 1)))"""
+                   sums[knot - 1]
+                   + (weights[knot - 1] + weights[knot]) / 2 / (size(weights) - 1)))"""
     return knots.selectExpr("*", f"{areas} AS areas").selectExpr("*", "array_max(areas) AS weight")
 
 

@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, whether quoted or paraphrased, by latent semantic retrieval.
 
-Every passage of every document is compared with the benchmark's passages by their cosine in a latent
-space. A close pair is only a candidate. The document is contaminated if the words around it have a
-long common subsequence with the item, or a shorter one together with the item's answer.
+Every passage of every document is compared with the benchmark's passages by their cosine in a
+latent space. A close pair is only a candidate. The document is contaminated if the words around it
+have a long common subsequence with the item, or a shorter one together with the item's answer.
 """
 
 import math
@@ -77,13 +77,13 @@ STANDARD_SETTINGS = RetrievalSettings()
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """Give each row's ``doc_id``, whether it is ``contaminated``, and its best ``matches`` per item.
+    """Give each row's ``doc_id``, whether it is ``contaminated``, and its ``matches`` with items.
 
     The benchmark has an ``item_id``, a ``text`` and perhaps an ``answer``. Case, punctuation and
     white space play no part. A null or empty document is clean, and a null or empty item matches
     nothing. Texts of any length are searched whole. Repeated rows and null ids are returned as they
-    come, while a repeated item is listed once. Other columns are ignored. No documents give an empty
-    result, and with no items every document is clean.
+    come, while a repeated item is listed once. Other columns are ignored. No documents give an
+    empty result, and with no items every document is clean.
     """
     matches = _matches(docs, benchmark, settings)
     quality = F.struct("overlap", "has_answer", "cosine")
@@ -143,7 +143,7 @@ class Item:
         return any(terms[n : n + len(self.answer)] == self.answer for n in range(len(terms)))
 
     def _common_length(self, masks: list[int]) -> int:
-        """Measure the longest common subsequence, a table row at a time (Crochemore et al., 2001)."""
+        """Measure the longest common subsequence with bit vectors (Crochemore et al., 2001)."""
         row = full = (1 << len(self.terms)) - 1
         for mask in filter(None, masks):
             row = (row + (row & mask) | row & ~mask) & full
@@ -156,7 +156,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings)
     schema = f"{docs.select(identity()).schema.toNullable().toDDL()}, {MATCH_FIELDS}"
     spark.createDataFrame([], schema).limit(0).write.parquet(results)
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text(), answer).distinct()
+    items = items.toDF("item_id", "text", "answer")
     sized = items.selectExpr("*", "1 + length(text) + length(answer) AS size")
     for block in bounded_blocks(sized, ["item_id", "text", "answer"], settings.block_chars):
         vocabulary, parts = _number_items(block, settings.min_item_words)
@@ -167,7 +168,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings)
             corpus = stage(numbered, f"{folder}/terms")
             texts = [part.terms for part in parts]
             space = fit_latent_space(
-                corpus, texts, len(vocabulary), settings.rank, settings.power_iterations, settings.seed
+                corpus,
+                texts,
+                len(vocabulary),
+                settings.rank,
+                settings.power_iterations,
+                settings.seed,
             )
             found = _search(corpus, space, parts, settings, schema)
             found.write.mode("append").parquet(results)
@@ -175,8 +181,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings)
 
 
 def _number_items(block: pa.Table, min_words: int) -> tuple[list[str], list[Item]]:
-    """List a block's words, after a blank that stands for all others, and number its items by it."""
-    texts, answers = (split_words(block[name].to_pylist()).to_pylist() for name in ("text", "answer"))
+    """List a block's words, after a blank that stands for all others, and number its items."""
+    texts = split_words(block["text"].to_pylist()).to_pylist()
+    answers = split_words(block["answer"].to_pylist()).to_pylist()
     vocabulary = sorted({"", *chain(*texts, *answers)})
     numbers = {word: number for number, word in enumerate(vocabulary)}
     return vocabulary, [
@@ -203,7 +210,11 @@ def _term_numbers(text: Column, vocabulary: list[str]) -> Column:
 
 
 def _search(
-    corpus: DataFrame, space: LatentSpace, items: list[Item], settings: RetrievalSettings, schema: str
+    corpus: DataFrame,
+    space: LatentSpace,
+    items: list[Item],
+    settings: RetrievalSettings,
+    schema: str,
 ) -> DataFrame:
     """Find candidates and check them in one scan, while the document's words are at hand."""
     wanted, item_vectors, item_lengths = space.embed([item.terms for item in items])

@@ -1,4 +1,4 @@
-"""Expressions over a table of documents: an integer ``doc_id``, a ``text`` and any other columns."""
+"""Expressions over documents: an integer ``doc_id``, a ``text`` and any other columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

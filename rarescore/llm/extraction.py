@@ -31,7 +31,7 @@ MENU_LINK_SHARE = 0.8
 
 
 class Page:
-    """A page's blocks without its furniture, and the choice of the container that holds its article."""
+    """A page's blocks without its furniture, and the choice of the container of its article."""
 
     def __init__(self, html: str) -> None:
         page = outline(html)
@@ -56,7 +56,7 @@ class Page:
         return " ".join(element.step for element in reversed(lineage[self._widening(lineage) :]))
 
     def main_text(self, host_paths: Sequence[str] = ()) -> str:
-        """Join the blocks under the first of the host's paths that the page has, or under its own."""
+        """Join the blocks under the first of the host's paths that the page has, else its own."""
         chosen = next(filter(None, map(self._find, host_paths)), None)
         inside = self._with_descendants(chosen or self._find(self.best_path() or "body"))
         return "\n\n".join(block.text for block in self.blocks if block.element in inside)
@@ -79,7 +79,7 @@ class Page:
         return self._with_descendants(found)
 
     def _widening(self, lineage: list[Element]) -> int:
-        """Count the steps up to the article around a container, or to a parent that adds its title."""
+        """Count the steps up to the article around a container, or to what adds just a title."""
         tags = [element.tag for element in lineage]
         if "article" in tags:
             return tags.index("article")
@@ -130,7 +130,8 @@ def elect_host_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int =
     votes = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))
     votes = checkpoint(votes.where("votes > 0"))
     shares = votes.join(votes.groupBy("host").agg(F.sum("votes").alias("cast")), "host")
-    winners = shares.where(F.col("votes") >= F.greatest(min_share * F.col("cast"), F.lit(min_votes)))
+    needed = F.greatest(min_share * F.col("cast"), F.lit(min_votes))
+    winners = shares.where(F.col("votes") >= needed)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
     return winners.groupBy("host").agg(F.array_join(ranked["path"], "\n").alias("paths"))
 
@@ -143,8 +144,9 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     elected from the pages themselves unless those of an earlier ``elect_host_paths`` are given.
 
     A page without a host, or with none of its host's paths, follows its own scores, where the first
-    container wins a tie. Null or empty HTML gives an empty text. Repeated rows each vote and are each
-    returned, as are null ids. Other columns are ignored, and an empty table gives an empty result.
+    container wins a tie. Null or empty HTML gives an empty text. Repeated rows each vote and are
+    each returned, as are null ids. Other columns are ignored, and an empty table gives an empty
+    result.
     """
 
     @F.arrow_udf("string")

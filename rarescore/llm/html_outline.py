@@ -11,24 +11,26 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = CONTAINER_TAGS.union(
     HEADING_TAGS,
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
-    header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split(),
+    header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr
+    ul""".split(),
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FRAME_TAGS = frozenset("html head body".split())
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer form header menu nav object select svg template
+    video""".split()
 )
 
 # The open elements that a start tag ends without an end tag. Every block also ends a paragraph.
 ENDED_BY = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"]}
 ENDED_BY |= {"td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
 
-# Words in a class, id or role that mark furniture, and words after which they only describe a state.
+# Words in a class, id or role that mark furniture, and words beside which they only name a state.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar""".split()
+    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
 STATE_WORDS = frozenset("category has no tag with without".split())
 
@@ -147,12 +149,14 @@ class _Reader:
     def _describe(self, tag: str, attributes: str) -> Element:
         step, marks = tag, FURNITURE_TAGS & {tag}
         if attributes:
-            named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+            pairs = _ATTRIBUTE.findall(attributes.lower())
+            named = {name: value.strip("\"'") for name, value in pairs}
             labels = f"{named.get('class', '')} {named.get('id', '')}".split()
             step += "".join(f".{re.sub('[0-9]+', '', label)}" for label in labels[:1])
             for label in labels + named.get("role", "").split():
                 words = re.findall("[a-z]+", label)
-                marks |= FURNITURE_WORDS.intersection(words if STATE_WORDS.isdisjoint(words) else ())
+                if STATE_WORDS.isdisjoint(words):
+                    marks |= FURNITURE_WORDS.intersection(words)
             if "hidden" in named or _HIDDEN_STYLE.search(named.get("style", "")):
                 marks |= {"hidden"}
         if self.n_open["article"]:

@@ -1,8 +1,8 @@
-"""A latent semantic space of TF-IDF passages, by randomised SVD (Halko, Martinsson and Tropp, 2011).
+"""A latent semantic space of TF-IDF passages, by randomised SVD (Halko et al., 2011).
 
 Texts are arrays of term numbers, in which 0 stands for any word outside the vocabulary. A table
-holds them as bytes in its ``terms`` column. The passage matrix is never stored or shuffled: each task
-multiplies its own rows with a thin matrix, and Spark adds up the products.
+holds them as bytes in its ``terms`` column. The passage matrix is never stored or shuffled: each
+task multiplies its own rows with a thin matrix, and Spark adds up the products.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -113,7 +113,7 @@ def fit_latent_space(
     power_iterations: int = 0,
     seed: int = 0,
 ) -> LatentSpace:
-    """Factor the passages of the whole corpus and of the queries, in ``2 + power_iterations`` scans.
+    """Factor the passages of the whole corpus and the queries, in ``2 + power_iterations`` scans.
 
     The queries together weigh as much as the corpus, and each of their passages the same. Otherwise
     the space would describe the corpus's main topics and blur the few texts that are looked for.

@@ -93,7 +93,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int, key_parts: int = 1) ->
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Give each row's ``identity``, ``fingerprint`` and the identity of its group's ``survivor``."""
+    """Give each row's ``identity`` and ``fingerprint``, and the identity of its ``survivor``."""
     if shingle_words < 1 or not 0 <= max_bits < 32:
         raise SettingsError("shingles need a word, and the distance must be from 0 to 31 bits")
     simhash = fingerprint(whole_text(), shingle_words).alias("fingerprint")
@@ -118,7 +118,7 @@ def _mask(positions: np.ndarray) -> np.uint64:
 
 
 def _key_parts(n_fingerprints: int, max_bits: int) -> int:
-    """Lengthen the keys until unrelated fingerprints no longer overfill a bucket, if that can be."""
+    """Lengthen the keys, as far as can be, until unrelated fingerprints fit a bucket's block."""
     width = 64 // len(_ring(max_bits))
     needed_bits = math.log2(max(n_fingerprints / BLOCK_SIZE, 1))
     return next((n for n in range(1, width) if 2 * width - width / n >= needed_bits), width)

@@ -41,13 +41,14 @@ def quantize(embeddings: DataFrame, scale: int = 1024, column: str = "embedding"
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, block_values: int = 2**22) -> DataFrame:
-    """Give each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
-
-    Both tables have a ``vec_id`` and an integer ``vector``. Every row whose id is not the query's is
-    a candidate; if there are fewer than ``k``, all are returned. Ties go to the lesser id. Rows with
-    a null id, vector or component take no part. A shorter vector is padded with zeros. Repeated rows
-    are each a candidate, while a repeated query is answered once. Other columns are ignored, and an
-    empty table gives an empty result. Vectors whose scores could overflow 62 bits are refused.
+    """Give the ``rank``, ``vec_id`` and ``score`` of each ``query_id``'s highest inner products.
+
+    Both tables have a ``vec_id`` and an integer ``vector``. Every row whose id is not the query's
+    is a candidate; if there are fewer than ``k``, all are returned. Ties go to the lesser id. Rows
+    with a null id, vector or component take no part. A shorter vector is padded with zeros.
+    Repeated rows are each a candidate, while a repeated query is answered once. Other columns are
+    ignored, and an empty table gives an empty result. Vectors whose scores could overflow 62 bits
+    are refused.
 
     Queries are taken in blocks for which a task holds about ``block_values`` 8-byte numbers.
     """

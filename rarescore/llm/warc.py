@@ -71,7 +71,8 @@ def write_archives(
         "coalesce(payload, X'') AS payload",
     ).withColumn("content", F.sha2("payload", 256))
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(F.expr("max(struct(capture_id, url, date)) AS it"), F.count("*").alias("n"))
+    greatest = F.max(F.struct("capture_id", "url", "date"))
+    originals = copies.agg(greatest.alias("it"), F.count("*").alias("n"))
     originals = originals.where("n > 1").select("content", "it.*")
     originals = originals.toDF("content", "original_id", "original_url", "original_date")
     planned = lookup_join(rows, originals, ["content"], spread_by="capture_id", how="left")
@@ -177,7 +178,7 @@ def list_captures(captures: DataFrame) -> DataFrame:
 
 
 def _main_records(records: DataFrame, mains: DataFrame) -> DataFrame:
-    """Map records to the ``main_id`` that they are linked to, directly if possible, else in two steps."""
+    """Map records to the ``main_id`` that they are linked to in one step, or else in two."""
     stated = records.selectExpr(
         "record_id", "explode(regexp_extract_all(concurrent_to, '<([^>]*)>')) AS other"
     )
@@ -208,7 +209,8 @@ def _records(
 
     def record(kind: str, own_id: str, media_type: str, block: bytes, more: dict) -> bytes:
         fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
-        return format_record(fields | {"WARC-Target-URI": url, "Content-Type": media_type} | more, block)
+        fields |= {"WARC-Target-URI": url, "Content-Type": media_type}
+        return format_record(fields | more, block)
 
     main_id = record_id("main", capture_id, url, date)
     head = format_fields({"Content-Type": content_type, "Content-Length": len(payload)})

@@ -25,7 +25,7 @@ def format_fields(fields: Mapping[str, object]) -> bytes:
 
 
 def parse_fields(lines: bytes) -> dict[str, str]:
-    """Read named fields, with names in lower case. A repeated field's values are joined by commas."""
+    """Read named fields, with names in lower case and repeated fields joined by commas."""
     fields: dict[str, str] = {}
     for line in re.sub(r"\r\n[ \t]+", " ", lines.decode(errors="replace")).split("\r\n"):
         name, colon, value = line.partition(":")
@@ -52,7 +52,9 @@ def parse_records(chunks: Iterable[bytes], name: str) -> Iterator[tuple[dict[str
     buffer = bytearray()
     for chunk in chunks:
         buffer += chunk
-        while (version := _VERSION.match(buffer)) and (end := buffer.find(BREAK, version.end())) > 0:
+        while version := _VERSION.match(buffer):
+            if (end := buffer.find(BREAK, version.end())) < 0:
+                break
             fields = parse_fields(buffer[version.end() : end])
             if not fields.get("content-length", "").isdecimal() or "warc-record-id" not in fields:
                 raise ValueError(f"{name} has a record without a length or an id")

@@ -11,8 +11,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """row identity size lot bucket origin position positions target weight score
-    lang_pred fingerprint count words terms matches start stop shard offset ids rank query host paths
-    path content payload_digest vector answer_found it found n""".split()
+    lang_pred fingerprint count words terms matches start stop shard offset ids rank query host
+    paths path content payload_digest vector answer_found it found n""".split()
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -29,12 +29,14 @@ def prose(rng, count, lang="aa"):
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in rows.columns})
+    names = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def documents(spark, rows):
     """Make a table of rows that have an id, a text and perhaps a language and a source."""
-    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    named = [dict(zip(SCHEMA.names, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(named, SCHEMA)
     return with_clashing_columns(spark.createDataFrame(table))
 
 

@@ -16,22 +16,24 @@ FURNITURE = """<header><h1>Site</h1></header><nav><a href=/>Home</a></nav><aside
     <div class="cookie-notice">We bake.</div><div role=navigation>Up</div><form>Name <input></form>
     <ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul><p hidden>Unseen</p>
     <section id=comments><article><p>A reader's long, long, long remark.</article></section>
-    <script>let end = "</p></div>"</script><style>p {}</style><!-- <p>x</p> --><footer>Fine</footer>"""
+    <script>let end = "</p></div>"</script><style>p {}</style><!-- <p>x</p> -->
+    <footer>Fine print</footer>"""
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(table)
 
 
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
         (f"{FURNITURE}<article><h1>T</h1><div><p>One<p>Two</div></article>", ["T", "One", "Two"]),
-        (f"<div class=x><h1>T</h1><div class=y><p>One<p>Two</div></div>{FURNITURE}", ["T", "One", "Two"]),
+        (f"<div class=x><h1>T</h1><div><p>One<p>Two</div></div>{FURNITURE}", ["T", "One", "Two"]),
         (f"<main><p>One</p>{FURNITURE}<p>Two</main>", ["One", "Two"]),
         ("<article><header><h1>T</h1></header>One<div class=ad>Buy</div>Two", ["T", "One", "Two"]),
         ("<form><div class='has-sidebar'><h1>T</h1><p>One<p>Two</div></form>", ["T", "One", "Two"]),
-        ("<P title='a>b'> a &amp;lt; <B>b</b>c\n&#233;<br>1 < 2<span class=ad>x</span>", ["a &lt; bc é 1 < 2"]),
+        ("<P id='a>b'> a &amp;lt; <B>b</b>c\n&#233;<br>1 < 2<i class=ad>x", ["a &lt; bc é 1 < 2"]),
         ("<article><p><b>One<br><p><a href=x/>Two</a></article><footer>End", ["One", "Two"]),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", list("abcde")),
         (FURNITURE, []),
@@ -54,10 +56,13 @@ def test_any_tag_soup_gives_trimmed_blocks(pieces):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_host_outvotes_a_page_that_misleads(spark, rng):
     def html(number, story, chatter):
-        return f"<div class='story-{number} x{number}'><p>{story}</div><div class=talk><p>{chatter}</div>"
+        return f"<div class='story-{number} x'><p>{story}</div><div class=talk><p>{chatter}</div>"
 
     stories = ["Short.", "", *(prose(rng, 80) for _ in range(17)), prose(rng, 50_000)]
-    rows = [(n, f"https://News.example:8/{n}", html(n, s, prose(rng, 20))) for n, s in enumerate(stories)]
+    rows = [
+        (n, f"https://News.example:8/{n}", html(n, story, prose(rng, 20)))
+        for n, story in enumerate(stories)
+    ]
     odd = [
         (20, "http://news.example/other", "<td>Other template", "Other template"),
         (21, "http://lone.example/", html(0, "Short.", "The longer text"), "The longer text"),

@@ -22,7 +22,8 @@ def plain_top_k(rows, queries, k):
 
 
 def test_the_supplied_embeddings_match_sql(spark, supplied_dir):
-    assert_matches_sql(nearest_embeddings(spark, supplied_dir), NEAREST_EMBEDDINGS_SQL, supplied_dir)
+    found = nearest_embeddings(spark, supplied_dir)
+    assert_matches_sql(found, NEAREST_EMBEDDINGS_SQL, supplied_dir)
 
 
 def test_ties_copies_and_ragged_vectors_in_several_blocks(spark, rng):

@@ -48,7 +48,8 @@ def test_records_are_parsed_from_chunks_of_any_size(blocks, size):
 
 
 @pytest.mark.parametrize(
-    "data", [record("response", "abc")[:-6], b"junk" + record("response", "a"), b"WARC/1.0\r\nA: b\r\n\r\n"]
+    "data",
+    [record("request", "abc")[:-6], b"junk" + record("request", "a"), b"WARC/1.0\r\nA: b\r\n\r\n"],
 )
 def test_damage_is_reported_with_the_name_of_the_file(data):
     with pytest.raises(ValueError, match="made-up"):
@@ -66,7 +67,7 @@ def test_any_payload_survives_the_round_trip(spark, rng, output):
     for _, response, (request,), _ in assembled:
         assert (response.date, response.first_line) == ("2024-05-06T12:00:00Z", "HTTP/1.1 200 OK")
         assert (request.first_line, request.fields) == ("GET / HTTP/1.1", {"host": "example.org"})
-    members = [m for path in Path(output).glob("*.warc.gz") for m in gzip_members(path.read_bytes())]
+    members = gzip_members(b"".join(map(Path.read_bytes, Path(output).glob("*.warc.gz"))))
     assert [member[:10] for member in members] == [b"WARC/1.1\r\n"] * 3 * len(payloads)
 
 
@@ -76,7 +77,7 @@ def test_copies_revisit_the_greatest_id_unless_they_are_small(spark, output):
     rows += [(None,) * 6, (5, b"own", "http://example.org/\r\nWARC-Type: x", None, None, None)]
     write_archives(captures(spark, rows), output, min_revisit_bytes=3)
     listed = list_captures(assemble_captures(read_records(spark, output, payloads=False)))
-    assert tuples(listed, "capture_id", "payload_bytes", "record_type", "refers_to", "n_requests") == [
+    assert tuples(listed.drop("payload_digest", "url")) == [
         (1, 4, "revisit", 9, 1),
         (2, 4, "revisit", 9, 1),
         (3, 2, "response", None, 1),
