@@ -5,8 +5,8 @@ share a file. Each has a row index and Bloom filters on ``doc_id``, so that a lo
 files, stripes and row groups that cannot hold the document.
 """
 
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rarescore.errors import SettingsError
-from rarescore.llm.batches import as_objects, sliced_batches
+from rarescore.llm.batches import sliced_batches
 from rarescore.llm.documents import whole_text
+from rarescore.llm.encoding import WordEncoder, encode_whole
 from rarescore.operators.joins import lookup_join
 from rarescore.operators.ranking import running_totals
 
 # ``shard`` numbers the files, and ``offset`` counts the ids before a document in its file.
 SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 
-# How many words' ids a Python worker remembers before it starts afresh.
-MEMO_SIZE = 2**20
-
-_PROBE = "\tIt's  a\r\nProbe, 42 times (naïve) ... "
+# Text that is encoded at a time. The more there is, the smaller its share of distinct words.
+SLICE_BYTES = 10 * 2**20
 
 
 def write_token_store(
@@ -51,35 +50,34 @@ def write_token_store(
         tokenizer_file: A file of the ``tokenizers`` library. Executors need no copy of it.
         end_id: The id that ends each document.
         by_word: Encode each distinct word once, which is several times faster. The ids are the
-            same for a tokenizer that splits at white space and drops it; others are refused.
+            same for the tokenizers that ``encoding`` describes; others are refused.
         stripe_bytes: The size of a stripe, which is the least that a task can read by itself.
         index_stride: Rows per entry of the row index and per Bloom filter; 1000 or more.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and _encoder(tokenizer, {})(_PROBE) != _encoder(tokenizer, None)(_PROBE):
-        raise SettingsError("this tokenizer heeds white space, so it cannot encode word by word")
+    if by_word and not WordEncoder(tokenizer, {}).suits_tokenizer():
+        raise SettingsError("this tokenizer gives other ids if it encodes word by word")
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {} if by_word else None))
-    end = array("i", [end_id]).tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, written = _encoder(*shared.value), 0
-        for batch in sliced_batches(batches, "text"):
-            encoded = [encode(text) + end for text in as_objects(batch["text"])]
-            bounds = np.cumsum([0, *map(len, encoded)]) // len(end)
-            ids = np.frombuffer(b"".join(encoded), np.int32)
+        (own, memo), written = shared.value, 0
+        encode = WordEncoder(own, memo).encode if by_word else partial(encode_whole, own)
+        for batch in sliced_batches(batches, "text", SLICE_BYTES):
+            ids = encode(batch["text"], end_id)
+            bounds = ids.offsets.to_numpy().astype(np.int64)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "shard": batch["shard"],
                     "offset": written + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
+                    "ids": ids,
                 }
             )
-            written += len(ids)
+            written += bounds[-1]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -109,24 +107,3 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     bases = totals.selectExpr("shard", "running_size - size AS base")
     placed = lookup_join(stored, bases, ["shard"], spread_by="offset")
     return placed.selectExpr("doc_id", "base + offset AS start", "n_tokens", "ids")
-
-
-def _encoder(tokenizer: Tokenizer, memo: dict[bytes, bytes] | None) -> Callable[[str], bytes]:
-    """Make a function from a text to its packed ids, which goes word by word if given a memo."""
-
-    def encode(text: str) -> bytes:
-        return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def learn(word: bytes) -> bytes:
-        if len(memo) >= MEMO_SIZE:
-            memo.clear()
-        ids = encode(word.decode())
-        if len(word) <= 32:
-            memo[word] = ids
-        return ids
-
-    def encode_words(text: str) -> bytes:
-        recall = memo.get
-        return b"".join([recall(word) or learn(word) for word in text.encode().split()])
-
-    return encode if memo is None else encode_words
