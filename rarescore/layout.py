@@ -14,6 +14,9 @@ from rarescore.errors import SettingsError
 
 ROLE_COLUMNS = ("is_train", "id", "target")
 
+# Holds a CSV line that has too many or too few fields, and is null for every other row.
+MALFORMED_LINE = "_malformed_line"
+
 
 def check_negative_label(label: int) -> None:
     """Stop unless the common class is written in one of the two usual ways."""
@@ -33,6 +36,7 @@ class Layout:
         code: A feature in which ``sentinel`` stands for "unknown".
         sentinel: See ``code``.
         usual_code: The value that takes the sentinel's place.
+        by_position: Pool the inputs by column position, under the training extract's names.
     """
 
     id_column: str = "id"
@@ -42,6 +46,7 @@ class Layout:
     code: str = "var3"
     sentinel: float = -999999.0
     usual_code: float = 2.0
+    by_position: bool = False
 
     def __post_init__(self) -> None:
         check_negative_label(self.negative_label)

@@ -1,8 +1,11 @@
 """Stacking a training and a scoring table, so that unsupervised steps can learn from both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rarescore.errors import InputError
+from rarescore.layout import MALFORMED_LINE
 from rarescore.packing import FEATURE_TUPLE, stack
 
 
@@ -14,7 +17,21 @@ def pool(training: DataFrame, scoring: DataFrame | None = None) -> DataFrame:
     """
     if "target" not in training.columns:
         raise InputError("the training input has no target column")
-    pooled = training.selectExpr("true AS is_train", "id", "target", *FEATURE_TUPLE)
+    pooled = training.selectExpr("true AS is_train", "id", "target", *_contents(training))
     if scoring is None:
         return pooled
-    return stack(pooled, scoring.selectExpr("false AS is_train", "id", *FEATURE_TUPLE))
+    return stack(pooled, scoring.selectExpr("false AS is_train", "id", *_contents(scoring)))
+
+
+def names_by_position(training: Sequence[str], scoring: Sequence[str], target: str) -> list[str]:
+    """Name each scoring column after the training column in its place, targets aside, or stop."""
+    left = [name for name in training if name.lower() != target.lower()]
+    right = [name for name in scoring if name.lower() != target.lower()]
+    if len(left) != len(right):
+        raise InputError(f"the inputs differ in width: {len(left)} and {len(right)} columns")
+    renamed = dict(zip(right, left, strict=True))
+    return [renamed.get(name, name) for name in scoring]
+
+
+def _contents(packed: DataFrame) -> list[str]:
+    return [name for name in (*FEATURE_TUPLE, MALFORMED_LINE) if name in packed.columns]

@@ -14,10 +14,10 @@ from rarescore.functions.expressions import (
     has_null,
     is_finite,
 )
-from rarescore.layout import STANDARD_LAYOUT
+from rarescore.layout import MALFORMED_LINE, STANDARD_LAYOUT
 from rarescore.operators.joins import lookup_join
 from rarescore.packing import feature_names, feature_value, keep_where
-from rarescore.session import checkpoint
+from rarescore.session import stage
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ def first_fault(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount)
     ``amount`` names the feature that must be positive for its logarithm, if one is taken.
     """
     fault = (
-        F.when(F.col("id").isNull(), "null_id")
+        F.when(_is_malformed(packed), "field_count")
+        .when(F.col("id").isNull(), "null_id")
         .when(has_null("features"), "null_feature")
         .when(~all_finite("features"), "non_finite_feature")
     )
@@ -45,7 +46,7 @@ def first_fault(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount)
 
 def usable_rows(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> DataFrame:
     """Keep the rows without a fault."""
-    return keep_where(packed, first_fault(packed, amount).isNull())
+    return keep_where(packed, first_fault(packed, amount).isNull()).drop(MALFORMED_LINE)
 
 
 def rejected_rows(packed: DataFrame, amount: str | None = STANDARD_LAYOUT.amount) -> DataFrame:
@@ -59,18 +60,21 @@ def screen(
     amount: str | None = STANDARD_LAYOUT.amount,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Screened:
-    """Sort rows into usable and rejected with one read of the input, into a checkpoint.
+    """Sort rows into usable and rejected with one read of the input, into a staged table.
+
+    Rejected rows are stored in a column of their own, so listing them reads nothing else. Each file
+    comes from one input, so a pass over the training rows skips the scoring rows' files.
 
     ``prepare`` is a row-wise step that is done for the usable rows before they are stored, so that
     later passes need not repeat it.
     """
-    is_faulty = F.col("reason").isNotNull()
     checked = packed.withColumn("reason", first_fault(packed, amount))
-    marked = checked.withColumn("_rejected", F.when(is_faulty, F.struct("*"))).drop("reason")
-    stored = checkpoint(prepare(marked) if prepare else marked)
+    is_faulty = F.col("reason").isNotNull()
+    marked = checked.withColumn("_rejected", F.when(is_faulty, F.struct("*")))
+    stored = stage(prepare(marked) if prepare else marked)
     return Screened(
-        usable=stored.where("_rejected IS NULL").drop("_rejected"),
-        rejected=stored.where("_rejected IS NOT NULL").select("_rejected.*"),
+        usable=stored.where(~is_faulty).drop("reason", "_rejected", MALFORMED_LINE),
+        rejected=stored.where(is_faulty).select("_rejected.*"),
     )
 
 
@@ -100,6 +104,7 @@ def find_faults(pooled: DataFrame, amount: str = STANDARD_LAYOUT.amount) -> Data
         ),
     }
     conditions = {
+        "field_count": _is_malformed(pooled),
         "null_id": F.col("id").isNull(),
         "bad_target": _has_bad_target(pooled),
         "id_in_both": F.col("_in_both"),
@@ -120,6 +125,10 @@ def _fault(reason: str, features: Column) -> Column:
     )
 
 
+def _is_malformed(rows: DataFrame) -> Column:
+    return F.col(MALFORMED_LINE).isNotNull() if MALFORMED_LINE in rows.columns else F.lit(False)
+
+
 def _has_bad_target(rows: DataFrame) -> Column:
     if "target" not in rows.columns:
         return F.lit(False)

@@ -11,15 +11,23 @@ from rarescore.functions.expressions import quoted
 from rarescore.layout import STANDARD_LAYOUT, Layout
 from rarescore.operators.cleaning import majority_value, replace_sentinel
 from rarescore.operators.duplicates import deduplicate_training
-from rarescore.operators.pooling import pool
+from rarescore.operators.pooling import names_by_position, pool
 from rarescore.operators.sampling import ClassCounts, count_classes
 from rarescore.operators.selection import select_by_equality
 from rarescore.operators.statistics import profile_features
 from rarescore.operators.validation import find_faults, screen
-from rarescore.packing import feature_types
-from rarescore.session import checkpoint, concurrently
+from rarescore.packing import feature_types, pack, stack, unpack
+from rarescore.session import concurrently
 from rarescore.sources import files
-from rarescore.sources.extracts import as_extract, read_extract, write_csv, write_quarantine
+from rarescore.sources.extracts import (
+    as_extract,
+    column_names,
+    conform,
+    read_extract,
+    write_csv,
+    write_quarantine,
+)
+from rarescore.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,11 +40,34 @@ def read_pooled(
     features: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read both extracts, or the named features of each, and pool them."""
-    paths = (training_path, scoring_path)
-    reads = (partial(read_extract, spark, path, layout, features) for path in paths)
+    names = None
+    if layout.by_position:
+        headers = column_names(spark, training_path), column_names(spark, scoring_path)
+        names = names_by_position(*headers, layout.target_column)
+    reads = [
+        partial(read_extract, spark, training_path, layout, features),
+        partial(read_extract, spark, scoring_path, layout, features, names),
+    ]
     return pool(*concurrently(spark, reads))
 
 
+def write_pooled_by_position(
+    training: DataFrame, scoring: DataFrame, output: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Stack two wide tables by position into ``pooled.parquet``, under the first one's names.
+
+    Neither needs a target. The stored rows are returned packed.
+    """
+    files.require_new(training.sparkSession, output)
+    names = names_by_position(training.columns, scoring.columns, layout.target_column)
+    sides = (
+        pack(conform(rows, layout)).select(F.lit(is_train).alias("is_train"), "*")
+        for is_train, rows in ((True, training), (False, scoring.toDF(*names)))
+    )
+    wide = unpack(stack(*sides)).withColumnRenamed("id", layout.id_column)
+    return pack(write_table(wide, output, "pooled").withColumnRenamed(layout.id_column, "id"))
+
+
 def check_inputs(pooled: DataFrame, output: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Quarantine all offending rows, report the classes, and list each row's faults.
 
@@ -67,7 +98,7 @@ def process_inputs(
     spark = pooled.sparkSession
     files.require_new(spark, output)
     screened = screen(pooled, layout.amount)
-    rows = checkpoint(deduplicate_training(screened.usable))
+    rows = deduplicate_training(screened.usable)
     kept = [
         verdict.feature.name
         for verdict in select_by_equality(rows, profile_features(rows))

@@ -61,9 +61,9 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder under the shared folder, and remove it when the block ends."""
-    folder = scratch_path(spark)
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default in the shared folder, and remove it when the block ends."""
+    folder = f"{parent}/_scratch-{uuid.uuid4().hex}" if parent else scratch_path(spark)
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
     try:
@@ -88,13 +88,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet, in the shared folder unless a new path is given.
 
-    Unlike a checkpoint, the copy is compact, and later steps read only the columns they use.
+    Unlike a checkpoint, the copy is compact, and later steps read only the columns that they use
+    and the folders of the ``by`` values that they ask for.
     """
     path = path or scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

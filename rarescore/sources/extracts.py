@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StructType
+from pyspark.sql.types import IntegralType, LongType, NumericType, StringType, StructType
 
 from rarescore.errors import InputError
 from rarescore.functions.expressions import quoted
-from rarescore.layout import STANDARD_LAYOUT, Layout
+from rarescore.layout import MALFORMED_LINE, STANDARD_LAYOUT, Layout
 from rarescore.packing import FEATURE_TUPLE, pack, unpack
 from rarescore.sources import files
 from rarescore.sources.tables import spread, write_table
@@ -22,28 +22,62 @@ def read_extract(
     path: str,
     layout: Layout = STANDARD_LAYOUT,
     features: Sequence[str] | None = None,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read all of an extract's features, or the named ones, as a packed table.
 
-    The extract is Parquet if the path ends in ``.parquet``, and otherwise CSV.
+    The extract is Parquet if the path ends in ``.parquet``, and otherwise CSV, whose malformed
+    lines are kept for the quarantine. ``names`` take the place of its own column names.
     """
-    if not files.last_match(spark, path):
-        raise InputError(f"there is no extract at {path}")
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
+    id_column = layout.id_column
+    if names:
+        own = dict(zip(map(str.lower, names), column_names(spark, path), strict=True))
+        id_column = own.get(id_column.lower(), id_column)
+    if _is_parquet(spark, path):
+        rows = spark.read.parquet(path)
+    else:
+        rows = read_csv(spark, path, id_column=id_column, keep_malformed=True)
+    if names:
+        rows = rows.toDF(*names, *rows.columns[len(names) :])
     return pack(spread(conform(rows, layout), "id"), features)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """Name an extract's columns without reading its rows."""
+    is_parquet = _is_parquet(spark, path)
+    return (spark.read.parquet(path) if is_parquet else spark.read.csv(path, header=True)).columns
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    id_column: str = STANDARD_LAYOUT.id_column,
+    keep_malformed: bool = False,
+) -> DataFrame:
     """Read CSV files with a header. Types are inferred, at the cost of a pass, unless given.
 
     Every file's header is checked, so a file with swapped columns fails rather than being stacked
-    by position.
+    by position. So does a line with too many or too few fields, such as two that ran together,
+    unless types are inferred and ``keep_malformed`` adds a column that holds such lines.
     """
-    reader = spark.read.options(header=True, enforceSchema=False)
+    # The parser notices surplus fields only if it is not told to skip the columns that go unused.
+    options = {"header": True, "enforceSchema": False, "columnPruning": False}
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return _recover_numbers(reader.csv(path, inferSchema=True))
+        return spark.read.options(**options).csv(path, schema, mode="FAILFAST")
+    inferred = StructType()
+    for field in spark.read.options(**options).csv(path, inferSchema=True).schema:
+        # One stray fraction would make all ids doubles, which cannot tell large ones apart.
+        is_id = field.name.lower() == id_column.lower()
+        as_text = is_id and not isinstance(field.dataType, IntegralType)
+        inferred.add(field.name, StringType() if as_text else field.dataType)
+    if keep_malformed:
+        inferred.add(MALFORMED_LINE, StringType())
+    options |= {"mode": "PERMISSIVE" if keep_malformed else "FAILFAST"}
+    options |= {"columnNameOfCorruptRecord": MALFORMED_LINE}
+    rows = spark.read.options(**options).csv(path, inferred)
+    return _recover_numbers(rows, id_column)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -91,13 +125,19 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows
 
 
-def _recover_numbers(rows: DataFrame) -> DataFrame:
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    if not files.last_match(spark, path):
+        raise InputError(f"there is no extract at {path}")
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _recover_numbers(rows: DataFrame, id_column: str) -> DataFrame:
     """Read as numbers the columns taken for text because they are empty or have stray words.
 
     The stray fields become null, which sends their rows to quarantine instead of failing the job.
     A column of nothing but text stays text.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != MALFORMED_LINE]
     if not texts:
         return rows
     counts = rows.selectExpr(
@@ -107,10 +147,10 @@ def _recover_numbers(rows: DataFrame) -> DataFrame:
             for name in map(quoted, texts)
         )
     ).first()
-    return rows.withColumns(
-        {
-            name: F.col(quoted(name)).try_cast("bigint" if n_whole == n_numbers else "double")
-            for name, (n_filled, n_numbers, n_whole) in zip(texts, counts, strict=True)
-            if n_numbers or not n_filled
-        }
-    )
+    recovered = {}
+    for name, (n_filled, n_numbers, n_whole) in zip(texts, counts, strict=True):
+        if n_numbers or not n_filled:
+            fractional = "decimal(38, 18)" if name.lower() == id_column.lower() else "double"
+            kind = "bigint" if n_whole == n_numbers else fractional
+            recovered[name] = F.col(quoted(name)).try_cast(kind)
+    return rows.withColumns(recovered)

@@ -22,9 +22,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def supplied_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def supplied_dir(data_root):
     """The supplied tables, at a size that is enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +48,15 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def plan(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the routes of large ones: no broadcasts, no merged partitions."""
