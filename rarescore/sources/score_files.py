@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarescore.session import scratch_folder
 from rarescore.sources import files
+from rarescore.sources.concatenation import concatenate_parts
 from rarescore.sources.lines import number_lines, with_splits
 
 SCORE_SCHEMA = "id bigint, score double"
@@ -21,24 +23,27 @@ def write_scores(
 ) -> None:
     """Write scores under ``path``, with a subfolder for each value of the ``by`` columns.
 
-    By default all executors write: each file covers a range of ids, so a folder's files taken in
-    name order are in id order. ``single_file`` is for recipients who can take only one file; it
-    leaves each folder to one writer, which sorts on disk. ``path`` must be new unless ``append``.
+    All executors sort and write: each file covers a range of ids, so a folder's files taken in name
+    order are in id order. ``single_file`` then joins their bytes, for recipients who can take only
+    one file. ``path`` must be new unless ``append``.
     """
+    spark = scores.sparkSession
     if not append:
-        files.require_new(scores.sparkSession, path)
+        files.require_new(spark, path)
+    writer = sorted_lines(scores, by).write.partitionBy(*by).mode("append")
+    if not single_file:
+        writer.csv(path)
+        return
+    with scratch_folder(spark, path) as parts:
+        writer.option("maxRecordsPerFile", 0).csv(parts)
+        concatenate_parts(spark, parts, path, depth=len(by))
+
+
+def sorted_lines(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lay scores out in sorted ranges of the ``by`` columns and the id."""
     lines = scores.select(*by, "id", "score")
     lines = lines.withColumns({name: F.url_encode(name) for name in _text_columns(lines)})
-    if not single_file:
-        lines = lines.repartitionByRange(*by, "id")
-    elif by:
-        lines = lines.repartition(*by)
-    else:
-        lines = lines.repartition(1)
-    writer = lines.sortWithinPartitions(*by, "id").write.partitionBy(*by)
-    if single_file:
-        writer = writer.option("maxRecordsPerFile", 0)
-    writer.csv(path, mode="append" if append else "errorifexists")
+    return lines.repartitionByRange(*by, "id").sortWithinPartitions(*by, "id")
 
 
 def read_scores(

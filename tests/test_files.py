@@ -1,5 +1,6 @@
 """CSV extracts, delivered files and score files."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,14 +8,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from rarescore.errors import InputError
-from rarescore.layout import Layout
+from rarescore.layout import MALFORMED_LINE, Layout
+from rarescore.operators.validation import rejected_rows, usable_rows
 from rarescore.packing import feature_types, unpack
 from rarescore.sources.extracts import read_csv, read_extract
 from rarescore.sources.lines import number_lines, with_splits
-from rarescore.sources.score_files import read_scores, write_scores
+from rarescore.sources.score_files import read_scores, sorted_lines, write_scores
 from tests.support import read_score_files, tuples
 
 
+def well_formed(packed):
+    assert packed.where(F.col(MALFORMED_LINE).isNotNull()).collect() == []
+    return unpack(packed.drop(MALFORMED_LINE))
+
+
 @pytest.fixture
 def scores(spark):
     return spark.range(600).selectExpr(
@@ -25,7 +32,7 @@ def scores(spark):
 def test_an_extract_is_read_by_its_layout(spark, tmp_path):
     (tmp_path / "in.csv").write_text("KEY,a,b,Unhappy\n1,5,0.5,1\n2,6,1e3,-1\n3,7,,0\n")
     layout = Layout(id_column="key", target_column="unhappy", negative_label=-1)
-    rows = unpack(read_extract(spark, str(tmp_path / "in.csv"), layout))
+    rows = well_formed(read_extract(spark, str(tmp_path / "in.csv"), layout))
     assert rows.dtypes == [("id", "bigint"), ("a", "int"), ("b", "double"), ("target", "int")]
     assert tuples(rows) == [(1, 5, 0.5, 1), (2, 6, 1000.0, 0), (3, 7, None, None)]
 
@@ -35,12 +42,28 @@ def test_stray_words_cost_their_rows_but_not_the_column(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id,a,b,empty\n1,n/a,0.5,\nx,6,?,\n")
     rows = read_extract(spark, str(tmp_path / "in.csv"))
     assert feature_types(rows) == {"a": "bigint", "b": "double", "empty": "bigint"}
-    assert tuples(unpack(rows)) == [(1, None, 0.5, None), (None, 6, None, None)]
+    assert tuples(well_formed(rows)) == [(1, None, 0.5, None), (None, 6, None, None)]
 
 
 def test_a_fractional_id_is_not_taken_for_another_customer(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("id,a\n1,5\n1.5,6\n")
-    assert tuples(unpack(read_extract(spark, str(tmp_path / "in.csv")))) == [(1, 5), (None, 6)]
+    (tmp_path / "in.csv").write_text(f"id,a\n1,5\n1.5,6\n{2**53},7\n{2**53 + 1},8\n")
+    rows = well_formed(read_extract(spark, str(tmp_path / "in.csv")))
+    assert tuples(rows) == [(1, 5), (2**53, 7), (2**53 + 1, 8), (None, 6)]
+
+
+def test_lines_that_ran_together_or_were_cut_are_never_taken_for_sound(spark, tmp_path):
+    # The corrupted lines are made up for the test.
+    path = tmp_path / "in.csv"
+    path.write_text("id,a,var38\n1,1,4\n2,1,53,1,7\n4,1\n")
+    rows = read_extract(spark, str(path))
+    assert tuples(usable_rows(rows), "id") == [(1,)]
+    assert tuples(rejected_rows(rows), "reason", MALFORMED_LINE) == [
+        ("field_count", "2,1,53,1,7"),
+        ("field_count", "4,1"),
+    ]
+    assert usable_rows(read_extract(spark, str(path), features=["a"]), amount=None).count() == 1
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_csv(spark, str(path)).collect()
 
 
 @pytest.mark.parametrize(
@@ -93,6 +116,16 @@ def test_a_lone_score_set_is_in_id_order_too(scores, output, by):
     assert [(key,) for key in lines.id] == tuples(scores, "id")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_scores_are_sorted_by_many_tasks_even_for_a_single_file(spark, scores, output, plan):
+    named = scores.selectExpr("if(round_no = 0, 'a b/ü%', 'c') AS model", "id", "score")
+    text = plan(sorted_lines(named, ["model"]))
+    assert re.search(r"rangepartitioning\(model#\d+ ASC[^,]*, id#", text)
+    write_scores(named, output, ["model"], single_file=True)
+    assert len(list(Path(output).rglob("*.csv"))) == 2
+    assert tuples(read_scores(spark, output, "model string"), *named.columns) == tuples(named)
+
+
 def test_an_existing_folder_is_refused_even_if_empty(scores, tmp_path):
     with pytest.raises(FileExistsError):
         write_scores(scores, str(tmp_path))
