@@ -6,7 +6,7 @@ the zeros by subtraction, which spares most of the aggregation and the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import (
@@ -20,7 +20,7 @@ from rarescore.layout import feature_columns
 from rarescore.operators.evaluation import histogram_auc
 from rarescore.operators.statistics import describe, summarize
 from rarescore.packing import feature_names
-from rarescore.session import checkpoint, small_table
+from rarescore.session import checkpoint, setting, small_table
 
 # Quantiles come from a sketch with a rank error of 1 in 4,000, read at 2,000 even steps. Together
 # that puts a cut within 0.05% of the values of its true place.
@@ -60,15 +60,12 @@ def approximate_cuts(packed: DataFrame, n_bins: int = 32) -> DataFrame:
     """Find the values that divide each feature's finite values into about equally filled bins."""
     steps = constant_array([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "double")
     finite = F.when(is_finite("value"), F.col("value"))
-    sketches = checkpoint(
-        _nonzero_values(packed)
-        .groupBy("pos")
-        .agg(
-            F.count("*").alias("n_listed"),
-            F.count(finite).alias("n_finite"),
-            F.count_if(finite < 0).alias("n_negative"),
-            F.percentile_approx(finite, steps, SKETCH_ACCURACY).alias("quantiles"),
-        )
+    sketches = _sketch_by_position(
+        _nonzero_values(packed),
+        len(feature_names(packed)),
+        F.count(finite).alias("n_finite"),
+        F.count_if(finite < 0).alias("n_negative"),
+        F.percentile_approx(finite, steps, SKETCH_ACCURACY).alias("quantiles"),
     )
     (n_rows,) = _marker_counts(sketches, "n_listed")
     features = (
@@ -96,14 +93,11 @@ def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
     hashed = rows.selectExpr(f"array({hashes}) AS features")
     # All nulls hash alike, so they keep their place in the hash of the row.
     known = F.nullif("value", F.xxhash64(F.lit(None)))
-    sketches = checkpoint(
-        _nonzero_values(hashed, marker="xxhash64(features) | 1")
-        .groupBy("pos")
-        .agg(
-            F.count("*").alias("n_listed"),
-            F.count(known).alias("n_known"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(known, DISTINCT_SKETCH_BITS)).alias("estimate"),
-        )
+    sketches = _sketch_by_position(
+        _nonzero_values(hashed, marker="xxhash64(features) | 1"),
+        len(names),
+        F.count(known).alias("n_known"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(known, DISTINCT_SKETCH_BITS)).alias("estimate"),
     )
     (n_rows,) = _marker_counts(sketches, "n_listed")
     features = _feature_list(rows.sparkSession, ["all_features", *names], first=ROW_MARKER)
@@ -145,6 +139,17 @@ def _nonzero_values(packed: DataFrame, *keep: str, marker: str = "1") -> DataFra
     return listed.selectExpr(*keep, f"place + {ROW_MARKER} AS pos", "value")
 
 
+def _sketch_by_position(values: DataFrame, width: int, *sketches: Column) -> DataFrame:
+    """Compute ``n_listed`` and the sketches of every feature and of the row marker.
+
+    A task has one sketch of bounded size per feature. Spark would sort all its values instead once
+    it held 128 of them, so that limit is raised for this pass.
+    """
+    limit = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    with setting(values.sparkSession, limit, width + 2):
+        return checkpoint(values.groupBy("pos").agg(F.count("*").alias("n_listed"), *sketches))
+
+
 def _marker_counts(aggregated: DataFrame, *counts: str) -> tuple[int, ...]:
     """Read the counts of whole rows off the marker's row."""
     marker = aggregated.where(F.col("pos") == ROW_MARKER)

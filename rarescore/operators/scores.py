@@ -10,33 +10,44 @@ from rarescore.operators.ranking import running_totals
 RANKING_DECIMALS = 9
 
 
-def distinct_scores(stored: DataFrame) -> DataFrame:
-    """Take each stored ``probability2`` once, as ``score``; null unless it lies in [0, 1]."""
+def checked_scores(stored: DataFrame) -> DataFrame:
+    """Take each stored ``probability2`` as ``score``; null unless it lies in [0, 1]."""
     score = F.when(F.col("probability2").between(0, 1), F.col("probability2"))
-    return stored.select("model", "round_no", "id", score.alias("score")).distinct()
+    return stored.select("model", "round_no", "id", score.alias("score"))
 
 
 def valid_scores(stored: DataFrame) -> DataFrame:
     """Take each stored score that lies in [0, 1] once."""
-    return distinct_scores(stored).where("score IS NOT NULL")
+    return checked_scores(stored).where("score IS NOT NULL").distinct()
 
 
 def combine_rounds(scores: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
-    """Give each id's number of scores, which must be distinct, and their mean and range."""
-    # An id has few rows, and partitioning by it alone also serves a later join with outcomes.
-    by_customer = scores.repartition("id").groupBy(*by, "id")
-    return by_customer.agg(
-        F.count("score").cast("int").alias("n_rounds"),
-        _clamp(F.avg("score"), F.min("score"), F.max("score")).alias("score"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-    )
+    """Give each id's number of scored rounds, and their mean and range. Copies count once."""
+    scored = F.when(F.col("score").isNotNull(), F.struct("round_no", "score"))
+    rounds = F.sort_array(F.collect_set(scored))["score"].alias("scores")
+    return scores.groupBy(*by, "id").agg(rounds).select(*by, "id", *score_summary("scores"))
+
+
+def mean_scores(stored: DataFrame) -> DataFrame:
+    """Give the mean valid ``score`` of each model and id that has one."""
+    valid = checked_scores(stored).where("score IS NOT NULL")
+    return combine_rounds(valid).select("model", "id", "score")
+
+
+def score_summary(scores: Column | str) -> list[Column]:
+    """Turn an array of scores into their number, mean, least and greatest."""
+    return [
+        F.size(scores).alias("n_rounds"),
+        mean_score(scores).alias("score"),
+        F.array_min(scores).alias("min_score"),
+        F.array_max(scores).alias("max_score"),
+    ]
 
 
 def mean_score(scores: Column | str) -> Column:
     """Average an array of scores in array order, so that equal arrays have equal means."""
-    mean = F.aggregate(scores, F.lit(0.0), lambda total, score: total + score) / F.size(scores)
-    return _clamp(mean, F.array_min(scores), F.array_max(scores))
+    total = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + score)
+    return _clamp(F.try_divide(total, F.size(scores)), F.array_min(scores), F.array_max(scores))
 
 
 def ranking_score(mean: Column) -> Column:
@@ -51,8 +62,7 @@ def ranking_score(mean: Column) -> Column:
 
 def final_scores(stored: DataFrame) -> DataFrame:
     """Give the one score per model and id by which customers are ranked."""
-    means = combine_rounds(valid_scores(stored))
-    return means.select("model", "id", ranking_score(F.col("score")).alias("score"))
+    return mean_scores(stored).withColumn("score", ranking_score(F.col("score")))
 
 
 def audit_rounds(stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.operators.sampling import ClassCounts, draws_by_round
-from rarescore.operators.scores import mean_score
+from rarescore.operators.scores import score_summary
 from rarescore.operators.trees import (
     TreeModel,
     TreeSettings,
@@ -82,10 +82,4 @@ def list_rounds(scored: DataFrame, rounds: Sequence[int]) -> DataFrame:
 
 def summarize_rounds(scored: DataFrame) -> DataFrame:
     """Turn arrays of scores into their number, mean, least and greatest, without a shuffle."""
-    return scored.select(
-        "id",
-        F.size("scores").alias("n_rounds"),
-        mean_score("scores").alias("score"),
-        F.array_min("scores").alias("min_score"),
-        F.array_max("scores").alias("max_score"),
-    )
+    return scored.select("id", *score_summary("scores"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarescore.operators.scores import (
     audit_rounds,
+    checked_scores,
     combine_rounds,
-    distinct_scores,
     final_scores,
     highest_scores,
+    mean_scores,
     valid_scores,
 )
 from rarescore.queries.common import output_folder
@@ -23,7 +24,7 @@ VALID_SCORES_SQL = """
 
 def average_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all rounds into one score per model and customer, skipping invalid ones."""
-    return combine_rounds(distinct_scores(read_table(spark, data_dir, "past_scores")))
+    return combine_rounds(checked_scores(read_table(spark, data_dir, "past_scores")))
 
 
 AVERAGE_ROUNDS_SQL = f"""
@@ -64,7 +65,7 @@ TOP_RISK_CUSTOMERS_SQL = f"""
 def score_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each model's mean scores as a single file in id order, and read the lines back."""
     output = output_folder(spark, output)
-    scores = combine_rounds(valid_scores(read_table(spark, data_dir, "past_scores")))
+    scores = mean_scores(read_table(spark, data_dir, "past_scores"))
     write_scores(scores, output, ["model"], single_file=True)
     lines = read_scores(spark, output, "model string", line_numbers=True)
     return lines.select("model", "line_no", "id", "score")
