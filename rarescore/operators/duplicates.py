@@ -5,7 +5,6 @@ Groups are always reduced before they are shuffled, so one huge group of copies
 task.
 """
 
-from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from rarescore.functions.expressions import has_label, has_null
 from rarescore.layout import check_negative_label
 from rarescore.operators.joins import lookup_join
 from rarescore.packing import FEATURE_TUPLE, other_columns
-from rarescore.session import checkpoint, concurrently
+from rarescore.session import stage
 
 GROUP_KEY = ("_key_high", "_key_low")
 
@@ -48,14 +47,20 @@ def merge_votes(votes: DataFrame, negative_label: int = 0, **extra: Column) -> D
 
 
 def deduplicate(rows: DataFrame, negative_label: int = 0, *, counts: bool = False) -> DataFrame:
-    """Keep one labelled row per feature tuple, with the lowest id and the majority label."""
-    voted = merge_votes(as_votes(rows, negative_label), negative_label)
+    """Keep one labelled row per feature tuple, with the lowest id and the majority label.
+
+    The common class is written as ``negative_label``. If that is -1, the input may have either
+    coding: the more frequent of 0 and -1 is its common class, and the other a stray label.
+    """
+    check_negative_label(negative_label)
+    read_as = _common_negative(rows) if negative_label else 0
+    voted = merge_votes(as_votes(rows, read_as), negative_label)
     return voted if counts else voted.drop("_n_rows", "_n_pos")
 
 
 def deduplicate_training(pooled: DataFrame) -> DataFrame:
-    """De-duplicate a pooled table's training rows. Every scoring row still needs its score."""
-    training = deduplicate(pooled.where("is_train")).withColumn("is_train", F.lit(True))
+    """De-duplicate and stage a pooled table's training rows; every scoring row needs its score."""
+    training = stage(deduplicate(pooled.where("is_train"))).withColumn("is_train", F.lit(True))
     return pooled.where("NOT is_train").unionByName(training)
 
 
@@ -109,18 +114,20 @@ def with_group_keys(rows: DataFrame) -> DataFrame:
     """Put a 16-byte key in the place of the features, equal exactly where they are equal.
 
     Joining rows back to their groups then moves keys instead of kilobytes. The key is a hash, and
-    is not taken on trust: should two distinct tuples share one, another seed is tried.
+    is not taken on trust: the tuples of each key that occurs twice are compared, and should two
+    differ, another seed is tried.
     """
-    tuples = rows.select(*FEATURE_TUPLE).distinct()
     for seed in count():
-        key = _hash_key(seed)
-        keyed = rows.select(*other_columns(rows), *key)
-        collisions = tuples.groupBy(*key).count().where("count > 1")
-        keyed, is_exact = concurrently(
-            rows.sparkSession, [partial(checkpoint, keyed), collisions.isEmpty]
-        )
-        if is_exact:
-            return keyed
+        keyed = stage(rows.select("*", *_hash_key(seed)))
+        repeated = keyed.groupBy(*GROUP_KEY).count().where("count > 1").drop("count")
+        suspects = lookup_join(keyed, repeated, GROUP_KEY, spread_by="id", how="left_semi")
+        tuples = suspects.select(*GROUP_KEY, *FEATURE_TUPLE).distinct()
+        if tuples.groupBy(*GROUP_KEY).count().where("count > 1").isEmpty():
+            return keyed.select(*other_columns(keyed))
+
+
+def _common_negative(rows: DataFrame) -> int:
+    return rows.selectExpr("if(count_if(target = -1) > count_if(target = 0), -1, 0)").first()[0]
 
 
 def _hash_key(seed: int) -> list[Column]:

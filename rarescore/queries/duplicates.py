@@ -9,7 +9,7 @@ from rarescore.operators.duplicates import (
     summarize_conflicts,
 )
 from rarescore.operators.labels import newly_labelled
-from rarescore.packing import unpack
+from rarescore.packing import feature_types, feature_value
 from rarescore.plans.merges import current_groups, merge_labelled_rows, store_votes
 from rarescore.queries.common import (
     FEATURES_SQL,
@@ -18,7 +18,7 @@ from rarescore.queries.common import (
     pooled_sql,
     pooled_table,
 )
-from rarescore.session import checkpoint
+from rarescore.session import stage
 from rarescore.sources.batch_store import BatchStore
 from rarescore.sources.extracts import as_extract
 from rarescore.sources.tables import read_table, write_table
@@ -46,14 +46,17 @@ DUPLICATE_ROW_GROUPS_SQL = f"""
 def dedup_label_vote(
     spark: SparkSession, data_dir: str, output: str | None = None, negative_label: int = 0
 ) -> DataFrame:
-    """Write the training table with copies collapsed and labelled by vote, and show the votes."""
+    """Write the training table with copies collapsed and labelled by vote, and show the votes.
+
+    The common class is written as ``negative_label``.
+    """
     output = output_folder(spark, output)
     training = packed_table(spark, data_dir, "training_rows")
-    groups = checkpoint(deduplicate(training, negative_label, counts=True))
+    groups = deduplicate(training, negative_label, counts=True)
+    code = feature_value(groups, "var3").cast(feature_types(groups)["var3"])
+    groups = stage(groups.withColumn("var3", code))
     write_table(as_extract(groups), output, "training_rows")
-    return unpack(groups, ["var3"]).selectExpr(
-        "id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target", "var3"
-    )
+    return groups.selectExpr("id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target", "var3")
 
 
 DEDUP_LABEL_VOTE_SQL = f"""

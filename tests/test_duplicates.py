@@ -21,6 +21,11 @@ def test_the_majority_wins_and_ties_go_positive(spark, no):
     assert tuples(deduplicate(once, no)) == tuples(once)
 
 
+def test_zeros_can_be_written_as_minus_ones(spark):
+    rows = packed(spark, [(1, 0, 0), (2, 1, 0), (3, 2, 1), (4, 3, -1)], SCHEMA)
+    assert tuples(unpack(deduplicate(rows, -1))) == [(1, 0, -1), (2, 1, -1), (3, 2, 1)]
+
+
 def test_features_are_compared_by_value(spark):
     features = [
         *((0.0, 1), (-0.0, 1), (nan, 1), (-nan, 1), (None, 0), (None, 0)),
