@@ -25,7 +25,7 @@ from rarescore.errors import InputError, SettingsError
 from rarescore.operators.sampling import DEFAULT_SEED, count_classes, repeat_rows
 from rarescore.operators.vectors import Stage, staged_names, to_vectors
 from rarescore.packing import feature_names, keep_where, other_columns
-from rarescore.session import checkpoint, concurrently, scratch_path, small_table
+from rarescore.session import checkpoint, concurrently, scratch_path, small_table, stage
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
@@ -86,25 +86,30 @@ def draw_samples(
 ) -> list[DataFrame]:
     """Make several training samples, each of about ``sample_size`` rows, in one pass.
 
-    ``draws`` is an array with a row's draws in each sample. Only rows that some sample drew go
-    through the stages. They are laid out by id alone, because MLlib picks its candidate thresholds
-    partition by partition: the same rows then give the same trees on any cluster.
+    ``draws`` is an array with a row's draws in each sample. The drawn rows are stored by sample, so
+    that each fit reads only its own. They are laid out by id alone, because MLlib picks its
+    candidate thresholds partition by partition: the same rows then give the same trees on any
+    cluster.
     """
     width = len(staged_names(packed, stages))
     if not width:
         raise InputError("there is nothing to learn from: every feature is constant")
 
-    def lay_out(rows: DataFrame) -> DataFrame:
-        return rows.repartition(_task_count(sample_size), "id").sortWithinPartitions("id")
-
     counted = packed.select("id", "target", "features", draws.alias("draws"))
     drawn = keep_where(counted, F.array_max("draws") > 0)
-    # Shuffle the smaller form: encoding widens rows, while sparse vectors shrink them.
-    if width > len(feature_names(packed)):
-        vectors = checkpoint(to_vectors(lay_out(drawn), stages))
-    else:
-        vectors = checkpoint(lay_out(to_vectors(drawn, stages)))
-    return [repeat_rows(vectors, F.col("draws")[number]) for number in range(n_samples)]
+    # Store and shuffle the smaller form: encoding widens rows, while sparse vectors shrink them.
+    widens = width > len(feature_names(packed))
+    by_sample = (drawn if widens else to_vectors(drawn, stages)).select(
+        "id", "target", "features", F.posexplode("draws").alias("sample", "draws")
+    )
+    stored = stage(by_sample.where("draws > 0"), by=["sample"])
+
+    def sample(number: int) -> DataFrame:
+        rows = stored.where(F.col("sample") == number).drop("sample")
+        rows = rows.repartition(_task_count(sample_size), "id").sortWithinPartitions("id")
+        return repeat_rows(to_vectors(rows, stages) if widens else rows)
+
+    return [sample(number) for number in range(n_samples)]
 
 
 def score_vectors(vectors: DataFrame, models: Sequence[TreeModel]) -> DataFrame:

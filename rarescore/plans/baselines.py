@@ -17,14 +17,14 @@ from rarescore.operators.validation import usable_rows
 from rarescore.operators.vectors import to_vectors
 from rarescore.plans.ensemble import fit_rounds
 from rarescore.plans.settings import JobSettings
-from rarescore.session import checkpoint
+from rarescore.session import stage
 
 RAW_FOREST = JobSettings(trees=TreeSettings(n_trees=10), rounds=1)
 
 
 def score_raw_features(pooled: DataFrame, settings: JobSettings = RAW_FOREST) -> DataFrame:
     """Give each usable scoring row both classes' chances, without any feature preparation."""
-    packed = checkpoint(usable_rows(pooled, settings.layout.amount))
+    packed = stage(usable_rows(pooled, settings.layout.amount))
     counts = count_classes(packed).require_both()
     draws = draws_by_round(counts.fraction(settings.multiplier), settings.seed, settings.rounds)
     size = counts.sample_size(settings.multiplier)
@@ -44,7 +44,7 @@ def cross_validate(
     Copies collapse before rows are dealt to folds by id, so no model has seen a row's twin.
     """
     distinct = deduplicate(usable_rows(training, settings.layout.amount))
-    packed = checkpoint(distinct.withColumn("fold", F.pmod("id", F.lit(n_folds)).cast("int")))
+    packed = stage(distinct.withColumn("fold", F.pmod("id", F.lit(n_folds)).cast("int")))
     per_fold = packed.groupBy("fold").agg(*class_counts()).collect()
     if not per_fold:
         return packed.selectExpr("id", "fold", "target", "double(NULL) AS score")

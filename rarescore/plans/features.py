@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescore.errors import InputError
-from rarescore.operators.binning import Binner, fit_binner
 from rarescore.operators.cleaning import clean_features
 from rarescore.operators.codebook import Codebook, fit_codebook
 from rarescore.operators.components import PrincipalComponents, Projection, fit_components
@@ -24,11 +23,11 @@ from rarescore.operators.selection import (
     select_by_variance,
 )
 from rarescore.operators.statistics import profile_features
-from rarescore.operators.validation import screen
+from rarescore.operators.validation import Screened, rejected_rows, screen, usable_rows
 from rarescore.operators.vectors import Stage, apply_stages, to_vectors
 from rarescore.packing import feature_names
 from rarescore.plans.settings import JobSettings
-from rarescore.session import checkpoint, concurrently
+from rarescore.session import concurrently, stage
 from rarescore.sources import files
 
 logger = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ logger = logging.getLogger(__name__)
 SCALE_DIGITS = 8
 
 MODEL_FILE = "features.json"
-STAGE_TYPES = {kind.__name__: kind for kind in (Scaler, Projection, Codebook, Binner)}
+STAGE_TYPES = {kind.__name__: kind for kind in (Scaler, Projection, Codebook)}
 
 
 @dataclass(frozen=True)
@@ -67,9 +66,9 @@ class FeatureModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to the folder's ``features.json``, which keeps every digit."""
         stages = [
-            {"type": type(stage).__name__}
-            | {name: np.asarray(values).tolist() for name, values in vars(stage).items()}
-            for stage in self.stages
+            {"type": type(step).__name__}
+            | {name: np.asarray(values).tolist() for name, values in vars(step).items()}
+            for step in self.stages
         ]
         saved = {"settings": self.settings.to_dict(), "inputs": list(self.inputs), "stages": stages}
         files.write_json(spark, f"{folder}/{MODEL_FILE}", saved)
@@ -86,8 +85,8 @@ class FeatureModel:
             raise InputError(f"there is no complete model in {folder}")
         saved = files.read_json(spark, f"{folder}/{MODEL_FILE}")
         stages = [
-            STAGE_TYPES[stage["type"]](**{k: np.array(v) for k, v in stage.items() if k != "type"})
-            for stage in saved["stages"]
+            STAGE_TYPES[step["type"]](**{k: np.array(v) for k, v in step.items() if k != "type"})
+            for step in saved["stages"]
         ]
         return cls(JobSettings().changed(**saved["settings"]), saved["inputs"], stages)
 
@@ -116,22 +115,28 @@ class Features:
 
 
 class Preparation:
-    """A job's input, read and screened once, and what has been learned from it so far.
+    """A job's screened input, and what has been learned from it so far.
+
+    The input is read once and staged. If it is Parquet already, and only a few passes follow, turn
+    ``staged`` off to read it again instead of copying it.
 
     Attributes:
         packed: The usable rows' cleaned features, with ``is_train``, ``id`` and ``target``.
         rejected: The other rows as they came, each with its ``reason``.
     """
 
-    def __init__(self, pooled: DataFrame, settings: JobSettings) -> None:
+    def __init__(self, pooled: DataFrame, settings: JobSettings, *, staged: bool = True) -> None:
         self.settings = settings
         self._unfitted = FeatureModel(settings, feature_names(pooled), stages=())
+        amount, clean = settings.layout.amount, self._unfitted.clean
         if settings.features.deduplicate:
-            screened = screen(pooled, settings.layout.amount)
-            self.packed = checkpoint(self._unfitted.clean(deduplicate_training(screened.usable)))
+            screened = screen(pooled, amount)
+            screened = replace(screened, usable=clean(deduplicate_training(screened.usable)))
+        elif staged:
+            screened = screen(pooled, amount, prepare=clean)
         else:
-            screened = screen(pooled, settings.layout.amount, prepare=self._unfitted.clean)
-            self.packed = screened.usable
+            screened = Screened(clean(usable_rows(pooled, amount)), rejected_rows(pooled, amount))
+        self.packed = screened.usable
         self.rejected = screened.rejected
         on_training = settings.features.fit_on_training
         self._fitted_rows = F.col("is_train") if on_training else F.lit(True)
@@ -166,8 +171,8 @@ class Preparation:
     def fit(self, *, for_trees: bool = True) -> Features:
         """Fit all the stages that the settings call for.
 
-        Trees need only the order of a feature's values, so they get rounded scales and binned
-        activations. Turn ``for_trees`` off to have the exact values for any other use.
+        Trees need only the order of a feature's values, so they get rounded scales. Turn
+        ``for_trees`` off to have the exact values for any other use.
         """
         return self.fit_each([self.settings], for_trees=for_trees)[0]
 
@@ -179,7 +184,7 @@ class Preparation:
             return [self._fit_scales(for_trees)] * len(variants)
         projections = (self.components.top(variant.features.n_components) for variant in variants)
         fits = [
-            partial(self._fit_encoding, variant, projection, for_trees)
+            partial(self._fit_encoding, variant, projection)
             for variant, projection in zip(variants, projections, strict=True)
         ]
         return concurrently(self.packed.sparkSession, fits)
@@ -197,15 +202,11 @@ class Preparation:
             scaler = scaler.rounded(SCALE_DIGITS)
         return self.apply(replace(self._unfitted, stages=[scaler]))
 
-    def _fit_encoding(
-        self, settings: JobSettings, projection: Projection, for_trees: bool
-    ) -> Features:
+    def _fit_encoding(self, settings: JobSettings, projection: Projection) -> Features:
         reduction = [self.z_scores, projection]
-        points = checkpoint(apply_stages(self.packed, reduction))
+        points = stage(apply_stages(self.packed, reduction))
         fitted = points.where(self._fitted_rows)
         codebook = fit_codebook(fitted, settings.features.n_centroids, settings.seed)
         encoding = [codebook, fit_scaler(profile_features(fitted, [codebook]), center=True)]
-        if for_trees:
-            encoding.append(fit_binner(fitted, encoding, settings.trees.max_bins, settings.seed))
         model = replace(self._unfitted, settings=settings, stages=[*reduction, *encoding])
         return Features(model, points, encoding)

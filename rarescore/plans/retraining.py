@@ -13,7 +13,7 @@ from rarescore.plans.ensemble import summarize_rounds
 from rarescore.plans.features import Preparation
 from rarescore.plans.mean_job import fit_and_score
 from rarescore.plans.settings import DEDUP_BAGGED_TREES, JobSettings
-from rarescore.session import checkpoint, concurrently
+from rarescore.session import concurrently, stage
 from rarescore.sources import files
 from rarescore.sources.extracts import as_extract, write_quarantine
 from rarescore.sources.score_files import read_scores, write_scores
@@ -41,12 +41,12 @@ def retrain(
     relabelled = answered.withColumn("is_train", F.col("target").isNotNull())
     enlarged = pooled.where("is_train").unionByName(relabelled)
     screened = screen(enlarged, settings.layout.amount)
-    training = checkpoint(deduplicate(screened.usable.where("is_train")))
+    training = stage(deduplicate(screened.usable.where("is_train")))
     count_classes(training).require_both()
 
     def rescore() -> DataFrame:
         rows = pool(_with_distinct_ids(training), screened.usable.where("NOT is_train"))
-        return fit_and_score(Preparation(rows, settings.changed(deduplicate=False)))
+        return fit_and_score(Preparation(rows, settings.changed(deduplicate=False), staged=False))
 
     scored, *_ = concurrently(
         spark,

@@ -59,7 +59,7 @@ def kmeans_codebook(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> Preparation:
-    return Preparation(pooled_table(spark, data_dir), CODEBOOK_FOREST)
+    return Preparation(pooled_table(spark, data_dir), CODEBOOK_FOREST, staged=False)
 
 
 def _project(spark: SparkSession, data_dir: str) -> DataFrame:

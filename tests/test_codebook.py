@@ -9,7 +9,6 @@ from hypothesis.extra.numpy import arrays
 
 from rarescore.errors import InputError
 from rarescore.operators import codebook as codebooks
-from rarescore.operators.binning import fit_binner
 from rarescore.operators.codebook import (
     Codebook,
     encode,
@@ -19,11 +18,16 @@ from rarescore.operators.codebook import (
 )
 from rarescore.operators.vectors import from_vectors
 from rarescore.packing import pack
+from rarescore.plans.ensemble import round_samples
+from rarescore.plans.features import Preparation
+from rarescore.plans.settings import CODEBOOK_FOREST
 from rarescore.queries.codebook import refine_codebook, triangle_feature_scaling
+from rarescore.queries.common import pooled_table
 from rarescore.queries.features import codebook_job_features
+from rarescore.queries.streams import stream_triangle_encoding
 from rarescore.sources.tables import read_table
 from tests.invented_tables import POINT
-from tests.support import RAW, load, load_usable, packed
+from tests.support import PROCESSED, RAW, load, load_usable, packed
 
 
 def finite_points(frame):
@@ -85,17 +89,34 @@ def test_learned_features_are_z_scores_over_both_inputs(spark, invented_dir, out
     pooled = np.vstack([*training.features, *scoring.features])
     np.testing.assert_allclose(pooled.mean(axis=0), 0, atol=1e-9)
     np.testing.assert_allclose(pooled.std(axis=0, ddof=1), 1)
-    positives = np.vstack(training.features[training.target == 1])
-    np.testing.assert_allclose(report.positive_mean, positives.mean(axis=0), atol=1e-9)
-
-
-def test_bins_keep_the_least_value_apart_and_share_out_the_rest(spark):
-    rows = pack(spark.range(40_000).selectExpr("id", "greatest(id - 20000, 0) AS x", "3 AS flat"))
-    bins = fit_binner(rows, (), n_bins=5, seed=1)(np.vstack(rows.toPandas().features))
-    counts = np.bincount(bins[:, 0].astype(int))
-    assert counts[0] == 20_001
-    assert list(counts[1:]) == pytest.approx([5000] * 4, rel=0.1)
-    assert not bins[:, 1].any()
+    for target, means in enumerate((report.negative_mean, report.positive_mean)):
+        own = np.vstack(training.features[training.target == target])
+        np.testing.assert_allclose(means, own.mean(axis=0), atol=1e-9)
+
+
+def test_forests_are_fitted_to_the_z_scored_activations(spark, invented_dir):
+    job = CODEBOOK_FOREST.changed(n_centroids=12)
+    preparation = Preparation(pooled_table(spark, invented_dir, PROCESSED), job)
+    features = preparation.fit()
+    points = features.packed.toPandas().set_index(["is_train", "id"]).features
+    distances = np.linalg.norm(np.vstack(points)[:, None] - features.pending[0].centers, axis=2)
+    nearness = distances.mean(axis=1)[:, None] - distances
+    activations = pd.DataFrame(np.maximum(nearness, 0), points.index)
+    z_scores = (activations - activations.mean()) / activations.std()
+    sample = from_vectors(round_samples(features, preparation.counts, job)[0]).toPandas()
+    expected = z_scores.xs(True).loc[sample.id].fillna(0)
+    np.testing.assert_allclose(np.vstack(sample.features), expected, atol=1e-6)
+
+
+def test_streamed_encodings_are_stored_in_centroid_order(spark, invented_dir, output):
+    stream_triangle_encoding(spark, invented_dir, output)
+    points = finite_points(load(invented_dir, "scoring_rows")).sort_values("id")
+    centers = finite_points(load(invented_dir, "codebook")).sort_values("centroid_id")[POINT]
+    distances = np.linalg.norm(points[POINT].to_numpy()[:, None] - centers.to_numpy(), axis=2)
+    stored = read_table(spark, output, "encodings").orderBy("id").collect()
+    assert [row.id for row in stored] == list(points.id)
+    expected = np.maximum(distances.mean(axis=1)[:, None] - distances, 0)
+    np.testing.assert_allclose([list(row.activations) for row in stored], expected, atol=1e-9)
 
 
 def test_fewer_distinct_points_than_centroids(spark):

@@ -57,6 +57,15 @@ def test_learned_codebook(spark, invented_dir, output, z_scores, decomposition):
     np.testing.assert_array_equal(stored.filter(like="pc"), centers)
 
 
+def test_the_codebook_of_the_supplied_tables_is_full_and_nearly_settled(spark, supplied_dir):
+    centers = components.kmeans_codebook(spark, supplied_dir).toPandas().filter(like="pc")
+    points = components.pca_projection(spark, supplied_dir).toPandas().filter(like="pc")
+    squares = np.square(points.to_numpy()[:, None] - centers.to_numpy()).sum(axis=2)
+    recentred = points - points.groupby(squares.argmin(axis=1)).transform("mean")
+    assert 270 <= len(centers) <= 300
+    assert np.square(recentred.to_numpy()).sum() > 0.95 * squares.min(axis=1).sum()
+
+
 def test_a_row_projects_to_the_same_bits_wherever_it_is():
     rng = np.random.default_rng(3)
     project, row = Projection(rng.normal(size=(8, 207))), rng.normal(size=207)

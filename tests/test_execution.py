@@ -3,28 +3,23 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rarescore.errors import SettingsError
 from rarescore.functions.expressions import constant_array
+from rarescore.operators import profiling
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.joins import lookup_join
 from rarescore.operators.sampling import rebalance_rounds
-from rarescore.operators.validation import usable_rows
+from rarescore.operators.trees import draw_samples
+from rarescore.operators.validation import screen, usable_rows
 from rarescore.packing import pack
-from rarescore.queries import codebook, inputs
-from rarescore.session import checkpoint, concurrently, scratch_path, shared_folder
+from rarescore.queries import codebook, inputs, scores
+from rarescore.session import checkpoint, concurrently, scratch_folder, scratch_path, shared_folder
+from rarescore.sources import files
 from rarescore.sources.tables import read_table, spread
 
 
-@pytest.fixture
-def plan(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def training(spark, invented_dir):
     return read_table(spark, invented_dir, "training_rows")
@@ -51,6 +46,54 @@ def test_narrow_queries_read_few_columns_and_join_nothing(spark, invented_dir, p
     assert "Join" not in text
 
 
+def test_screened_rows_are_read_by_column(plan, training):
+    screened = screen(pack(training))
+    assert "ReadSchema: struct<target:int,reason:string>" in plan(screened.usable.select("target"))
+    assert "ReadSchema: struct<reason:string,_rejected:" in plan(screened.rejected)
+
+
+def test_each_sample_reads_only_its_own_rows(spark):
+    rows = pack(spark.range(100).selectExpr("id", "id AS a", "0 AS target"))
+    draws = F.expr("array(int(id < 10), 2 * int(id >= 70))")
+    first, second = draw_samples(rows, (), draws, n_samples=2, sample_size=50)
+    assert (first.count(), second.count()) == (10, 60)
+    scan = second._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().partitionCount() == 1
+
+
+def test_rounds_are_averaged_in_one_shuffle(spark, invented_dir, plan):
+    assert plan(scores.average_rounds(spark, invented_dir)).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    "report",
+    [profiling.approximate_distinct_counts, lambda rows: profiling.approximate_cuts(pack(rows))],
+)
+def test_sketches_of_a_wide_table_do_not_fall_back_to_sorting(training, monkeypatch, report):
+    fallbacks = []
+
+    def run_and_count_fallbacks(rows):
+        rows.collect()
+        nodes = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+        for node in nodes:
+            if node.nodeName() == "ObjectHashAggregate":
+                fallbacks.append(node.longMetric("numTasksFallBacked").value())
+            children = [node.children().apply(n) for n in range(node.children().size())]
+            nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+        return rows
+
+    monkeypatch.setattr(profiling, "checkpoint", run_and_count_fallbacks)
+    report(training)
+    assert fallbacks == [0, 0]
+
+
+def test_a_scratch_folder_goes_but_its_parent_stays(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("kept")
+    with scratch_folder(spark, str(tmp_path)) as folder:
+        files.write_json(spark, f"{folder}/draft.json", {})
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_small_lookup_leaves_the_rows_in_place(spark, plan, training):
     text = plan(lookup_join(training, spark.range(5), ["id"], spread_by="id"))
     assert "BroadcastHashJoin" in text

@@ -102,7 +102,10 @@ def test_the_final_score_sums_up_the_written_rounds(spark, invented_dir, output)
     ],
 )
 def test_other_scoring_queries(spark, invented_dir, job, pair):
-    assert_sound(job(spark, invented_dir).toPandas(), invented_dir, pair)
+    scores = job(spark, invented_dir).toPandas()
+    assert_sound(scores, invented_dir, pair)
+    if job is models.random_forest_scores:
+        assert list(scores.negative_score) == pytest.approx(list(1 - scores.score))
 
 
 @pytest.mark.parametrize(
@@ -112,6 +115,15 @@ def test_jobs_learn_from_the_supplied_tables(spark, supplied_dir, job, pair):
     assert_sound(job(spark, supplied_dir).toPandas(), supplied_dir, pair, least_auc=0.65)
 
 
+@pytest.mark.parametrize(
+    ("job", "least_auc"), [(jobs.averaged_tree_job, 0.75), (jobs.codebook_forest_job, 0.72)]
+)
+def test_jobs_learn_more_from_larger_tables(spark, data_root, job, least_auc):
+    data_dir = f"{data_root}/sf0.1"
+    scores = job(spark, data_dir).toPandas()
+    assert pairwise_auc(scores.merge(known_outcomes(data_dir), on="id")) > least_auc
+
+
 def test_a_stopped_run_resumes_to_the_scores_of_an_unbroken_one(
     spark, invented_dir, tmp_path, monkeypatch
 ):
@@ -183,6 +195,23 @@ def test_unfit_inputs_stop_a_job_before_it_writes(spark, tmp_path, output, job,
     assert not Path(output).exists()
 
 
+def test_a_job_pools_by_position_only_on_request(spark, tmp_path, output):
+    (tmp_path / "training.csv").write_text("id,a,target,var38\n1,1,0,1\n2,9,1,1\n")
+    # The second line is two that ran together, made up for the test.
+    (tmp_path / "scoring.csv").write_text("key,var38,a\n3,9,1\n4,1,15,1,1\n6,0,1\n")
+    (tmp_path / "narrow.csv").write_text("id,a\n3,9\n")
+    narrow, scoring, training = sorted(map(str, tmp_path.glob("*.csv")))
+    by_position = BAGGED_TREES.changed(rounds=1, by_position=True)
+    with pytest.raises(InputError, match="no id column"):
+        score_by_mean(spark, training, scoring, output)
+    with pytest.raises(InputError, match="differ in width: 3 and 2"):
+        score_by_mean(spark, training, narrow, output, by_position)
+    scores = score_by_mean(spark, training, scoring, output, by_position)
+    assert tuples(scores, "id", "score") == [(3, 1.0), (6, 0.0)]
+    quarantine = load(output, "quarantine")[["reason", "_malformed_line"]]
+    assert quarantine.to_numpy().tolist() == [["field_count", "4,1,15,1,1"]]
+
+
 @pytest.mark.parametrize("job", [score_by_round, score_by_mean])
 def test_a_job_with_nothing_left_to_score(spark, tmp_path, output, job):
     (tmp_path / "training.csv").write_text("id,a,var38,target\n1,1,1,0\n2,2,3,1\n")

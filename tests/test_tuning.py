@@ -1,5 +1,6 @@
 """Every reported AUC can be recomputed from the written scores."""
 
+import numpy as np
 import pytest
 
 from rarescore.plans.features import Preparation
@@ -8,7 +9,14 @@ from rarescore.plans.tuning import tune
 from rarescore.queries import jobs, models
 from rarescore.queries.common import pooled_table
 from rarescore.sources.tables import read_table
-from tests.support import PROCESSED, known_outcomes, pairwise_auc, read_score_files, tuples
+from tests.support import (
+    PROCESSED,
+    known_outcomes,
+    pairwise_auc,
+    pooled_z_scores,
+    read_score_files,
+    tuples,
+)
 
 
 @pytest.mark.parametrize(
@@ -33,6 +41,10 @@ def test_tuning_reports(spark, invented_dir, output, query, names, n_settings):
             assert row[f"{eval_set}_auc"] > 0.75
     assert len({row.public_auc for row in report}) > 2
     assert [row for row in report if row.is_best] == [max(report, key=lambda row: row.public_auc)]
+    if "n_components" in names:
+        variances = np.linalg.svd(pooled_z_scores(invented_dir), compute_uv=False) ** 2
+        shares = [variances[: row.n_components].sum() / variances.sum() for row in report]
+        assert [row.explained for row in report] == pytest.approx(shares)
 
 
 def test_without_outcomes_the_lowest_setting_is_best(spark, invented_dir, output):
