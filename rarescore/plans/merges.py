@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rarescore.layout import STANDARD_FEATURES
 from rarescore.operators.duplicates import as_votes, majority_label, merge_votes
-from rarescore.packing import FEATURE_TUPLE, unpack
+from rarescore.packing import FEATURE_TUPLE
 from rarescore.session import checkpoint
 from rarescore.sources import files
 from rarescore.sources.batch_store import BatchStore, Change
@@ -40,23 +40,19 @@ def merge_deliveries(
         "line_no AS _line_no",
         "1L AS _n_versions",
     )
-    store.commit(
-        {
-            "customers": store.upsert("customers", versions, _latest_versions),
-            "files": Change(new_headers.select("file_name")),
-        }
-    )
+    customers = store.upsert("customers", versions, ["id"], _latest_versions)
+    store.commit(customers | {"files": Change(new_headers.select("file_name"))})
 
 
 def current_customers(store: BatchStore) -> DataFrame:
     """Read each customer's latest delivered row, where it came from and how many it outdates."""
-    return unpack(store.read_merged("customers", _latest_versions))
+    return store.read("customers")
 
 
 def export_customers(store: BatchStore, output: str) -> None:
     """Write the current customers as a job's inputs: ``training.parquet``, ``scoring.parquet``."""
     files.require_new(store.spark, output)
-    customers = checkpoint(store.read_merged("customers", _latest_versions))
+    customers = store.read_packed("customers")
     write_tables(
         store.spark,
         output,
@@ -91,7 +87,7 @@ def current_groups(store: BatchStore) -> DataFrame:
         .when(majority_label(old_pos, old_rows) != F.col("target"), "relabelled")
         .otherwise("updated")
     )
-    return store.read_merged("groups", _merge_groups).withColumn("_merge_result", result)
+    return store.read_packed("groups").withColumn("_merge_result", result)
 
 
 def _last_merge_no(store: BatchStore) -> int:
@@ -109,9 +105,8 @@ def _commit_votes(
             "_added_pos": F.col("_n_pos"),
         }
     )
-    store.commit(
-        {"groups": store.upsert("groups", groups, _merge_groups), "merged_ids": Change(merged_ids)}
-    )
+    changes = store.upsert("groups", groups, FEATURE_TUPLE, _merge_groups)
+    store.commit(changes | {"merged_ids": Change(merged_ids)})
 
 
 def _merge_groups(groups: DataFrame) -> DataFrame:

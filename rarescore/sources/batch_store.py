@@ -1,22 +1,26 @@
 """Parquet tables that change batch by batch, all or nothing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarescore.errors import InputError
+from rarescore.operators.joins import lookup_join
 from rarescore.packing import pack, stack, unpack
-from rarescore.session import concurrently
+from rarescore.session import checkpoint, concurrently
 from rarescore.sources import files
 
 # Reduces packed rows that share a key to one row of the same columns, in any grouping and order.
 Merge = Callable[[DataFrame], DataFrame]
 
-# An upserted table is rewritten once its pending changes reach this number or share of its size.
-MAX_PENDING_VERSIONS = 16
-MAX_PENDING_SHARE = 0.25
+# After so many batches a table's newer folders are rewritten as one, with the very same live rows.
+COMPACTION_INTERVAL = 16
+
+# What an upserted row is superseded by: its key's hash, and the version that wrote it.
+ADDRESS = ["_key_hash", "_version"]
 
 
 @dataclass(frozen=True)
@@ -40,51 +44,77 @@ class BatchStore:
     path: str
 
     def last_commit(self) -> dict | None:
-        """Give the newest record: ``version``, ``batch_id`` and each table's first live version."""
+        """Give the newest record: ``version``, ``batch_id`` and each table's live versions."""
         record = files.last_match(self.spark, f"{self.path}/_commits/[0-9]*.json")
         return files.read_json(self.spark, record) if record else None
 
     def read(self, table: str) -> DataFrame:
         """Read all rows of a table as last committed."""
-        return self.spark.read.parquet(*self._live_folders(table))
-
-    def read_merged(self, table: str, merge: Merge) -> DataFrame:
-        """Read a wide table that is kept by ``upsert``, packed and with one row per key."""
-        versions = self._packed_versions(table)
-        return merge(reduce(stack, versions)) if len(versions) > 1 else versions[0]
-
-    def upsert(self, table: str, packed: DataFrame, merge: Merge) -> Change:
-        """Prepare the change that merges packed rows by key into a table stored at full width.
-
-        Usually only the changed keys are written, and ``read_merged`` lays them over the rest. That
-        way a batch costs in proportion to its own size rather than to the table's.
+        folders = self._live_folders(table)
+        if _superseded(table) in self.last_commit()["live"]:
+            return unpack(self.read_packed(table))
+        return self.spark.read.parquet(*folders)
+
+    def read_packed(self, table: str) -> DataFrame:
+        """Read a table that is kept by ``upsert``, packed. It has one complete row per key."""
+        return self._live_rows(table).drop(*ADDRESS)
+
+    def upsert(
+        self, table: str, packed: DataFrame, key: Sequence[str], merge: Merge
+    ) -> dict[str, Change]:
+        """Prepare the changes that merge packed rows by key into a table stored at full width.
+
+        The batch's keys are looked up in the table. Only their rows are merged and written, each
+        complete, along with the addresses of the stored rows that they supersede.
         """
-        folders = self._live_folders(table) if self.last_commit() else []
-        base, *pending = [files.size_in_bytes(self.spark, folder) for folder in folders] or [0]
-        if len(pending) < MAX_PENDING_VERSIONS and sum(pending) <= MAX_PENDING_SHARE * base:
-            return Change(unpack(merge(packed)))
-        everything = reduce(stack, self._packed_versions(table), packed)
-        return Change(unpack(merge(everything)), replace=True)
+        key_hash = F.xxhash64(*key).alias("_key_hash")
+        address = [key_hash, F.lit(self._next_version()).alias("_version")]
+        if not self.last_commit():
+            rows = merge(packed).select("*", *address)
+            return {table: Change(unpack(rows)), _superseded(table): Change(rows[ADDRESS].limit(0))}
+        batch, live = checkpoint(packed), self._live_rows(table)
+        find = partial(lookup_join, live, batch.select(key_hash).distinct(), ["_key_hash"])
+        outdated = checkpoint(find(spread_by="_version", how="left_semi"))
+        rows = merge(stack(outdated.drop(*ADDRESS), batch)).select("*", *address)
+        if is_compacted := self.compacts_next():
+            rows, outdated = stack(rows, find(spread_by="_version", how="left_anti")), rows.limit(0)
+        return {
+            table: Change(unpack(rows), replace=is_compacted),
+            _superseded(table): Change(outdated[ADDRESS], replace=is_compacted),
+        }
+
+    def compacts_next(self) -> bool:
+        """Tell whether the next commit rewrites folders."""
+        return self._next_version() % COMPACTION_INTERVAL == 0
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
-        """Apply one change to each of the store's tables and make them visible together."""
-        last = self.last_commit() or {"version": 0, "live_from": dict.fromkeys(changes, 1)}
-        if set(changes) != set(last["live_from"]):
-            raise InputError(f"{self.path} holds other tables: {', '.join(last['live_from'])}")
-        version = last["version"] + 1
+        """Apply one change to each of the store's tables and make them visible together.
 
-        def write(table: str) -> None:
+        Appended folders are compacted in tiers, as a counter carries. So both the number of a
+        table's folders and of a row's rewrites grow only with the logarithm of the batches.
+        """
+        last = self.last_commit() or {"version": 0, "live": dict.fromkeys(changes, ())}
+        if set(changes) != set(last["live"]):
+            raise InputError(f"{self.path} holds other tables: {', '.join(last['live'])}")
+        version, span = last["version"] + 1, 1
+        while version % (span * COMPACTION_INTERVAL) == 0:
+            span *= COMPACTION_INTERVAL
+
+        def write(table: str) -> tuple[str, list[int]]:
+            rows, live = changes[table].rows, [] if changes[table].replace else last["live"][table]
+            if recent := [self._folder(table, n) for n in live if n > version - span]:
+                rows = self.spark.read.parquet(*recent).unionByName(rows)
             folder = self._folder(table, version)
             files.set_aside(self.spark, folder, f"{self.path}/_unfinished/{table}")
-            changes[table].rows.write.parquet(folder)
+            rows.write.parquet(folder)
+            return table, [*(n for n in live if n <= version - span), version]
+
+        live = dict(concurrently(self.spark, (partial(write, table) for table in changes)))
+        record = {"version": version, "batch_id": batch_id, "live": live}
+        files.write_json(self.spark, f"{self.path}/_commits/{version:010d}.json", record)
 
-        concurrently(self.spark, (partial(write, table) for table in changes))
-        replaced = {table: version for table, change in changes.items() if change.replace}
-        files.write_json(
-            self.spark,
-            f"{self.path}/_commits/{version:010d}.json",
-            {"version": version, "batch_id": batch_id, "live_from": last["live_from"] | replaced},
-        )
+    def _next_version(self) -> int:
+        return (self.last_commit() or {"version": 0})["version"] + 1
 
     def _folder(self, table: str, version: int) -> str:
         return f"{self.path}/{table}/version={version}"
@@ -93,9 +123,16 @@ class BatchStore:
         last = self.last_commit()
         if not last:
             raise InputError(f"no batch has been committed to {self.path}")
-        versions = range(last["live_from"][table], last["version"] + 1)
-        return [self._folder(table, version) for version in versions]
+        return [self._folder(table, version) for version in last["live"][table]]
+
+    def _live_rows(self, table: str) -> DataFrame:
+        """Pack each folder by itself, as a feature's type may differ, and skip superseded rows."""
+        versions = [pack(self.spark.read.parquet(folder)) for folder in self._live_folders(table)]
+        if len(versions) == 1:
+            return versions[0]
+        stored, superseded = reduce(stack, versions), self.read(_superseded(table))
+        return lookup_join(stored, superseded, ADDRESS, spread_by="_key_hash", how="left_anti")
+
 
-    def _packed_versions(self, table: str) -> list[DataFrame]:
-        """Pack each live version by itself, as a feature's type may differ between batches."""
-        return [pack(self.spark.read.parquet(folder)) for folder in self._live_folders(table)]
+def _superseded(table: str) -> str:
+    return f"{table}.superseded"

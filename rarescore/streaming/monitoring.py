@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rarescore.functions.expressions import has_label
 from rarescore.operators.evaluation import histogram_auc, score_histogram
+from rarescore.operators.joins import lookup_join
 from rarescore.operators.ranking import carry_forward
 from rarescore.session import checkpoint
 from rarescore.sources.batch_store import BatchStore, Change
@@ -73,27 +74,38 @@ def track_weekly_auc(
 
     ``scores`` is a stored table with one ``score`` per ``model`` and ``id``. The store also keeps
     class counts per week and score, from which a batch recomputes just the weeks that it affects.
+    All earlier weeks enter as one sum, and the scores are joined where they lie.
     """
     by = ["model", "week_start"]
     week_start = F.trunc("received_at", "week").alias("week_start")
     labels = first_arrivals(outcomes.where(has_label()).select("id", "target", week_start))
 
     def update(batch: DataFrame) -> dict[str, Change]:
-        added = checkpoint(score_histogram(scores.join(checkpoint(batch), "id"), by))
-        earliest = added.agg(F.min("week_start")).first()[0]
-        is_affected = F.col("week_start") >= earliest if earliest else F.lit(False)
-        is_first = not store.last_commit()
-        counts = added if is_first else added.unionByName(store.read("counts"))
-        histogram = _sum_by(counts, *by, "score")
-        to_date = carry_forward(histogram, ["model"], "score", "week_start", ["n_pos", "n_neg"])
-        weeks = histogram_auc(to_date.where(is_affected), by)
-        if not is_first:
-            weeks = weeks.unionByName(store.read("weeks").where(~is_affected))
-        return {"counts": Change(added), "weeks": Change(weeks, replace=True)}
+        scored = lookup_join(scores, batch, ["id"], spread_by="model")
+        added = checkpoint(score_histogram(scored, by))
+        if not store.last_commit():
+            return {"counts": Change(added), "weeks": Change(_aucs_to_date(added))}
+        counts, weeks = added.unionByName(store.read("counts")), store.read("weeks")
+        if earliest := added.agg(F.min("week_start")).first()[0]:
+            since = counts.withColumn("week_start", F.greatest("week_start", F.lit(earliest)))
+            renewed = _aucs_to_date(checkpoint(_sum_by(since, *by, "score")))
+            # A model may have no outcome in the week that its earlier counts were moved to.
+            renewed = renewed.join(weeks[by].union(added[by]).distinct(), by, "left_semi")
+            weeks = weeks.where(F.col("week_start") < earliest).unionByName(renewed)
+        compacted = Change(_sum_by(counts, *by, "score"), replace=True)
+        return {
+            "counts": compacted if store.compacts_next() else Change(added),
+            "weeks": Change(weeks, replace=True),
+        }
 
     return [to_store(labels, store, update)]
 
 
+def _aucs_to_date(counts: DataFrame) -> DataFrame:
+    to_date = carry_forward(counts, ["model"], "score", "week_start", ["n_pos", "n_neg"])
+    return histogram_auc(to_date, ["model", "week_start"])
+
+
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*sums)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rarescore.operators.duplicates import as_votes, merge_votes
 from rarescore.operators.statistics import describe, merge_summaries, summarize
-from rarescore.packing import pack
+from rarescore.packing import FEATURE_TUPLE, pack
 from rarescore.sources.batch_store import BatchStore, Change
 from rarescore.streaming.sinks import to_store
 
@@ -35,11 +35,11 @@ def track_votes(rows: DataFrame, store: BatchStore) -> list[DataStreamWriter]:
     """
 
     def update(batch: DataFrame) -> dict[str, Change]:
-        return {"groups": store.upsert("groups", as_votes(pack(batch)), merge_votes)}
+        return store.upsert("groups", as_votes(pack(batch)), FEATURE_TUPLE, merge_votes)
 
     return [to_store(rows, store, update)]
 
 
 def current_votes(store: BatchStore) -> DataFrame:
     """Read one packed row per feature tuple that ``track_votes`` has taken, with its vote."""
-    return store.read_merged("groups", merge_votes)
+    return store.read_packed("groups")

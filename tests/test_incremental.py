@@ -1,5 +1,6 @@
 """Stored tables and streams come through stops, repeats and any batching."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from rarescore.errors import InputError
 from rarescore.operators.duplicates import as_votes, merge_votes
 from rarescore.operators.scores import final_scores
 from rarescore.operators.validation import rejected_rows, usable_rows
+from rarescore.packing import FEATURE_TUPLE
 from rarescore.plans.merges import current_customers, merge_deliveries
 from rarescore.plans.saved_model import fit_model
 from rarescore.plans.settings import BAGGED_TREES
@@ -19,6 +21,7 @@ from rarescore.sources import batch_store, files
 from rarescore.sources.batch_store import BatchStore, Change
 from rarescore.sources.score_files import read_scores
 from rarescore.sources.tables import read_table, table_path
+from rarescore.streaming import monitoring
 from rarescore.streaming import replay as replaying
 from rarescore.streaming.ingest import ingest_files
 from rarescore.streaming.monitoring import track_weekly_auc
@@ -56,16 +59,36 @@ def test_readers_see_the_last_commit_until_the_next_is_complete(spark, output, m
     assert (store.read("log").count(), tuples(store.read("latest"))) == (12, [(13,)])
 
 
-def test_small_upserts_leave_the_table_alone_until_enough_are_pending(spark, output, monkeypatch):
-    monkeypatch.setattr(batch_store, "MAX_PENDING_VERSIONS", 2)
-    store, stored_rows = BatchStore(spark, output), []
-    for rows in ([(n, n, 0) for n in range(5000)], [(-1, 7, 1)], [(-2, 7, 1)], [(-3, 7, 0)]):
+def test_appended_folders_are_compacted_in_tiers(spark, output, monkeypatch):
+    monkeypatch.setattr(batch_store, "COMPACTION_INTERVAL", 2)
+    store = BatchStore(spark, output)
+    for number in range(7):
+        store.commit({"log": Change(spark.range(number, number + 1))})
+    assert store.last_commit()["live"] == {"log": [4, 6, 7]}
+    assert tuples(store.read("log")) == [(number,) for number in range(7)]
+
+
+def test_each_upsert_stores_just_the_changed_keys_complete(spark, output, monkeypatch, plan):
+    monkeypatch.setattr(batch_store, "COMPACTION_INTERVAL", 4)
+    store, written, merged = BatchStore(spark, output), [], []
+    batches = [[(n, n, 0) for n in range(500)]]
+    batches += [[(-1, 7, 1)], [(-2, 7, 0)], [(-3, 7, 1)], [(9, 7, 0)]]
+    for version, rows in enumerate(batches, 1):
         votes = as_votes(packed(spark, rows, "id long, a int, target int"))
-        store.commit({"groups": store.upsert("groups", votes, merge_votes)})
-        stored_rows.append(store.read("groups").count())
-        assert store.read_merged("groups", merge_votes).count() == 5000
-    assert stored_rows == [5000, 5001, 5002, 5000]
-    assert tuples(store.read("groups").where("a = 7")) == [(-3, 7, 1, 4, 2)]
+        store.commit(store.upsert("groups", votes, FEATURE_TUPLE, merge_votes))
+        live = tuples(store.read("groups"))
+        assert sorted(row[1] for row in live) == list(range(500))
+        merged += [row for row in live if row[1] == 7]
+        written.append(spark.read.parquet(f"{output}/groups/version={version}").count())
+    assert written == [500, 1, 1, 500, 1]
+    assert merged == [
+        (7, 7, 0, 1, 0),
+        (-1, 7, 1, 2, 1),
+        (-2, 7, 0, 3, 1),
+        (-3, 7, 1, 4, 2),
+        (-3, 7, 0, 5, 2),
+    ]
+    assert "Aggregate" not in plan(store.read("groups"))
 
 
 def test_deliveries_merge_alike_in_any_order_and_only_once(spark, invented_dir, tmp_path):
@@ -121,6 +144,34 @@ def test_weekly_auc_keeps_earlier_weeks_and_takes_late_ones(spark, invented_dir,
     assert_matches_sql(store.read("weeks"), streams.STREAM_ROC_AUC_SQL, invented_dir)
 
 
+def test_a_batch_of_the_latest_week_expands_no_earlier_one(spark, tmp_path, monkeypatch):
+    expanded, histogram_auc = [], monitoring.histogram_auc
+
+    def note_weeks(histogram, by):
+        expanded.append(tuples(histogram.select("week_start").distinct()))
+        return histogram_auc(histogram, by)
+
+    monkeypatch.setattr(monitoring, "histogram_auc", note_weeks)
+    monkeypatch.setattr(batch_store, "COMPACTION_INTERVAL", 2)
+    model = "if(id < 2, 'old', 'new') AS model"
+    scores = spark.range(6).selectExpr(model, "id", "id / 10 AS score")
+    outcomes = spark.range(6).selectExpr(
+        "id", "int(id % 2) AS target", "date'2024-01-01' + 7 * int(id / 2) AS received_at"
+    )
+    landing, store = str(tmp_path / "landing"), BatchStore(spark, str(tmp_path / "store"))
+    for arrival in ("id < 4", "id >= 4"):
+        outcomes.where(arrival).write.mode("append").parquet(landing)
+        feed = spark.readStream.schema(outcomes.schema).parquet(landing)
+        catch_up(track_weekly_auc(feed, scores, store))
+    assert expanded[1] == [(date(2024, 1, 15),)]
+    assert store.last_commit()["live"]["counts"] == [2]
+    assert tuples(store.read("weeks")) == [
+        ("new", date(2024, 1, 8), 1, 1, 1.0),
+        ("new", date(2024, 1, 15), 2, 2, 0.75),
+        ("old", date(2024, 1, 1), 1, 1, 1.0),
+    ]
+
+
 def test_streamed_scores_equal_those_of_one_batch(spark, invented_dir, tmp_path, output):
     training = table_path(invented_dir, "processed_training")
     model = fit_model(spark, training, str(tmp_path / "model"), BAGGED_TREES.changed(rounds=2))
