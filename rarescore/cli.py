@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rarescore.errors import InputError, SettingsError
 from rarescore.operators.evaluation import roc_auc, with_outcomes
+from rarescore.plans.explained_job import explain_scores
 from rarescore.plans.inputs import check_inputs, process_inputs, read_pooled
 from rarescore.plans.mean_job import score_by_mean
 from rarescore.plans.merges import export_customers
@@ -98,6 +99,13 @@ def _mean(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Fit a job and write how much each feature moves each customer's score."""
+    settings = _settings(args)
+    pooled = read_pooled(spark, args.training, args.scoring, settings.layout)
+    explain_scores(pooled, args.output, settings)
+
+
 def _fit(spark: SparkSession, args: Namespace) -> None:
     """Fit a job on training rows alone and save the model."""
     fit_model(spark, args.training, args.model, _settings(args))
@@ -157,6 +165,7 @@ def _parser() -> ArgumentParser:
     add("process", _process, "training scoring output", job="trees")
     add("rounds", _rounds, "training scoring output --single-file --resume", job="trees")
     add("mean", _mean, "training scoring output --single-file --keep-rounds", job="trees")
+    add("explain", _explain, "training scoring output", job="trees")
     add("fit", _fit, "training model", job="dedup-trees")
     add("score", _score, "model scoring output --single-file")
     add("retrain", _retrain, "training scoring outcomes output --single-file", job="dedup-trees")

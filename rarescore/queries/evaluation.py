@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarescore.operators.calibration import apply_correction, fit_correction
 from rarescore.operators.evaluation import (
     auc_by_last_round,
     calibration_table,
@@ -11,9 +12,10 @@ from rarescore.operators.evaluation import (
     with_outcomes,
 )
 from rarescore.operators.scores import final_scores, valid_scores
-from rarescore.queries.common import auc_sql
+from rarescore.queries.common import auc_sql, output_folder
 from rarescore.queries.scores import VALID_SCORES_SQL
-from rarescore.sources.tables import read_table
+from rarescore.session import stage
+from rarescore.sources.tables import read_table, write_table
 
 LABELLED_SCORES_SQL = f"""{VALID_SCORES_SQL},
     known AS (SELECT DISTINCT * FROM outcomes WHERE target IN (0, 1)),
@@ -87,6 +89,16 @@ SCORE_CALIBRATION_SQL = f"""
     GROUP BY model, band"""
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from the public outcomes what each model's scores mean, and give everyone's chance."""
+    output = output_folder(spark, output)
+    scores = stage(final_scores(read_table(spark, data_dir, "past_scores")))
+    public = read_table(spark, data_dir, "outcomes").where("eval_set = 'public'")
+    correction = fit_correction(with_outcomes(scores, public), ["model"])
+    saved = write_table(correction, output, "correction")
+    return write_table(apply_correction(scores, saved, ["model"]), output, "scores")
+
+
 def _labelled_means(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = final_scores(read_table(spark, data_dir, "past_scores"))
     return with_outcomes(scores, read_table(spark, data_dir, "outcomes"))
