@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark is configured for. Nothing is deleted."""
+"""Small file operations on any file system that Spark is configured for."""
 
 import json
 import posixpath
