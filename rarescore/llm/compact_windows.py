@@ -1,8 +1,9 @@
 """Min-hash signatures for all of a text's passages at once (Peng, Wang and Deng, 2023).
 
 In the Cartesian tree of a text's hashed shingles, a node holds the least hash of its range. Every
-passage that lies in the range and includes the node has that min-hash. Such a *compact window* stands
-for all those passages, and only about ``2 * n / length`` windows hold a passage of ``length``.
+passage that lies in the range and includes the node has that min-hash. Such a *compact window*
+stands for all those passages, and only about ``2 * n / length`` windows hold a passage of
+``length``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,6 +13,10 @@ import xxhash
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
+# Multiplying by the first scatters 32-bit places evenly, and by the second brings them back.
+_SCATTER = 0x9E3779B1
+_GATHER = pow(_SCATTER, -1, 2**32)
+
 
 def word_hashes(text: bytes) -> np.ndarray:
     """Hash each word of a text, with A to Z in lower case."""
@@ -39,13 +44,16 @@ def compact_windows(
 ) -> np.ndarray:
     """Grow the Cartesian trees of ascending ranges, level by level, while a passage fits in a node.
 
-    The three rows are each node's place, and the first and last start of its passages of ``length``.
+    The three rows are each node's place, and the first and last start of its passages.
     """
-    # With the place in the low bits, a minimum also says where it is, and the leftmost wins a tie.
-    keyed = np.append(hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), _PLACE_BITS)
+    # With the place in the low bits, a minimum also says where it is. Were ties to go to the left,
+    # a text that says one thing over and over would give a tree as deep as the text is long.
+    places = np.arange(len(hashes), dtype=np.uint32) * np.uint32(_SCATTER)
+    keyed = np.append(hashes & ~_PLACE_BITS | places, _PLACE_BITS)
     levels, ranges = [np.zeros((3, 0), np.int64)], np.column_stack([starts, stops])
     while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= length]):
-        pivots = (np.minimum.reduceat(keyed, ranges.ravel())[::2] & _PLACE_BITS).astype(np.int64)
+        least = np.minimum.reduceat(keyed, ranges.ravel())[::2]
+        pivots = (least.astype(np.uint32) * np.uint32(_GATHER)).astype(np.int64)
         left, right = ranges.T
         firsts, lasts = np.maximum(left, pivots - length + 1), np.minimum(pivots, right - length)
         levels.append([pivots, firsts, lasts])
@@ -62,7 +70,7 @@ def passage_digests(shingles: np.ndarray, length: int) -> np.ndarray:
 def runs(flags: np.ndarray) -> list[list[int]]:
     """Give the start and stop of each run of true flags."""
     padded = np.concatenate([[False], flags, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
 
 
 def merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -76,6 +84,13 @@ def merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     return joined
 
 
+def find_in(values: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell for each value whether it is among some others, and if so where."""
+    order = others.argsort()
+    places = order.take(others[order].searchsorted(values), mode="clip")
+    return others[places] == values, places
+
+
 def similar_ranges(
     own: np.ndarray, source: np.ndarray, length: int, min_similarity: float
 ) -> Iterator[tuple[int, int, float]]:
@@ -84,22 +99,27 @@ def similar_ranges(
     A range starts and ends with shared shingles. One that is not similar enough, or has a whole
     passage of its own inside, is split where the most shingles in a row are unshared.
     """
-    own, source = own.tolist(), source.tolist()
-    places = dict(zip(source, range(len(source)), strict=True))
-    found = np.array([places.get(shingle, -1) for shingle in own], np.int64)
-    pending = [np.flatnonzero(found >= 0)]
+    is_shared, places = find_in(own, source)
+    pending = [is_shared.nonzero()[0]]
     while pending:
         shared = pending.pop()
         if len(shared) < 2 or shared[-1] + 1 - shared[0] < length:
             continue
-        gaps = np.diff(shared) - 1
-        if gaps.max() < length:
-            ours = set(own[shared[0] : shared[-1] + 1])
-            theirs = set(source[found[shared].min() : found[shared].max() + 1])
-            common = len(ours & theirs)
-            if (similarity := common / (len(ours) + len(theirs) - common)) >= min_similarity:
-                yield int(shared[0]), int(shared[-1]) + 1, similarity
+        start, stop, steps = int(shared[0]), int(shared[-1]) + 1, shared[1:] - shared[:-1]
+        if (widest := steps.max()) <= length:
+            theirs = places[shared]
+            similarity = _jaccard(own[start:stop], source[theirs.min() : theirs.max() + 1])
+            if similarity >= min_similarity:
+                yield start, stop, similarity
                 continue
-        if gaps.max() > 0:
-            widest = np.flatnonzero(gaps == gaps.max())
-            pending += np.split(shared, [widest[len(widest) // 2] + 1])
+        if widest > 1:
+            cuts = (steps == widest).nonzero()[0] + 1
+            pending += shared[: cuts[len(cuts) // 2]], shared[cuts[len(cuts) // 2] :]
+
+
+def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    if first.tobytes() == second.tobytes():
+        return 1.0
+    first, second = set(first.tolist()), set(second.tolist())
+    common = len(first & second)
+    return common / (len(first) + len(second) - common)

@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from rarescore.errors import SettingsError
 from rarescore.llm.batches import as_objects, sliced_batches
 from rarescore.llm.compact_windows import (
     compact_windows,
+    find_in,
     merged,
     passage_digests,
     rehash,
@@ -44,6 +46,9 @@ REPEAT = "struct<start: int, stop: int, source_id: bigint, similarity: double>"
 # passage come down to a few distinct ones.
 GRID_WORDS = 16
 
+# A window travels as one integer: its first start, its number of further starts, its hash function.
+WINDOW = np.dtype([("seed", "<u2"), ("further", "<u2"), ("first", "<i4")])
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -65,8 +70,10 @@ class PassageSettings:
     min_collisions: int = 3
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words <= self.min_words or not 0 < self.min_similarity <= 1:
-            raise SettingsError("a passage must hold a shingle, and a similarity lies in (0, 1]")
+        if not 1 <= self.shingle_words <= self.min_words < 2**16:
+            raise SettingsError("min_words must be from shingle_words to 65,535")
+        if not 0 < self.min_similarity <= 1:
+            raise SettingsError("the similarity must lie in (0, 1]")
         if not 1 <= self.min_collisions <= self.n_hashes:
             raise SettingsError("min_collisions must be from 1 to n_hashes")
 
@@ -99,7 +106,7 @@ def remove_repeated_passages(
     # Each step's shuffle files can go as soon as its table is written.
     cleanup = setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
     with cleanup, scratch_folder(spark) as folder:
-        collisions = _collisions(_windows(texts, settings))
+        collisions = _collisions(stage(_windows(texts, settings), f"{folder}/windows"))
         regions = stage(_candidate_regions(collisions, settings), f"{folder}/regions")
         verdicts = stage(_verify(_fetch_words(regions, texts), settings), f"{folder}/verdicts")
         verified = verdicts.select("doc_id", "text_hash", F.explode("repeats").alias("repeat"))
@@ -108,7 +115,7 @@ def remove_repeated_passages(
 
 
 def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """List each compact window's min-hash, its place, and where its passages can start."""
+    """List each compact window's min-hash, and where its passages can start."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "text", 2**19):
@@ -119,62 +126,76 @@ def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
             for seed in range(settings.n_hashes):
                 hashes = rehash(shingles, seed)
                 found = compact_windows(hashes, starts, stops, settings.min_shingles)
-                found = found[:, found[0].argsort()]
-                row = np.searchsorted(bounds, found[0], side="right") - 1
-                places = np.vstack([found - starts[row], np.full(len(row), seed)]).astype(np.int32)
+                pivots, firsts, lasts = found[:, found[0].argsort()]
+                row = np.searchsorted(bounds, pivots, side="right") - 1
+                fields = np.full(len(row), seed), lasts - firsts, firsts - starts[row]
                 yield pa.record_batch(
-                    [hashes[found[0]].view(np.int64), batch["doc_id"].take(row), *places],
-                    names=["min_hash", "doc_id", "place", "first", "last", "seed"],
+                    {
+                        "min_hash": hashes[pivots].view(np.int64),
+                        "doc_id": batch["doc_id"].take(row),
+                        "window": np.rec.fromarrays(fields, WINDOW).view("<i8", np.ndarray),
+                    }
                 )
 
-    schema = "min_hash bigint, doc_id bigint, place int, first int, last int, seed int"
+    schema = "min_hash bigint, doc_id bigint, window bigint"
     return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(windows, schema)
 
 
 def _collisions(windows: DataFrame) -> DataFrame:
-    """Join every later window of a min-hash to the first, which lies ``shift`` words further on."""
-    own = F.struct("doc_id", "place")
+    """Join every later window of a min-hash to the first, its ``source``."""
+    own = F.struct("doc_id", "window")
     firsts = windows.groupBy("min_hash").agg(F.min(own).alias("source"), F.count("*").alias("n"))
-    later = windows.join(firsts.where("n > 1"), "min_hash").where(own != F.col("source"))
-    return later.selectExpr("*", "source.doc_id AS source_id", "source.place - place AS shift")
+    shared = firsts.where("n > 1").hint("shuffle_hash")
+    return windows.join(shared, "min_hash").where(own != F.col("source"))
 
 
 def _candidate_regions(collisions: DataFrame, settings: PassageSettings) -> DataFrame:
     """Sweep each document's colliding windows, and list the ranges of words needed per region.
 
-    The region's own range says, in pairs of bounds, which starts collide under every hash function.
+    The region's own range says which runs of starts collide under every hash function.
     """
 
-    def widened(first: int, last: int) -> tuple[int, int]:
-        start, stop = first // GRID_WORDS - 1, (last + settings.min_words) // GRID_WORDS + 2
-        return max(start, 0) * GRID_WORDS, stop * GRID_WORDS
+    def widened(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
+        starts = np.maximum(firsts // GRID_WORDS - 1, 0) * GRID_WORDS
+        stops = ((lasts + settings.min_words) // GRID_WORDS + 2) * GRID_WORDS
+        return list(zip(starts.tolist(), stops.tolist(), strict=True))
 
-    def requests(doc_id: int, windows: list[list[int]]) -> Iterator[tuple]:
-        windows = np.array(windows)
-        firsts, lasts = windows[:, 0], windows[:, 1]
+    def requests(doc_id: int, flattened: list[int]) -> Iterator[tuple]:
+        own, source_ids, theirs = np.array(flattened, "<i8").reshape(-1, 3).T
+        firsts, lasts = _starts(own)
         ended = np.bincount(lasts + 1)
         votes = np.cumsum(np.bincount(firsts, minlength=len(ended)) - ended)
-        likely = runs(votes >= settings.min_collisions)
-        for start, stop in merged(widened(first, after - 1) for first, after in likely):
-            unanimous = [bound for run in runs(votes[start:stop] >= settings.n_hashes) for bound in run]
+        if not (likely := runs(votes >= settings.min_collisions)):
+            return
+        wanted = widened(*_starts(theirs))
+        offers = list(zip(lasts.tolist(), source_ids.tolist(), wanted, strict=True))
+        for start, stop in merged(widened(*(np.array(likely) - [0, 1]).T)):
+            unanimous = runs(votes[start:stop] >= settings.n_hashes)
             yield doc_id, start, doc_id, start, stop, unanimous
-            nearby = slice(*np.searchsorted(firsts, [start - settings.min_shingles, stop]))
+            nearby = firsts.searchsorted(np.array([start, stop + 1]) - settings.min_words)
             sources = defaultdict(set)
-            for first, last, source_id, shift, _ in windows[nearby].tolist():
-                if source_id != doc_id and last >= start and first + settings.min_words <= stop:
-                    sources[source_id].add(widened(first + shift, last + shift))
+            for last, source_id, words in offers[slice(*nearby)]:
+                if source_id != doc_id and last >= start:
+                    sources[source_id].add(words)
             for source_id, ranges in sources.items():
                 yield from ((doc_id, start, source_id, *words, None) for words in merged(ranges))
 
-    window = F.array("first", "last", "source_id", "shift", "seed")
-    by_document = collisions.groupBy("doc_id").agg(F.sort_array(F.collect_set(window)).alias("all"))
+    triples = F.sort_array(F.collect_set(F.array("window", "source.doc_id", "source.window")))
+    by_document = collisions.groupBy("doc_id").agg(F.flatten(triples).alias("all"))
     return _flat_map(
-        by_document.where(F.size("all") >= settings.min_collisions),
+        by_document.where(F.size("all") >= 3 * settings.min_collisions),
         requests,
-        "doc_id bigint, region int, holder bigint, start int, stop int, unanimous array<int>",
+        """doc_id bigint, region int, holder bigint, start int, stop int,
+           unanimous array<array<int>>""",
     )
 
 
+def _starts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the first and last start of packed windows."""
+    fields = windows.view(WINDOW)
+    return fields["first"], fields["first"] + fields["further"]
+
+
 def _fetch_words(requests: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each distinct range from its text once, and bring a region's excerpts together."""
     ranges = requests.groupBy("holder").agg(F.expr("collect_set(struct(start, stop)) AS ranges"))
@@ -197,31 +218,45 @@ def _fetch_words(requests: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _verify(regions: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give each region's ``repeats``, and the starts and digests of its unsettled passages."""
-    length, tail = settings.min_shingles, settings.shingle_words - 1
-
-    def verdicts(doc_id: int, region: int, excerpts: list[dict]) -> Iterator[tuple]:
-        for excerpt in excerpts:
-            excerpt["shingles"] = shingle_hashes(word_hashes(excerpt["words"]), tail + 1)
-            excerpt["digests"] = passage_digests(excerpt["shingles"], length)
-        sources = [excerpt for excerpt in excerpts if excerpt["holder"] != doc_id]
-        for own in (excerpt for excerpt in excerpts if excerpt["holder"] == doc_id):
-            unsettled = np.searchsorted(own["unanimous"], range(len(own["digests"])), "right") % 2 > 0
-            repeats = []
-            for source in sources:
-                pair = own["shingles"], source["shingles"]
-                found = list(similar_ranges(*pair, length, settings.min_similarity))
-                quoted = np.isin(own["digests"], source["digests"])
-                unsettled &= ~quoted
-                for first, after in runs(quoted):
-                    if not any(a <= first and after + length - 1 <= b for a, b, _ in found):
-                        found.append((first, after + length - 1, 1.0))
-                repeats += [(region + a, region + b + tail, source["holder"], s) for a, b, s in found]
-            starts = (region + np.flatnonzero(unsettled)).astype(np.int32)
-            yield doc_id, own["text_hash"], repeats, starts, own["digests"][unsettled]
-
     schema = f"""doc_id bigint, text_hash bigint, repeats array<{REPEAT}>,
                  starts array<int>, digests array<bigint>"""
-    return _flat_map(regions, verdicts, schema)
+    return _flat_map(regions, partial(_verify_region, settings), schema)
+
+
+def _verify_region(
+    settings: PassageSettings, doc_id: int, region: int, excerpts: list[dict]
+) -> Iterator[tuple]:
+    length, tail = settings.min_shingles, settings.shingle_words - 1
+    excerpts = list(_with_hashes(excerpts, settings))
+    for own in (excerpt for excerpt in excerpts if excerpt["holder"] == doc_id):
+        repeats, unsettled = [], np.zeros(len(own["digests"]), bool)
+        for first, after in own["unanimous"]:
+            unsettled[first:after] = True
+        for source in (excerpt for excerpt in excerpts if excerpt["holder"] != doc_id):
+            pair = own["shingles"], source["shingles"]
+            found = list(similar_ranges(*pair, length, settings.min_similarity))
+            quoted, _ = find_in(own["digests"], source["digests"])
+            unsettled[quoted] = False
+            for first, after in runs(quoted):
+                if not any(a <= first and after + length - 1 <= b for a, b, _ in found):
+                    found.append((first, after + length - 1, 1.0))
+            repeats += [(region + a, region + b + tail, source["holder"], s) for a, b, s in found]
+        starts = (region + unsettled.nonzero()[0]).astype(np.int32)
+        yield doc_id, own["text_hash"], repeats, starts, own["digests"][unsettled]
+
+
+def _with_hashes(excerpts: list[dict], settings: PassageSettings) -> Iterator[dict]:
+    """Add ``shingles`` and passage ``digests`` to the excerpts that are long enough to have one."""
+    words = [word_hashes(excerpt["words"]) for excerpt in excerpts]
+    shingles = shingle_hashes(np.concatenate(words), settings.shingle_words)
+    digests, stop = passage_digests(shingles, settings.min_shingles), 0
+    for excerpt, n_words in zip(excerpts, map(len, words), strict=True):
+        start, stop = stop, stop + n_words
+        if n_words >= settings.min_words:
+            yield excerpt | {
+                "shingles": shingles[start : stop - settings.shingle_words + 1],
+                "digests": digests[start : stop - settings.min_words + 1],
+            }
 
 
 def _match_unsettled(verdicts: DataFrame, min_words: int) -> DataFrame:
@@ -232,7 +267,8 @@ def _match_unsettled(verdicts: DataFrame, min_words: int) -> DataFrame:
     holders = passages.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    later = passages.join(holders.where("source_id < last_id"), "digest").where("source_id < doc_id")
+    shared = holders.where("source_id < last_id")
+    later = passages.join(shared, "digest").where("source_id < doc_id")
     repeat = f"struct(start, start + {min_words:d} AS stop, source_id, 1D AS similarity)"
     return later.selectExpr("doc_id", "text_hash", f"{repeat} AS repeat")
 

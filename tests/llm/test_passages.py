@@ -21,12 +21,14 @@ def assert_complete_and_sound(result, texts):
     for row in sorted(result.collect()):
         own, repeated = texts[row.doc_id], set()
         for start in range(len(own) - 49):
-            if first_holders.setdefault(hash(tuple(own[start : start + 50])), row.doc_id) < row.doc_id:
+            passage = hash(tuple(own[start : start + 50]))
+            if first_holders.setdefault(passage, row.doc_id) < row.doc_id:
                 repeated.update(range(start, start + 50))
         removed = {n for repeat in row.repeats for n in range(repeat.start, repeat.stop)}
         assert repeated <= removed
         assert row.n_removed_words == len(removed)
-        assert row.text.encode().lower().split() == [w for n, w in enumerate(own) if n not in removed]
+        kept = [word for n, word in enumerate(own) if n not in removed]
+        assert row.text.encode().lower().split() == kept
         for start, stop, source_id, similarity in row.repeats:
             passage = shingles(own[start:stop])
             assert stop - start >= 50 and source_id < row.doc_id
@@ -40,7 +42,15 @@ def test_each_passage_is_in_one_window_whose_node_is_its_minimum(values, cut, le
     windows = compact_windows(np.array(values, np.uint64) << 32, *ranges.T, length)
     listed = [(start, node) for node, first, last in windows.T for start in range(first, last + 1)]
     starts = [start for low, high in ranges for start in range(low, high - length + 1)]
-    assert sorted(listed) == [(n, n + np.argmin(values[n : n + length])) for n in starts]
+    assert sorted(start for start, _ in listed) == starts
+    for start, node in listed:
+        assert start <= node < start + length
+        assert values[node] == min(values[start : start + length])
+
+
+def test_a_text_of_one_repeated_shingle_has_no_more_windows_than_another():
+    windows = compact_windows(np.zeros(100_000, np.uint64), np.array([0]), np.array([100_000]), 46)
+    assert windows.shape[1] <= 2 * 100_000 / 46
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -62,7 +72,8 @@ def test_near_copies_popular_passages_and_odd_rows(spark, rng):
         for step in (100, 10)
     )
     rows = [(0, " ".join(passage)), (1, f"Before.\n{near.upper()}\nAfter."), (2, far)]
-    rows += [(3, f"{refrain} {refrain}"), (4, f"{long_text} {' '.join(passage[:60])}")]
+    rows += [(3, f"{refrain} {refrain}" + " echo" * 20_000)]
+    rows += [(4, f"{long_text} {' '.join(passage[:60])}")]
     rows += [(n, f"x{n} {' '.join(passage[100:170])} y{n}") for n in [5, *range(5, 200)]]
     odd = odd_rows(rng)
     result = remove_repeated_passages(documents(spark, rows + odd))
