@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rarescore.operators.ranking import running_totals
 from rarescore.session import checkpoint, shuffle_partitions
@@ -37,6 +39,11 @@ def as_objects(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def arrow_struct(schema: str) -> pa.StructType:
+    """Give the Arrow type that turns Python tuples into rows of a Spark schema."""
+    return pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def owners_and_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For sequences laid end to end, give each element's sequence and its place in it."""
     owners = np.repeat(np.arange(len(lengths)), lengths)

@@ -14,10 +14,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from rarescore.llm.batches import SLICE_BYTES, as_objects, sliced_batches
+from rarescore.llm.batches import SLICE_BYTES, arrow_struct, as_objects, sliced_batches
 from rarescore.llm.warc_format import (
     BREAK,
     format_fields,
@@ -97,7 +95,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     the payload read, except that a revisit states it. Without ``payloads``, the payload itself is
     null. A damaged file fails the job, with its name.
     """
-    record_type = pa.struct(to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA)))
+    record_type = arrow_struct(RECORD_SCHEMA)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for batch in sliced_batches(batches, "piece"):
@@ -129,7 +127,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     way of a request; the least id wins a tie. A request or metadata record that reaches no response
     is a capture without one. Records with one id count once, and other kinds belong to no capture.
     """
-    columns = StructType.fromDDL(RECORD_SCHEMA).names
+    columns = [field.name for field in arrow_struct(RECORD_SCHEMA)]
     records = stage(records.select(*columns).dropDuplicates(["record_id"]))
     nested = F.struct(*(name for name in columns if name != "concurrent_to"))
     mains = records.where(F.col("record_type").isin(*MAIN_TYPES))
