@@ -71,12 +71,16 @@ class WordEncoder:
         """Look pieces up in the memo, after adding those that are new."""
         if not self.memo or self.memo["pieces"].nbytes > MEMO_BYTES:
             self.memo.update(pieces=pa.array([], pa.string()), packed=pa.array([], pa.binary()))
-        n_known = len(self.memo["pieces"])
-        numbered = pa.concat_arrays([self.memo["pieces"], pieces]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        known, numbered = self.memo["pieces"], pieces.dictionary_encode()
+        # The memo is the larger side, so it is the one to be scanned rather than hashed.
+        found = pc.index_in(known, numbered.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(numbered.dictionary), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = numbered.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(known) + np.arange(len(new))
         packed = [self.memo["packed"], *(self._pack_new(new[part]) for part in slices(new))]
-        self.memo.update(pieces=numbered.dictionary, packed=pa.concat_arrays(packed))
-        return self.memo["packed"].take(numbered.indices[n_known:])
+        self.memo.update(pieces=pa.concat_arrays([known, new]), packed=pa.concat_arrays(packed))
+        return self.memo["packed"].take(slots).take(numbered.indices)
 
     def _pack_new(self, pieces: pa.Array) -> pa.Array:
         merge, id_of = self.model.tokenize, attrgetter("id")

@@ -78,6 +78,7 @@ def write_token_store(
                 }
             )
             written += bounds[-1]
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
