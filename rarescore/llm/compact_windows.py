@@ -6,7 +6,7 @@ stands for all those passages, and only about ``2 * n / length`` windows hold a
 ``length``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -18,9 +18,21 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Hash each word of a text, with A to Z in lower case."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.lower().split())), "<u8")
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash all words of some texts, with A to Z in lower case, and give the texts' bounds."""
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(data, np.uint8)
+    is_blank = (codes == 32) | (codes >= 9) & (codes <= 13)
+    starts, stops = ((is_blank[1:] != is_blank[:-1]).nonzero()[0] + 1).reshape(-1, 2).T
+    lengths = (stops - starts).astype(np.uint64)
+    # Its length and its first and last eight bytes make up any word of 16 bytes or fewer.
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    surplus_bits = 64 - 8 * np.minimum(lengths, 8)
+    heads, tails = (eights[at] << surplus_bits for at in (starts, np.maximum(stops - 8, starts)))
+    hashes = rehash(rehash(heads, 0) + lengths ^ tails, 1)
+    for word in (lengths > 16).nonzero()[0].tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : stops[word]])
+    return hashes, starts.searchsorted(np.cumsum([1, *(len(text) + 1 for text in texts)]))
 
 
 def shingle_hashes(words: np.ndarray, shingle_words: int) -> np.ndarray:

@@ -16,16 +16,15 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rarescore.errors import SettingsError
-from rarescore.llm.batches import as_objects, sliced_batches
+from rarescore.llm.batches import arrow_struct, as_objects, sliced_batches
 from rarescore.llm.compact_windows import (
     compact_windows,
     find_in,
@@ -119,10 +118,9 @@ def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "text", 2**19):
-            words = [word_hashes(text) for text in as_objects(batch["text"])]
-            bounds = np.cumsum([0, *map(len, words)])
+            words, bounds = word_hashes(as_objects(batch["text"]))
             starts, stops = bounds[:-1], bounds[1:] - settings.shingle_words + 1
-            shingles = shingle_hashes(np.concatenate(words), settings.shingle_words)
+            shingles = shingle_hashes(words, settings.shingle_words)
             for seed in range(settings.n_hashes):
                 hashes = rehash(shingles, seed)
                 found = compact_windows(hashes, starts, stops, settings.min_shingles)
@@ -247,12 +245,11 @@ def _verify_region(
 
 def _with_hashes(excerpts: list[dict], settings: PassageSettings) -> Iterator[dict]:
     """Add ``shingles`` and passage ``digests`` to the excerpts that are long enough to have one."""
-    words = [word_hashes(excerpt["words"]) for excerpt in excerpts]
-    shingles = shingle_hashes(np.concatenate(words), settings.shingle_words)
-    digests, stop = passage_digests(shingles, settings.min_shingles), 0
-    for excerpt, n_words in zip(excerpts, map(len, words), strict=True):
-        start, stop = stop, stop + n_words
-        if n_words >= settings.min_words:
+    words, bounds = word_hashes([excerpt["words"] for excerpt in excerpts])
+    shingles = shingle_hashes(words, settings.shingle_words)
+    digests = passage_digests(shingles, settings.min_shingles)
+    for excerpt, (start, stop) in zip(excerpts, pairwise(bounds.tolist()), strict=True):
+        if stop - start >= settings.min_words:
             yield excerpt | {
                 "shingles": shingles[start : stop - settings.shingle_words + 1],
                 "digests": digests[start : stop - settings.min_words + 1],
@@ -281,8 +278,8 @@ def _cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     joined = docs.select("doc_id", "text").join(own.join(lent, "doc_id", "full"), "doc_id", "left")
     of_text = "filter(found, it -> it.text_hash = xxhash64(make_valid_utf8(text))).repeat"
     joined = joined.withColumn("found", F.expr(f"coalesce({of_text}, array())"))
-    result = StructType.fromDDL(f"text string, n_removed_words bigint, repeats array<{REPEAT}>")
-    result_type = pa.struct(to_arrow_schema(result))
+    result = f"text string, n_removed_words bigint, repeats array<{REPEAT}>"
+    result_type = arrow_struct(result)
 
     @F.arrow_udf(result)
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -316,7 +313,7 @@ def _cut_text(text: str | None, found: list[dict]) -> tuple[str | None, int, lis
 
 def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Turn each row, given as arguments, into any number of rows, through Arrow batches."""
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    row_type = arrow_struct(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

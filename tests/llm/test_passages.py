@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rarescore.llm.compact_windows import compact_windows
+from rarescore.llm.compact_windows import compact_windows, word_hashes
 from rarescore.llm.passages import remove_repeated_passages
 from rarescore.llm.queries import repeated_passages
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words
@@ -48,6 +48,15 @@ def test_each_passage_is_in_one_window_whose_node_is_its_minimum(values, cut, le
         assert values[node] == min(values[start : start + length])
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"A" * 7, b" ", b"\r"])).map(b"".join)))
+def test_words_hash_alike_exactly_if_they_are_equal(texts):
+    hashes, bounds = word_hashes(texts)
+    listed = b" ".join(texts).lower().split()
+    assert list(np.diff(bounds)) == [len(text.split()) for text in texts]
+    assert len(set(zip(listed, hashes, strict=True))) == len(set(listed)) == len(set(hashes))
+
+
 def test_a_text_of_one_repeated_shingle_has_no_more_windows_than_another():
     windows = compact_windows(np.zeros(100_000, np.uint64), np.array([0]), np.array([100_000]), 46)
     assert windows.shape[1] <= 2 * 100_000 / 46
