@@ -17,6 +17,8 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 
+_CELLS_AT_ONCE = 2**14
+
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash all words of some texts, with A to Z in lower case, and give the texts' bounds."""
@@ -129,6 +131,51 @@ def similar_ranges(
             pending += shared[: cuts[len(cuts) // 2]], shared[cuts[len(cuts) // 2] :]
 
 
+class ShingleIndex:
+    """Which of some sources hold each shingle, to rule most of them out in one step."""
+
+    def __init__(self, sources: Sequence[np.ndarray]) -> None:
+        owners = np.arange(len(sources)).repeat([len(source) for source in sources])
+        self.shingles, rows = np.unique(np.concatenate(sources), return_inverse=True)
+        self.held = np.zeros((len(self.shingles), len(sources)), bool)
+        self.held[rows, owners] = True
+        self.first_holders = self.held.argmax(axis=1)
+
+    def candidates(
+        self, own: np.ndarray, latest_starts: np.ndarray, n_sources: int, min_similarity: float
+    ) -> Iterator[int]:
+        """List all of the first ``n_sources`` in which ``similar_ranges`` may find a wanted range.
+
+        A range is wanted if it starts no later than ``latest_starts`` says for its last shingle.
+        Its similarity is at most the share of its shingles that the source holds. Unshared shingles
+        that recur are left out of that share, so that it bounds the similarity of sets too.
+        """
+        rows = np.minimum(self.shingles.searchsorted(own), len(self.shingles) - 1)
+        (known,) = ((self.shingles[rows] == own) & (self.first_holders[rows] < n_sources)).nonzero()
+        if len(known) < 2 or latest_starts[known].max() < known[0]:
+            return
+        order = own.argsort()
+        recurring = (own[order[1:]] == own[order[:-1]]).nonzero()[0]
+        losses = np.full(len(own), min_similarity, float)
+        losses[order[recurring]] = losses[order[recurring + 1]] = 0
+        gain = 1 - min_similarity
+        lost, regained = losses.cumsum()[known, None], losses[known, None] + gain
+        starts = known.searchsorted(latest_starts[known], side="right") - 1
+
+        def range_ends(shared: np.ndarray) -> np.ndarray:
+            totals = (shared * regained).cumsum(axis=0) - lost
+            lowest = np.minimum.accumulate(np.where(shared, totals, np.inf))
+            return shared & (starts >= 0)[:, None] & (totals >= lowest[starts] - (gain + 1e-3))
+
+        # No source alone gives a range that all of them together do not.
+        rows, ends = rows[known], range_ends(np.ones((len(known), 1), bool))[:, 0]
+        possible = self.held[rows[ends], :n_sources].any(axis=0).nonzero()[0]
+        step = max(1, _CELLS_AT_ONCE // len(known))
+        for first in range(0, len(possible), step):
+            some = possible[first : first + step]
+            yield from some[range_ends(self.held[rows[:, None], some]).any(axis=0)].tolist()
+
+
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
     if first.tobytes() == second.tobytes():
         return 1.0

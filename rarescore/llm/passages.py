@@ -2,16 +2,20 @@
 
 1. Every text gives its compact windows under several hash functions. Each window is joined to the
    first that has the same min-hash, so a passage held by a million documents gives a million
-   collisions and no pairs among them.
+   collisions.
 2. Within a document, the colliding windows' intervals are joined across the hash functions. Where
    enough of them overlap lies a candidate region.
 3. The words of each region and of its sources are fetched, and their shingles compared.
 4. The first holder of a min-hash may share only a part of a passage. Passages that collide under
    every hash function, yet are in none of their sources, are therefore matched with one another by
    their content. So no exact repeat is ever missed.
+5. The first holder may also be a farther variant. A region that still has words is therefore
+   compared with its *peers*: all distinct earlier regions behind the same first holders, in blocks.
+   So any two passages that collide often enough are compared, whoever held their min-hashes first.
 """
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 from rarescore.errors import SettingsError
 from rarescore.llm.batches import arrow_struct, as_objects, sliced_batches
 from rarescore.llm.compact_windows import (
+    ShingleIndex,
     compact_windows,
     find_in,
     merged,
@@ -37,14 +42,19 @@ from rarescore.llm.compact_windows import (
     word_hashes,
 )
 from rarescore.llm.documents import WORD
-from rarescore.session import scratch_folder, setting, stage
+from rarescore.session import checkpoint, scratch_folder, setting, shuffle_partitions, stage
 
 REPEAT = "struct<start: int, stop: int, source_id: bigint, similarity: double>"
 
+FOUND = f"doc_id bigint, text_hash bigint, repeat {REPEAT}"
+
 # Regions are widened to multiples of this many words, so that the many requests for a popular
 # passage come down to a few distinct ones.
 GRID_WORDS = 16
 
+# A group of peers is dealt into blocks of about this many words, and every two blocks meet.
+BLOCK_WORDS = 2**15
+
 # A window travels as one integer: its first start, its number of further starts, its hash function.
 WINDOW = np.dtype([("seed", "<u2"), ("further", "<u2"), ("first", "<i4")])
 
@@ -109,7 +119,11 @@ def remove_repeated_passages(
         regions = stage(_candidate_regions(collisions, settings), f"{folder}/regions")
         verdicts = stage(_verify(_fetch_words(regions, texts), settings), f"{folder}/verdicts")
         verified = verdicts.select("doc_id", "text_hash", F.explode("repeats").alias("repeat"))
-        repeats = stage(verified.unionByName(_match_unsettled(verdicts, settings.min_words)))
+        exact = _match_unsettled(verdicts, settings.min_words)
+        known = stage(verified.unionByName(exact), f"{folder}/known")
+        peers = stage(_peers(verdicts), f"{folder}/peers")
+        further = _match_peers(verdicts, peers, settings)
+        repeats = stage(known.unionByName(_additions(further, known)))
     return _cut_repeats(docs, repeats)
 
 
@@ -150,7 +164,8 @@ def _collisions(windows: DataFrame) -> DataFrame:
 def _candidate_regions(collisions: DataFrame, settings: PassageSettings) -> DataFrame:
     """Sweep each document's colliding windows, and list the ranges of words needed per region.
 
-    The region's own range says which runs of starts collide under every hash function.
+    The region's own range says which runs of starts collide under every hash function, and in
+    which groups its peers are.
     """
 
     def widened(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
@@ -166,17 +181,22 @@ def _candidate_regions(collisions: DataFrame, settings: PassageSettings) -> Data
         if not (likely := runs(votes >= settings.min_collisions)):
             return
         wanted = widened(*_starts(theirs))
-        offers = list(zip(lasts.tolist(), source_ids.tolist(), wanted, strict=True))
+        columns = firsts.tolist(), lasts.tolist(), source_ids.tolist(), wanted
+        offers = list(zip(*columns, strict=True))
         for start, stop in merged(widened(*(np.array(likely) - [0, 1]).T)):
             unanimous = runs(votes[start:stop] >= settings.n_hashes)
-            yield doc_id, start, doc_id, start, stop, unanimous
             nearby = firsts.searchsorted(np.array([start, stop + 1]) - settings.min_words)
-            sources = defaultdict(set)
-            for last, source_id, words in offers[slice(*nearby)]:
-                if source_id != doc_id and last >= start:
-                    sources[source_id].add(words)
+            sources, covered = defaultdict(set), defaultdict(list)
+            for first, last, source_id, words in offers[slice(*nearby)]:
+                if last >= start:
+                    covered[source_id].append(slice(max(first - start, 0), last + 1 - start))
+                    if source_id != doc_id:
+                        sources[source_id].add(words)
+            groups = list(_groups(covered, stop - start, settings.min_collisions))
+            yield doc_id, start, doc_id, start, stop, unanimous, groups
             for source_id, ranges in sources.items():
-                yield from ((doc_id, start, source_id, *words, None) for words in merged(ranges))
+                for words in merged(ranges):
+                    yield doc_id, start, source_id, *words, None, None
 
     triples = F.sort_array(F.collect_set(F.array("window", "source.doc_id", "source.window")))
     by_document = collisions.groupBy("doc_id").agg(F.flatten(triples).alias("all"))
@@ -184,10 +204,24 @@ def _candidate_regions(collisions: DataFrame, settings: PassageSettings) -> Data
         by_document.where(F.size("all") >= 3 * settings.min_collisions),
         requests,
         """doc_id bigint, region int, holder bigint, start int, stop int,
-           unanimous array<array<int>>""",
+           unanimous array<array<int>>, groups array<bigint>""",
     )
 
 
+def _groups(covered: dict[int, list[slice]], n_starts: int, min_collisions: int) -> Iterator[int]:
+    """Name a region's groups of peers, given the starts at which each first holder collides.
+
+    Two passages with enough min-hashes in common both name the latest first holder of those. The
+    earliest holders, such as that of a stock phrase, are not needed to bring them together.
+    """
+    votes = np.zeros(n_starts, np.int32)
+    for holder, windows in sorted(covered.items()):
+        for starts in windows:
+            votes[starts] += 1
+        if any(votes[starts].max() >= min_collisions for starts in windows):
+            yield holder
+
+
 def _starts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the first and last start of packed windows."""
     fields = windows.view(WINDOW)
@@ -209,16 +243,21 @@ def _fetch_words(requests: DataFrame, texts: DataFrame) -> DataFrame:
         cut,
         "holder bigint, start int, stop int, text_hash bigint, words binary",
     )
-    excerpt = F.struct("holder", "text_hash", "words", "unanimous")
+    excerpt = F.struct("holder", "text_hash", "words", "unanimous", "groups")
     answered = requests.join(excerpts, ["holder", "start", "stop"])
     return answered.groupBy("doc_id", "region").agg(F.collect_set(excerpt))
 
 
 def _verify(regions: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give each region's ``repeats``, and the starts and digests of its unsettled passages."""
+    """Give each region's ``repeats``, and the starts and digests of its unsettled passages.
+
+    Its words are kept for its peers, and it ``is_open`` if the repeats leave any of them.
+    """
     schema = f"""doc_id bigint, text_hash bigint, repeats array<{REPEAT}>,
-                 starts array<int>, digests array<bigint>"""
-    return _flat_map(regions, partial(_verify_region, settings), schema)
+                 starts array<int>, digests array<bigint>, region int, groups array<bigint>,
+                 words binary, n_words int, is_open boolean"""
+    verdicts = _flat_map(regions, partial(_verify_region, settings), schema)
+    return verdicts.withColumn("content", F.xxhash64("words"))
 
 
 def _verify_region(
@@ -240,7 +279,10 @@ def _verify_region(
                     found.append((first, after + length - 1, 1.0))
             repeats += [(region + a, region + b + tail, source["holder"], s) for a, b, s in found]
         starts = (region + unsettled.nonzero()[0]).astype(np.int32)
-        yield doc_id, own["text_hash"], repeats, starts, own["digests"][unsettled]
+        n_words = len(own["shingles"]) + tail
+        is_open = merged(repeat[:2] for repeat in repeats) != [[region, region + n_words]]
+        as_peer = region, own["groups"], own["words"], n_words, is_open
+        yield doc_id, own["text_hash"], repeats, starts, own["digests"][unsettled], *as_peer
 
 
 def _with_hashes(excerpts: list[dict], settings: PassageSettings) -> Iterator[dict]:
@@ -270,6 +312,99 @@ def _match_unsettled(verdicts: DataFrame, min_words: int) -> DataFrame:
     return later.selectExpr("doc_id", "text_hash", f"{repeat} AS repeat")
 
 
+def _peers(verdicts: DataFrame) -> DataFrame:
+    """List the regions of each group, with the first of identical regions standing for them all.
+
+    The others are exact repeats of it, so they have no word left to lose.
+    """
+    members = verdicts.select("content", "doc_id", F.explode("groups").alias("group"))
+    firsts = members.groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), F.collect_set("group").alias("groups")
+    )
+    regions = verdicts.select("content", "doc_id", "text_hash", "region", "n_words", "is_open")
+    distinct = regions.join(firsts, ["content", "doc_id"])
+    return distinct.withColumn("group", F.explode("groups"))
+
+
+def _match_peers(verdicts: DataFrame, peers: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Compare each open region with all its earlier peers, a pair of blocks at a time."""
+    sizes = peers.groupBy("group").agg(
+        F.min("doc_id").alias("first_id"),
+        F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open_id"),
+        F.least(F.ceil(F.sum("n_words") / BLOCK_WORDS), F.count("*")).alias("n_blocks"),
+    )
+    key = ["doc_id", "text_hash", "region"]
+    # Spark splits a crowded group among tasks only if the other side is not an aggregate.
+    placed = peers.join(checkpoint(sizes.where("first_id < last_open_id")), "group").selectExpr(
+        *key,
+        "group",
+        "groups",
+        "n_blocks",
+        "pmod(content, n_blocks) AS block",
+        """explode(array_compact(array(if(is_open AND doc_id > first_id, true, NULL),
+                                       if(doc_id < last_open_id, false, NULL)))) AS asks""",
+    )
+    copies = placed.join(verdicts.select(*key, "words", "repeats"), key)
+    copies = copies.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))")).selectExpr(
+        "group",
+        "if(asks, block * n_blocks + other, other * n_blocks + block) AS blocks",
+        "struct(doc_id, text_hash, region, groups, asks, words, repeats) AS member",
+    )
+    # Blocks are small for the work they hold, so their partitions must not be merged by size.
+    dealt = copies.repartition(shuffle_partitions(peers.sparkSession), "group", "blocks")
+    pairs = dealt.groupBy("group", "blocks").agg(F.collect_list("member")).drop("blocks")
+    return _flat_map(pairs, partial(_verify_peers, settings), FOUND, rows_at_once=1)
+
+
+def _verify_peers(settings: PassageSettings, group: int, members: list[dict]) -> Iterator[tuple]:
+    """Give the repeats that take further words from the regions that ask."""
+    length, tail = settings.min_shingles, settings.shingle_words - 1
+    members = sorted(_with_hashes(members, settings), key=lambda member: member["doc_id"])
+    if not (sources := [member for member in members if not member["asks"]]):
+        return
+    ids = [source["doc_id"] for source in sources]
+    index = ShingleIndex([source["shingles"] for source in sources])
+    for own in (member for member in members if member["asks"] and member["doc_id"] > ids[0]):
+        region, shingles, found = own["region"], own["shingles"], []
+        left = np.arange(len(shingles) + tail)
+        for repeat in own["repeats"]:
+            left[repeat["start"] - region : repeat["stop"] - region] = -1
+        last_left = np.maximum.accumulate(left)[tail:]
+        latest_starts = np.minimum(last_left, np.arange(len(shingles)) + 1 - length)
+        n_earlier = bisect_left(ids, own["doc_id"])
+        # Peers in several groups are compared in the first of them.
+        earlier_groups = {other for other in own["groups"] if other < group}
+        for n in index.candidates(shingles, latest_starts, n_earlier, settings.min_similarity):
+            if earlier_groups.isdisjoint(sources[n]["groups"]):
+                pair = shingles, sources[n]["shingles"]
+                ranges = similar_ranges(*pair, length, settings.min_similarity)
+                found += [(region + a, region + b + tail, ids[n], s) for a, b, s in ranges]
+        for repeat in _adding_words(found, own["repeats"]):
+            yield own["doc_id"], own["text_hash"], repeat
+
+
+def _additions(further: DataFrame, known: DataFrame) -> DataFrame:
+    """Credit each further word to its earliest source, whichever block that was in."""
+
+    def choose(doc_id: int, text_hash: int, found: list, known: list | None) -> Iterator[tuple]:
+        for repeat in _adding_words([tuple(it.values()) for it in found], known or []):
+            yield doc_id, text_hash, repeat
+
+    key = ["doc_id", "text_hash"]
+    further = further.groupBy(key).agg(F.collect_set("repeat").alias("found"))
+    known = known.groupBy(key).agg(F.collect_set("repeat").alias("known"))
+    return _flat_map(further.join(known, key, "left"), choose, FOUND)
+
+
+def _adding_words(found: list[tuple], known: list[dict]) -> Iterator[tuple]:
+    """Keep the repeats with a word that is in no known one, nor in one of an earlier source."""
+    removed = merged((repeat["start"], repeat["stop"]) for repeat in known)
+    for repeat in sorted(found, key=lambda it: (it[2], it[0], -it[1], -it[3])):
+        if not any(start <= repeat[0] and repeat[1] <= stop for start, stop in removed):
+            removed = merged([*removed, list(repeat[:2])])
+            yield repeat
+
+
 def _cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Join what is known about each document to its text, and cut the text."""
     own = repeats.groupBy("doc_id").agg(F.expr("collect_set(struct(text_hash, repeat)) AS found"))
@@ -311,14 +446,17 @@ def _cut_text(text: str | None, found: list[dict]) -> tuple[str | None, int, lis
     return "".join(spaces_and_words), sum(stop - start for start, stop in removed), repeats
 
 
-def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def _flat_map(
+    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, rows_at_once: int = 128
+) -> DataFrame:
     """Turn each row, given as arguments, into any number of rows, through Arrow batches."""
     row_type = arrow_struct(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 128):
-                columns = (column.to_pylist() for column in batch.slice(first, 128).columns)
+            for first in range(0, len(batch), rows_at_once):
+                part = batch.slice(first, rows_at_once)
+                columns = (column.to_pylist() for column in part.columns)
                 results = [result for results in map(expand, *columns) for result in results]
                 yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 

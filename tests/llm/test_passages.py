@@ -3,7 +3,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rarescore.llm.compact_windows import compact_windows, word_hashes
+from rarescore.llm import passages
+from rarescore.llm.compact_windows import (
+    compact_windows,
+    rehash,
+    shingle_hashes,
+    similar_ranges,
+    word_hashes,
+)
 from rarescore.llm.passages import remove_repeated_passages
 from rarescore.llm.queries import repeated_passages
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words
@@ -14,6 +21,30 @@ def shingles(text):
     return {tuple(text[n : n + 5]) for n in range(len(text) - 4)}
 
 
+def edited(text, *places):
+    return [f"edit{n}" if n in places else word for n, word in enumerate(text)]
+
+
+def hashed(text):
+    return shingle_hashes(word_hashes([" ".join(text).encode()])[0], 5)
+
+
+def near_copies_by_brute_force(texts):
+    """Compare every two texts of which some passages of 50 words agree in three min-hashes."""
+    texts, removed = [hashed(text) for text in texts], set()
+    signatures = {}
+    for key, text in enumerate(texts):
+        if len(text) >= 46:
+            hashes = np.column_stack([rehash(text, seed) for seed in range(5)])
+            own = np.lib.stride_tricks.sliding_window_view(hashes, 46, axis=0).min(axis=2)
+            for source_id, theirs in signatures.items():
+                if (own[:, None] == theirs).sum(axis=2).max() >= 3:
+                    for start, stop, _ in similar_ranges(text, texts[source_id], 46, 0.8):
+                        removed.update((key, n) for n in range(start, stop + 4))
+            signatures[key] = own
+    return removed
+
+
 def assert_complete_and_sound(result, texts):
     """Every word of an exact repeat goes, and every listed repeat is mostly in its source."""
     texts = {key: text.encode().lower().split() for key, text in texts}
@@ -74,6 +105,37 @@ def test_no_exact_repeat_hides_behind_an_earlier_partial_one(spark, rng):
     assert tuples(result.where("n_removed_words > 0"), "doc_id") == [(n,) for n in range(2, 90, 3)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_no_near_copy_hides_behind_farther_variants_or_fragments(spark, rng, monkeypatch):
+    # The edits and fragments are made up for the test.
+    texts = []
+    for _ in range(25):
+        text = words(rng, 60)
+        texts += [edited(text, *[20, 40, 30, 10][:n]) for n in (0, 1, 1, 2, 3, 4, 4)]
+        text = words(rng, 60)
+        for part in (text[:45], text[8:53], text[15:], text, edited(text, 30)):
+            texts.append([f"{len(texts)}-{n}" for n in range(40)] + part + [f"{len(texts)}-end"])
+    rows = [(key, " ".join(text)) for key, text in enumerate(texts)]
+    result = remove_repeated_passages(documents(spark, rows))
+    found = sorted(result.collect())
+    removed = {(row.doc_id, n) for row in found for it in row.repeats for n in range(*it[:2])}
+    expected = near_copies_by_brute_force(texts)
+    assert len({key for key, _ in expected}) > 160
+    assert sorted({key for key, _ in expected - removed}) == []
+    assert_complete_and_sound(result, rows)
+    monkeypatch.setattr(passages, "BLOCK_WORDS", 100)
+    assert sorted(remove_repeated_passages(documents(spark, rows)).collect()) == found
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 12), min_size=1, max_size=30), min_size=2, max_size=6))
+def test_the_index_rules_out_no_source_with_a_similar_range(texts):
+    own, *sources = (np.array(text, np.uint64) for text in texts)
+    index = passages.ShingleIndex(sources)
+    kept = set(index.candidates(own, np.arange(len(own)) - 3, len(sources), 0.6))
+    assert kept >= {n for n, other in enumerate(sources) if any(similar_ranges(own, other, 4, 0.6))}
+
+
 def test_near_copies_popular_passages_and_odd_rows(spark, rng):
     passage, refrain, long_text = words(rng, 300), prose(rng, 80), prose(rng, 50_000)
     near, far = (
