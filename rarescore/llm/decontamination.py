@@ -24,7 +24,8 @@ from rarescore.session import scratch_folder, scratch_path, stage
 
 MATCH_FIELDS = "item_id bigint, cosine double, overlap double, has_answer boolean"
 
-# A longer item is judged in equal parts, so that quoting a stretch of it is enough.
+# A longer item is retrieved in equal parts, and judged by every run of words as long as a part,
+# wherever that starts. So quoting a stretch of it is enough.
 PART_WORDS = 100
 
 # The common subsequence must lie within this multiple of the item's length.
@@ -116,38 +117,53 @@ def split_words(texts: Sequence[str]) -> pa.ListArray:
 
 
 class Item:
-    """A benchmark item, or a part of a long one, as term numbers."""
+    """A benchmark item, or a part of a long one, as term numbers.
 
-    def __init__(self, item_id: int | None, terms: np.ndarray, answer: list[int]) -> None:
+    A part's ``context`` is the part with the item's words on both sides, over which it can slide.
+    """
+
+    def __init__(
+        self, item_id: int | None, terms: np.ndarray, answer: list[int], context: Sequence[int] = ()
+    ) -> None:
         self.item_id, self.terms, self.answer = item_id, terms, answer
+        context = context or terms.tolist()
+        self.n_places = len(context)
         self.places: dict[int, int] = {}
-        for place, term in enumerate(terms.tolist()):
+        for place, term in enumerate(context):
             self.places[term] = self.places.get(term, 0) | 1 << place
 
     def overlap(self, terms: list[int], at_least: float) -> float:
         """Give the greatest share of the item that one stretch of terms holds in order.
 
-        A share that cannot reach ``at_least`` is not worked out, and given as 0.
+        A part is tried at every shift within its context. A share that cannot reach ``at_least`` is
+        not worked out, and given as 0.
         """
         masks = [self.places.get(term, 0) for term in terms]
-        most, best, width = self._common_length(masks), 0, math.ceil(STRETCH * len(self.terms))
-        if most / len(self.terms) < at_least:
+        size, best, width = len(self.terms), 0, math.ceil(STRETCH * len(self.terms))
+        if self._common_length(masks, self.n_places) / size < at_least:
             return 0.0
-        for start, mask in enumerate(masks):
-            if mask and best < most:
-                best = max(best, self._common_length(masks[start : start + width]))
-        return best / len(self.terms)
+        shifts, full = range(self.n_places - size + 1), (1 << size) - 1
+        shifted = ([mask >> shift & full for mask in masks] for shift in shifts)
+        bounded = [(self._common_length(own, size), own) for own in shifted]
+        for most, own in sorted(bounded, reverse=True):
+            if most <= best or most / size < at_least:
+                break
+            for start, mask in enumerate(own):
+                if mask and best < most:
+                    best = max(best, self._common_length(own[start : start + width], size))
+        return best / size
 
     def is_answered_in(self, terms: list[int]) -> bool:
         """Tell whether the answer's words occur in a row."""
         return any(terms[n : n + len(self.answer)] == self.answer for n in range(len(terms)))
 
-    def _common_length(self, masks: list[int]) -> int:
+    @staticmethod
+    def _common_length(masks: list[int], size: int) -> int:
         """Measure the longest common subsequence with bit vectors (Crochemore et al., 2001)."""
-        row = full = (1 << len(self.terms)) - 1
+        row = full = (1 << size) - 1
         for mask in filter(None, masks):
             row = (row + (row & mask) | row & ~mask) & full
-        return len(self.terms) - row.bit_count()
+        return size - row.bit_count()
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: RetrievalSettings) -> DataFrame:
@@ -187,13 +203,21 @@ def _number_items(block: pa.Table, min_words: int) -> tuple[list[str], list[Item
     vocabulary = sorted({"", *chain(*texts, *answers)})
     numbers = {word: number for number, word in enumerate(vocabulary)}
     return vocabulary, [
-        Item(item_id, part, [numbers[word] for word in answer or words[-COMPLETION_WORDS:]])
+        Item(item_id, part, [numbers[word] for word in answer or words[-COMPLETION_WORDS:]], around)
         for item_id, words, answer in zip(block["item_id"].to_pylist(), texts, answers, strict=True)
         if len(words) >= min_words
-        for part in np.array_split([numbers[word] for word in words], -(-len(words) // PART_WORDS))
+        for part, around in _parts([numbers[word] for word in words])
     ]
 
 
+def _parts(terms: list[int]) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Cut an item into parts, each with a context of all equally long runs that overlap it."""
+    start = 0
+    for part in np.array_split(terms, -(-len(terms) // PART_WORDS)):
+        yield part, terms[max(start - len(part) + 1, 0) : start + 2 * len(part) - 1]
+        start += len(part)
+
+
 def _term_numbers(text: Column, vocabulary: list[str]) -> Column:
     known, kind = pa.array(vocabulary), np.min_scalar_type(len(vocabulary))
 

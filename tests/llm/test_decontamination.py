@@ -112,6 +112,19 @@ def test_answers_long_items_and_odd_rows(spark, rng):
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(documents(spark, clean))
 
 
+def test_a_quote_counts_alike_wherever_it_lies_in_a_long_item(spark, rng):
+    essay = words(rng, 200)
+    spans = [(31, 169), *((start, start + 70) for start in range(0, 131, 5))]
+    quotes = [" ".join(essay[start:stop]) for start, stop in spans]
+    # The rewording is made up for the test. The last quote is one word too short.
+    quotes += [reworded(rng, essay[50:150], 0.2), " ".join(essay[65:134])]
+    texts = [f"{prose(rng, 90, 'bb')} {quote} {prose(rng, 90, 'bb')}" for quote in quotes]
+    benchmark = spark.createDataFrame([(1, " ".join(essay), "Forty-two")], ITEM_SCHEMA)
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    overlaps = [[match.overlap for match in row.matches] for row in sorted(found.collect())]
+    assert overlaps == [[1.0], *[[0.7]] * 27, [0.8], []]
+
+
 def test_empty_tables(spark, rng):
     benchmark = spark.createDataFrame([(1, prose(rng, 20), None)], ITEM_SCHEMA)
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
