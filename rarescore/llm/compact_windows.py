@@ -17,8 +17,6 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 
-_CELLS_AT_ONCE = 2**14
-
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash all words of some texts, with A to Z in lower case, and give the texts' bounds."""
@@ -132,14 +130,19 @@ def similar_ranges(
 
 
 class ShingleIndex:
-    """Which of some sources hold each shingle, to rule most of them out in one step."""
+    """Which of some sources hold each shingle, and where, to rule most of them out in one step."""
 
     def __init__(self, sources: Sequence[np.ndarray]) -> None:
+        sources = [source[_once_each(source)] for source in sources]
         owners = np.arange(len(sources)).repeat([len(source) for source in sources])
         self.shingles, rows = np.unique(np.concatenate(sources), return_inverse=True)
-        self.held = np.zeros((len(self.shingles), len(sources)), bool)
-        self.held[rows, owners] = True
-        self.first_holders = self.held.argmax(axis=1)
+        self.first_holders = np.full(len(self.shingles), len(sources))
+        np.minimum.at(self.first_holders, rows, owners)
+        self.holder_bits = np.zeros((len(self.shingles), (len(sources) + 7) // 8), np.uint8)
+        np.add.at(self.holder_bits, (rows, owners // 8), (128 >> owners % 8).astype(np.uint8))
+        entries = owners * len(self.shingles) + rows
+        self.places = entries.argsort()
+        self.entries = entries[self.places]
 
     def candidates(
         self, own: np.ndarray, latest_starts: np.ndarray, n_sources: int, min_similarity: float
@@ -147,33 +150,85 @@ class ShingleIndex:
         """List all of the first ``n_sources`` in which ``similar_ranges`` may find a wanted range.
 
         A range is wanted if it starts no later than ``latest_starts`` says for its last shingle.
-        Its similarity is at most the share of its shingles that the source holds. Unshared shingles
-        that recur are left out of that share, so that it bounds the similarity of sets too.
+        Sources come in order, and the caller may lower ``latest_starts`` in place between them.
         """
         rows = np.minimum(self.shingles.searchsorted(own), len(self.shingles) - 1)
-        (known,) = ((self.shingles[rows] == own) & (self.first_holders[rows] < n_sources)).nonzero()
+        is_known = (self.shingles[rows] == own) & (self.first_holders[rows] < n_sources)
+        (known,) = is_known.nonzero()
         if len(known) < 2 or latest_starts[known].max() < known[0]:
             return
-        order = own.argsort()
-        recurring = (own[order[1:]] == own[order[:-1]]).nonzero()[0]
-        losses = np.full(len(own), min_similarity, float)
-        losses[order[recurring]] = losses[order[recurring + 1]] = 0
-        gain = 1 - min_similarity
-        lost, regained = losses.cumsum()[known, None], losses[known, None] + gain
-        starts = known.searchsorted(latest_starts[known], side="right") - 1
-
-        def range_ends(shared: np.ndarray) -> np.ndarray:
-            totals = (shared * regained).cumsum(axis=0) - lost
-            lowest = np.minimum.accumulate(np.where(shared, totals, np.inf))
-            return shared & (starts >= 0)[:, None] & (totals >= lowest[starts] - (gain + 1e-3))
-
-        # No source alone gives a range that all of them together do not.
-        rows, ends = rows[known], range_ends(np.ones((len(known), 1), bool))[:, 0]
-        possible = self.held[rows[ends], :n_sources].any(axis=0).nonzero()[0]
-        step = max(1, _CELLS_AT_ONCE // len(known))
-        for first in range(0, len(possible), step):
-            some = possible[first : first + step]
-            yield from some[range_ends(self.held[rows[:, None], some]).any(axis=0)].tolist()
+        # No source alone gives a range in which all of them together hold too few shingles.
+        is_counted = _once_each(own)
+        gains = np.where(is_known, 1 - min_similarity, -min_similarity * is_counted)
+        totals = gains.cumsum()
+        lowest = np.minimum.accumulate(np.where(is_known, totals - gains, np.inf))
+        ends = known[latest_starts[known] >= 0]
+        if not (totals[ends] >= lowest[latest_starts[ends]] - 1e-3).any():
+            return
+        shared = self._shared_runs(rows, known, n_sources)
+        ranges = self._likely_ranges(shared, rows, is_counted, latest_starts, min_similarity)
+        while (ranges := ranges[:, ranges[1] <= latest_starts[ranges[2] - 1]]).size:
+            source = int(ranges[0].min())
+            yield source
+            ranges = ranges[:, ranges[0] > source]
+
+    def _shared_runs(
+        self, rows: np.ndarray, known: np.ndarray, n_sources: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the source, start and stop of each run of a text's shingles that a source holds."""
+        held = np.zeros((len(rows) + 2, (n_sources + 7) // 8), np.uint8)
+        held[known + 1] = self.holder_bits[rows[known], : held.shape[1]]
+        changes = np.unpackbits(held[1:] ^ held[:-1], axis=1, count=n_sources).view(bool)
+        edges = np.flatnonzero(changes.T)
+        sources, starts = np.divmod(edges[::2], len(changes))
+        return sources, starts, starts + edges[1::2] - edges[::2]
+
+    def _likely_ranges(
+        self,
+        shared: tuple[np.ndarray, np.ndarray, np.ndarray],
+        rows: np.ndarray,
+        is_counted: np.ndarray,
+        latest_starts: np.ndarray,
+        min_similarity: float,
+    ) -> np.ndarray:
+        """Split all sources' runs as ``similar_ranges`` does, until a range may be similar enough.
+
+        The union of two ranges has at least the text's distinct unshared shingles, and the source's
+        distinct ones between the range's ends. The three rows are the source, start and stop.
+        """
+        sources, starts, stops = shared
+        counted = np.append(0, is_counted.cumsum())
+        held = np.append(0, (stops - starts).cumsum())
+        missed = np.append(0, (counted[starts[1:]] - counted[stops[:-1]]).cumsum())
+        gaps = np.append(starts[1:] - stops[:-1], 0) * len(starts)
+        by_width = np.sort(gaps + np.arange(len(gaps)))
+        firsts = np.diff(sources, prepend=-1).nonzero()[0]
+        spans, found = np.column_stack([firsts, np.append(firsts[1:], len(starts)) - 1]), []
+        while len(spans := spans[starts[spans[:, 0]] <= latest_starts[stops[spans[:, 1]] - 1]]):
+            first, last = spans.T
+            n_shared = held[last + 1] - held[first]
+            most_theirs = n_shared / min_similarity - (missed[last] - missed[first]) + 1e-3
+            is_likely = n_shared <= most_theirs
+            ranges = np.array([sources[first], starts[first], stops[last]])[:, is_likely]
+            ends = ranges[0] * len(self.shingles) + rows[ranges[1:] - [[0], [1]]]
+            head, tail = self.places[self.entries.searchsorted(ends)]
+            fits = np.abs(tail - head) + 1 <= most_theirs[is_likely]
+            found.append(ranges[:, fits])
+            is_likely[is_likely.nonzero()] = fits
+            spans = spans[~is_likely & (first < last)]
+            widest = np.maximum.reduceat(gaps, spans.ravel())[::2]
+            ties = by_width.searchsorted(spans + widest[:, None])
+            cuts = by_width[(ties[:, 0] + ties[:, 1]) // 2] - widest
+            spans = np.column_stack([spans[:, 0], cuts, cuts + 1, spans[:, 1]]).reshape(-1, 2)
+        return np.hstack([np.zeros((3, 0), np.int64), *found])
+
+
+def _once_each(values: np.ndarray) -> np.ndarray:
+    """Flag one place of each distinct value, the one that ``find_in`` gives."""
+    order = values.argsort()
+    flags = np.ones(len(values), bool)
+    flags[order[1:]] = values[order[1:]] != values[order[:-1]]
+    return flags
 
 
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:

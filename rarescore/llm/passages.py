@@ -53,7 +53,7 @@ FOUND = f"doc_id bigint, text_hash bigint, repeat {REPEAT}"
 GRID_WORDS = 16
 
 # A group of peers is dealt into blocks of about this many words, and every two blocks meet.
-BLOCK_WORDS = 2**15
+BLOCK_WORDS = 2**17
 
 # A window travels as one integer: its first start, its number of further starts, its hash function.
 WINDOW = np.dtype([("seed", "<u2"), ("further", "<u2"), ("first", "<i4")])
@@ -369,20 +369,32 @@ def _verify_peers(settings: PassageSettings, group: int, members: list[dict]) ->
         left = np.arange(len(shingles) + tail)
         for repeat in own["repeats"]:
             left[repeat["start"] - region : repeat["stop"] - region] = -1
-        last_left = np.maximum.accumulate(left)[tail:]
-        latest_starts = np.minimum(last_left, np.arange(len(shingles)) + 1 - length)
+        latest_starts = _latest_starts(left, settings)
         n_earlier = bisect_left(ids, own["doc_id"])
         # Peers in several groups are compared in the first of them.
         earlier_groups = {other for other in own["groups"] if other < group}
         for n in index.candidates(shingles, latest_starts, n_earlier, settings.min_similarity):
             if earlier_groups.isdisjoint(sources[n]["groups"]):
                 pair = shingles, sources[n]["shingles"]
-                ranges = similar_ranges(*pair, length, settings.min_similarity)
-                found += [(region + a, region + b + tail, ids[n], s) for a, b, s in ranges]
+                for a, b, similarity in similar_ranges(*pair, length, settings.min_similarity):
+                    found.append((region + a, region + b + tail, ids[n], similarity))
+                    left[a : b + tail] = -1
+                # Later documents matter only for the words that this one leaves.
+                if ids[n + 1 : n + 2] != [ids[n]]:
+                    latest_starts[:] = _latest_starts(left, settings)
         for repeat in _adding_words(found, own["repeats"]):
             yield own["doc_id"], own["text_hash"], repeat
 
 
+def _latest_starts(left: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Give for each shingle the last start of a passage that ends there and has a word left.
+
+    ``left`` holds each word's place, or -1 if the word is removed.
+    """
+    last_left = np.maximum.accumulate(left)[settings.shingle_words - 1 :]
+    return np.minimum(last_left, np.arange(len(last_left)) + 1 - settings.min_shingles)
+
+
 def _additions(further: DataFrame, known: DataFrame) -> DataFrame:
     """Credit each further word to its earliest source, whichever block that was in."""
 

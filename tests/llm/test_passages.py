@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -136,6 +138,30 @@ def test_the_index_rules_out_no_source_with_a_similar_range(texts):
     assert kept >= {n for n, other in enumerate(sources) if any(similar_ranges(own, other, 4, 0.6))}
 
 
+def test_a_crowd_of_near_copies_is_verified_only_where_words_are_gained(rng, monkeypatch):
+    # The edits are made up for the test.
+    text, places = words(rng, 300), np.random.default_rng(1).integers(0, 300, (120, 7))
+    texts = [edited(text, *own) for own in places.tolist()]
+    hashes, expected = [hashed(text) for text in texts], []
+    for key, own in enumerate(hashes):
+        found = [
+            (start, stop + 4, source_id, similarity)
+            for source_id in range(key)
+            for start, stop, similarity in similar_ranges(own, hashes[source_id], 46, 0.8)
+        ]
+        expected += [(key, 0, repeat) for repeat in passages._adding_words(found, [])]
+    common = {"text_hash": 0, "region": 0, "groups": [0], "repeats": []}
+    members = [
+        common | {"doc_id": key, "asks": asks, "words": " ".join(text).encode()}
+        for key, text in enumerate(texts)
+        for asks in (True, False)
+    ]
+    verify = Mock(wraps=similar_ranges)
+    monkeypatch.setattr(passages, "similar_ranges", verify)
+    assert list(passages._verify_peers(passages.STANDARD_SETTINGS, 0, members)) == expected
+    assert verify.call_count <= len(expected) < 10 * len(texts)
+
+
 def test_near_copies_popular_passages_and_odd_rows(spark, rng):
     passage, refrain, long_text = words(rng, 300), prose(rng, 80), prose(rng, 50_000)
     near, far = (
