@@ -1,5 +1,6 @@
 """Ways to check results: by DuckDB, and by plain pandas and NumPy on whole tables."""
 
+import time
 from pathlib import Path
 
 import duckdb
@@ -98,3 +99,16 @@ def snapshot(folder):
     """Record every file under a folder, to show that none was touched."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {path: (path.stat().st_mtime_ns, path.stat().st_size) for path in files}
+
+
+class Overlap:
+    """Stands in for a slow action, and notes how many calls were under way together."""
+
+    def __init__(self):
+        self.running, self.counts = [], []
+
+    def __call__(self, *arguments):
+        self.running.append(arguments)
+        self.counts.append(len(self.running))
+        time.sleep(0.5)
+        self.running.pop()
