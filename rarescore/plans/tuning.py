@@ -75,7 +75,10 @@ def compare_jobs(
     outcomes: DataFrame,
     output: str,
 ) -> DataFrame:
-    """Run named jobs, each a training path, scoring path and settings, and report their AUCs."""
+    """Run named jobs, each a training path, scoring path and settings, and report their AUCs.
+
+    The jobs take turns, as each one sizes its caches for the whole cluster.
+    """
     files.require_new(spark, output)
 
     def run(name: str) -> DataFrame:
@@ -83,7 +86,7 @@ def compare_jobs(
         score_by_mean(spark, training_path, scoring_path, f"{output}/{name}", settings)
         return read_scores(spark, f"{output}/{name}/scores").withColumn("job", F.lit(name))
 
-    scores = reduce(DataFrame.union, concurrently(spark, (partial(run, name) for name in jobs)))
+    scores = reduce(DataFrame.union, map(run, jobs))
     return roc_auc(with_outcomes(scores, outcomes), ["job", "eval_set"])
 
 
