@@ -115,9 +115,11 @@ def _score_grid(preparation: Preparation, points: Sequence[dict]) -> DataFrame:
         return scored.select("id", F.inline(F.array(*means)))
 
     groups = _grouped(candidates, attrgetter("features"))
-    fitted = preparation.fit_each([group[0] for group in groups])
+    variants = [group[0] for group in groups]
+    fitted = preparation.fit_each(variants)
     runs = (partial(score, *pair) for pair in zip(fitted, groups, strict=True))
-    return reduce(DataFrame.union, concurrently(spark, runs))
+    scores = concurrently(spark, runs, preparation.variants_at_once(variants))
+    return reduce(DataFrame.union, scores)
 
 
 def _grouped(
