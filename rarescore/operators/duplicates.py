@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import has_label, has_null
+from rarescore.functions.squeezing import squeeze, unsqueeze
 from rarescore.layout import check_negative_label
 from rarescore.operators.joins import lookup_join
-from rarescore.packing import FEATURE_TUPLE, other_columns
+from rarescore.packing import FEATURE_TUPLE, as_features, feature_types, other_columns
 from rarescore.session import stage
 
 GROUP_KEY = ("_key_high", "_key_low")
@@ -36,14 +37,17 @@ def merge_votes(votes: DataFrame, negative_label: int = 0, **extra: Column) -> D
 
     Merging in any number of steps gives the same table. ``extra`` adds aggregates by name.
     """
-    merged = votes.groupBy(*FEATURE_TUPLE).agg(
+    types = feature_types(votes)
+    keyed = votes.withColumn("_squeezed", squeeze("features", len(types)))
+    merged = keyed.groupBy("_squeezed", "_exact").agg(
         F.min("id").alias("id"),
         F.sum("_n_rows").alias("_n_rows"),
         F.sum("_n_pos").alias("_n_pos"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     target = majority_label(F.col("_n_pos"), F.col("_n_rows"), negative_label).alias("target")
-    return merged.select("id", *FEATURE_TUPLE, target, "_n_rows", "_n_pos", *extra)
+    features = as_features(unsqueeze("_squeezed", len(types)), types)
+    return merged.select("id", features, "_exact", target, "_n_rows", "_n_pos", *extra)
 
 
 def deduplicate(rows: DataFrame, negative_label: int = 0, *, counts: bool = False) -> DataFrame:

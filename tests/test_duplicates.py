@@ -1,11 +1,11 @@
-from math import nan
+from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
 
 from rarescore.operators import duplicates
 from rarescore.operators.duplicates import deduplicate, map_to_survivors
-from rarescore.packing import unpack
+from rarescore.packing import pack, unpack
 from rarescore.plans.merges import current_groups, merge_labelled_rows, store_votes
 from rarescore.sources.batch_store import BatchStore
 from tests.support import packed, snapshot, tuples
@@ -36,6 +36,27 @@ def test_features_are_compared_by_value(spark):
     assert survivors == [0, 0, 2, 2, 4, 4, 6, 7, 8, 9]
 
 
+def test_merged_groups_keep_their_odd_values(spark):
+    features = [
+        *((-0.0, 1), (0.0, 1), (-nan, 1), (nan, 1), (None, 1), (None, 1), (0.0, 0)),
+        *((1.0, 0), (0.0, None), (-inf, 2**53), (-inf, 2**53 + 1), (5e-324, 1)),
+    ]
+    rows = [(n, *row, 0) for n, row in enumerate(features)]
+    merged = deduplicate(packed(spark, rows, "id long, a double, b long, target int"))
+    assert repr(tuples(unpack(merged))) == repr([(0, 0.0, 1, 0), rows[2], rows[4], *rows[6:]])
+
+
+def test_zeros_take_next_to_no_room_while_rows_are_grouped(spark):
+    zeros = (f"0D AS zero{n}" for n in range(200))
+    rows = spark.range(1000).selectExpr("id", "double(id) AS a", *zeros, "0 AS target")
+    groups = deduplicate(pack(rows)).select("id")
+    assert len(groups.collect()) == 1000
+    node = groups._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    assert 0 < node.longMetric("dataSize").value() < 200 * 1000
+
+
 def test_a_hash_collision_is_noticed_and_worked_around(spark, monkeypatch):
     real_key = duplicates._hash_key
     constant_key = [(F.size("features") * 0).alias(half) for half in duplicates.GROUP_KEY]
