@@ -13,6 +13,7 @@ from rarescore.operators.joins import lookup_join
 from rarescore.operators.sampling import rebalance_rounds
 from rarescore.operators.trees import draw_samples
 from rarescore.operators.validation import screen, usable_rows
+from rarescore.operators.vectors import aggregate_entries
 from rarescore.packing import pack
 from rarescore.queries import codebook, inputs, scores
 from rarescore.session import checkpoint, concurrently, scratch_folder, scratch_path, shared_folder
@@ -35,6 +36,13 @@ def test_copies_are_merged_before_the_only_shuffle(plan, training):
     assert text.index("partial_min") < text.index("hashpartitioning")
 
 
+def test_entries_are_grouped_by_place_and_named_afterwards(spark, plan):
+    rows = pack(spark.range(3).selectExpr("id AS a", "2 * id AS b"))
+    means = aggregate_entries(rows, F.avg("feature_value"))
+    assert plan(means).count("Keys [1]: [pos#") == 2
+    assert sorted(means.collect()) == [("a", 0, 1), ("b", 1, 2)]
+
+
 def test_sampling_needs_no_shuffle(plan, training):
     assert "Exchange" not in plan(rebalance_rounds(training.select("id", "target")))
 
