@@ -168,11 +168,15 @@ def weighted_tree_rules(
     if settings.n_trees != 1:
         raise SettingsError("rules can be listed for a single tree only")
     spark, names = packed.sparkSession, feature_names(packed)
-    vectors = checkpoint(to_vectors(packed.select("target", "features")))
-    counts = count_classes(vectors)
-    if not counts.n_pos + counts.n_neg:
+    counts = count_classes(packed)
+    if not (n_rows := counts.n_pos + counts.n_neg):
         return small_table(spark, [], NODE_SCHEMA)
     negative_weight = counts.require_both().fraction(multiplier)
+    vectors = to_vectors(packed.select("target", "features"))
+    # One split of sparse rows can hold millions, which MLlib would cache as one block, in full.
+    if n_rows > MAX_SAMPLE_ROWS_PER_TASK:
+        vectors = vectors.repartition(_task_count(n_rows))
+    vectors = checkpoint(vectors)
     weight = F.when(F.col("target") == 1, 1.0).otherwise(negative_weight)
     # The saved form of a tree is MLlib's only public view of its nodes' counts.
     path = scratch_path(spark)
