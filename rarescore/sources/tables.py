@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table that does not exist yet, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from rarescore.packing import pack
 from rarescore.queries import codebook, inputs, scores
 from rarescore.session import checkpoint, concurrently, scratch_folder, scratch_path, shared_folder
 from rarescore.sources import files
-from rarescore.sources.tables import read_table, spread
+from rarescore.sources.tables import read_table, spread, write_table
 
 
 @pytest.fixture
@@ -95,6 +95,15 @@ def test_sketches_of_a_wide_table_do_not_fall_back_to_sorting(training, monkeypa
     assert fallbacks == [0, 0]
 
 
+def test_z_scored_activations_are_stored_exactly_and_compactly(spark, tmp_path):
+    z_scores = "transform(sequence(1, 300), n -> (greatest(sin(id * sqrt(n)), 0) - cos(n)) / 0.7)"
+    rows = spark.range(2000, numPartitions=1).selectExpr("id", f"{z_scores} AS features")
+    assert sorted(write_table(rows, str(tmp_path), "encoded").collect()) == rows.collect()
+    rows.write.parquet(f"{tmp_path}/plain", compression="snappy")
+    size = files.size_in_bytes(spark, f"{tmp_path}/encoded.parquet")
+    assert size < 0.85 * files.size_in_bytes(spark, f"{tmp_path}/plain")
+
+
 def test_a_scratch_folder_goes_but_its_parent_stays(spark, tmp_path):
     (tmp_path / "kept.txt").write_text("kept")
     with scratch_folder(spark, str(tmp_path)) as folder:
