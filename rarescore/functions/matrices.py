@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from rarescore.functions.squeezing import unsqueeze_matrix
+
 # Rows handled at a time: few enough that a few hundred columns stay in a processor's cache.
 BLOCK_ROWS = 512
 
@@ -16,8 +18,12 @@ def feature_blocks(
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK_ROWS):
             block = batch.slice(start, BLOCK_ROWS)
-            values = block.column("features").flatten().to_numpy(zero_copy_only=False)
-            yield block, values.reshape(block.num_rows, -1)
+            features = block.column("features")
+            if features.type in (pa.binary(), pa.large_binary()):
+                yield block, unsqueeze_matrix(features)
+            else:
+                values = features.flatten().to_numpy(zero_copy_only=False)
+                yield block, values.reshape(block.num_rows, -1)
 
 
 def arrow_arrays(matrix: np.ndarray) -> pa.ListArray:
@@ -33,10 +39,11 @@ def arrow_vectors(matrix: np.ndarray, sparse: bool | None = None) -> pa.StructAr
     Unless told, a block that is more than half zeros becomes sparse vectors.
     """
     n_rows, width = matrix.shape
+    is_filled = matrix != 0
     if sparse is None:
-        sparse = 2 * np.count_nonzero(matrix) < matrix.size
+        sparse = 2 * np.count_nonzero(is_filled) < matrix.size
     if sparse:
-        rows, columns = np.nonzero(matrix)
+        rows, columns = np.divmod(np.flatnonzero(is_filled), max(width, 1))
         offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
         size = pa.array(np.full(n_rows, width, np.int32))
         indices = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))

@@ -1,12 +1,11 @@
-"""A short, lossless form of a feature array, for use as a grouping key.
+"""A short, lossless form of a feature array, in which rows are grouped, shuffled and stored.
 
 Spark sizes tasks by compressed bytes, in which zeros take next to no room, but holds a key at full
-length. A squeezed array is one bit per feature and then just the values other than 0, so a task's
-keys stay in proportion to what it reads.
+length, and writes and reads an array value by value. A squeezed array is one byte string: its
+width, one bit per feature and then just the values other than 0. A task's memory and work thus stay
+in proportion to what it reads.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 _NAN_BITS = np.uint64(0x7FF8_0000_0000_0000)
 _NULL_BITS = np.uint64(0x7FF8_0000_0000_0001)
 
+_WIDTH_BYTES = 4
+
 
 def squeeze(arrays: Column | str, width: int) -> Column:
     """Turn arrays of ``width`` doubles into bytes that are equal exactly if the values are.
@@ -28,29 +29,69 @@ def squeeze(arrays: Column | str, width: int) -> Column:
         cells = batch.flatten()
         matrix = cells.to_numpy(zero_copy_only=False).reshape(len(batch), width)
         is_filled = matrix != 0
-        values = matrix[is_filled]
+        places = np.flatnonzero(is_filled)
+        values = matrix.take(places)
         bits = np.where(np.isnan(values), _NAN_BITS, values.view(np.uint64))
         if cells.null_count:
-            bits[cells.is_null().to_numpy(zero_copy_only=False)[is_filled.ravel()]] = _NULL_BITS
-        data, bounds = bits.tobytes(), [0, *(8 * is_filled.sum(axis=1).cumsum()).tolist()]
-        rows = zip(np.packbits(is_filled, axis=1), pairwise(bounds), strict=True)
-        return pa.array([flags.tobytes() + data[a:b] for flags, (a, b) in rows], pa.binary())
+            bits[cells.is_null().to_numpy(zero_copy_only=False)[places]] = _NULL_BITS
+        return _join_rows(is_filled, bits)
 
     return squeezed(arrays)
 
 
 def unsqueeze(keys: Column | str, width: int) -> Column:
     """Give back the arrays that ``squeeze`` was given."""
-    n_bytes = (width + 7) // 8
 
     @F.arrow_udf("array<double>")
     def unsqueezed(batch: pa.Array) -> pa.Array:
-        rows = batch.to_numpy(zero_copy_only=False)
-        flags = np.frombuffer(b"".join(row[:n_bytes] for row in rows), np.uint8)
-        is_filled = np.unpackbits(flags.reshape(len(rows), n_bytes), axis=1, count=width).view(bool)
-        bits = np.zeros(len(rows) * width, np.uint64)
-        bits[is_filled.ravel()] = np.frombuffer(b"".join(row[n_bytes:] for row in rows), np.uint64)
-        cells = pa.array(bits.view(np.float64), mask=bits == _NULL_BITS)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, cells)
+        values = unsqueeze_matrix(batch).ravel()
+        is_null = values.view(np.uint64) == _NULL_BITS
+        cells = pa.array(values, mask=is_null if is_null.any() else None)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, cells)
 
     return unsqueezed(keys)
+
+
+def unsqueeze_matrix(rows: pa.BinaryArray | pa.LargeBinaryArray) -> np.ndarray:
+    """Turn squeezed arrays into the rows of a matrix. Nulls become NaN."""
+    if not len(rows):
+        return np.zeros((0, 0))
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
+    words = np.frombuffer(data, np.uint64, (bounds[-1] - bounds[0]) // 8, bounds[0])
+    width = int(words[:1].view(np.uint32)[0])
+    is_header = _header_mask((bounds - bounds[0]) // 8, width)
+    flags = words[is_header].view(np.uint8).reshape(len(rows), -1)[:, _WIDTH_BYTES:]
+    is_filled = np.unpackbits(flags, axis=1, count=width).view(bool)
+    bits = np.zeros(len(rows) * width, np.uint64)
+    bits[np.flatnonzero(is_filled)] = words[~is_header]
+    return bits.view(np.float64).reshape(len(rows), width)
+
+
+def _join_rows(is_filled: np.ndarray, bits: np.ndarray) -> pa.BinaryArray:
+    """Put each row's header before its values."""
+    n_rows, width = is_filled.shape
+    flags = np.packbits(is_filled, axis=1)
+    headers = np.zeros((n_rows, _header_words(width)), np.uint64)
+    headers.view(np.uint32)[:, 0] = width
+    headers.view(np.uint8)[:, _WIDTH_BYTES : _WIDTH_BYTES + flags.shape[1]] = flags
+    lengths = headers.shape[1] + np.bitwise_count(flags).sum(axis=1, dtype=np.int64)
+    bounds = np.append(0, lengths.cumsum())
+    is_header = _header_mask(bounds, width)
+    words = np.empty(bounds[-1], np.uint64)
+    words[is_header], words[~is_header] = headers.ravel(), bits
+    offsets = pa.array(8 * bounds, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), n_rows, [None, offsets, pa.py_buffer(words)])
+
+
+def _header_words(width: int) -> int:
+    """Count the 8-byte words that hold a row's width and its bit per feature."""
+    return (8 * _WIDTH_BYTES + width + 63) // 64
+
+
+def _header_mask(bounds: np.ndarray, width: int) -> np.ndarray:
+    """Mark the headers among the words of rows that start and end at ``bounds``."""
+    is_header = np.zeros(bounds[-1], bool)
+    is_header[bounds[:-1, None] + np.arange(_header_words(width))] = True
+    return is_header

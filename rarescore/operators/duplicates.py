@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import has_label, has_null
-from rarescore.functions.squeezing import squeeze, unsqueeze
 from rarescore.layout import check_negative_label
 from rarescore.operators.joins import lookup_join
-from rarescore.packing import FEATURE_TUPLE, as_features, feature_types, other_columns
+from rarescore.packing import FEATURE_TUPLE, is_squeezed, other_columns, squeezed, unsqueezed
 from rarescore.session import stage
 
 GROUP_KEY = ("_key_high", "_key_low")
@@ -35,19 +34,19 @@ def as_votes(rows: DataFrame, negative_label: int = 0) -> DataFrame:
 def merge_votes(votes: DataFrame, negative_label: int = 0, **extra: Column) -> DataFrame:
     """Merge groups with equal features under their lowest id, and vote on the summed counts.
 
-    Merging in any number of steps gives the same table. ``extra`` adds aggregates by name.
+    Merging in any number of steps gives the same table. ``extra`` adds aggregates by name. The
+    features come back in the form in which they were given.
     """
-    types = feature_types(votes)
-    keyed = votes.withColumn("_squeezed", squeeze("features", len(types)))
-    merged = keyed.groupBy("_squeezed", "_exact").agg(
+    keyed = squeezed(votes)
+    merged = keyed.groupBy(*FEATURE_TUPLE).agg(
         F.min("id").alias("id"),
         F.sum("_n_rows").alias("_n_rows"),
         F.sum("_n_pos").alias("_n_pos"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     target = majority_label(F.col("_n_pos"), F.col("_n_rows"), negative_label).alias("target")
-    features = as_features(unsqueeze("_squeezed", len(types)), types)
-    return merged.select("id", features, "_exact", target, "_n_rows", "_n_pos", *extra)
+    voted = merged.select("id", *FEATURE_TUPLE, target, "_n_rows", "_n_pos", *extra)
+    return voted if is_squeezed(votes) else unsqueezed(voted)
 
 
 def deduplicate(rows: DataFrame, negative_label: int = 0, *, counts: bool = False) -> DataFrame:

@@ -7,6 +7,9 @@ types travel in the column's metadata.
 
 Packing loses nothing. The rare integer or decimal that a double cannot hold is also spelled out in
 ``_exact``, as ``name:digits``, where comparisons and ``unpack`` find it.
+
+Between the passes of a job, ``features`` can be ``squeezed`` into bytes. The vote and all steps
+that work on NumPy blocks take either form; expressions over the array need it ``unsqueezed``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,10 +17,11 @@ from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BinaryType, NumericType
 
 from rarescore.errors import InputError
 from rarescore.functions.expressions import quoted
+from rarescore.functions.squeezing import squeeze, unsqueeze
 from rarescore.layout import feature_columns, is_feature
 
 # Two rows have equal features exactly if they are equal in these columns.
@@ -82,6 +86,37 @@ def with_features(
     return packed.select(*(column if name == "features" else name for name in packed.columns))
 
 
+def is_squeezed(packed: DataFrame) -> bool:
+    """Tell whether a packed table holds its features as bytes rather than as an array."""
+    return isinstance(packed.schema["features"].dataType, BinaryType)
+
+
+def squeezed(packed: DataFrame) -> DataFrame:
+    """Hold a packed table's features as bytes, which are far cheaper to store, move and compare."""
+    if is_squeezed(packed):
+        return packed
+    types = feature_types(packed)
+    return with_features(packed, squeeze("features", len(types)), types)
+
+
+def unsqueezed(packed: DataFrame) -> DataFrame:
+    """Hold a packed table's features as an array."""
+    if not is_squeezed(packed):
+        return packed
+    types = feature_types(packed)
+    return with_features(packed, unsqueeze("features", len(types)), types)
+
+
+def remember_values(packed: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add the named features to ``_exact``, so that altering them cannot make two rows equal."""
+    # Adding 0 turns -0.0 into 0.
+    entries = (
+        F.concat(F.lit(f"{quote_plus(name)}:"), (feature_value(packed, name) + 0.0).cast("string"))
+        for name in names
+    )
+    return packed.withColumn("_exact", F.concat_ws(",", F.expr("nullif(_exact, '')"), *entries))
+
+
 def feature_types(packed: DataFrame) -> dict[str, str]:
     """Map a packed table's features, in order, to the types that they have when unpacked."""
     metadata = packed.schema["features"].metadata
