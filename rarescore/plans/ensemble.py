@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarescore.operators.pruning import cut_forest
 from rarescore.operators.sampling import ClassCounts, draws_by_round
 from rarescore.operators.scores import score_summary
 from rarescore.operators.trees import (
@@ -73,6 +76,26 @@ def fit_variants(
     return [list(models) for models in zip(*by_round, strict=True)]
 
 
+def fit_nested_variants(
+    samples: Samples, variants: Sequence[TreeSettings], seed: int
+) -> list[list[TreeModel]]:
+    """Give what ``fit_variants`` does, growing forests that differ only in depth just once."""
+    spark = samples[0].sparkSession
+
+    def deepest(trees: TreeSettings) -> TreeSettings:
+        alike = (other for other in variants if replace(other, max_depth=trees.max_depth) == trees)
+        return max(alike, key=attrgetter("max_depth")) if trees.n_trees > 1 else trees
+
+    def models(trees: TreeSettings) -> list[TreeModel]:
+        if trees in grown:
+            return grown[trees]
+        return [cut_forest(spark, forest, trees.max_depth) for forest in grown[deepest(trees)]]
+
+    needed = list(dict.fromkeys(map(deepest, variants)))
+    grown = dict(zip(needed, fit_variants(samples, needed, seed), strict=True))
+    return concurrently(spark, (partial(models, trees) for trees in variants))
+
+
 def score_rounds(features: Features, models: Sequence[TreeModel]) -> DataFrame:
     """Give each scoring row's ``id`` and its ``scores``, computed once for all later uses."""
     return checkpoint(score_vectors(features.scoring_vectors(), models))

@@ -13,7 +13,7 @@ from rarescore.errors import SettingsError
 from rarescore.operators.evaluation import roc_auc, with_outcomes
 from rarescore.operators.scores import mean_score
 from rarescore.operators.trees import TreeModel
-from rarescore.plans.ensemble import fit_variants, round_samples, score_rounds
+from rarescore.plans.ensemble import fit_nested_variants, round_samples, score_rounds
 from rarescore.plans.features import Features, Preparation
 from rarescore.plans.mean_job import score_by_mean
 from rarescore.plans.settings import JobSettings
@@ -97,7 +97,7 @@ def _score_grid(preparation: Preparation, points: Sequence[dict]) -> DataFrame:
 
     def fit(features: Features, alike: list[JobSettings]) -> dict[JobSettings, list[TreeModel]]:
         samples = round_samples(features, preparation.counts, alike[0])
-        models = fit_variants(samples, [settings.trees for settings in alike], base.seed)
+        models = fit_nested_variants(samples, [settings.trees for settings in alike], base.seed)
         return dict(zip(alike, models, strict=True))
 
     def score(features: Features, group: list[JobSettings]) -> DataFrame:
