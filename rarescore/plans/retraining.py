@@ -8,7 +8,7 @@ from rarescore.operators.labels import known_labels
 from rarescore.operators.pooling import pool
 from rarescore.operators.sampling import count_classes
 from rarescore.operators.validation import screen
-from rarescore.packing import FEATURE_TUPLE
+from rarescore.packing import FEATURE_TUPLE, squeezed, unsqueezed
 from rarescore.plans.ensemble import summarize_rounds
 from rarescore.plans.features import Preparation
 from rarescore.plans.mean_job import fit_and_score
@@ -37,29 +37,34 @@ def retrain(
     spark = pooled.sparkSession
     files.require_new(spark, output)
     labels = known_labels(outcomes.where(F.col("eval_set") == eval_set)).drop("eval_set")
-    answered = pooled.where("NOT is_train").drop("target").join(labels, "id", "left")
-    relabelled = answered.withColumn("is_train", F.col("target").isNotNull())
-    enlarged = pooled.where("is_train").unionByName(relabelled)
-    screened = screen(enlarged, settings.layout.amount)
-    training = stage(deduplicate(screened.usable.where("is_train")))
+    screened = screen(pooled, settings.layout.amount, prepare=squeezed)
+    usable, rejected = (_relabel(rows, labels) for rows in (screened.usable, screened.rejected))
+    training = unsqueezed(stage(deduplicate(usable.where("is_train"))))
     count_classes(training).require_both()
 
     def rescore() -> DataFrame:
-        rows = pool(_with_distinct_ids(training), screened.usable.where("NOT is_train"))
-        return fit_and_score(Preparation(rows, settings.changed(deduplicate=False), staged=False))
+        rows = pool(_with_distinct_ids(training), unsqueezed(usable.where("NOT is_train")))
+        return fit_and_score(Preparation(rows, settings.changed(deduplicate=False)))
 
     scored, *_ = concurrently(
         spark,
         [
             rescore,
             lambda: write_table(as_extract(training), output, "training"),
-            lambda: write_quarantine(screened.rejected, output),
+            lambda: write_quarantine(rejected, output),
         ],
     )
     write_scores(summarize_rounds(scored), f"{output}/scores", single_file=single_file)
     return read_scores(spark, f"{output}/scores")
 
 
+def _relabel(pooled: DataFrame, labels: DataFrame) -> DataFrame:
+    """Make training rows of the scoring rows that have a label."""
+    answered = pooled.where("NOT is_train").drop("target").join(labels, "id", "left")
+    relabelled = answered.withColumn("is_train", F.col("target").isNotNull())
+    return pooled.where("is_train").unionByName(relabelled)
+
+
 def _with_distinct_ids(training: DataFrame) -> DataFrame:
     """Key rows by id and features: an id from both inputs now has two rows, to be drawn apart."""
     return training.withColumn("id", F.xxhash64("id", *FEATURE_TUPLE))

@@ -9,6 +9,7 @@ from rarescore.functions.matrices import feature_blocks
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.pooling import pool
 from rarescore.packing import pack, squeezed, unpack, unsqueezed
+from rarescore.plans import retraining
 from rarescore.plans.features import Preparation
 from rarescore.plans.settings import BAGGED_TREES, DEDUP_BAGGED_TREES
 from tests.support import packed, tuples
@@ -51,3 +52,19 @@ def test_rows_that_only_cleaning_makes_equal_stay_apart(spark):
     rows = [(n, *row, 0) for n, row in enumerate(features)]
     pooled = pool(packed(spark, rows, "id long, var3 double, var38 double, target int"))
     assert tuples(Preparation(pooled, DEDUP_BAGGED_TREES).packed, "id") == [(n,) for n in range(5)]
+
+
+def test_arrived_labels_are_joined_to_squeezed_rows(spark, customers, output, plan, monkeypatch):
+    plans = []
+
+    def note_and_vote(rows):
+        plans.append(plan(rows))
+        return deduplicate(rows)
+
+    monkeypatch.setattr(retraining, "deduplicate", note_and_vote)
+    pooled = pool(pack(customers.where("id < 70")), pack(customers.where("id >= 70")))
+    outcomes = customers.where("id >= 90").selectExpr("id", "target", "'public' AS eval_set")
+    scores = retraining.retrain(pooled, outcomes, output, DEDUP_BAGGED_TREES.changed(rounds=1))
+    assert tuples(scores, "id") == [(n,) for n in range(70, 90)]
+    assert "Join" in plans[0]
+    assert "array<double>" not in plans[0]
