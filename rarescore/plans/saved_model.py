@@ -13,6 +13,7 @@ from rarescore.operators.pooling import pool
 from rarescore.operators.scores import mean_score
 from rarescore.operators.trees import TreeModel, load_trees, save_trees, score_vectors
 from rarescore.operators.validation import screen
+from rarescore.operators.vectors import to_vectors
 from rarescore.plans.ensemble import fit_rounds, round_samples
 from rarescore.plans.features import FeatureModel, Preparation
 from rarescore.plans.settings import DEDUP_BAGGED_TREES, JobSettings
@@ -31,7 +32,14 @@ class ScoringModel:
 
     def score(self, usable: DataFrame) -> DataFrame:
         """Give ``id`` and mean ``score`` of usable rows that hold the model's inputs, packed."""
-        scored = score_vectors(self.features.vectors(usable), self.trees)
+        return self._score_vectors(self.features.vectors(usable))
+
+    def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
+        """Score rows that the model's preparation has cleaned already."""
+        return self._score_vectors(to_vectors(cleaned, self.features.stages))
+
+    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
+        scored = score_vectors(vectors, self.trees)
         return scored.select("id", mean_score("scores").alias("score"))
 
 
@@ -69,11 +77,11 @@ def score_with_model(
     model = load_model(spark, folder)
     layout = model.features.settings.layout
     rows = read_extract(spark, scoring_path, layout, model.features.inputs).drop("target")
-    screened = screen(rows, layout.amount)
+    screened = screen(rows, layout.amount, prepare=model.features.compact)
     scores, _ = concurrently(
         spark,
         [
-            lambda: checkpoint(model.score(screened.usable)),
+            lambda: checkpoint(model.score_cleaned(screened.usable)),
             lambda: write_quarantine(screened.rejected, output),
         ],
     )

@@ -9,7 +9,7 @@ from rarescore.functions.matrices import feature_blocks
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.pooling import pool
 from rarescore.packing import pack, squeezed, unpack, unsqueezed
-from rarescore.plans import retraining
+from rarescore.plans import retraining, saved_model
 from rarescore.plans.features import Preparation
 from rarescore.plans.settings import BAGGED_TREES, DEDUP_BAGGED_TREES
 from tests.support import packed, tuples
@@ -68,3 +68,10 @@ def test_arrived_labels_are_joined_to_squeezed_rows(spark, customers, output, pl
     assert tuples(scores, "id") == [(n,) for n in range(70, 90)]
     assert "Join" in plans[0]
     assert "array<double>" not in plans[0]
+
+
+def test_a_model_scores_squeezed_rows_as_it_does_arrays(spark, customers, tmp_path, output):
+    customers.write.parquet(path := f"{tmp_path}/training.parquet")
+    model = saved_model.fit_model(spark, path, output, DEDUP_BAGGED_TREES.changed(rounds=1))
+    rows = pack(customers)
+    assert tuples(model.score_cleaned(model.features.compact(rows))) == tuples(model.score(rows))
