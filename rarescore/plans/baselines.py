@@ -15,6 +15,7 @@ from rarescore.operators.scores import mean_score
 from rarescore.operators.trees import TreeSettings, draw_samples, score_vectors
 from rarescore.operators.validation import usable_rows
 from rarescore.operators.vectors import to_vectors
+from rarescore.packing import squeezed
 from rarescore.plans.ensemble import fit_rounds
 from rarescore.plans.settings import JobSettings
 from rarescore.session import stage
@@ -43,7 +44,7 @@ def cross_validate(
 
     Copies collapse before rows are dealt to folds by id, so no model has seen a row's twin.
     """
-    distinct = deduplicate(usable_rows(training, settings.layout.amount))
+    distinct = deduplicate(squeezed(usable_rows(training, settings.layout.amount)))
     packed = stage(distinct.withColumn("fold", F.pmod("id", F.lit(n_folds)).cast("int")))
     per_fold = packed.groupBy("fold").agg(*class_counts()).collect()
     if not per_fold:

@@ -9,7 +9,7 @@ from rarescore.functions.matrices import feature_blocks
 from rarescore.operators.duplicates import deduplicate
 from rarescore.operators.pooling import pool
 from rarescore.packing import pack, squeezed, unpack, unsqueezed
-from rarescore.plans import retraining, saved_model
+from rarescore.plans import baselines, retraining, saved_model
 from rarescore.plans.features import Preparation
 from rarescore.plans.settings import BAGGED_TREES, DEDUP_BAGGED_TREES
 from tests.support import packed, tuples
@@ -75,3 +75,8 @@ def test_a_model_scores_squeezed_rows_as_it_does_arrays(spark, customers, tmp_pa
     model = saved_model.fit_model(spark, path, output, DEDUP_BAGGED_TREES.changed(rounds=1))
     rows = pack(customers)
     assert tuples(model.score_cleaned(model.features.compact(rows))) == tuples(model.score(rows))
+
+
+def test_cross_validation_reads_its_voted_rows_squeezed(plan, customers):
+    text = plan(baselines.cross_validate(pack(customers), n_folds=2))
+    assert "ReadSchema: struct<id:bigint,features:binary," in text
