@@ -23,6 +23,9 @@ from rarescore.session import checkpoint, small_table
 
 MAX_CODEBOOK_VALUES = 1_000_000
 
+# Points measured at a time: few enough that their distances stay in a processor's nearest caches.
+DISTANCE_ROWS = 64
+
 # An activation no larger than this is rounding noise and does not count as active.
 ACTIVE_ABOVE = 1e-9
 
@@ -51,9 +54,15 @@ class Codebook:
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Give each point's Euclidean distance to each centroid, from coordinate differences."""
         squares = np.zeros((len(points), len(self.centers)))
-        for coordinates, center_coordinates in zip(points.T, self.centers.T.copy(), strict=True):
-            gaps = np.subtract.outer(coordinates, center_coordinates)
-            squares += np.square(gaps, out=gaps)
+        centers, spare = self.centers.T.copy(), np.empty_like(squares[:DISTANCE_ROWS])
+        for start in range(0, len(points), DISTANCE_ROWS):
+            some = slice(start, start + DISTANCE_ROWS)
+            sums = squares[some]
+            gaps = spare[: len(sums)]
+            for coordinates, center_coordinates in zip(points[some].T, centers, strict=True):
+                gaps[:] = coordinates[:, None]
+                gaps -= center_coordinates
+                sums += np.square(gaps, out=gaps)
         return np.sqrt(squares, out=squares)
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
@@ -90,7 +99,8 @@ class Refinement:
 
 def triangle_activations(distances: np.ndarray) -> np.ndarray:
     """Say how much nearer each centroid is than the row's average one, or 0 if it is not."""
-    return np.maximum(distances.mean(axis=1, keepdims=True) - distances, 0)
+    nearness = distances.mean(axis=1, keepdims=True) - distances
+    return np.maximum(nearness, 0, out=nearness)
 
 
 def usable_points(points: DataFrame, codebook: Codebook) -> DataFrame:

@@ -22,8 +22,12 @@ class Scaler:
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
         """Scale a block of rows."""
-        centered = matrix.take(self.positions.astype(int), axis=1) - self.centers
-        return np.divide(centered, self.scales, out=np.zeros_like(centered), where=self.scales > 0)
+        varies = self.scales > 0
+        scaled = matrix.take(self.positions.astype(int), axis=1).astype(float, copy=False)
+        scaled -= self.centers
+        scaled /= np.where(varies, self.scales, 1)
+        scaled[:, ~varies] = 0
+        return scaled
 
     def rounded(self, digits: int) -> "Scaler":
         """Round the scales to a number of significant digits."""

@@ -140,10 +140,13 @@ class _RunningSummary:
 
     def add(self, matrix: np.ndarray) -> None:
         bad = ~np.isfinite(matrix)
-        n_bad = bad.sum(axis=0)
-        values = np.where(bad, np.nan, matrix)
+        if bad.any():
+            n_bad, values = bad.sum(axis=0), np.where(bad, np.nan, matrix)
+            total = np.nansum(values, axis=0)
+        else:
+            n_bad, values, total = 0, matrix, matrix.sum(axis=0)
         n_values = self.n_values + len(matrix) - n_bad
-        center = (self.n_values * self.center + np.nansum(values, axis=0)) / np.maximum(n_values, 1)
+        center = (self.n_values * self.center + total) / np.maximum(n_values, 1)
         shift = self.center - center
         gaps = values - center
         gaps[bad] = 0
@@ -151,7 +154,7 @@ class _RunningSummary:
         self.squares += np.einsum("ij,ij->j", gaps, gaps)
         self.deviations += self.n_values * shift + gaps.sum(axis=0)
         self.center, self.n_values = center, n_values
-        self.n_nonzero += (np.abs(values) > self.zero_tolerance).sum(axis=0)
+        self.n_nonzero += (np.abs(values, out=gaps) > self.zero_tolerance).sum(0, np.int32)
         self.n_bad += n_bad
         self.min_value = np.fmin(self.min_value, np.fmin.reduce(values))
         self.max_value = np.fmax(self.max_value, np.fmax.reduce(values))
