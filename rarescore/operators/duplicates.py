@@ -5,6 +5,8 @@ Groups are always reduced before they are shuffled, so one huge group of copies
 task.
 """
 
+import math
+from contextlib import AbstractContextManager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +15,38 @@ from pyspark.sql import functions as F
 from rarescore.functions.expressions import has_label, has_null
 from rarescore.layout import check_negative_label
 from rarescore.operators.joins import lookup_join
-from rarescore.packing import FEATURE_TUPLE, is_squeezed, other_columns, squeezed, unsqueezed
-from rarescore.session import stage
+from rarescore.packing import (
+    FEATURE_TUPLE,
+    feature_names,
+    is_squeezed,
+    other_columns,
+    squeezed,
+    unsqueezed,
+)
+from rarescore.session import at_least_tasks, stage
 
 GROUP_KEY = ("_key_high", "_key_low")
 
+# What the groups of one task take if no row is a copy and no value is 0.
+TASK_BYTES = 512_000_000
+
+# A group's id, counts and place in the hash table.
+GROUP_OVERHEAD_BYTES = 128
+
+
+def rows_per_task(rows: DataFrame) -> int:
+    """Tell on how many rows of a packed table's width one task should vote."""
+    return max(TASK_BYTES // (8 * len(feature_names(rows)) + GROUP_OVERHEAD_BYTES), 1)
+
+
+def vote_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of the actions inside the block for a vote on all or some of ``rows``.
+
+    A task holds every distinct row that it meets, before the shuffle and after it, so the number
+    of tasks has to follow the number of rows. They are counted, which is cheap for stored Parquet.
+    """
+    return at_least_tasks(rows.sparkSession, math.ceil(rows.count() / rows_per_task(rows)))
+
 
 def majority_label(n_pos: Column, n_rows: Column, negative_label: int = 0) -> Column:
     """Vote on a group's label. A tie goes to the rare class, which has no rows to spare."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import class_counts
-from rarescore.operators.duplicates import deduplicate
+from rarescore.operators.duplicates import deduplicate, vote_tasks
 from rarescore.operators.sampling import (
     ClassCounts,
     count_classes,
@@ -45,7 +45,8 @@ def cross_validate(
     Copies collapse before rows are dealt to folds by id, so no model has seen a row's twin.
     """
     distinct = deduplicate(squeezed(usable_rows(training, settings.layout.amount)))
-    packed = stage(distinct.withColumn("fold", F.pmod("id", F.lit(n_folds)).cast("int")))
+    with vote_tasks(training):
+        packed = stage(distinct.withColumn("fold", F.pmod("id", F.lit(n_folds)).cast("int")))
     per_fold = packed.groupBy("fold").agg(*class_counts()).collect()
     if not per_fold:
         return packed.selectExpr("id", "fold", "target", "double(NULL) AS score")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarescore.layout import STANDARD_FEATURES
-from rarescore.operators.duplicates import as_votes, majority_label, merge_votes
+from rarescore.operators.duplicates import as_votes, majority_label, merge_votes, vote_tasks
 from rarescore.packing import FEATURE_TUPLE
 from rarescore.session import checkpoint
 from rarescore.sources import files
@@ -105,8 +105,9 @@ def _commit_votes(
             "_added_pos": F.col("_n_pos"),
         }
     )
-    changes = store.upsert("groups", groups, FEATURE_TUPLE, _merge_groups)
-    store.commit(changes | {"merged_ids": Change(merged_ids)})
+    with vote_tasks(votes):
+        changes = store.upsert("groups", groups, FEATURE_TUPLE, _merge_groups)
+        store.commit(changes | {"merged_ids": Change(merged_ids)})
 
 
 def _merge_groups(groups: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from rarescore.operators.duplicates import (
     map_to_survivors,
     match_to_training,
     summarize_conflicts,
+    vote_tasks,
 )
 from rarescore.operators.labels import newly_labelled
 from rarescore.packing import feature_types, feature_value
@@ -54,7 +55,8 @@ def dedup_label_vote(
     training = packed_table(spark, data_dir, "training_rows")
     groups = deduplicate(training, negative_label, counts=True)
     code = feature_value(groups, "var3").cast(feature_types(groups)["var3"])
-    groups = stage(groups.withColumn("var3", code))
+    with vote_tasks(training):
+        groups = stage(groups.withColumn("var3", code))
     write_table(as_extract(groups), output, "training_rows")
     return groups.selectExpr("id", "_n_rows AS n_rows", "_n_pos AS n_pos", "target", "var3")
 

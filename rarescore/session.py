@@ -83,7 +83,10 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -91,6 +94,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def at_least_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
+    """Cut the file scans and shuffles of the actions inside the block into so many tasks or more.
+
+    A session that has that many cores and shuffle partitions is left as it is.
+    """
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    splits = int(spark.conf.get("spark.sql.files.minPartitionNum") or cores)
+    if n_tasks <= min(cores, partitions, splits):
+        yield
+        return
+    with (
+        setting(spark, "spark.sql.files.minPartitionNum", max(n_tasks, splits)),
+        setting(spark, "spark.sql.shuffle.partitions", max(n_tasks, partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
+
+
 def stage(rows: DataFrame, path: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet, in the shared folder unless a new path is given.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rarescore.operators.duplicates import as_votes, merge_votes
+from rarescore.operators.duplicates import as_votes, merge_votes, vote_tasks
 from rarescore.operators.statistics import describe, merge_summaries, summarize
-from rarescore.packing import FEATURE_TUPLE, pack
+from rarescore.packing import FEATURE_TUPLE, pack, squeezed, unsqueezed
+from rarescore.session import checkpoint
 from rarescore.sources.batch_store import BatchStore, Change
 from rarescore.streaming.sinks import to_store
 
@@ -34,8 +35,12 @@ def track_votes(rows: DataFrame, store: BatchStore) -> list[DataStreamWriter]:
     live in the table, not in executors' state stores.
     """
 
+    def merge(votes: DataFrame) -> DataFrame:
+        with vote_tasks(votes):
+            return unsqueezed(checkpoint(merge_votes(squeezed(votes))))
+
     def update(batch: DataFrame) -> dict[str, Change]:
-        return store.upsert("groups", as_votes(pack(batch)), FEATURE_TUPLE, merge_votes)
+        return store.upsert("groups", as_votes(pack(batch)), FEATURE_TUPLE, merge)
 
     return [to_store(rows, store, update)]
 
