@@ -92,7 +92,8 @@ def deduplicate(rows: DataFrame, negative_label: int = 0, *, counts: bool = Fals
 
 def deduplicate_training(pooled: DataFrame) -> DataFrame:
     """De-duplicate and stage a pooled table's training rows; every scoring row needs its score."""
-    training = stage(deduplicate(pooled.where("is_train"))).withColumn("is_train", F.lit(True))
+    with vote_tasks(pooled):
+        training = stage(deduplicate(pooled.where("is_train"))).withColumn("is_train", F.lit(True))
     return pooled.where("NOT is_train").unionByName(training)
 
 

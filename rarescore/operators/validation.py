@@ -59,6 +59,7 @@ def screen(
     packed: DataFrame,
     amount: str | None = STANDARD_LAYOUT.amount,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    file_rows: int | None = None,
 ) -> Screened:
     """Sort rows into usable and rejected with one read of the input, into a staged table.
 
@@ -66,12 +67,12 @@ def screen(
     comes from one input, so a pass over the training rows skips the scoring rows' files.
 
     ``prepare`` is a row-wise step that is done for the usable rows before they are stored, so that
-    later passes need not repeat it.
+    later passes need not repeat it. A new file is begun every ``file_rows`` rows.
     """
     checked = packed.withColumn("reason", first_fault(packed, amount))
     is_faulty = F.col("reason").isNotNull()
     marked = checked.withColumn("_rejected", F.when(is_faulty, F.struct("*")))
-    stored = stage(prepare(marked) if prepare else marked)
+    stored = stage(prepare(marked) if prepare else marked, file_rows=file_rows)
     return Screened(
         usable=stored.where(~is_faulty).drop("reason", "_rejected", MALFORMED_LINE),
         rejected=stored.where(is_faulty).select("_rejected.*"),

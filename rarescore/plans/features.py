@@ -13,7 +13,7 @@ from rarescore.errors import InputError
 from rarescore.operators.cleaning import clean_features
 from rarescore.operators.codebook import Codebook, fit_codebook
 from rarescore.operators.components import PrincipalComponents, Projection, fit_components
-from rarescore.operators.duplicates import deduplicate_training
+from rarescore.operators.duplicates import deduplicate_training, rows_per_task
 from rarescore.operators.sampling import ClassCounts, count_classes
 from rarescore.operators.scaling import Scaler, fit_scaler
 from rarescore.operators.selection import (
@@ -135,7 +135,7 @@ class Preparation:
         self._unfitted = FeatureModel(settings, feature_names(pooled), stages=())
         amount, clean = settings.layout.amount, self._unfitted.clean
         if settings.features.deduplicate:
-            screened = screen(pooled, amount, prepare=self._ready_for_vote)
+            screened = screen(pooled, amount, self._ready_for_vote, file_rows=rows_per_task(pooled))
             screened = replace(screened, usable=deduplicate_training(screened.usable))
         elif staged:
             # K-means draws its start by partition, so another stored form would move the centroids.

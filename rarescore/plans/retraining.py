@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarescore.operators.duplicates import deduplicate
+from rarescore.operators.duplicates import deduplicate, rows_per_task, vote_tasks
 from rarescore.operators.labels import known_labels
 from rarescore.operators.pooling import pool
 from rarescore.operators.sampling import count_classes
@@ -37,9 +37,10 @@ def retrain(
     spark = pooled.sparkSession
     files.require_new(spark, output)
     labels = known_labels(outcomes.where(F.col("eval_set") == eval_set)).drop("eval_set")
-    screened = screen(pooled, settings.layout.amount, prepare=squeezed)
+    screened = screen(pooled, settings.layout.amount, squeezed, file_rows=rows_per_task(pooled))
     usable, rejected = (_relabel(rows, labels) for rows in (screened.usable, screened.rejected))
-    training = unsqueezed(stage(deduplicate(usable.where("is_train"))))
+    with vote_tasks(screened.usable):
+        training = unsqueezed(stage(deduplicate(usable.where("is_train"))))
     count_classes(training).require_both()
 
     def rescore() -> DataFrame:

@@ -113,14 +113,18 @@ def at_least_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame, path: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, path: str | None = None, by: Sequence[str] = (), file_rows: int | None = None
+) -> DataFrame:
     """Compute ``rows`` once into Parquet, in the shared folder unless a new path is given.
 
     Unlike a checkpoint, the copy is compact, and later steps read only the columns that they use
-    and the folders of the ``by`` values that they ask for.
+    and the folders of the ``by`` values that they ask for. A new file is begun every ``file_rows``
+    rows, so that they can be read in tasks that small.
     """
     path = path or scratch_path(rows.sparkSession)
-    rows.write.parquet(path, partitionBy=list(by), compression="zstd")
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+    writer.parquet(path, partitionBy=list(by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

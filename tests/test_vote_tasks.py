@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rarescore.operators import duplicates
 from rarescore.operators.duplicates import merge_votes, vote_tasks
 from rarescore.packing import pack, unpack
-from rarescore.plans import baselines, merges
-from rarescore.queries.common import packed_table
+from rarescore.plans import baselines, merges, retraining
+from rarescore.plans.settings import DEDUP_BAGGED_TREES
+from rarescore.queries.common import packed_table, pooled_table
 from rarescore.queries.duplicates import dedup_label_vote
+from rarescore.queries.features import dedup_job_features
 from rarescore.sources.batch_store import BatchStore
 from rarescore.sources.tables import read_table, write_tables
 from rarescore.streaming import training
@@ -80,3 +82,16 @@ def test_only_a_large_vote_changes_settings_and_only_while_it_runs(spark):
     assert spark.conf.getAll.items() >= before.items()
     assert spark.conf.get("spark.sql.files.minPartitionNum") is None
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_a_model_input_is_voted_on_in_small_tasks(spark, data_dir, output):
+    dedup_job_features(spark, data_dir, output)
+    assert tuples(read_table(spark, output, "training"), "id", "target") == LABELS
+    assert read_table(spark, output, "scoring").count() == 200
+
+
+def test_retraining_votes_in_small_tasks(spark, data_dir, output):
+    outcomes = spark.range(2000, 2001).selectExpr("id", "0 AS target", "'public' AS eval_set")
+    settings = DEDUP_BAGGED_TREES.changed(rounds=1)
+    retraining.retrain(pooled_table(spark, data_dir), outcomes, output, settings)
+    assert tuples(read_table(spark, output, "training"), "id", "target") == LABELS
