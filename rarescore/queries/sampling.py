@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rarescore.functions.expressions import class_counts
 from rarescore.operators.cleaning import clean_features
-from rarescore.operators.duplicates import deduplicate
+from rarescore.operators.duplicates import deduplicate, vote_tasks
 from rarescore.operators.sampling import (
     DEFAULT_SEED,
     balance_report,
@@ -96,8 +96,10 @@ def undersample_rounds(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give the draws that the de-duplicating tree job makes in each of its rounds."""
-    distinct = deduplicate(usable_rows(packed_table(spark, data_dir, "training_rows")))
-    drawn = rebalance_rounds(checkpoint(distinct.select("id", "target")), rounds, multiplier, seed)
+    training = packed_table(spark, data_dir, "training_rows")
+    with vote_tasks(training):
+        distinct = checkpoint(deduplicate(usable_rows(training)).select("id", "target"))
+    drawn = rebalance_rounds(distinct, rounds, multiplier, seed)
     return drawn.select("round_no", "id", "target", "draws")
 
 

@@ -11,6 +11,7 @@ from rarescore.plans.settings import DEDUP_BAGGED_TREES
 from rarescore.queries.common import packed_table, pooled_table
 from rarescore.queries.duplicates import dedup_label_vote
 from rarescore.queries.features import dedup_job_features
+from rarescore.queries.sampling import undersample_rounds
 from rarescore.sources.batch_store import BatchStore
 from rarescore.sources.tables import read_table, write_tables
 from rarescore.streaming import training
@@ -95,3 +96,9 @@ def test_retraining_votes_in_small_tasks(spark, data_dir, output):
     settings = DEDUP_BAGGED_TREES.changed(rounds=1)
     retraining.retrain(pooled_table(spark, data_dir), outcomes, output, settings)
     assert tuples(read_table(spark, output, "training"), "id", "target") == LABELS
+
+
+def test_samples_are_drawn_from_a_vote_in_small_tasks(spark, data_dir):
+    drawn = undersample_rounds(spark, data_dir, rounds=2)
+    expected = [(round_no, *row) for round_no in range(2) for row in LABELS]
+    assert tuples(drawn, "round_no", "id", "target") == expected
