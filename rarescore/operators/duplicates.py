@@ -23,7 +23,7 @@ from rarescore.packing import (
     squeezed,
     unsqueezed,
 )
-from rarescore.session import at_least_tasks, stage
+from rarescore.session import at_least_tasks, checkpoint, stage
 
 GROUP_KEY = ("_key_high", "_key_low")
 
@@ -102,7 +102,7 @@ def summarize_conflicts(rows: DataFrame) -> DataFrame:
     groups = deduplicate(rows, counts=True).selectExpr(
         "_n_rows AS group_size", "_n_pos AS n_pos", "_n_rows - _n_pos AS n_neg", "target"
     )
-    return groups.groupBy("group_size").agg(
+    summary = groups.groupBy("group_size").agg(
         F.expr("count(*) AS n_groups"),
         F.expr("count_if(n_pos > 0 AND n_neg > 0) AS n_conflicting"),
         F.expr("count_if(n_pos = n_neg) AS n_tied"),
@@ -110,6 +110,8 @@ def summarize_conflicts(rows: DataFrame) -> DataFrame:
         F.expr("sum(n_pos) AS pos_before"),
         F.expr("count_if(target = 1) AS pos_after"),
     )
+    with vote_tasks(rows):
+        return checkpoint(summary)
 
 
 def map_to_survivors(rows: DataFrame) -> DataFrame:

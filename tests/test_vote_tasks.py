@@ -9,7 +9,7 @@ from rarescore.packing import pack, unpack
 from rarescore.plans import baselines, merges, retraining
 from rarescore.plans.settings import DEDUP_BAGGED_TREES
 from rarescore.queries.common import packed_table, pooled_table
-from rarescore.queries.duplicates import dedup_label_vote
+from rarescore.queries.duplicates import dedup_label_vote, label_conflict_summary
 from rarescore.queries.features import dedup_job_features
 from rarescore.queries.sampling import undersample_rounds
 from rarescore.sources.batch_store import BatchStore
@@ -102,3 +102,8 @@ def test_samples_are_drawn_from_a_vote_in_small_tasks(spark, data_dir):
     drawn = undersample_rounds(spark, data_dir, rounds=2)
     expected = [(round_no, *row) for round_no in range(2) for row in LABELS]
     assert tuples(drawn, "round_no", "id", "target") == expected
+
+
+def test_conflicts_are_counted_in_small_tasks(spark, data_dir):
+    summary = label_conflict_summary(spark, data_dir)
+    assert tuples(summary) == [(1, 1000, 0, 0, 0, 143, 143), (2, 500, 143, 143, 143, 143, 143)]
