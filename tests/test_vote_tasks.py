@@ -11,6 +11,7 @@ from rarescore.plans.settings import DEDUP_BAGGED_TREES
 from rarescore.queries.common import packed_table, pooled_table
 from rarescore.queries.duplicates import dedup_label_vote, label_conflict_summary
 from rarescore.queries.features import dedup_job_features
+from rarescore.queries.inputs import prepare_processed_inputs
 from rarescore.queries.sampling import undersample_rounds
 from rarescore.sources.batch_store import BatchStore
 from rarescore.sources.tables import read_table, write_tables
@@ -107,3 +108,9 @@ def test_samples_are_drawn_from_a_vote_in_small_tasks(spark, data_dir):
 def test_conflicts_are_counted_in_small_tasks(spark, data_dir):
     summary = label_conflict_summary(spark, data_dir)
     assert tuples(summary) == [(1, 1000, 0, 0, 0, 143, 143), (2, 500, 143, 143, 143, 143, 143)]
+
+
+def test_processed_inputs_are_voted_on_in_small_tasks(spark, data_dir):
+    processed = prepare_processed_inputs(spark, data_dir)
+    assert tuples(processed.where("is_train"), "id", "target") == LABELS
+    assert processed.where("NOT is_train").count() == 200
